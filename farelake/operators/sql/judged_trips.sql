@@ -1,0 +1,3 @@
+-- The published records with their verdicts.
+-- uses: judged_records
+SELECT * FROM judged_records WHERE from_table = 'raw'
