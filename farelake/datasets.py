@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators.cleaning import clean
 from farelake.period import Period
+from farelake.plans.bronze import build_bronze
+from farelake.plans.gold import add_trips, build_gold, load_gold
+from farelake.plans.lake import Lake
+from farelake.plans.silver import build_silver
+from farelake.sources.named import NamedTables
 from farelake.sources.raw import Inputs, read_trips
+from farelake.sources.scratch import scratch_path
 
 # The pickup dates that the reissued table covers.
 REISSUED_PERIOD = Period(date(2024, 2, 12), date(2024, 2, 14))
@@ -25,3 +31,25 @@ def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone lookup table."""
     return spark.read.parquet(Inputs(data_dir).zones)
+
+
+def lake_up_to_silver(spark: SparkSession, data_dir: str) -> Lake:
+    """A new lake with bronze and silver built from the published trips."""
+    lake = Lake.scratch(spark)
+    build_bronze(spark, Inputs(data_dir).raw, lake.bronze)
+    build_silver(spark, lake.bronze, lake.silver)
+    return lake
+
+
+def lake_up_to_gold(spark: SparkSession, data_dir: str) -> Lake:
+    """A new lake with all three layers built from the published trips."""
+    lake = lake_up_to_silver(spark, data_dir)
+    build_gold(spark, lake.silver, lake.gold)
+    return lake
+
+
+def stored_gold(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The five gold tables, stored and loaded by name, without storing the layers below them."""
+    store = NamedTables(spark, scratch_path(spark, "gold"))
+    add_trips(store, silver_trips(spark, data_dir))
+    return load_gold(spark, store.path)

@@ -75,7 +75,7 @@ def _signals() -> dict[str, _Signal]:
     }
 
 
-def learn_norms(silver: DataFrame, path: str, min_peers: int = 10) -> None:
+def learn_norms(silver: DataFrame, path: str, min_peers: int = 3) -> None:
     """Store the median and spread of every peer group with at least `min_peers` trips."""
     cells = []
     for name, signal in _signals().items():
@@ -104,11 +104,13 @@ def score_trips(silver: DataFrame, path: str) -> DataFrame:
     """
     norms = NamedTables(silver.sparkSession, path).load(NORMS)
     n_norms = norms.count()
+    # The centre and spread of a few peers are themselves uncertain, so more is tolerated there.
+    uncertainty = F.sqrt(1 + 3 / F.col("peers"))
     trips = silver
     for name, signal in _signals().items():
-        groups = norms.where(F.col("signal") == name).select("peer_1", "peer_2", "centre", "spread")
+        groups = norms.where(F.col("signal") == name).drop("signal")
         is_peer = (signal.peers[0] == F.col("peer_1")) & (signal.peers[1] == F.col("peer_2"))
-        spread = F.greatest("spread", F.lit(signal.min_spread))
+        spread = F.greatest("spread", F.lit(signal.min_spread)) * uncertainty
         trips = (
             trips.join(broadcast_if_small(groups, n_norms), is_peer, "left")
             .withColumn(f"{name}_deviation", (signal.value - F.col("centre")) / spread)

@@ -39,6 +39,10 @@ class Rules:
     max_speed_mph: float = 100
 
     def __post_init__(self) -> None:
+        # Lists, as they come from a settings file, become tuples so that rules stay hashable.
+        for name, value in vars(self).items():
+            if isinstance(value, list):
+                object.__setattr__(self, name, tuple(value))
         if not self.month_periods:
             raise ValueError("at least one month must be accepted")
 

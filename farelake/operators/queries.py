@@ -32,6 +32,11 @@ from farelake.schema import (
 )
 
 
+def scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All raw files as one table."""
+    return raw_trips(spark, data_dir)
+
+
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of raw rows."""
     return raw_trips(spark, data_dir).agg(F.count("*").alias("n_rows"))

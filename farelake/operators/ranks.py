@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.sources.scratch import checkpoint
+
 COUNT = "n"
 
 # Values are sliced on a logarithmic scale: a slice spans under half a percent of its magnitude,
@@ -43,14 +45,16 @@ def cumulate(
     """`cumulate_few` for any number of distinct finite values.
 
     Each group is cut into slices of the value range. Counts run within the slices in parallel, and
-    only the slices' totals pass through the group's window, to give every slice its offset.
+    only the slices' totals pass through the group's window, to give every slice its offset. Both
+    steps read the histogram, so it is checkpointed rather than computed twice.
     """
     magnitude = F.signum(value) * F.log1p(F.abs(value))
     # As a struct the key is never null, so null groups survive the join below.
     key = F.struct(*keys, F.floor(magnitude * _SLICES_PER_LOG_UNIT).alias("number"))
-    inside = cumulate_few(counted.withColumn("slice", key), ["slice"], value, counts)
+    sliced = checkpoint(counted.withColumn("slice", key))
+    inside = cumulate_few(sliced, ["slice"], value, counts)
 
-    slices = inside.groupBy("slice").agg(*(F.sum(name).alias(name) for name in counts))
+    slices = sliced.groupBy("slice").agg(*(F.sum(name).alias(name) for name in counts))
     slices = cumulate_few(slices, [f"slice.{name}" for name in keys], "slice.number", counts)
     totals = [f"{name}_total" for name in counts]
     offsets = slices.select(

@@ -9,7 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.datasets import REISSUED_PERIOD, raw_trips, silver_trips
+from farelake.datasets import (
+    REISSUED_PERIOD,
+    lake_up_to_gold,
+    lake_up_to_silver,
+    raw_trips,
+    silver_trips,
+    stored_gold,
+)
 from farelake.functions.clock import month_label
 from farelake.operators import metric_tables
 from farelake.operators.cleaning import DEFAULT_RULES, clean
@@ -20,7 +27,7 @@ from farelake.plans import audit, gold, reprocess
 from farelake.plans.bronze import build_bronze
 from farelake.plans.corrections import apply_corrections
 from farelake.plans.lake import Lake, run
-from farelake.plans.silver import build_quarantine, build_silver
+from farelake.plans.silver import build_quarantine
 from farelake.schema import (
     DELIVERED_AT,
     FARE,
@@ -39,28 +46,6 @@ from farelake.sources.raw import Inputs, read_trips
 from farelake.sources.scratch import scratch_path
 
 
-def lake_up_to_silver(spark: SparkSession, data_dir: str) -> Lake:
-    """A new lake with bronze and silver built from the published trips."""
-    lake = Lake.scratch(spark)
-    build_bronze(spark, Inputs(data_dir).raw, lake.bronze)
-    build_silver(spark, lake.bronze, lake.silver)
-    return lake
-
-
-def lake_up_to_gold(spark: SparkSession, data_dir: str) -> Lake:
-    """A new lake with all three layers built from the published trips."""
-    lake = lake_up_to_silver(spark, data_dir)
-    gold.build_gold(spark, lake.silver, lake.gold)
-    return lake
-
-
-def stored_gold(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The five gold tables, stored and loaded by name, without storing the layers below them."""
-    store = NamedTables(spark, scratch_path(spark, "gold"))
-    gold.add_trips(store, silver_trips(spark, data_dir))
-    return gold.load_gold(spark, store.path)
-
-
 def bronze_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze layer: every raw row with its load time, source file and pickup month."""
     path = scratch_path(spark, "bronze")

@@ -1,6 +1,6 @@
 """Values that are far from the rest, judged by the data instead of fixed bounds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.exact import is_finite, to_cents
@@ -13,6 +13,10 @@ from farelake.sources.scratch import checkpoint, checkpoint_and_measure
 
 # A value exactly on a clipping limit stays. This relative slack keeps rounding from deciding that.
 _LIMIT_SLACK = 1e-11
+
+# Sums of squares of values from this size on may overflow, so they are taken in a larger unit.
+_SQUARABLE, _HUGE_UNIT = 1e140, 1e170
+
 _PASSES_PER_CHECKPOINT = 4
 
 
@@ -84,9 +88,15 @@ def clipped_bounds(raw: DataFrame, rules: Rules = DEFAULT_RULES, sigmas: float =
 def _clip_once(counted: DataFrame, limits: DataFrame, sigmas: float) -> DataFrame:
     """Describe the values within each group's limits, and draw the next limits from that."""
     value, low, high = F.col("value"), F.col("low"), F.col("high")
-    # Moments are taken about the lower limit, which keeps the variance from cancelling out.
-    first = F.sum((value - low) * F.col(COUNT)) / F.sum(COUNT)
-    second = F.sum((value - low) * (value - low) * F.col(COUNT)) / F.sum(COUNT)
+
+    def moments(unit: float) -> Column:
+        # Taking them about the lower limit keeps the variance from cancelling out.
+        offset = (value - low) / unit
+        first, second = (F.sum(x * F.col(COUNT)) / F.sum(COUNT) for x in (offset, offset * offset))
+        deviation = F.sqrt(F.greatest(second - first * first, F.lit(0.0)))
+        return F.struct((low + first * unit).alias("mean"), (deviation * unit).alias("deviation"))
+
+    spread = F.when(F.max(value) < _SQUARABLE, moments(1.0)).otherwise(moments(_HUGE_UNIT))
     kept = (
         counted.join(limits, "group")
         .where(value.between(low, high))
@@ -95,18 +105,18 @@ def _clip_once(counted: DataFrame, limits: DataFrame, sigmas: float) -> DataFram
             F.sum(COUNT).alias("n_kept"),
             F.min(value).alias("min_kept"),
             F.max(value).alias("max_kept"),
-            (low + first).alias("mean_kept"),
-            F.sqrt(F.greatest(second - first * first, F.lit(0.0))).alias("deviation"),
+            spread.alias("spread"),
         )
     )
 
-    mean = F.col("mean_kept")
-    reach = F.nanvl(sigmas * F.col("deviation"), F.lit(float("inf"))) + mean * _LIMIT_SLACK
+    mean = F.col("spread.mean")
+    reach = sigmas * F.col("spread.deviation") + mean * _LIMIT_SLACK
     clips = (F.col("min_kept") < mean - reach) | (F.col("max_kept") > mean + reach)
     return kept.withColumns(
         {
             "low": F.greatest("min_kept", mean - reach),
             "high": F.least("max_kept", mean + reach),
+            "mean_kept": mean,
             "clips": clips,
             "rounds": F.col("rounds") + clips.cast("int"),
         }

@@ -134,6 +134,19 @@ def top_zones(
     return revenue.withColumn("place", place).where(F.col("place") <= limit).drop("place")
 
 
+# Each panel with the gold table that it is computed from.
+PANELS = {
+    "kpis": (DAILY, kpis),
+    "kpis_formatted": (DAILY, kpi_cards),
+    "daily_revenue_trend": (DAILY, revenue_trend),
+    "daily_summary": (DAILY, daily_summary),
+    "hourly_profile": (HOURLY, hourly_profile),
+    "trips_by_weekday": (BY_WEEKDAY, trips_by_weekday),
+    "revenue_by_payment": (BY_PAYMENT, revenue_by_payment),
+    "top_zones": (BY_ZONE, top_zones),
+}
+
+
 def all_panels(gold: Mapping[str, DataFrame]) -> DataFrame:
     """Every number on the dashboard as `(selection, panel, label, value)`, for every selection."""
     by = ["selection"]

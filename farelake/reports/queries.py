@@ -6,9 +6,8 @@ gold layer first and load it by name.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.datasets import silver_trips
+from farelake.datasets import silver_trips, stored_gold
 from farelake.operators.metric_tables import BY_PAYMENT, BY_WEEKDAY, BY_ZONE, DAILY, HOURLY, stack
-from farelake.plans.queries import stored_gold
 from farelake.reports import dashboard, findings
 from farelake.reports.dashboard import ALL
 from farelake.schema import TIME_OF_DAY
