@@ -16,6 +16,8 @@ from farelake.schema import DESTINATION, DROPOFF, ORIGIN, PICKUP
 # Times are in microseconds, so a slice of this length has at most ten million distinct ones.
 _SLICE_SECONDS = 10
 
+_SO_FAR = Window.unboundedPreceding, Window.currentRow
+
 
 def _count_events(silver: DataFrame, *keys: Column | str) -> DataFrame:
     """Pickups and dropoffs per `keys`, which may use an event's `zone_id` and `time`."""
@@ -80,7 +82,7 @@ def concurrent_trips(silver: DataFrame, period: Period) -> DataFrame:
 
 def _fold(stretches: DataFrame, keys: list[str], order: str) -> DataFrame:
     """Join consecutive stretches of time that share `keys` into one."""
-    through = F.sum("change").over(Window.partitionBy(*keys).orderBy(order))
+    through = F.sum("change").over(Window.partitionBy(*keys).orderBy(order).rowsBetween(*_SO_FAR))
     levels = stretches.withColumn("level", through - F.col("change") + F.col("rise"))
     return levels.groupBy(*keys).agg(
         F.sum("opening").alias("opening"),
@@ -104,7 +106,8 @@ def wait_for_next_pickup(silver: DataFrame) -> DataFrame:
     )
     second, dropoffs, wait = F.col("second"), F.col("dropoffs"), F.col("wait")
     pickup_second = F.when(F.col("pickups") > 0, second)
-    rest_of_hour = Window.partitionBy("zone_id", "hour").orderBy(F.desc("second"))
+    latest_first = Window.partitionBy("zone_id", "hour").orderBy(second.desc())
+    rest_of_hour = latest_first.rowsBetween(*_SO_FAR)
     left_over = wait.isNull() & (dropoffs > 0)
     hours = (
         seconds.withColumn("wait", F.min(pickup_second).over(rest_of_hour) - second)

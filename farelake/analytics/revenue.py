@@ -74,7 +74,7 @@ def daily_leaders(silver: DataFrame, limit: int = 15) -> DataFrame:
 
 
 def month_change(silver: DataFrame, before: str, after: str) -> DataFrame:
-    """Each zone's trips and revenue in two months, and the ratio of its revenue per calendar day."""
+    """Each zone's trips and revenue in two months, and the ratio of its revenue per day."""
     months = {"before": before, "after": after}
     monthly = measures.summarize(silver.where(F.col(MONTH).isin(before, after)), [ORIGIN, MONTH])
     sides = (

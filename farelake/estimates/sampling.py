@@ -17,10 +17,10 @@ def store_sample(silver: DataFrame, path: str, one_in: int = 10, seed: int = 0)
     the months that were sampled from, so that a month from which nothing was drawn is not lost.
     """
     population = Observation()
-    drawn = silver.observe(population, F.collect_set(MONTH).alias("months")).sample(1 / one_in, seed)
+    trips = silver.observe(population, F.collect_set(MONTH).alias("months"))
     table = MonthlyTable(silver.sparkSession, path)
     with table.change() as change:
-        table.stage_whole(change, drawn)
+        table.stage_whole(change, trips.sample(1 / one_in, seed))
         change.notes.update(one_in=one_in, months=sorted(population.get["months"]))
 
 
@@ -29,7 +29,8 @@ def estimate_months(spark: SparkSession, path: str) -> DataFrame:
     table = MonthlyTable(spark, path)
     design = table.notes()
     sampled = measures.accumulate(table.read(), [MONTH])
-    return literal_rows(spark, MONTH, design["months"]).join(sampled, MONTH, "left").select(
+    months = literal_rows(spark, MONTH, design["months"])
+    return months.join(sampled, MONTH, "left").select(
         MONTH,
         or_zero(TRIPS).alias("sample_trips"),
         (or_zero(TRIPS) * design["one_in"]).alias("est_trips"),

@@ -18,8 +18,8 @@ from farelake.sources.monthly import MonthlyTable
 WHOLE_PERIOD = "All"
 PERCENTILES = (50, 90, 99)
 
-# A KLL sketch of this size, about 100 KB, misses a rank by under 0.001 in 99 cases of 100.
-_QUANTILE_SKETCH_SIZE = 4096
+# A KLL sketch of this size, about 25 KB, gets all ranks right to 0.003 in 99 cases of 100.
+_QUANTILE_SKETCH_SIZE = 1024
 
 # 2**14 HyperLogLog registers take 16 KB and have a standard error of 0.8%.
 _REGISTER_BITS = 14

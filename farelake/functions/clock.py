@@ -7,8 +7,6 @@ every session.
 
 from collections.abc import Iterable
 from datetime import date
-from heapq import nlargest
-from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,7 +27,7 @@ def midnight(day: date) -> Column:
 
 
 def within(time: str, periods: Iterable[Period]) -> Column:
-    """Whether `time` lies in one of `periods`, as plain ranges that Parquet can skip files by."""
+    """Whether `time` lies in one of `periods`, by plain comparisons and no calendar arithmetic."""
     return any_of(
         (F.col(time) >= midnight(run.first)) & (F.col(time) < midnight(run.end))
         for run in join_adjacent(periods)
@@ -70,24 +68,3 @@ def hour_numbers(period: Period) -> range:
     """The `hour_number` of every clock hour in `period`."""
     first = (period.first - _EPOCH).days * HOURS_PER_DAY
     return range(first, first + period.days * HOURS_PER_DAY)
-
-
-def covering_days(time: str, day_numbers: Iterable[int], max_ranges: int = 32) -> Column:
-    """A cheap condition that holds at least when `time` is on one of the days, counted from 1970.
-
-    It is for narrowing a scan before an exact comparison. Only the widest gaps between the days
-    are cut out, so scattered dates from faulty clocks cannot make the condition long.
-    """
-    days = sorted(set(day_numbers))
-    gaps = [(before, after) for before, after in pairwise(days) if after - before > 1]
-    widest = sorted(nlargest(max_ranges - 1, gaps, key=lambda gap: gap[1] - gap[0]))
-    firsts = days[:1] + [after for _, after in widest]
-    lasts = [before for before, _ in widest] + days[-1:]
-
-    def start_of(day: int) -> Column:
-        return F.date_from_unix_date(F.lit(day)).cast("timestamp_ntz")
-
-    return any_of(
-        (F.col(time) >= start_of(first)) & (F.col(time) < start_of(last + 1))
-        for first, last in zip(firsts, lasts, strict=True)
-    )

@@ -133,7 +133,7 @@ class Tally:
 
     @cached_property
     def rounded_mean_of_rows(self) -> Column:
-        """Aggregate: `rounded_mean` in one step, for places such as `observe` that allow no more."""
+        """Aggregate: `rounded_mean` in one step, for `observe`, which allows no second."""
         whole, parts = self._split()
         return F.round(F.try_divide(F.sum(whole) + F.sum(parts) / _PARTS, F.count(whole))) / 100
 

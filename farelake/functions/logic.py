@@ -1,4 +1,4 @@
-"""Small builders for conditions and lookups."""
+"""Small builders for conditions, lookups and literals."""
 
 import operator
 from collections.abc import Iterable, Mapping
@@ -37,6 +37,17 @@ def clamp(value: Column, lowest: float, highest: float) -> Column:
     return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
 
 
+def double_array(values: Iterable) -> Column:
+    """A literal array of finite doubles, or of such arrays, built in one call to the JVM."""
+
+    def as_sql(item: Any) -> str:
+        if isinstance(item, Iterable):
+            return f"array({', '.join(map(as_sql, item))})"
+        return f"{float(item)!r}D"
+
+    return F.expr(as_sql(values))
+
+
 def look_up(key: Column, table: Mapping[Any, Any], default: Any = None) -> Column:
     """`table[key]` for a small literal table; `default` for a null or unlisted key."""
     return first_match(((key == code, value) for code, value in table.items()), default)

@@ -5,18 +5,17 @@ Here the start is fixed, so a rerun names the same clusters, and the iteration r
 changes sides. Only the centres ever leave the executors.
 """
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import HOURS_PER_DAY
-from farelake.functions.logic import look_up
+from farelake.functions.logic import double_array, look_up
 from farelake.operators.measures import or_zero, trip_count
 from farelake.schema import HOUR, ORIGIN, TRIPS
 from farelake.sources.named import NamedTables
-from farelake.sources.scratch import checkpoint
+from farelake.sources.scratch import checkpoint_for_iteration
 
 CENTRES = "centres"
 
@@ -44,7 +43,7 @@ def cluster_zones(profiles: DataFrame, model_path: str, k: int = 4) -> DataFrame
     There are fewer clusters only if there are fewer distinct profiles. The centres are stored as
     the table `centres` at `model_path`.
     """
-    profiles = checkpoint(profiles)
+    profiles, _ = checkpoint_for_iteration(profiles)
     centres = _add_centres(profiles, [], k)
     k, clusters, tried = len(centres), [], set()
     while centres:
@@ -70,7 +69,7 @@ def _squared_distances(centres: Sequence[Centre]) -> Column:
         squares = F.zip_with("shares", centre, lambda own, other: (own - other) * (own - other))
         return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
-    return F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), distance)
+    return F.transform(double_array(centres).cast("array<array<double>>"), distance)
 
 
 def _nearest(centres: Sequence[Centre]) -> Column:

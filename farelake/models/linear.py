@@ -1,34 +1,68 @@
-"""Generalised linear models of single trips: their features, training, storage and scoring."""
+"""Generalised linear models of single trips: their terms, training, storage and scoring.
 
-import math
-from collections.abc import Mapping
+MLlib does the fitting. The fitted model is then only a few small lookup tables, so it is stored as
+JSON and applied as a column expression, without building a feature vector for every trip.
+"""
+
+import json
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.logic import clamp
-from farelake.schema import DISTANCE, DURATION, FARE, HOUR, IS_WEEKEND, TARIFF, VENDOR
+from farelake.functions.clock import HOURS_PER_DAY
+from farelake.functions.logic import clamp, double_array
+from farelake.schema import DISTANCE, DURATION, FARE, HOUR, IS_WEEKEND
+from farelake.sources.location import Location
 from farelake.sources.scratch import checkpoint_and_measure
 from farelake.sources.store import Store
 
+MODEL_FILE = "model.json"
+
 # Quantities enter as logarithms. Beyond these ranges they count as the range's end, so that a few
 # extreme records neither steer the fit nor get absurd predictions.
 _RANGES = {DISTANCE: (0.1, 60), FARE: (1, 300), DURATION: (1, 180)}
 
 # Trips whose logarithms fall in the same steps of this size are trained on as one weighted cell.
-_CELL_WIDTH = 0.2
+_CELL_WIDTH = 0.3
 
-# Codes with an effect of their own. The others, null included, are treated like code 1.
-_CODES = {TARIFF: (2, 3, 4, 5, 6), VENDOR: (2, 3, 4, 5, 6)}
+# Vendor and tariff codes run from 1 to this. Any other value, null included, is treated like 1.
+_LAST_CODE = 6
 
 # The course of a day is modelled as waves with these numbers of cycles.
 _DAILY_CYCLES = (1, 2, 3)
 
-_MODEL = "model"
+
+@dataclass(frozen=True)
+class _Term:
+    """A learned number for each `level`, counted from 0, multiplied by `factor`.
+
+    The numbers are a combination of the columns of `basis`, which has one row per level.
+    """
+
+    level: Column
+    basis: np.ndarray
+    factor: Column
+
+    def features(self) -> Column:
+        return F.transform(double_array(self.basis)[self.level], lambda each: each * self.factor)
+
+    def value(self, numbers: list[float]) -> Column:
+        return double_array(numbers)[self.level] * self.factor
+
+
+def _daily_waves() -> np.ndarray:
+    """A basis for smooth curves over a weekday's hours, followed by a weekend day's."""
+    angles = np.outer(np.arange(HOURS_PER_DAY), _DAILY_CYCLES) * 2 * np.pi / HOURS_PER_DAY
+    waves = np.hstack([np.sin(angles), np.cos(angles)])
+    on_weekends = np.hstack([waves, np.ones((HOURS_PER_DAY, 1))])
+    return np.block([[waves, np.zeros_like(on_weekends)], [waves, on_weekends]]).round(12)
 
 
 @dataclass(frozen=True)
@@ -36,19 +70,17 @@ class TripModel:
     """A model on `quantities`, the time of day on weekdays and weekends, and `categories`.
 
     Each category shifts both the level and the slope of the first quantity, which is how a flat
-    tariff is learned beside the metered one. `family` is `gaussian` or `binomial`.
+    tariff is learned beside the metered one. A `binary` model predicts a probability.
     """
 
-    family: str
     quantities: tuple[str, ...]
     categories: tuple[str, ...]
+    binary: bool = False
 
-    def train(
-        self, trips: DataFrame, label: Column, path: str, notes: Mapping[str, Any] | None = None
-    ) -> None:
+    def train(self, trips: DataFrame, label: Column, path: str) -> None:
         """Learn `label` from `trips` and store the model at `path`, replacing an earlier one.
 
-        Without trips, or with only one outcome of a binomial label, there is nothing to learn and
+        Without trips, or with only one outcome of a binary label, there is nothing to learn and
         the stored model predicts null.
         """
         cells, seen = checkpoint_and_measure(
@@ -56,57 +88,85 @@ class TripModel:
             F.sum("weight").alias("trips"),
             ((F.min("label") < 1) & (F.max("label") > 0)).alias("both_outcomes"),
         )
+        model = {"training_trips": seen["trips"] or 0}
+        if seen["both_outcomes" if self.binary else "trips"]:
+            model |= self._fit(cells, seen["trips"])
         with Store(trips.sparkSession, path).change() as change:
-            change.replaces.add(_MODEL)
-            change.notes = {**(notes or {}), "training_trips": seen["trips"] or 0}
-            if seen["both_outcomes" if self.family == "binomial" else "trips"]:
-                estimator = GeneralizedLinearRegression(
-                    family=self.family,
-                    weightCol="weight",
-                    regParam=max(1 / seen["trips"], 1e-7),
-                    tol=1e-2,
-                )
-                model = estimator.fit(cells.withColumn("features", self._features()))
-                model.write().session(trips.sparkSession).save(f"{change.path}/{_MODEL}")
+            change.replaces.add(MODEL_FILE)
+            file = Location.of(trips.sparkSession, change.path) / MODEL_FILE
+            file.write_text(json.dumps(model, indent=1))
 
     def predict(self, trips: DataFrame, path: str) -> DataFrame:
         """`trips` with the `prediction` of the model stored at `path`. No shuffle."""
-        store = Store(trips.sparkSession, path)
-        if store.version() is None:
+        file = Location.of(trips.sparkSession, path) / MODEL_FILE
+        if not file.exists():
             raise FileNotFoundError(f"no model is stored at {path}")
-        if not (store.root / _MODEL).exists():
+        model = json.loads(file.read_text())
+        if "terms" not in model:
             return trips.withColumn("prediction", F.lit(None).cast("double"))
-        reader = GeneralizedLinearRegressionModel.read().session(trips.sparkSession)
-        featured = trips.withColumns(self._logarithms()).withColumn("features", self._features())
-        scored = reader.load(f"{store.path}/{_MODEL}").transform(featured)
-        return scored.drop("features", *self._logarithms())
+
+        values = (term.value(model["terms"][name]) for name, term in self._terms().items())
+        score = sum(values, F.lit(model["intercept"]))
+        prediction = 1 / (1 + F.exp(-score)) if self.binary else score
+        inputs = self._logarithms() | self._levels()
+        return trips.withColumns(inputs).withColumn("prediction", prediction).drop(*inputs)
 
     def _logarithms(self) -> dict[str, Column]:
         return {
             f"log_{name}": F.log(clamp(F.col(name), *_RANGES[name])) for name in self.quantities
         }
 
+    def _levels(self) -> dict[str, Column]:
+        levels = {"time_level": F.col(HOUR) + HOURS_PER_DAY * F.col(IS_WEEKEND).cast("int")}
+        for name in self.categories:
+            code = F.when(F.col(name).between(1, _LAST_CODE), F.col(name)).otherwise(1)
+            levels[f"{name}_level"] = code.cast("int") - 1
+        return levels
+
+    def _terms(self) -> dict[str, _Term]:
+        main, one = F.col(f"log_{self.quantities[0]}"), F.lit(1.0)
+        slopes = {name: F.col(f"log_{name}") for name in self.quantities} | {"curve": main * main}
+        terms = {name: _Term(F.lit(0), np.ones((1, 1)), slope) for name, slope in slopes.items()}
+        terms["time"] = _Term(F.col("time_level"), _daily_waves(), one)
+        for name in self.categories:
+            level, all_but_first = F.col(f"{name}_level"), np.eye(_LAST_CODE)[:, 1:]
+            terms[name] = _Term(level, all_but_first, one)
+            terms[f"{name} slope"] = _Term(level, all_but_first, main)
+        return terms
+
     def _cells(self, trips: DataFrame, label: Column) -> DataFrame:
-        logarithms = self._logarithms()
-        steps = (F.floor(F.col(name) / _CELL_WIDTH).alias(f"{name}_step") for name in logarithms)
-        return (
-            trips.withColumns(logarithms)
-            .groupBy(HOUR, IS_WEEKEND, *self.categories, *steps)
+        logarithms, levels = self._logarithms(), self._levels()
+        steps = (F.floor(F.col(name) / _CELL_WIDTH) for name in logarithms)
+        cells = (
+            trips.withColumns(logarithms | levels)
+            .groupBy(*levels, *steps)
             .agg(
                 F.count("*").alias("weight"),
                 F.avg(label).alias("label"),
                 *(F.avg(name).alias(name) for name in logarithms),
             )
         )
-
-    def _features(self) -> Column:
-        main, weekend = f"log_{self.quantities[0]}", f"double({IS_WEEKEND})"
-        terms = [f"log_{name}" for name in self.quantities] + [f"{main} * {main}", weekend]
-        for cycles in _DAILY_CYCLES:
-            angle = f"{HOUR} * {2 * math.pi * cycles / 24}D"
-            for wave in (f"sin({angle})", f"cos({angle})"):
-                terms += [wave, f"{wave} * {weekend}"]
-        for name in self.categories:
-            for code in _CODES[name]:
-                terms += [f"double({name} <=> {code})", f"double({name} <=> {code}) * {main}"]
-        return array_to_vector(F.expr(f"array({', '.join(terms)})"))
+        features = array_to_vector(F.concat(*(term.features() for term in self._terms().values())))
+        return cells.select("weight", "label", features.alias("features"))
+
+    def _fit(self, cells: DataFrame, n_trips: int) -> dict[str, Any]:
+        # Features that never vary, such as unused codes, would make the equations singular.
+        spread = cells.agg(Summarizer.std(F.col("features"))).first()[0].toArray()
+        varying = np.flatnonzero(spread).tolist() or [0]
+        slicer = VectorSlicer(inputCol="features", outputCol="varying", indices=varying)
+        fitted = GeneralizedLinearRegression(
+            family="binomial" if self.binary else "gaussian",
+            featuresCol="varying",
+            weightCol="weight",
+            # A penalty worth one trip: enough to settle the terms that the trips leave open.
+            regParam=max(1 / n_trips, 1e-7),
+            tol=1e-2,
+        ).fit(slicer.transform(cells))
+        coefficients = np.zeros(len(spread))
+        coefficients[varying] = fitted.coefficients.toArray()
+
+        terms = self._terms()
+        ends = np.cumsum([term.basis.shape[1] for term in terms.values()])
+        weights = dict(zip(terms, np.split(coefficients, ends[:-1]), strict=True))
+        numbers = {name: (term.basis @ weights[name]).tolist() for name, term in terms.items()}
+        return {"intercept": fitted.intercept, "terms": numbers}

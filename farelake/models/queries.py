@@ -27,7 +27,7 @@ def _try_quote(spark: SparkSession, data_dir: str, quote: Quote) -> DataFrame:
     path = scratch_path(spark, "model")
     quote.train(earlier, path)
     quoted = quote.predict(later, path)
-    quote.evaluate(quoted, path)
+    quote.evaluate(quoted, earlier)
     return quoted
 
 

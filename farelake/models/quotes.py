@@ -12,11 +12,10 @@ from farelake.functions.logic import clamp
 from farelake.models.linear import TripModel
 from farelake.operators import ranks
 from farelake.schema import DISTANCE, DURATION, FARE, PICKUP, ROUTE, TARIFF
-from farelake.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-_AT_PICKUP = TripModel("gaussian", quantities=(DISTANCE,), categories=(TARIFF,))
+_AT_PICKUP = TripModel(quantities=(DISTANCE,), categories=(TARIFF,))
 _LOG_QUOTE_RANGE = math.log(0.01), math.log(100_000)
 
 
@@ -40,20 +39,19 @@ class Quote:
     output: str
 
     def train(self, silver: DataFrame, path: str) -> None:
-        """Learn from `silver` and store the model, with the median as its baseline, at `path`."""
-        counted = ranks.histogram(silver, [], to_cents(F.col(self.target)).alias("cents"))
-        median = ranks.cumulate_few(counted, [], "cents").agg(ranks.median("cents") / 100)
-        _AT_PICKUP.train(silver, F.log(self.target), path, {"median": median.first()[0]})
+        """Learn from `silver` and store the model at `path`."""
+        _AT_PICKUP.train(silver, F.log(self.target), path)
 
     def predict(self, silver: DataFrame, path: str) -> DataFrame:
         """Each trip's pickup, route, distance and actual value, with the stored model's quote."""
         quote = F.exp(clamp(F.col("prediction"), *_LOG_QUOTE_RANGE)).alias(self.output)
         return _AT_PICKUP.predict(silver, path).select(PICKUP, *ROUTE, DISTANCE, self.target, quote)
 
-    def evaluate(self, quoted: DataFrame, path: str) -> QuoteErrors:
-        """Measure and log how far the result of `predict` is off."""
-        median = Store(quoted.sparkSession, path).notes()["median"]
-        guesses = F.col(self.output), F.lit(median)
+    def evaluate(self, quoted: DataFrame, training: DataFrame) -> QuoteErrors:
+        """Measure and log how far the result of `predict` is off, and the median of `training`."""
+        counted = ranks.histogram(training, [], to_cents(F.col(self.target)).alias("cents"))
+        median = ranks.cumulate_few(counted, [], "cents").agg(ranks.median("cents") / 100)
+        guesses = F.col(self.output), F.lit(median.first()[0])
         errors = quoted.agg(*(F.avg(F.abs(guess - F.col(self.target))) for guess in guesses))
         report = QuoteErrors(*errors.first())
         log.info("%s: %s", self.output, report)

@@ -28,7 +28,7 @@ HIGH_TIP_PCT = 20
 PROBABILITY = "high_tip_probability"
 
 # The amount billed includes the tip, so it must never become a feature.
-_MODEL = TripModel("binomial", quantities=(FARE, DISTANCE, DURATION), categories=(VENDOR, TARIFF))
+_MODEL = TripModel(quantities=(FARE, DISTANCE, DURATION), categories=(VENDOR, TARIFF), binary=True)
 _RANKING_STEPS = 10_000
 
 
@@ -65,10 +65,10 @@ def evaluate(scored: DataFrame) -> RankingQuality:
         F.count_if(~F.col("high_tip")).alias("low"),
         F.sum(PROBABILITY).alias("expected"),
     )
-    cumulated = ranks.cumulate_few(counted.dropna(subset="step"), [], "step", ["low"])
+    cumulated = ranks.cumulate_few(counted, [], "step", ["low"])
     share_outscored = F.try_divide(F.col("low_upto") - F.col("low") / 2, "low_total")
     trips = F.sum("high") + F.sum("low")
-    figures = cumulated.agg(
+    figures = cumulated.where(F.col("step").isNotNull()).agg(
         F.try_divide(F.sum(F.col("high") * share_outscored), F.sum("high")),
         F.sum("expected") / trips,
         F.sum("high") / trips,

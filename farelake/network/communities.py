@@ -6,6 +6,7 @@ smaller graph, and the moves start again.
 """
 
 from dataclasses import dataclass
+from functools import cache
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.joins import broadcast_if_small
 from farelake.schema import DESTINATION, ORIGIN
-from farelake.sources.scratch import checkpoint, checkpoint_and_measure
+from farelake.sources.scratch import checkpoint_and_measure, unsplit_if_small
 
 # Moves on one graph end when all those left could raise modularity by less than this share.
 _SETTLED = 0.005
@@ -26,7 +27,8 @@ _NOISE = 1e-12
 class _Graph:
     """`links` has `(node, other, weight, degree)` in both directions; the weights sum to `total`.
 
-    A node's link to itself holds the weight inside it.
+    A node's link to itself holds the weight inside it, if any, and makes its own community one of
+    those that it is linked to.
     """
 
     links: DataFrame
@@ -58,18 +60,24 @@ def communities(silver: DataFrame) -> DataFrame:
     while graph.n_links and (nodes := _move_nodes(graph)) is not None:
         merged_into = broadcast_if_small(nodes.select("node", "community"), graph.n_links)
         zones = _rename(zones, "node", merged_into)
-        links = _rename(_rename(graph.links, "node", merged_into), "other", merged_into)
-        graph = _graph(links.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
+        graph = _graph(_rename(_rename(graph.links, "node", merged_into), "other", merged_into))
 
     smallest = F.min("zone_id").over(Window.partitionBy("node"))
     return zones.select("zone_id", "linked_trips", smallest.alias("community_id"))
 
 
 def _graph(links: DataFrame) -> _Graph:
-    degree = F.sum("weight").over(Window.partitionBy("node"))
-    sizes = F.count("*").alias("n_links"), F.sum("weight").alias("total")
-    links, measured = checkpoint_and_measure(links.withColumn("degree", degree), *sizes)
-    return _Graph(links, **measured)
+    """Add up parallel `(node, other, weight)` links, and link every node to itself."""
+    with_own = F.stack(F.lit(2), "other", "weight", "node", F.lit(0).cast("long"))
+    links, size = checkpoint_and_measure(
+        links.select("node", with_own.alias("other", "weight"))
+        .groupBy("node", "other")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("degree", F.sum("weight").over(Window.partitionBy("node"))),
+        F.count("*").alias("n_links"),
+        F.sum("weight").alias("total"),
+    )
+    return _Graph(unsplit_if_small(links, size["n_links"]), **size)
 
 
 def _rename(rows: DataFrame, column: str, merged_into: DataFrame) -> DataFrame:
@@ -107,54 +115,61 @@ def _move_nodes(graph: _Graph) -> DataFrame | None:
 
 def _assess(graph: _Graph, nodes: DataFrame) -> _Split:
     """The modularity of `(node, degree, community)`, and the best move for every node."""
+    neighbours = unsplit_if_small(nodes, graph.n_links).select(*_as_neighbour())
+    assessed, measured = checkpoint_and_measure(
+        graph.links.join(broadcast_if_small(neighbours, graph.n_links), "other")
+        .groupBy("node", "degree", "community", "volume", "alone")
+        .agg(*_ties_to_community())
+        .groupBy("node", "degree")
+        .agg(*_best_move(graph.total)),
+        F.sum("modularity").alias("modularity"),
+        F.sum("gain").alias("possible_gain"),
+        F.max(F.struct("gain", "may_move", "node"))["node"].alias("best_mover"),
+    )
+    return _Split(assessed, **measured)
+
+
+@cache
+def _as_neighbour() -> tuple[Column, ...]:
+    """What its neighbours need to know of a node: its community, and that community's size."""
     together = Window.partitionBy("community")
-    nodes = nodes.select(
+    return (
         F.col("node").alias("other"),
-        "community",
+        F.col("community"),
         F.sum("degree").over(together).alias("volume"),
         (F.count("*").over(together) == 1).alias("alone"),
     )
+
+
+@cache
+def _ties_to_community() -> tuple[Column, ...]:
+    """Aggregates over a node's links into one community. `inside` is null unless it is its own."""
     is_self = F.col("node") == F.col("other")
-    # The weightless link to itself makes a node's own community one of its options.
-    links = graph.links.union(graph.links.select("node", "node", F.lit(0), "degree"))
-    options = (
-        links.join(broadcast_if_small(nodes, graph.n_links), "other")
-        .groupBy("node", "degree", "community", "volume", "alone")
-        .agg(
-            F.sum(F.when(is_self, 0).otherwise(F.col("weight"))).alias("tied"),
-            F.sum(F.when(is_self, F.col("weight"))).alias("inside"),
-        )
+    return (
+        F.sum(F.when(is_self, 0).otherwise(F.col("weight"))).alias("tied"),
+        F.sum(F.when(is_self, F.col("weight"))).alias("inside"),
     )
 
+
+@cache
+def _best_move(total: int) -> tuple[Column, ...]:
+    """Aggregates over the communities that a node is linked to.
+
+    A node fits a community by the weight that ties it there, less what chance would give.
+    """
     own, degree = F.col("inside").isNotNull(), F.col("degree")
-    share = degree / graph.total
+    share = degree / total
     fit = F.col("tied") - share * (F.col("volume") - F.when(own, degree).otherwise(0))
-    option = F.struct(fit.alias("fit"), "volume", "community", "alone")
-    choices = options.groupBy("node", "degree").agg(
-        F.max(F.when(own, option)).alias("stay"),
-        F.max(option).alias("best"),
-        F.max("inside").alias("inside"),
-    )
-
-    def standing(name: str) -> Column:
-        return F.struct(f"{name}.volume", f"{name}.community")
+    option = F.struct(fit.alias("fit"), F.struct("volume", "community").alias("place"), "alone")
+    stay, best = F.max(F.when(own, option)), F.max(option)
 
-    advantage = F.col("best.fit") - F.col("stay.fit")
-    gain = F.when(advantage > _NOISE * degree, 2 * advantage).otherwise(0.0)
+    gain = F.when(best.fit - stay.fit > _NOISE * degree, 2 * (best.fit - stay.fit)).otherwise(0.0)
     # Two single nodes that choose each other would only trade places, so the lesser one moves.
-    gives_way = F.col("stay.alone") & F.col("best.alone") & (standing("stay") > standing("best"))
-    assessed, measured = checkpoint_and_measure(
-        choices.select(
-            "node",
-            "degree",
-            "stay.community",
-            F.col("best.community").alias("target"),
-            gain.alias("gain"),
-            ((gain > 0) & ~gives_way).alias("may_move"),
-            (F.col("stay.fit") + F.col("inside") - share * degree).alias("modularity"),
-        ),
-        F.sum("modularity").alias("modularity"),
-        F.sum("gain").alias("possible_gain"),
-        F.max(F.struct("gain", "may_move", "node"))["node"].alias("best_mover"),
+    waits = stay.alone & best.alone & (stay.place > best.place)
+    return (
+        stay.place.community.alias("community"),
+        best.place.community.alias("target"),
+        gain.alias("gain"),
+        ((gain > 0) & ~waits).alias("may_move"),
+        (stay.fit + F.max("inside") - share * degree).alias("modularity"),
     )
-    return _Split(assessed, **measured)

@@ -1,5 +1,6 @@
 """Weighted PageRank of the zones."""
 
+from functools import cache
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 from farelake.operators.joins import broadcast_if_small
 from farelake.operators.measures import trip_count
 from farelake.schema import DESTINATION, ORIGIN, ROUTE, TRIPS
-from farelake.sources.scratch import checkpoint, checkpoint_and_measure
+from farelake.sources.scratch import checkpoint_and_measure, checkpoint_for_iteration
 
 # The walk takes this many steps between checkpoints, keeping the change that each one makes.
-_CHANGES = [f"change_{step}" for step in range(8)]
+_CHANGES = [f"change_{step}" for step in range(6)]
 _CHANGE_PAIRS = list(combinations_with_replacement(range(len(_CHANGES)), 2))
+_FINEST_TOLERANCE = 1e-12
 
 
 def flow_rank(silver: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -30,16 +32,17 @@ def flow_rank(silver: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    routes = checkpoint(silver.groupBy(*ROUTE).agg(trip_count()))
+    if tolerance < _FINEST_TOLERANCE:
+        raise ValueError(f"doubles cannot confirm a tolerance below {_FINEST_TOLERANCE}")
+    routes, _ = checkpoint_for_iteration(silver.groupBy(*ROUTE).agg(trip_count()))
     none = F.lit(0).cast("long")
     ends = F.stack(F.lit(2), ORIGIN, TRIPS, none, DESTINATION, none, TRIPS)
-    zones, size = checkpoint_and_measure(
+    zones, n_zones = checkpoint_for_iteration(
         routes.select(ends.alias("zone_id", "out", "in"))
         .groupBy("zone_id")
-        .agg(F.sum("out").alias("trips_out"), F.sum("in").alias("trips_in")),
-        F.count("*").alias("zones"),
+        .agg(F.sum("out").alias("trips_out"), F.sum("in").alias("trips_in"))
     )
-    links = checkpoint(_links(routes, broadcast_if_small(zones, size["zones"]), damping))
+    links, _ = checkpoint_for_iteration(_links(routes, zones, damping))
 
     latest = F.col("score") + sum(map(F.col, _CHANGES))
     metrics = [
@@ -50,7 +53,7 @@ def flow_rank(silver: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
     scores = zones.select("zone_id", F.lit(1 / (1 - damping)).alias("score"))
     previous_error, extrapolating = float("inf"), True
     while True:
-        walked, sums = checkpoint_and_measure(_walk(links, scores, size["zones"]), *metrics)
+        walked, sums = checkpoint_and_measure(_walk(links, scores, n_zones), *metrics)
         error = 2 * (sums["last_change"] or 0) * damping / (1 - damping)
         if error <= tolerance * (sums["mass"] or 0):
             ranks = walked.select("zone_id", (latest / sums["mass"]).alias("flow_rank"))
@@ -75,30 +78,36 @@ def _links(routes: DataFrame, zones: DataFrame, damping: float) -> DataFrame:
 
 def _walk(links: DataFrame, scores: DataFrame, n_zones: int) -> DataFrame:
     """Each zone's starting score, and by how much each of the next steps changes it."""
-    state, kept = scores, ["score"]
-    for name in _CHANGES:
-        inflow = f"sum(chance * {kept[-1]})"
-        change = inflow if name != _CHANGES[0] else f"1 + {inflow} - max(if(own, score, NULL))"
-        carried = (F.expr(f"max(if(own, {column}, NULL)) AS {column}") for column in kept)
+    state = scores
+    for step in range(len(_CHANGES)):
         state = (
             links.join(broadcast_if_small(state, n_zones), "zone_id")
             .groupBy(F.col("target").alias("zone_id"))
-            .agg(*carried, F.expr(change).alias(name))
+            .agg(*_state_after(step))
         )
-        kept.append(name)
     return state
 
 
+@cache
+def _state_after(step: int) -> tuple[Column, ...]:
+    """Aggregates over the links into a zone: its columns so far, and the change of this step."""
+    so_far = ["score", *_CHANGES[:step]]
+    kept = {name: F.max(F.when(F.col("own"), F.col(name))) for name in so_far}
+    inflow = F.sum(F.col("chance") * F.col(so_far[-1]))
+    change = inflow if step else 1 + inflow - kept["score"]
+    return *(value.alias(name) for name, value in kept.items()), change.alias(_CHANGES[step])
+
+
 def _extrapolated(sums: dict[str, float]) -> Column:
     """The weighted mean of the walk's scores whose own next change is expected to be smallest."""
     products = np.zeros((len(_CHANGES), len(_CHANGES)))
     for i, j in _CHANGE_PAIRS:
         products[i, j] = products[j, i] = sums[f"{i},{j}"]
     norms = np.sqrt(products.diagonal())
-    weights = np.linalg.solve(
-        products / np.outer(norms, norms) + 1e-14 * np.eye(len(norms)), 1 / norms
-    )
-    weights = weights / norms / (weights / norms).sum()
+    # Successive changes are nearly parallel; the tiny ridge keeps their equations solvable.
+    cosines = products / np.outer(norms, norms) + 1e-14 * np.eye(len(norms))
+    weights = np.linalg.solve(cosines, 1 / norms) / norms
+    weights /= weights.sum()
     # A change is part of the score after its own step and of every later one.
     shares = np.cumsum(weights[::-1])[::-1].tolist()
     return F.col("score") + sum(F.col(name) * share for name, share in zip(_CHANGES, shares))

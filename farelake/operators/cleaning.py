@@ -69,7 +69,7 @@ def checks(rules: Rules) -> dict[str, Column]:
     """Each rule's condition by name, in the order in which a rejected row is charged to them.
 
     A null condition fails. Spark sorts NaN above every number, so NaN fails every upper bound.
-    Months and years are ranges of the raw timestamps, which lets the scan skip row groups.
+    Months and years are ranges of the raw timestamps, so testing them takes two comparisons.
     """
     years = [Period.of_year(year) for year in rules.years]
     fewest, most = rules.passengers

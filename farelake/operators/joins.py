@@ -50,6 +50,24 @@ def not_matching(rows: DataFrame, others: DataFrame, columns: Sequence[str]) ->
     return _match(rows, others, columns, "left_anti")
 
 
+def possibly_matching(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All `matching` rows and some more, found without shuffling `rows`.
+
+    `others` is reduced to a Bloom filter, a table of at most `MAX_BROADCAST_ROWS` 64-bit words, so
+    it can be broadcast whatever their number. With ten million distinct others, about one in
+    fifteen of the remaining rows slips through; with many more, nearly all do.
+    """
+    hashed = F.xxhash64(*map(quoted, columns))
+    word = F.pmod(hashed, F.lit(MAX_BROADCAST_ROWS))
+    one = F.lit(1).cast("long")
+    # A shift uses only the low six bits of its distance, so each of these picks one bit of a word.
+    picks = (F.call_function("shiftleft", one, F.shiftright(hashed, at)) for at in (46, 52, 58))
+    bits = reduce(lambda left, right: left.bitwiseOR(right), picks)
+    words = others.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    is_set = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def with_boroughs(rows: DataFrame, zones: DataFrame, **zone_columns: str) -> DataFrame:
     """Add, under each keyword, the borough of the zone in that column; null for unlisted zones."""
     n_zones = zones.count()

@@ -41,8 +41,8 @@ def dataset_totals(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def month_inventory(spark: SparkSession, lake: Lake) -> DataFrame:
     """The rows in each month folder of bronze and silver. No data column is read."""
-    layers = _trip_layers(spark, lake)
-    months = union_all(rows.select(F.lit(name).alias("layer"), MONTH) for name, rows in layers.items())
+    layers = _trip_layers(spark, lake).items()
+    months = union_all(rows.select(F.lit(name).alias("layer"), MONTH) for name, rows in layers)
     return months.groupBy("layer", MONTH).agg(F.count("*").alias("n_rows")).orderBy("layer", MONTH)
 
 

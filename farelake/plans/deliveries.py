@@ -10,7 +10,7 @@ from farelake.operators.enrichment import with_lineage
 from farelake.operators.joins import broadcast_if_small
 from farelake.schema import DELIVERED_AT, MONTH
 from farelake.sources.monthly import MonthlyTable
-from farelake.sources.scratch import checkpoint
+from farelake.sources.scratch import checkpoint_and_measure
 from farelake.sources.store import STATE, write_parquet
 
 log = logging.getLogger(__name__)
@@ -43,19 +43,21 @@ def load_deliveries(offered: DataFrame, bronze_path: str) -> LoadReport:
     if (bronze.root / LEDGER).exists():
         loaded = spark.read.schema(new.schema).parquet(f"{bronze.path}/{LEDGER}")
         new = new.join(loaded, DELIVERED_AT, "left_anti")
-    new = checkpoint(new)
-    deliveries, dated, n_rows, earliest = new.agg(
-        F.count("*"), F.count(DELIVERED_AT), F.sum("n_rows"), F.min(DELIVERED_AT).cast("string")
-    ).first()
+    new, size = checkpoint_and_measure(
+        new,
+        F.count("*").alias("deliveries"),
+        F.count(DELIVERED_AT).alias("dated"),
+        F.sum("n_rows").alias("n_rows"),
+    )
+    deliveries, dated, n_rows = size.values()
     if dated < deliveries:
         raise ValueError(f"some offered rows have no {DELIVERED_AT}, so their delivery is unknown")
     if not deliveries:
         log.info("bronze: no new deliveries")
         return LoadReport(None, 0, 0)
 
-    # The lower bound lets the scan skip the files of old deliveries.
-    recent = with_lineage(offered.where(F.col(DELIVERED_AT) >= earliest))
-    rows = recent.join(broadcast_if_small(new, deliveries), DELIVERED_AT, "left_semi")
+    wanted = broadcast_if_small(new, deliveries)
+    rows = with_lineage(offered).join(wanted, DELIVERED_AT, "left_semi")
     with bronze.change() as change:
         load_run = change.notes[LOAD_RUN] = change.notes.get(LOAD_RUN, 0) + 1
         bronze.stage(change, rows.withColumn(LOAD_RUN, F.lit(load_run)))

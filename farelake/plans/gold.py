@@ -24,6 +24,7 @@ from farelake.operators.metric_tables import (
 from farelake.schema import TRIPS
 from farelake.sources.monthly import MonthlyTable, in_months
 from farelake.sources.named import NamedTables
+from farelake.sources.scratch import unsplit_if_small
 from farelake.sources.store import STATE, Change, write_parquet
 
 log = logging.getLogger(__name__)
@@ -134,8 +135,8 @@ def _publish(gold: NamedTables, totals: DataFrame, notes: Mapping[str, Any]) ->
     with gold.change() as change:
         change.notes = dict(notes)
         change.replaces.add(STATE)
-        write_parquet(totals, f"{change.path}/{TOTALS}")
-        stored = gold.spark.read.schema(totals.schema).parquet(f"{change.path}/{TOTALS}")
+        stored, size = _write_and_reread(totals, f"{change.path}/{TOTALS}")
+        stored = unsplit_if_small(stored, size["n_rows"])
         tables = in_parallel(
             gold.spark,
             lambda table: _stage_table(change, table, table.from_totals(stored)),
@@ -147,11 +148,15 @@ def _publish(gold: NamedTables, totals: DataFrame, notes: Mapping[str, Any]) ->
 
 
 def _stage_table(change: Change, table: MetricTable, rows: DataFrame) -> TableReport:
-    path = f"{change.path}/{table.name}"
+    in_order = rows.orderBy(*table.sort_order())
+    stored, size = _write_and_reread(in_order, f"{change.path}/{table.name}")
+    change.replaces.add(table.name)
+    first_rows = table.head(stored, PREVIEW_ROWS).collect()
+    return TableReport(table.name, size["n_rows"], size[TRIPS] or 0, first_rows)
+
+
+def _write_and_reread(rows: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
     meter = Observation()
     sizes = F.count("*").alias("n_rows"), F.sum(TRIPS).alias(TRIPS)
-    write_parquet(rows.orderBy(*table.sort_order()).observe(meter, *sizes), path)
-    change.replaces.add(table.name)
-    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    first_rows = table.head(written, PREVIEW_ROWS).collect()
-    return TableReport(table.name, meter.get["n_rows"], meter.get[TRIPS] or 0, first_rows)
+    write_parquet(rows.observe(meter, *sizes), path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), meter.get

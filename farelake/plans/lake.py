@@ -85,9 +85,9 @@ def run(
         "gold": partial(build_gold, spark, lake.silver, lake.gold),
     }
     input_states = {
-        "bronze": lambda: fingerprint(spark, paths),
-        "silver": lambda: [Store(spark, lake.bronze).version(), repr(rules)],
-        "gold": lambda: Store(spark, lake.silver).version(),
+        "bronze": partial(fingerprint, spark, paths),
+        "silver": Store(spark, lake.bronze).version,
+        "gold": Store(spark, lake.silver).version,
     }
 
     runs = []
@@ -95,9 +95,10 @@ def run(
         started = time.monotonic()
         output = Store(spark, getattr(lake, layer))
         output.recover()
-        record = {BUILT_FROM: input_states[layer]()}
-        finished = resume and record.items() <= output.notes().items()
-        report = None if finished else jobs[layer](notes=record)
+        state = input_states[layer]()
+        record = {"input": state, "rules": repr(rules) if layer == "silver" else None}
+        finished = resume and state is not None and output.notes().get(BUILT_FROM) == record
+        report = None if finished else jobs[layer](notes={BUILT_FROM: record})
         runs.append(LayerRun(layer, time.monotonic() - started, report))
         log.info("%s", runs[-1])
     return runs

@@ -1,5 +1,7 @@
 """Values that are far from the rest, judged by the data instead of fixed bounds."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,10 @@ from farelake.operators.cleaning import DEFAULT_RULES, Rules, checks
 from farelake.operators.joins import broadcast_if_small
 from farelake.operators.ranks import COUNT
 from farelake.schema import DISTANCE, FARE, PICKUP, ROUTE, TARIFF
-from farelake.sources.scratch import checkpoint, checkpoint_and_measure
+from farelake.sources.scratch import checkpoint_and_measure, checkpoint_for_iteration
 
 # A value exactly on a clipping limit stays. This relative slack keeps rounding from deciding that.
-_LIMIT_SLACK = 1e-11
+_SLACK = 1e-11
 
 # Sums of squares of values from this size on may overflow, so they are taken in a larger unit.
 _SQUARABLE, _HUGE_UNIT = 1e140, 1e170
@@ -65,7 +67,8 @@ def clipped_bounds(raw: DataFrame, rules: Rules = DEFAULT_RULES, sigmas: float =
     )
     counted = ranks.histogram(values, [TARIFF, "measure"], "value")
     # As a struct the group is never null, so the null tariff survives the joins.
-    counted = checkpoint(counted.select(F.struct(TARIFF, "measure").alias("group"), "value", COUNT))
+    group = F.struct(TARIFF, "measure").alias("group")
+    counted, _ = checkpoint_for_iteration(counted.select(group, "value", COUNT))
 
     limits = counted.groupBy("group").agg(
         F.sum(COUNT).alias("n_values"),
@@ -73,11 +76,17 @@ def clipped_bounds(raw: DataFrame, rules: Rules = DEFAULT_RULES, sigmas: float =
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
-    limits, size = checkpoint_and_measure(limits, F.count("*").alias("groups"))
+    limits, n_groups = checkpoint_for_iteration(limits)
     clipping = True
     while clipping:
         for _ in range(_PASSES_PER_CHECKPOINT):
-            limits = _clip_once(counted, broadcast_if_small(limits, size["groups"]), sigmas)
+            limits = (
+                counted.join(broadcast_if_small(limits, n_groups), "group")
+                .where("value >= low AND value <= high")
+                .groupBy("group")
+                .agg(*_summary(sigmas))
+                .withColumns(_next_limits())
+            )
         limits, progress = checkpoint_and_measure(limits, F.bool_or("clips").alias("clips"))
         clipping = progress["clips"]
     return limits.select(
@@ -85,39 +94,40 @@ def clipped_bounds(raw: DataFrame, rules: Rules = DEFAULT_RULES, sigmas: float =
     )
 
 
-def _clip_once(counted: DataFrame, limits: DataFrame, sigmas: float) -> DataFrame:
-    """Describe the values within each group's limits, and draw the next limits from that."""
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
+@cache
+def _summary(sigmas: float) -> tuple[Column, ...]:
+    """Aggregates over the values within a group's limits: their count, range and spread."""
+    value, low, weight = F.col("value"), F.col("low"), F.col(COUNT)
+    smallest, largest = F.min(value), F.max(value)
 
     def moments(unit: float) -> Column:
         # Taking them about the lower limit keeps the variance from cancelling out.
         offset = (value - low) / unit
-        first, second = (F.sum(x * F.col(COUNT)) / F.sum(COUNT) for x in (offset, offset * offset))
-        deviation = F.sqrt(F.greatest(second - first * first, F.lit(0.0)))
-        return F.struct((low + first * unit).alias("mean"), (deviation * unit).alias("deviation"))
-
-    spread = F.when(F.max(value) < _SQUARABLE, moments(1.0)).otherwise(moments(_HUGE_UNIT))
-    kept = (
-        counted.join(limits, "group")
-        .where(value.between(low, high))
-        .groupBy("group", "n_values", "rounds", "low")
-        .agg(
-            F.sum(COUNT).alias("n_kept"),
-            F.min(value).alias("min_kept"),
-            F.max(value).alias("max_kept"),
-            spread.alias("spread"),
-        )
-    )
-
-    mean = F.col("spread.mean")
-    reach = sigmas * F.col("spread.deviation") + mean * _LIMIT_SLACK
+        first, second = (F.sum(x * weight) / F.sum(weight) for x in (offset, offset * offset))
+        deviation = F.sqrt(F.greatest(second - first * first, F.lit(0.0))) * unit
+        mean = F.min(low) + first * unit
+        return F.struct(mean.alias("mean"), (sigmas * deviation + mean * _SLACK).alias("reach"))
+
+    summary = {
+        "n_values": F.max("n_values"),
+        "rounds": F.max("rounds"),
+        "n_kept": F.sum(weight),
+        "min_kept": smallest,
+        "max_kept": largest,
+        "spread": F.when(largest < _SQUARABLE, moments(1.0)).otherwise(moments(_HUGE_UNIT)),
+    }
+    return tuple(column.alias(name) for name, column in summary.items())
+
+
+@cache
+def _next_limits() -> dict[str, Column]:
+    """From a group's summary: its limits for the next pass, and whether they remove anything."""
+    mean, reach = F.col("spread.mean"), F.col("spread.reach")
     clips = (F.col("min_kept") < mean - reach) | (F.col("max_kept") > mean + reach)
-    return kept.withColumns(
-        {
-            "low": F.greatest("min_kept", mean - reach),
-            "high": F.least("max_kept", mean + reach),
-            "mean_kept": mean,
-            "clips": clips,
-            "rounds": F.col("rounds") + clips.cast("int"),
-        }
-    )
+    return {
+        "low": F.greatest("min_kept", mean - reach),
+        "high": F.least("max_kept", mean + reach),
+        "mean_kept": mean,
+        "clips": clips,
+        "rounds": F.col("rounds") + clips.cast("int"),
+    }

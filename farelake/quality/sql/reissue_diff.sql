@@ -1,6 +1,7 @@
 -- uses: judged_records
 WITH differing AS (
-    SELECT DISTINCT (VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID) AS id
+    SELECT DISTINCT
+        (VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID) AS id
     FROM (
         (SELECT * FROM raw_trips EXCEPT ALL SELECT * FROM reissued_trips)
         UNION ALL

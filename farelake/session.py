@@ -11,8 +11,8 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # The iterative jobs checkpoint every pass and need only the latest one.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Lets adaptive execution size the partitions of cached aggregates too.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Parquet's standard type for the load time, in place of the deprecated INT96.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -19,7 +19,8 @@ class Usage:
 class Location:
     """A file or folder, reached through Hadoop like Spark's own reads and writes."""
 
-    def __init__(self, file_system: Any, path: Any) -> None:
+    def __init__(self, path_class: Any, file_system: Any, path: Any) -> None:
+        self._path_class = path_class
         self._file_system = file_system
         self._path = path
 
@@ -27,12 +28,13 @@ class Location:
     def of(cls, spark: SparkSession, path: str) -> Location:
         """Resolve `path` the way the session's readers and writers would."""
         context = spark.sparkContext
-        parsed = context._jvm.org.apache.hadoop.fs.Path(str(path))
+        path_class = context._jvm.org.apache.hadoop.fs.Path
+        parsed = path_class(str(path))
         file_system = parsed.getFileSystem(context._jsc.hadoopConfiguration())
-        return cls(file_system, file_system.makeQualified(parsed))
+        return cls(path_class, file_system, file_system.makeQualified(parsed))
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._file_system, self._path.suffix(f"/{name}"))
+        return Location(self._path_class, self._file_system, self._path_class(self._path, name))
 
     def __str__(self) -> str:
         return self._path.toString()
@@ -85,10 +87,10 @@ class Location:
 
     def new_folder(self, name: str) -> OwnFolder:
         """Create a folder in this one under a name that is not taken."""
-        path = self._path.suffix(f"/{name}")
+        path = (self / name)._path
         if self._file_system.exists(path) or not self._file_system.mkdirs(path):
             raise FileExistsError(f"could not create a new folder {name} in {self}")
-        return OwnFolder(self._file_system, path)
+        return OwnFolder(self._path_class, self._file_system, path)
 
 
 class OwnFolder(Location):

@@ -50,8 +50,10 @@ def read_landing(
         # The file source takes folders and patterns, so a single file is named by a pattern.
         folder, name = str(landing).rsplit("/", 1)
         path = f"{folder}/{{{name}}}"
-    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return spark.readStream.schema(schema).option(*limit).parquet(path)
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        return reader.option("maxFilesPerTrigger", max_files).parquet(path)
+    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path)
 
 
 def for_each_batch(

@@ -7,16 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.functions.clock import covering_days, month_label
+from farelake.functions.clock import month_label
 from farelake.operators import measures
 from farelake.operators.cleaning import DEFAULT_RULES, Rules, clean
-from farelake.operators.joins import MAX_BROADCAST_ROWS, not_matching, union_all
+from farelake.operators.joins import possibly_matching, union_all
 from farelake.operators.measures import or_zero
-from farelake.schema import DATE, DELIVERED_AT, IDENTITY, MONTH, PICKUP, REVENUE, TRIPS
+from farelake.schema import DATE, DELIVERED_AT, IDENTITY, MONTH, PICKUP, REVENUE, TRIPS, quoted
 from farelake.sources.drift import conform
-from farelake.sources.monthly import MonthlyTable
+from farelake.sources.monthly import MonthlyTable, in_months
 from farelake.sources.raw import read_trips
-from farelake.sources.scratch import checkpoint_and_measure
 from farelake.streaming.batches import Batch, for_each_batch
 from farelake.streaming.totals import add_to_totals
 
@@ -51,25 +50,24 @@ def pass_new_records(
 def unseen_records(delivered: DataFrame, known: Sequence[DataFrame]) -> DataFrame:
     """The distinct records of `delivered` that are in none of `known`, with their first delivery.
 
-    `known` is far larger than a delivery, so it is narrowed twice before the exact comparison:
-    to the delivered pickup dates, which the scan can skip files by, and then, if the delivery is
-    small enough to broadcast, to the rows whose identity hashes to a delivered one.
+    `known` is far larger than a delivery, so it is narrowed before it is shuffled: to the delivered
+    months if it is stored in month folders, and to the rows whose identity may have been delivered.
+    One aggregation over both sides then compares whole records, however often they are repeated.
     """
+    if any(MONTH in rows.columns for rows in known):
+        months = [month for (month,) in delivered.select(month_label(PICKUP)).distinct().collect()]
+        known = [rows.where(in_months(months)) if MONTH in rows.columns else rows for rows in known]
     record = delivered.drop(DELIVERED_AT).schema
-    records, extent = checkpoint_and_measure(
-        delivered.groupBy(*record.names).agg(F.min(DELIVERED_AT).alias(DELIVERED_AT)),
-        F.count("*").alias("n_rows"),
-        F.collect_set(F.unix_date(F.to_date(PICKUP))).alias("days"),
+    earlier = union_all(conform(rows, record) for rows in known).withColumn("known", F.lit(True))
+    return (
+        possibly_matching(earlier, delivered, IDENTITY)
+        .unionByName(delivered, allowMissingColumns=True)
+        .groupBy(*map(quoted, record.names))
+        .agg(F.min(DELIVERED_AT).alias(DELIVERED_AT), F.count("known").alias("times_known"))
+        .where(F.col("times_known") == 0)
+        .drop("times_known")
     )
 
-    same_days = covering_days(PICKUP, extent["days"]) | F.col(PICKUP).isNull()
-    candidates = union_all(conform(rows, record) for rows in known).where(same_days)
-    if extent["n_rows"] <= MAX_BROADCAST_ROWS:
-        hashes = records.select(F.xxhash64(*IDENTITY).alias("delivered_hash"))
-        same_hash = F.xxhash64(*IDENTITY) == F.col("delivered_hash")
-        candidates = candidates.join(F.broadcast(hashes), same_hash, "left_semi")
-    return not_matching(records, candidates.distinct(), record.names)
-
 
 def track_lateness(
     feed: DataFrame,

@@ -58,7 +58,8 @@ def stream_to_silver(
             return meter.get["n"]
 
         kept, dropped = in_parallel(batch.spark, append, outputs)
-        log.info("batch %d: read %d, kept %d, dropped %d", batch.number, kept + dropped, kept, dropped)
+        read = kept + dropped
+        log.info("batch %d: read %d, kept %d, dropped %d", batch.number, read, kept, dropped)
 
     return for_each_batch(with_lineage(raw), split, checkpoint, every)
 

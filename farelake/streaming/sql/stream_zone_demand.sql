@@ -3,7 +3,8 @@ WITH windows AS (
     SELECT
         PULocationID,
         fare,
-        time_bucket(INTERVAL 15 MINUTE, pickup) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
+        time_bucket(INTERVAL 15 MINUTE, pickup) - to_minutes(unnest([0, 15, 30, 45]))
+            AS window_start
     FROM silver_trips
 )
 SELECT

@@ -86,5 +86,5 @@ def ranking_auc(outcomes, scores):
     """The chance that a positive outscores a negative, ties counting half."""
     outcomes, scores = np.asarray(outcomes, bool), np.asarray(scores, float)
     negatives = np.sort(scores[~outcomes])
-    below, up_to = (np.searchsorted(negatives, scores[outcomes], side) for side in ("left", "right"))
+    below, up_to = (negatives.searchsorted(scores[outcomes], side) for side in ("left", "right"))
     return (below + up_to).mean() / 2 / len(negatives)

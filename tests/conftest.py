@@ -19,7 +19,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         "farelake-tests",
         {
-            "spark.master": "local[*]",
+            # Every task may fail once, as on a cluster that loses an executor.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -1,10 +1,13 @@
-"""Making a job die at a chosen point."""
+"""Making a job or its tasks die at a chosen point."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
 
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
 from farelake.sources.location import Location
 
 
@@ -35,3 +38,14 @@ def killed_at_rename(number: int):
 def killed_publishing(name: str):
     """Die when a path that contains `name` is about to appear in a table."""
     return killed_when(lambda target: name in target and "/_replaced/" not in target)
+
+
+def with_dying_tasks(rows: DataFrame) -> DataFrame:
+    """`rows`, from tasks whose first attempt dies after it has passed all of them on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    return rows.mapInArrow(pass_on, rows.schema)

@@ -131,12 +131,3 @@ def test_adjacent_periods_are_joined():
     winter, april = join_adjacent(months)
     assert (winter.first, winter.days, april.days) == (date(2024, 1, 1), 60, 30)
     assert winter.weekday_counts() == {1: 8, 2: 9, 3: 9, 4: 9, 5: 9, 6: 8, 7: 8}
-
-
-@pytest.mark.parametrize(
-    "max_ranges, covered", [(9, [1, 2, 4, 9]), (2, [1, 2, 3, 4, 9]), (1, list(range(1, 10)))]
-)
-def test_covering_days_cuts_out_only_the_widest_gaps(raw, max_ranges, covered):
-    days = raw(trip(f"1970-01-{day + 1:02} 23:59", vendor=day) for day in range(12))
-    kept = days.where(clock.covering_days(PICKUP, [9, 1, 2, 4], max_ranges)).select(VENDOR)
-    assert [day for (day,) in kept.collect()] == covered

@@ -94,7 +94,7 @@ def test_gold_tables_are_stored_in_their_order(spark, sample_dir, lake):
     run(spark, Inputs(sample_dir).raw, lake)
     for name, table in GOLD_TABLES.items():
         stored = pq.read_table(f"{lake.gold}/{name}")
-        keys = [(key.lstrip("-"), "descending" if "-" in key else "ascending") for key in table.order]
+        keys = [(by.lstrip("-"), "descending" if "-" in by else "ascending") for by in table.order]
         assert stored.column_names == list(table.columns)
         assert stored.equals(stored.sort_by(keys, null_placement="at_start"))
 

@@ -145,9 +145,9 @@ def test_a_merged_batch_counts_once(spark, lake, build, raw, silver, fatal_path)
     assert_same_rows(stack(gold.load_gold(spark, lake.gold)), stack(from_scratch))
 
 
-@pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_ROWS, 0])
-def test_corrections_replace_remove_and_insert(spark, lake, build, raw, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
+@pytest.mark.parametrize("row_limit", [joins.MAX_BROADCAST_ROWS, 0])
+def test_corrections_replace_remove_and_insert(spark, lake, build, raw, monkeypatch, row_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", row_limit)
     build("silver")
     january = files_of(lake.silver, "2024-01")
     corrections = raw(

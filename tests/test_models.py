@@ -57,7 +57,7 @@ def test_quotes_beat_the_median(january, february, model_path, quote, allowed_sh
     error = (rows[quote.output] - rows[quote.target]).abs().mean()
     baseline = (median - rows[quote.target]).abs().mean()
     assert error <= allowed_share * baseline
-    report = quote.evaluate(quoted, model_path)
+    report = quote.evaluate(quoted, january)
     assert (report.model, report.baseline) == pytest.approx((error, baseline))
 
     unknown_at_pickup = dict.fromkeys((FARE, TIP, TIP_PCT, BILLED, DURATION, SPEED), F.lit(1.0))
@@ -94,7 +94,8 @@ def test_high_tips_are_ranked_well_without_seeing_the_tip(january, february, mod
     assert tipping.evaluate(scored).auc == pytest.approx(auc, abs=1e-3)
 
     untipped = february.withColumns({name: F.col(name) * 0 for name in (TIP, TIP_PCT, BILLED)})
-    assert_same_rows(tipping.predict(untipped, model_path).drop("high_tip"), scored.drop("high_tip"))
+    blind = tipping.predict(untipped, model_path)
+    assert_same_rows(blind.drop("high_tip"), scored.drop("high_tip"))
 
 
 def test_every_later_card_trip_gets_a_probability(spark, data_dir):
@@ -206,7 +207,8 @@ def test_planted_faults_stand_out_even_when_learned_from(spark, sample_dir, mode
     fault = {name: F.expr(f"if({planted}, {new}, {name})") for name, new in FAULTS[signal].items()}
     trips = clean(raw_trips(spark, sample_dir).withColumns(fault))
     anomalies.learn_norms(trips, model_path)
-    rows = anomalies.score_trips(trips, model_path).withColumn("planted", F.expr(planted)).toPandas()
+    scores = anomalies.score_trips(trips, model_path)
+    rows = scores.withColumn("planted", F.expr(planted)).toPandas()
 
     assert brute_force.ranking_auc(rows.planted, rows.anomaly_score) >= 0.9
     assert rows[rows.planted].main_signal.mode()[0] == signal

@@ -12,6 +12,7 @@ from farelake.network.communities import communities
 from farelake.network.flow_rank import flow_rank
 from farelake.network.travel_times import fastest_chains
 from farelake.operators import joins
+from farelake.sources import scratch
 from tests import brute_force
 from tests.comparing import assert_same_rows, sql_rows, statement
 from tests.records import trip
@@ -97,6 +98,7 @@ def test_chains_may_be_long_and_ties_go_to_fewer_legs(spark):
 
 def test_graphs_too_large_to_broadcast_give_the_same_results(spark, silver, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(scratch, "MAX_UNSPLIT_ROWS", 0)
     draw = random.Random(3)
     ends = [(area + draw.randrange(5), area + draw.randrange(6)) for area in (0, 5, 10) * 30]
     routes = [(*route, count) for route, count in Counter(ends).items()]

@@ -15,7 +15,7 @@ from farelake.sources.monthly import MonthlyTable
 from farelake.sources.named import NamedTables, TableUnavailable
 from farelake.sources.store import UnfinishedChange
 from tests.comparing import data_files
-from tests.faults import Killed, killed_at_rename
+from tests.faults import Killed, killed_at_rename, with_dying_tasks
 from tests.records import LEGACY_COLUMNS, trip
 
 JANUARY, FEBRUARY, MARCH = "2024-01-10", "2024-02-10", "2024-03-10"
@@ -93,6 +93,14 @@ def test_a_failed_write_changes_nothing(table, rows):
     assert (data_files(table.path), (table.root / "_staging").names()) == (before, [])
 
 
+def test_retried_tasks_neither_double_rows_nor_counts(table, rows):
+    flaky = with_dying_tasks(rows((JANUARY, 1), (JANUARY, 1), (FEBRUARY, 2)))
+    table.append(flaky)
+    assert fares(table) == [1, 1, 2]
+    kept, n_rows = scratch.checkpoint_for_iteration(flaky)
+    assert kept.count() == n_rows == 3
+
+
 def test_a_change_killed_at_any_rename_is_never_seen_in_part(spark, rows, tmp_path):
     old = rows((JANUARY, 1), (FEBRUARY, 2), (MARCH, 3))
     new = rows((JANUARY, 4), (MARCH, 5), (None, 6))

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from farelake.operators import joins
 from farelake.operators.metric_tables import stack
 from farelake.plans.gold import load_gold
 from farelake.schema import FEED_SCHEMA, INGESTED_AT, MONTH, SOURCE_FILE, TRIP_SCHEMA
@@ -109,9 +110,9 @@ def test_spells_are_joined_across_batches(spark, replay, check, output):
     check(demand.read_spells(spark, output), "stream_zone_busy_spells")
 
 
-@pytest.mark.parametrize("broadcast_limit", [feed.MAX_BROADCAST_ROWS, 0])
-def test_resends_are_dropped(spark, replay, check, output, awkward_dir, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(feed, "MAX_BROADCAST_ROWS", broadcast_limit)
+@pytest.mark.parametrize("filter_words", [joins.MAX_BROADCAST_ROWS, 1])
+def test_resends_are_dropped(spark, replay, check, output, awkward_dir, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", filter_words)
     published = Inputs(awkward_dir).raw
     replay(
         "feed_trips",
@@ -130,6 +131,14 @@ def test_late_trips_are_set_aside(spark, replay, check, output, side_output, awk
     assert MonthlyTable(spark, side_output).read().count() == n_late > 0
 
 
+def test_two_streams_into_one_table_keep_their_batches_apart(spark, output, tmp_path):
+    for name in ("north", "south", "north"):
+        file = write_records(tmp_path / f"{name}.parquet", [trip()])
+        checkpoint = str(tmp_path / f"{name}-checkpoint")
+        layers.stream_to_bronze(read_landing(spark, file), output, checkpoint).awaitTermination()
+    assert MonthlyTable(spark, output).read().count() == 2
+
+
 def test_a_late_trip_bridges_two_spells_across_the_end_of_a_month(spark, output, tmp_path):
     def arrive(name, *records):
         write_records(tmp_path / "landing" / f"{name}.parquet", records)
