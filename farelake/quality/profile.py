@@ -1,21 +1,15 @@
 """Profiles of any flat table, for looking at an input before it is loaded."""
 
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    FractionalType,
-    IntegralType,
-    TimestampNTZType,
-    TimestampType,
-)
+from pyspark.sql.types import DataType, NumericType, TimestampNTZType, TimestampType
 
 from farelake.functions.exact import finite
+from farelake.operators.joins import literal_rows, union_all
 from farelake.schema import quoted
 
-# A value travels in the one slot that can hold it without loss; the other slots are null.
-_SLOTS = {"whole": "bigint", "real": "double", "time": "timestamp_ntz", "text": "string"}
-
 
 def describe_input(rows: DataFrame) -> DataFrame:
     """One row per column with its position and type, and the size of the whole table."""
@@ -34,44 +28,46 @@ def describe_input(rows: DataFrame) -> DataFrame:
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Nulls, NaNs, the exact number of distinct values and the range of every column.
 
-    The table is scanned once and unpivoted. Equal values are counted before the shuffle, and the
-    shuffle is by value, so neither a dominant value nor a column of unique ones loads one task.
+    Columns of one type are unpivoted together, so each is read once. Equal values are counted
+    before the shuffle, and the shuffle is by value, so neither a dominant value nor a column of
+    unique ones loads a single task.
     """
-    cells = []
-    for position, field in enumerate(rows.schema):
-        cells += [F.lit(position), *_in_slots(F.col(quoted(field.name)), field.dataType)]
-    unpivoted = rows.select(F.stack(F.lit(len(rows.schema)), *cells).alias("position", *_SLOTS))
-    values = unpivoted.groupBy("position", *_SLOTS).count()
-
-    # A null with count zero gives every column a row, even in an empty table.
-    positions = rows.sparkSession.range(len(rows.schema), numPartitions=1)
-    seeds = positions.select(F.col("id").cast("int").alias("position"), F.lit(0).alias("count"))
-    values = values.unionByName(seeds, allowMissingColumns=True)
+    by_type = defaultdict(list)
+    for field in rows.schema:
+        by_type[field.dataType].append(field.name)
+    values = union_all(_count_values(rows, names, kind) for kind, names in by_type.items())
 
-    number = F.coalesce(F.col("whole").cast("double"), F.col("real"))
-    is_null = number.isNull() & F.col("time").isNull() & F.col("text").isNull()
-    is_nan = F.isnan("real")
-    profile = values.groupBy("position").agg(
-        F.sum(F.when(is_null, F.col("count")).otherwise(0)).alias("n_null"),
-        F.sum(F.when(is_nan, F.col("count")).otherwise(0)).alias("n_nan"),
-        F.count_if(~is_null & ~is_nan).alias("n_distinct"),
-        F.min(finite(number)).alias("min_number"),
-        F.max(finite(number)).alias("max_number"),
-        F.min("time").alias("min_time"),
-        F.max("time").alias("max_time"),
+    # A row without a value gives every column a profile, even in an empty table.
+    names = literal_rows(rows.sparkSession, "column_name", rows.columns)
+    is_null, is_nan = F.col("is_null"), F.isnan("number")
+    return (
+        values.unionByName(names, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            F.sum(F.when(is_null, F.col("count")).otherwise(0)).alias("n_null"),
+            F.sum(F.when(is_nan, F.col("count")).otherwise(0)).alias("n_nan"),
+            F.count_if(~is_null & ~is_nan).alias("n_distinct"),
+            F.min(finite(F.col("number"))).alias("min_number"),
+            F.max(finite(F.col("number"))).alias("max_number"),
+            F.min("time").alias("min_time"),
+            F.max("time").alias("max_time"),
+        )
     )
-    name = F.get(F.lit(rows.columns), "position").alias("column_name")
-    return profile.select(name, *profile.columns[1:])
 
 
-def _in_slots(value: Column, data_type: DataType) -> list[Column]:
-    match data_type:
-        case IntegralType():
-            own = "whole"
-        case FractionalType():
-            own = "real"
-        case TimestampNTZType() | TimestampType():
-            own = "time"
-        case _:
-            own = "text"
-    return [(value if slot == own else F.lit(None)).cast(kind) for slot, kind in _SLOTS.items()]
+def _count_values(rows: DataFrame, names: list[str], kind: DataType) -> DataFrame:
+    """One row per distinct value of each column in `names`, which all have the type `kind`."""
+    cells = [cell for at, name in enumerate(names) for cell in (F.lit(at), quoted(name))]
+    unpivoted = rows.select(F.stack(F.lit(len(names)), *cells).alias("position", "value"))
+    counted = unpivoted.groupBy("position", "value").count()
+
+    value = F.col("value")
+    number = value if isinstance(kind, NumericType) else F.lit(None)
+    time = value if isinstance(kind, TimestampNTZType | TimestampType) else F.lit(None)
+    return counted.select(
+        F.get(F.lit(names), "position").alias("column_name"),
+        "count",
+        value.isNull().alias("is_null"),
+        number.cast("double").alias("number"),
+        time.cast("timestamp_ntz").alias("time"),
+    )

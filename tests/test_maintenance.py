@@ -200,7 +200,7 @@ def test_a_killed_compaction_is_completed_and_not_done_again(spark, fragmented):
 
 def test_compaction_keeps_the_old_files_if_rows_go_missing(spark, fragmented, monkeypatch):
     before = data_files(fragmented.path)
-    monkeypatch.setattr(compaction, "union_all", lambda months: next(months))
+    monkeypatch.setattr(compaction, "write_parquet", lambda rows, to: rows.limit(5).write.save(to))
     with pytest.raises(compaction.CompactionError):
         compaction.compact(spark, fragmented.path)
     assert data_files(fragmented.path) == before

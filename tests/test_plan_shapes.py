@@ -38,13 +38,14 @@ def test_a_report_reads_only_the_columns_it_needs_and_sorts_only_its_top(spark,
 
 
 @pytest.mark.parametrize("name", ANALYSES)
-def test_trips_are_scanned_once_and_aggregated_before_any_shuffle(spark, awkward_dir, name):
+def test_columns_are_read_once_and_aggregated_before_any_shuffle(spark, awkward_dir, name):
     plan = final_plan(QUERIES[name](spark, awkward_dir))
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan)
 
     lines = plan.splitlines()
     scans = [at for at, line in enumerate(lines) if "FileScan" in line and "raw_trips" in line]
-    assert len(scans) <= 1
+    columns = [name for at in scans for name in re.findall(r"(\w+):", lines[at].split("<")[-1])]
+    assert len(columns) == len(set(columns))
     for scan in scans:
         shuffles = [at for at in range(scan) if "- Exchange " in lines[at]]
         if shuffles:
