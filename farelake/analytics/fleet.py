@@ -4,14 +4,15 @@ A trip becomes two events, its pickup and its dropoff. Where events must be put
 done within short slices of time in parallel, and only a summary of each slice is carried on.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions import clock
 from farelake.functions.clock import HOURS_PER_DAY, SECONDS_PER_HOUR
 from farelake.operators.measures import or_zero
+from farelake.operators.series import count_events
 from farelake.period import Period
-from farelake.schema import DESTINATION, DROPOFF, ORIGIN, PICKUP
+from farelake.schema import DESTINATION
 
 # Times are in microseconds, so a slice of this length has at most ten million distinct ones.
 _SLICE_SECONDS = 10
@@ -19,19 +20,9 @@ _SLICE_SECONDS = 10
 _SO_FAR = Window.unboundedPreceding, Window.currentRow
 
 
-def _count_events(silver: DataFrame, *keys: Column | str) -> DataFrame:
-    """Pickups and dropoffs per `keys`, which may use an event's `zone_id` and `time`."""
-    ends = F.stack(F.lit(2), ORIGIN, PICKUP, F.lit(True), DESTINATION, DROPOFF, F.lit(False))
-    events = silver.select(ends.alias("zone_id", "time", "is_pickup"))
-    is_pickup = F.col("is_pickup")
-    return events.groupBy(*keys).agg(
-        F.count_if(is_pickup).alias("pickups"), F.count_if(~is_pickup).alias("dropoffs")
-    )
-
-
 def net_flow(silver: DataFrame) -> DataFrame:
     """Dropoffs minus pickups per zone and clock hour, and their running sum since midnight."""
-    hours = _count_events(silver, "zone_id", clock.hour_number("time").alias("hour"))
+    hours = count_events(silver, "zone_id", clock.hour_number("time").alias("hour"))
     flow = F.col("dropoffs") - F.col("pickups")
     same_day = Window.partitionBy("zone_id", F.floor(F.col("hour") / HOURS_PER_DAY))
     return hours.select(
@@ -54,7 +45,7 @@ def concurrent_trips(silver: DataFrame, period: Period) -> DataFrame:
     """
     change = F.col("pickups") - F.col("dropoffs")
     hour = clock.hour_number("time")
-    instants = _count_events(silver, "time").select(
+    instants = count_events(silver, "time").select(
         "time",
         hour.alias("hour"),
         F.floor(clock.second_number("time") / _SLICE_SECONDS).alias("slice"),
@@ -98,7 +89,7 @@ def wait_for_next_pickup(silver: DataFrame) -> DataFrame:
     3,600 seconds finds the next pickup. The dropoffs left over all wait for the same one, the first
     of a later hour, so their count, sum of times and earliest time are enough to settle them.
     """
-    seconds = _count_events(silver, "zone_id", clock.second_number("time").alias("at")).withColumns(
+    seconds = count_events(silver, "zone_id", clock.second_number("time").alias("at")).withColumns(
         {
             "hour": F.floor(F.col("at") / SECONDS_PER_HOUR),
             "second": F.pmod("at", F.lit(SECONDS_PER_HOUR)),

@@ -102,7 +102,7 @@ def rolling_revenue(silver: DataFrame, period: Period) -> DataFrame:
         "revenue_month_to_date": Window.partitionBy(ORIGIN, F.trunc(DATE, "month")).orderBy(DATE),
     }
     week, month = (Tally(FARE, name) for name in spans)
-    series = series.withColumns({name: FARES.merged(over=span) for name, span in spans.items()})
+    series = series.withColumns({name: FARES.merged_over(span) for name, span in spans.items()})
     has_full_week = F.col(DATE) >= period.first + timedelta(days=6)
     return series.select(
         ORIGIN,

@@ -96,10 +96,14 @@ class Tally:
         count = F.when(whole.isNotNull() & (times > 0), times)
         return self._pack(F.sum(whole * count), F.sum(parts * count), F.sum(count))
 
-    def merged(self, over: WindowSpec | None = None) -> Column:
-        """Aggregate: the tallies of a group, or of a window, added up."""
-        sums = [F.sum(f"{self.name}.{field}") for field in ("whole", "parts", "count")]
-        return self._pack(*(sums if over is None else [each.over(over) for each in sums]))
+    @cached_property
+    def merged(self) -> Column:
+        """Aggregate: the tallies of a group, added up."""
+        return self._pack(*self._field_sums())
+
+    def merged_over(self, window: WindowSpec) -> Column:
+        """The tallies in each row's `window`, added up."""
+        return self._pack(*(each.over(window) for each in self._field_sums()))
 
     @cached_property
     def cents(self) -> Column:
@@ -142,6 +146,9 @@ class Tally:
         whole = F.rint(value * 100)
         return whole, F.rint((value - whole / 100) * (100 * _PARTS))
 
+    def _field_sums(self) -> list[Column]:
+        return [F.sum(f"{self.name}.{field}") for field in ("whole", "parts", "count")]
+
     def _pack(self, whole: Column, parts: Column, count: Column) -> Column:
         fields = whole.alias("whole"), parts.alias("parts"), count.alias("count")
         return F.struct(*fields).alias(self.name)

@@ -65,6 +65,7 @@ def tallies(measures: Sequence[str]) -> list[Tally]:
     return list(dict.fromkeys(known[name] for name in measures))
 
 
+@cache
 def measure(name: str) -> Column:
     """A measure, read from its tally and rounded to two places."""
     return (SUMS[name].rounded_total if name in SUMS else MEANS[name].rounded_mean).alias(name)
@@ -77,7 +78,7 @@ def totals_of_rows(measures: Sequence[str]) -> list[Column]:
 
 def merged_totals(measures: Sequence[str]) -> list[Column]:
     """Aggregates over rows of `totals_of_rows`: the same columns, added up."""
-    return [F.sum(TRIPS).alias(TRIPS), *(each.merged() for each in tallies(measures))]
+    return [F.sum(TRIPS).alias(TRIPS), *(each.merged for each in tallies(measures))]
 
 
 def accumulate(

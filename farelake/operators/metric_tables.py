@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,26 +70,28 @@ class MetricTable:
         """The table's measures besides the trip count."""
         return [name for name in self.columns if name in GOLD_MEASURES]
 
+    @cached_property
     def sort_order(self) -> list[Column]:
         """The order in which the table is stored and shown."""
         return [F.desc(name[1:]) if name[0] == "-" else F.asc(name) for name in self.order]
 
     def from_trips(self, silver: DataFrame) -> DataFrame:
         """Aggregate this table alone, reading only the columns it needs."""
-        keys = (MONTH, self.key)
-        return self._finish(measures.accumulate(with_pickup_date(silver), keys, self.measures))
+        totals = measures.accumulate(with_pickup_date(silver), (MONTH, self.key), self.measures)
+        return totals.select(*self._output)
 
     def from_totals(self, totals: DataFrame) -> DataFrame:
         """Derive this table from `running_totals`."""
         dated = F.col(DATE).isNotNull()
         grain = totals.where(~dated if self.key in _BY_PLACE else dated)
         grain = grain.withColumn(WEEKDAY, F.dayofweek(DATE))
-        return self._finish(measures.combine(grain, (MONTH, self.key), self.measures))
+        return measures.combine(grain, (MONTH, self.key), self.measures).select(*self._output)
 
     def head(self, rows: DataFrame, n: int) -> DataFrame:
         """The first `n` of the table's rows, found without sorting the others."""
-        return rows.orderBy(*self.sort_order()).limit(n)
+        return rows.orderBy(*self.sort_order).limit(n)
 
+    @cached_property
     def row_labels(self) -> list[Column]:
         """What identifies a row among those of all five tables: table, month and key as text."""
         return [
@@ -97,10 +100,11 @@ class MetricTable:
             F.col(self.key).cast("string").alias("group_key"),
         ]
 
-    def _finish(self, totals: DataFrame) -> DataFrame:
+    @cached_property
+    def _output(self) -> list[Column | str]:
         derived = {name: label(F.col(self.key)).alias(name) for name, label in self.labels.items()}
         derived |= {name: measures.measure(name) for name in self.measures}
-        return totals.select(*(derived.get(name, name) for name in self.columns))
+        return [derived.get(name, name) for name in self.columns]
 
 
 _VOLUME_AND_SIZE = (TRIPS, REVENUE, "avg_fare", "avg_distance")
@@ -180,6 +184,6 @@ def stack(tables: Mapping[str, DataFrame]) -> DataFrame:
     def widen(table: MetricTable, rows: DataFrame) -> DataFrame:
         absent = F.lit(None).cast("double")
         values = (name if name in table.columns else absent.alias(name) for name in GOLD_MEASURES)
-        return rows.select(*table.row_labels(), TRIPS, *values)
+        return rows.select(*table.row_labels, TRIPS, *values)
 
     return union_all(widen(GOLD_TABLES[name], rows) for name, rows in tables.items())

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import hour_number, within
 from farelake.operators.measures import trip_count
 from farelake.period import Period
-from farelake.schema import ORIGIN, PICKUP
+from farelake.schema import DESTINATION, DROPOFF, ORIGIN, PICKUP
 
 
 def picked_up_in(trips: DataFrame, period: Period) -> DataFrame:
@@ -22,6 +22,16 @@ def hourly_pickups(trips: DataFrame) -> DataFrame:
     return trips.groupBy(ORIGIN, hour_number(PICKUP).alias("hour")).agg(trip_count())
 
 
+def count_events(silver: DataFrame, *keys: Column | str) -> DataFrame:
+    """Pickups and dropoffs per `keys`, which may use an event's `zone_id` and `time`."""
+    ends = F.stack(F.lit(2), ORIGIN, PICKUP, F.lit(True), DESTINATION, DROPOFF, F.lit(False))
+    events = silver.select(ends.alias("zone_id", "time", "is_pickup"))
+    is_pickup = F.col("is_pickup")
+    return events.groupBy(*keys).agg(
+        F.count_if(is_pickup).alias("pickups"), F.count_if(~is_pickup).alias("dropoffs")
+    )
+
+
 def fill_gaps(
     cells: DataFrame, keys: Sequence[str], slot: str, first: int | date, last: int | date
 ) -> DataFrame:

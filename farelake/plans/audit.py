@@ -61,8 +61,8 @@ def numbered_rows(tables: Mapping[str, DataFrame], limit: int | None = None) ->
         table = GOLD_TABLES[name]
         if limit is not None:
             rows = table.head(rows, limit)
-        row_no = F.row_number().over(Window.partitionBy(F.lit(name)).orderBy(*table.sort_order()))
-        return rows.select(row_no.alias("row_no"), *table.row_labels(), TRIPS)
+        row_no = F.row_number().over(Window.partitionBy(F.lit(name)).orderBy(*table.sort_order))
+        return rows.select(row_no.alias("row_no"), *table.row_labels, TRIPS)
 
     numbered = union_all(number(name, rows) for name, rows in tables.items())
     return numbered.select("table_name", "row_no", MONTH, "group_key", TRIPS)

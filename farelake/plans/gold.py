@@ -148,7 +148,7 @@ def _publish(gold: NamedTables, totals: DataFrame, notes: Mapping[str, Any]) ->
 
 
 def _stage_table(change: Change, table: MetricTable, rows: DataFrame) -> TableReport:
-    in_order = rows.orderBy(*table.sort_order())
+    in_order = rows.orderBy(*table.sort_order)
     stored, size = _write_and_reread(in_order, f"{change.path}/{table.name}")
     change.replaces.add(table.name)
     first_rows = table.head(stored, PREVIEW_ROWS).collect()

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.datasets import REISSUED_PERIOD, raw_trips, silver_trips
-from farelake.operators.cleaning import DEFAULT_RULES
-from farelake.quality import billing, duplicates, outliers, profile, rejections, shift
+from farelake.datasets import REISSUED_PERIOD, raw_trips, silver_trips, zones
+from farelake.operators.cleaning import DEFAULT_RULES, clean
+from farelake.quality import billing, coverage, duplicates, outliers, profile, rejections, shift
 from farelake.sources.raw import Inputs, read_trips
 
 
@@ -62,3 +62,13 @@ def clipped_rule_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each trip measure's distribution moved from the first accepted month to the second."""
     return shift.distribution_shift(silver_trips(spark, data_dir), *DEFAULT_RULES.months)
+
+
+def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's valid feed trips had been delivered after one day, two and so on."""
+    return coverage.completeness(clean(read_trips(spark, Inputs(data_dir).feed)))
+
+
+def zone_lookup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones that cleaned trips use but the lookup does not describe, and the reverse."""
+    return coverage.lookup_gaps(silver_trips(spark, data_dir), zones(spark, data_dir))

@@ -105,11 +105,6 @@ class MonthlyTable(Store):
         change.replaces.update(map(month_folder, replacing), change.notes.pop(_PLACEHOLDER, []))
         self._stage_files(change, rows)
 
-    def staged(self, change: Change) -> DataFrame:
-        """The rows that `stage` wrote, for checking them before they are published."""
-        schema = StructType.fromJson(change.notes["schema"])
-        return self.spark.read.schema(schema).parquet(change.path)
-
     def _stage_files(self, change: Change, rows: DataFrame) -> None:
         write_parquet(rows, change.path, MONTH)
         change.notes["schema"] = rows.schema.jsonValue()

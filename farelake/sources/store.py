@@ -39,16 +39,23 @@ REPLACED = "_replaced"
 # Holds side tables that belong to the stored data, such as the record of loaded deliveries.
 STATE = "_state"
 
+_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Add `rows` to `path` as Snappy Parquet."""
-    rows.write.mode("append").parquet(path, partitionBy=list(partition_by), compression="snappy")
+
+def write_parquet(rows: DataFrame, path: str, *partition_by: str, marker: bool = True) -> None:
+    """Add `rows` to `path` as Snappy Parquet, with or without Spark's `_SUCCESS` marker."""
+    writer = rows.write.mode("append").option(_MARKER_OPTION, marker)
+    writer.parquet(path, partitionBy=list(partition_by), compression="snappy")
 
 
 class UnfinishedChange(RuntimeError):
     """A folder was read while a change to it was half published."""
 
 
+class ConcurrentChange(RuntimeError):
+    """A change was given up because another one was published while it was being prepared."""
+
+
 @dataclass
 class Change:
     """A change being prepared.
@@ -90,38 +97,44 @@ class Store:
 
     def recover(self) -> None:
         """Complete a change whose job stopped while publishing. Writers call this first."""
-        journal = self.root / PENDING
-        if journal.exists():
-            pending = json.loads(journal.read_text())
-            log.warning("completing interrupted change %s of %s", pending["id"], self.path)
-            self._publish(pending["id"], pending["replaces"])
+        if (self.root / PENDING).exists():
+            log.warning("completing an interrupted change of %s", self.path)
+            self._publish()
 
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Stage files inside the `with` block; they are published if it ends without an error."""
         self.recover()
+        based_on = self.version()
         change_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         staging = (self.root / STAGING).new_folder(change_id)
         try:
             change = Change(str(staging), self.notes())
             yield change
-            replaces = sorted({*change.replaces, NOTES}.intersection(self.root.names()))
+            if self.version() != based_on:
+                raise ConcurrentChange(f"another job changed {self.path} meanwhile; run again")
             (staging / NOTES).write_text(json.dumps({**change.notes, "version": change_id}))
-            (staging / PENDING).write_text(json.dumps({"id": change_id, "replaces": replaces}))
+            replaces = sorted({*change.replaces, NOTES}.intersection(self.root.names()))
+            pending = {"id": change_id, "staged": staging.names(), "replaces": replaces}
+            (staging / PENDING).write_text(json.dumps(pending))
         except BaseException:
             staging.delete()
             raise
         (staging / PENDING).move_to(self.root / PENDING)
-        self._publish(change_id, replaces)
+        self._publish()
         staging.delete()
 
-    def _publish(self, change_id: str, replaces: list[str]) -> None:
-        """Carry out the renames of a pending change. Safe to repeat after any of them."""
-        archive = self.root / REPLACED / change_id
-        for name in replaces:
-            if not (archive / name).exists():
+    def _publish(self) -> None:
+        """Carry out the renames of the pending change. Safe to repeat after any of them."""
+        pending = json.loads((self.root / PENDING).read_text())
+        staging, archive = (self.root / folder / pending["id"] for folder in (STAGING, REPLACED))
+        if not staging.exists():
+            raise UnfinishedChange(f"a change to {self.path} is pending, but {staging} is gone")
+        already_new = set(pending["staged"]) - set(staging.names())
+        for name in self.root.names():
+            if name in pending["replaces"] and name not in already_new:
                 (self.root / name).move_to(archive / name)
-        _move_entries(self.root / STAGING / change_id, self.root)
+        _move_entries(staging, self.root)
         (self.root / PENDING).move_to(archive / "_change.json")
 
 

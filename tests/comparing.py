@@ -2,18 +2,39 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 from functools import cache
 from pathlib import Path
 from typing import Any
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from farelake.statements import load_statements
 
 _SPARK_TYPE_NAMES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
+@dataclass(frozen=True)
+class Result:
+    """A computed DataFrame: its columns, its rows, and the physical plan that produced them."""
+
+    dtypes: list[tuple[str, str]]
+    rows: list[Row] = field(repr=False)
+    plan: str = field(repr=False)
+
+    @classmethod
+    def of(cls, frame: DataFrame) -> "Result":
+        rows = frame.collect()
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        return cls(frame.dtypes, rows, plan.split("== Initial Plan ==")[0])
+
+    def without(self, *names: str) -> "Result":
+        kept = [at for at, (name, _) in enumerate(self.dtypes) if name not in names]
+        rows = [Row(*(row[at] for at in kept)) for row in self.rows]
+        return Result([self.dtypes[at] for at in kept], rows, self.plan)
+
+
 @cache
 def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
@@ -62,12 +83,12 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | Result, sql: str, data_dir: str) -> None:
     """`result` has the column names, types and rows that `sql` gives."""
     expected = _database(data_dir).sql(sql)
     types = [_SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(result, expected.fetchall())
+    assert_same_rows(result.rows if isinstance(result, Result) else result, expected.fetchall())
 
 
 def data_files(folder: str | Path) -> dict[str, int]:
@@ -78,9 +99,3 @@ def data_files(folder: str | Path) -> dict[str, int]:
         for file in root.rglob("*.parquet")
         if not any(part.startswith("_") for part in file.relative_to(root).parts)
     }
-
-
-def final_plan(result: DataFrame) -> str:
-    """The physical plan with which Spark has computed `result`."""
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -1,18 +1,19 @@
 import itertools
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.catalog import ready_made_queries
 from farelake.operators.cleaning import clean
 from farelake.plans.lake import Lake
 from farelake.session import build_session
+from tests.comparing import Result
 from tests.records import TRIP_COLUMNS, awkward_tables, write_records, write_tables
 
-pytest.register_assert_rewrite("tests.comparing")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -22,6 +23,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             # Every task may fail once, as on a cluster that loses an executor.
             "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
+            # Hundreds of short queries finish sooner without the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 "
+            "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.maxMetadataStringLength": "2000",
@@ -57,6 +61,33 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def all_results(request, spark) -> dict[tuple[str, str], Future]:
+    """Runs the queries of all selected tests that use `result`, once each and side by side.
+
+    On small tables a query keeps hardly more than one core busy, so this saves most of the time.
+    """
+    wanted = dict.fromkeys(
+        (params["query"], request.getfixturevalue(f"{params['data_dir']}_dir"))
+        for item in request.session.items
+        if "result" in item.fixturenames
+        for params in [item.callspec.params]
+    )
+    queries = ready_made_queries()
+
+    def run(name: str, folder: str) -> Result:
+        return Result.of(queries[name](spark, folder))
+
+    with ThreadPoolExecutor(max_workers=os.cpu_count()) as pool:
+        return {key: pool.submit(run, *key) for key in wanted}
+
+
+@pytest.fixture
+def result(all_results, query, data_dir) -> Result:
+    """What the ready-made query named by the test's `query` parameter returns for `data_dir`."""
+    return all_results[query, data_dir].result()
+
+
 @pytest.fixture
 def lake(tmp_path) -> Lake:
     return Lake.under(str(tmp_path / "lake"))

@@ -5,20 +5,21 @@ import math
 import numpy as np
 import pytest
 
-from farelake.estimates import queries, sampling, sketches
+from farelake.estimates import sampling, sketches
 from farelake.sources.monthly import MonthlyTable
 from tests import brute_force
 from tests.comparing import sql_rows, statement
 from tests.records import trip
 
 
-def test_percentiles_are_within_half_a_percent_of_rank(spark, data_dir):
+@pytest.mark.parametrize("query", ["approx_trip_percentiles"])
+def test_percentiles_are_within_half_a_percent_of_rank(result, data_dir):
     groups = brute_force.grouped(
         (period, measure, value)
         for _, day, measure, value in sql_rows(statement("measure_values"), data_dir)
         for period in (str(day), "All")
     )
-    rows = queries.approx_trip_percentiles(spark, data_dir).collect()
+    rows = result.rows
     assert sorted(row[:2] for row in rows) == sorted(groups)
     for period, measure, n_values, *estimates in rows:
         values = np.array(groups[period, measure])
@@ -28,26 +29,28 @@ def test_percentiles_are_within_half_a_percent_of_rank(spark, data_dir):
             assert (values <= estimate).mean() >= share - 0.005
 
 
-def test_distinct_routes_are_within_five_percent(spark, data_dir):
+@pytest.mark.parametrize("query", ["approx_distinct_routes"])
+def test_distinct_routes_are_within_five_percent(result, data_dir):
     exact = sorted(sql_rows(statement("distinct_routes"), data_dir))
-    estimated = sorted(queries.approx_distinct_routes(spark, data_dir).collect())
+    estimated = sorted(result.rows)
     for (*period, routes), (*estimated_period, estimate) in zip(exact, estimated, strict=True):
         assert period == estimated_period
         assert abs(estimate - routes) <= max(0.05 * routes, 2)
 
 
-def check_frequent(result, routes):
+def check_frequent(rows, routes):
     exact = {(origin, destination): count for origin, destination, count in routes}
     total = sum(exact.values())
-    found = {row[:2]: row.approx_trips for row in result.collect()}
+    found = {row[:2]: row.approx_trips for row in rows}
     assert {route for route, count in exact.items() if count * 500 >= total} <= found.keys()
     for route, estimate in found.items():
         assert exact[route] >= 0.0015 * total and abs(estimate - exact[route]) <= 0.0005 * total
 
 
-def test_frequent_routes_are_all_found(spark, data_dir):
+@pytest.mark.parametrize("query", ["approx_frequent_routes"])
+def test_frequent_routes_are_all_found(result, data_dir):
     routes = sql_rows(statement("route_trips"), data_dir)
-    check_frequent(queries.approx_frequent_routes(spark, data_dir), routes)
+    check_frequent(result.rows, routes)
 
 
 def test_frequent_routes_are_found_among_more_routes_than_the_sketch_holds(spark):
@@ -58,12 +61,13 @@ def test_frequent_routes_are_found_among_more_routes_than_the_sketch_holds(spark
         "make_timestamp_ntz(2024, 1, 1 + id % 3, 0, 0, 0) AS tpep_pickup_datetime",
     )
     routes = trips.groupBy("PULocationID", "DOLocationID").count().toPandas().to_numpy().tolist()
-    check_frequent(sketches.frequent_routes(trips), routes)
+    check_frequent(sketches.frequent_routes(trips).collect(), routes)
 
 
-def test_sampled_figures_are_within_five_standard_errors(spark, data_dir):
+@pytest.mark.parametrize("query", ["approx_kpis"])
+def test_sampled_figures_are_within_five_standard_errors(result, data_dir):
     exact = sorted(sql_rows(statement("monthly_fare_moments"), data_dir))
-    estimated = sorted(queries.approx_kpis(spark, data_dir).collect())
+    estimated = sorted(result.rows)
     for (month, trips, fares, squared_fares), row in zip(exact, estimated, strict=True):
         assert (row.pickup_month, row.est_trips) == (month, 10 * row.sample_trips)
         assert abs(row.est_trips - trips) <= 15 * math.sqrt(trips)

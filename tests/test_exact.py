@@ -48,7 +48,7 @@ def test_rounds_below_agrees_with_rounding_first(spark, bound):
 @given(st.lists(amounts, min_size=1, max_size=40))
 def test_merged_tallies_give_the_exact_sum_and_mean(spark, values):
     rows = column_of(spark, [float(value) for value in values])
-    merged = rows.groupBy(F.hash("x") % 3).agg(X.of_rows).agg(X.merged())
+    merged = rows.groupBy(F.hash("x") % 3).agg(X.of_rows).agg(X.merged)
     assert tuple(merged.select(X.rounded_total, X.rounded_mean).first()) == (
         to_two_places(sum(values)),
         to_two_places(sum(values) / len(values)),

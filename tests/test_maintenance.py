@@ -1,5 +1,6 @@
 """Jobs that edit a lake in place: what they leave alone, and that a retry is always safe."""
 
+import shutil
 from datetime import date
 
 import pytest
@@ -12,7 +13,7 @@ from farelake.operators.metric_tables import GOLD_TABLES, stack
 from farelake.plans import audit, compaction, gold, reprocess
 from farelake.plans.corrections import apply_corrections
 from farelake.plans.deliveries import LoadReport, load_deliveries, rows_per_load
-from farelake.plans.lake import LAYERS, run
+from farelake.plans.lake import Lake, run
 from farelake.schema import FARE
 from farelake.sources.monthly import MonthlyTable
 from tests.comparing import assert_same_rows, data_files
@@ -29,11 +30,17 @@ PUBLISHED = [
 ]
 
 
+@pytest.fixture(scope="module")
+def published_lake(spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("published")
+    run(spark, write_records(root / "trips.parquet", PUBLISHED), Lake.under(f"{root}/lake"))
+    return root / "lake"
+
+
 @pytest.fixture
-def build(spark, lake, tmp_path):
-    """Builds the lake from `PUBLISHED`, up to a given layer."""
-    path = write_records(tmp_path / "published.parquet", PUBLISHED)
-    return lambda last="gold": run(spark, path, lake, layers=LAYERS[: LAYERS.index(last) + 1])
+def lake(published_lake, tmp_path):
+    """The test's own copy of the three layers built from `PUBLISHED`."""
+    return Lake.under(str(shutil.copytree(published_lake, tmp_path / "lake")))
 
 
 def fares(spark, path):
@@ -48,8 +55,7 @@ def stale_months(spark, lake):
     return {row.pickup_month for row in audit.reconcile(spark, lake).collect() if not row.in_sync}
 
 
-def test_rebuilding_a_month_leaves_the_rest_alone_until_gold_is_refreshed(spark, lake, build, raw):
-    build()
+def test_rebuilding_a_month_leaves_the_rest_alone_until_gold_is_refreshed(spark, lake, raw):
     untouched = files_of(lake.silver, "2024-01"), data_files(lake.gold)
     late = raw([trip("2024-01-20", fare=6), trip("2024-02-20", fare=7)])
     MonthlyTable(spark, lake.bronze).append(with_lineage(late))
@@ -63,8 +69,7 @@ def test_rebuilding_a_month_leaves_the_rest_alone_until_gold_is_refreshed(spark,
     assert stale_months(spark, lake) == set()
 
 
-def test_a_rebuilt_month_without_valid_trips_is_cleared(spark, lake, build, raw):
-    build()
+def test_a_rebuilt_month_without_valid_trips_is_cleared(spark, lake, raw):
     invalid = with_lineage(raw([trip("2024-01-10", fare=-1)]))
     MonthlyTable(spark, lake.bronze).replace_months(invalid, ["2024-01"])
     reprocess.rebuild_months(spark, lake, ["2024-01"])
@@ -82,8 +87,7 @@ def test_a_month_that_the_rules_do_not_accept_is_not_rebuilt(spark, lake):
 
 
 @pytest.mark.parametrize("fatal_path", ["bronze/pickup_month", "silver/_pending", "silver/pickup"])
-def test_replacing_dates_keeps_their_neighbours_even_if_killed(spark, lake, build, raw, fatal_path):
-    build("silver")
+def test_replacing_dates_keeps_their_neighbours_even_if_killed(spark, lake, raw, fatal_path):
     january = files_of(lake.bronze, "2024-01"), files_of(lake.silver, "2024-01")
     reissued = raw([trip("2024-02-12", fare=8), trip("2024-02-14", fare=9), trip(None, fare=9)])
     dates = [date(2024, 2, 12), date(2024, 2, 13)]
@@ -94,8 +98,7 @@ def test_replacing_dates_keeps_their_neighbours_even_if_killed(spark, lake, buil
     assert (files_of(lake.bronze, "2024-01"), files_of(lake.silver, "2024-01")) == january
 
 
-def test_adding_a_month_twice_adds_it_once(spark, lake, build, raw):
-    build()
+def test_adding_a_month_twice_adds_it_once(spark, lake, raw):
     earlier = [files_of(path, "2024-01", "2024-02") for path in (lake.bronze, lake.silver)]
     source = raw([trip("2024-03-05", fare=6), trip("2024-03-05", fare=6), trip(fare=9)])
     for _ in range(2):
@@ -106,8 +109,7 @@ def test_adding_a_month_twice_adds_it_once(spark, lake, build, raw):
 
 
 @pytest.mark.parametrize("fatal_path", ["_pending", "_state", "pickup_month=2024-02"])
-def test_each_delivery_is_stored_once(spark, lake, build, raw, fatal_path):
-    build("bronze")
+def test_each_delivery_is_stored_once(spark, lake, raw, fatal_path):
     initial_files = data_files(lake.bronze)
     # This delivery time does not exist in the session's time zone.
     second = [trip(delivered="2024-03-10 02:30"), trip("2024-02-02", delivered="2024-03-10 02:30")]
@@ -132,8 +134,7 @@ def test_rows_without_a_delivery_time_are_refused(lake, raw):
 
 
 @pytest.mark.parametrize("fatal_path", ["_pending", "payment_metrics"])
-def test_a_merged_batch_counts_once(spark, lake, build, raw, silver, fatal_path):
-    build()
+def test_a_merged_batch_counts_once(spark, lake, raw, silver, fatal_path):
     batch = [trip("2024-02-13", fare=4.01, tip=None), trip(origin=9, payment=None), trip(fare=0)]
     with killed_publishing(fatal_path), pytest.raises(Killed):
         gold.merge_batch(raw(batch), "night 1", lake.gold)
@@ -146,9 +147,8 @@ def test_a_merged_batch_counts_once(spark, lake, build, raw, silver, fatal_path)
 
 
 @pytest.mark.parametrize("row_limit", [joins.MAX_BROADCAST_ROWS, 0])
-def test_corrections_replace_remove_and_insert(spark, lake, build, raw, monkeypatch, row_limit):
+def test_corrections_replace_remove_and_insert(spark, lake, raw, monkeypatch, row_limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", row_limit)
-    build("silver")
     january = files_of(lake.silver, "2024-01")
     corrections = raw(
         [
@@ -200,7 +200,11 @@ def test_a_killed_compaction_is_completed_and_not_done_again(spark, fragmented):
 
 def test_compaction_keeps_the_old_files_if_rows_go_missing(spark, fragmented, monkeypatch):
     before = data_files(fragmented.path)
-    monkeypatch.setattr(compaction, "write_parquet", lambda rows, to: rows.limit(5).write.save(to))
+
+    def lossy_write(rows, path, marker):
+        rows.limit(5).write.parquet(path)
+
+    monkeypatch.setattr(compaction, "write_parquet", lossy_write)
     with pytest.raises(compaction.CompactionError):
         compaction.compact(spark, fragmented.path)
     assert data_files(fragmented.path) == before

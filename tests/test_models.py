@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake.datasets import raw_trips, silver_trips
-from farelake.models import anomalies, clusters, forecast, queries, tipping
+from farelake.models import anomalies, clusters, forecast, tipping
 from farelake.models.quotes import DURATION_QUOTE, FARE_QUOTE
 from farelake.operators.cleaning import clean
 from farelake.period import Period
@@ -65,13 +65,12 @@ def test_quotes_beat_the_median(january, february, model_path, quote, allowed_sh
     assert_same_rows(blind.select(quote.output), quoted.select(quote.output))
 
 
-@pytest.mark.parametrize("query", [queries.fare_model, queries.duration_model])
-def test_every_later_trip_gets_a_finite_positive_quote(spark, data_dir, query):
-    quoted = query(spark, data_dir)
-    *own_values, output = quoted.columns
+@pytest.mark.parametrize("query, target", [("fare_model", FARE), ("duration_model", DURATION)])
+def test_every_later_trip_gets_a_finite_positive_quote(spark, result, data_dir, target):
     later = silver_trips(spark, data_dir).where(F.col(MONTH) == "2024-02")
-    assert_same_rows(quoted.select(*own_values), later.select(*own_values))
-    assert all(0 < value < 1e6 for (value,) in quoted.select(output).collect())
+    own_values = later.select(PICKUP, *ROUTE, DISTANCE, target)
+    assert_same_rows([row[:-1] for row in result.rows], own_values)
+    assert all(0 < row[-1] < 1e6 for row in result.rows)
 
 
 def test_quotes_from_one_training_trip_and_from_none(silver, model_path):
@@ -98,14 +97,14 @@ def test_high_tips_are_ranked_well_without_seeing_the_tip(january, february, mod
     assert_same_rows(blind.drop("high_tip"), scored.drop("high_tip"))
 
 
-def test_every_later_card_trip_gets_a_probability(spark, data_dir):
-    scored = queries.tip_model(spark, data_dir)
+@pytest.mark.parametrize("query", ["tip_model"])
+def test_every_later_card_trip_gets_a_probability(spark, result, data_dir):
     later = silver_trips(spark, data_dir).where(
         "pickup_month = '2024-02' AND payment_type = 1 AND abs(tip_pct) < double('inf')"
     )
     own_values = later.select(PICKUP, *ROUTE, FARE, F.col(TIP_PCT) >= 20)
-    assert_same_rows(scored.drop(tipping.PROBABILITY), own_values)
-    assert all(0 <= row.high_tip_probability <= 1 for row in scored.collect())
+    assert_same_rows(result.without(tipping.PROBABILITY).rows, own_values)
+    assert all(0 <= row.high_tip_probability <= 1 for row in result.rows)
 
 
 def test_tips_need_both_outcomes_to_learn_from(silver, model_path):
@@ -117,11 +116,12 @@ def test_tips_need_both_outcomes_to_learn_from(silver, model_path):
     assert 1 >= first > second >= 0
 
 
-def test_forecast_has_every_hour_of_every_known_zone(spark, data_dir):
+@pytest.mark.parametrize("query", ["zone_demand_forecast"])
+def test_forecast_has_every_hour_of_every_known_zone(result, data_dir):
     counts = Counter({row[:2]: row[2] for row in sql_rows(statement("hourly_pickups"), data_dir)})
     week = [datetime(2024, 2, 23) + timedelta(hours=ahead) for ahead in range(168)]
     known = {zone for zone, hour in counts if hour < week[0]}
-    rows = queries.zone_demand_forecast(spark, data_dir).collect()
+    rows = result.rows
     expected = [(zone, hour, counts[zone, hour]) for zone in known for hour in week]
     assert_same_rows([row[:3] for row in rows], expected)
     assert all(0 <= row.forecast_trips < 1e6 for row in rows)
@@ -165,9 +165,10 @@ def check_clusters(rows, pickups):
     return (to_own**2).sum() / max(((profiles - profiles.mean(axis=0)) ** 2).sum(), 1e-12)
 
 
-def test_clusters_are_stable_and_tight(spark, data_dir):
+@pytest.mark.parametrize("query", ["zone_profile_clusters"])
+def test_clusters_are_stable_and_tight(result, data_dir):
     pickups = [(z, at.hour, n) for z, at, n in sql_rows(statement("hourly_pickups"), data_dir)]
-    assert check_clusters(queries.zone_profile_clusters(spark, data_dir).collect(), pickups) <= 0.6
+    assert check_clusters(result.rows, pickups) <= 0.6
 
 
 def test_fewer_distinct_profiles_give_fewer_clusters_and_stored_centres(spark, silver, model_path):
@@ -182,10 +183,10 @@ def test_fewer_distinct_profiles_give_fewer_clusters_and_stored_centres(spark, s
     ]
 
 
-def test_every_trip_gets_a_finite_anomaly_score(spark, data_dir):
-    scores = queries.trip_anomaly_scores(spark, data_dir).select("anomaly_score").collect()
-    assert len(scores) == silver_trips(spark, data_dir).count()
-    assert all(0 <= score < 1e6 for (score,) in scores)
+@pytest.mark.parametrize("query", ["trip_anomaly_scores"])
+def test_every_trip_gets_a_finite_anomaly_score(spark, result, data_dir):
+    assert len(result.rows) == silver_trips(spark, data_dir).count()
+    assert all(0 <= row.anomaly_score < 1e6 for row in result.rows)
 
 
 # Faults made up for the test, each with the signal that should give it away.

@@ -7,7 +7,6 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from farelake.network import queries
 from farelake.network.communities import communities
 from farelake.network.flow_rank import flow_rank
 from farelake.network.travel_times import fastest_chains
@@ -35,17 +34,17 @@ def small_graph(request, silver):
     return trips, [(*route, count) for route, count in Counter(ends).items()]
 
 
-def check_ranks(result, routes):
+def check_ranks(rows, routes):
     zones, trips = brute_force.trip_matrix(routes)
-    rows = sorted(result.collect())
+    rows = sorted(rows)
     assert [row[:3] for row in rows] == list(zip(zones, trips.sum(axis=1), trips.sum(axis=0)))
     errors = [row.flow_rank for row in rows] - brute_force.stationary_shares(trips)
     assert np.abs(errors).sum() <= 1e-10
 
 
-def check_communities(result, routes):
+def check_communities(rows, routes):
     zones, trips = brute_force.trip_matrix([route for route in routes if route[0] != route[1]])
-    rows = sorted(result.collect())
+    rows = sorted(rows)
     assert [row[:2] for row in rows] == list(zip(zones, (trips + trips.T).sum(axis=1)))
     members = brute_force.grouped((row.community_id, row.zone_id) for row in rows)
     assert all(name == min(inside) for (name,), inside in members.items())
@@ -55,29 +54,32 @@ def check_communities(result, routes):
     assert modularity >= 0.9 * brute_force.greedy_modularity(trips) - 1e-12
 
 
-def test_flow_rank_solves_the_walk(spark, data_dir):
+@pytest.mark.parametrize("query", ["zone_flow_rank"])
+def test_flow_rank_solves_the_walk(result, data_dir):
     routes = sql_rows(statement("route_trips"), data_dir)
-    check_ranks(queries.zone_flow_rank(spark, data_dir), routes)
+    check_ranks(result.rows, routes)
 
 
 def test_flow_rank_on_small_graphs(small_graph):
     trips, routes = small_graph
-    check_ranks(flow_rank(trips), routes)
+    check_ranks(flow_rank(trips).collect(), routes)
 
 
-def test_communities_are_about_as_good_as_greedy_merging(spark, data_dir):
+@pytest.mark.parametrize("query", ["zone_communities"])
+def test_communities_are_about_as_good_as_greedy_merging(result, data_dir):
     routes = sql_rows(statement("route_trips"), data_dir)
-    check_communities(queries.zone_communities(spark, data_dir), routes)
+    check_communities(result.rows, routes)
 
 
 def test_communities_of_small_graphs(small_graph):
     trips, routes = small_graph
-    check_communities(communities(trips), routes)
+    check_communities(communities(trips).collect(), routes)
 
 
-def test_travel_times_equal_floyd_warshall(spark, data_dir):
+@pytest.mark.parametrize("query", ["zone_travel_times"])
+def test_travel_times_equal_floyd_warshall(result, data_dir):
     legs = sql_rows(statement("typical_legs"), data_dir)
-    assert_same_rows(queries.zone_travel_times(spark, data_dir), brute_force.shortest_chains(legs))
+    assert_same_rows(result.rows, brute_force.shortest_chains(legs))
 
 
 def legs_table(spark, legs):
@@ -103,7 +105,7 @@ def test_graphs_too_large_to_broadcast_give_the_same_results(spark, silver, monk
     ends = [(area + draw.randrange(5), area + draw.randrange(6)) for area in (0, 5, 10) * 30]
     routes = [(*route, count) for route, count in Counter(ends).items()]
     trips = silver(trip(origin=origin, destination=destination) for origin, destination in ends)
-    check_ranks(flow_rank(trips), routes)
-    check_communities(communities(trips), routes)
+    check_ranks(flow_rank(trips).collect(), routes)
+    check_communities(communities(trips).collect(), routes)
     legs = [route for route in routes if route[0] != route[1]]
     assert_same_rows(fastest_chains(legs_table(spark, legs)), brute_force.shortest_chains(legs))

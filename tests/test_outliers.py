@@ -2,19 +2,19 @@
 
 import pytest
 
-from farelake.quality import queries
 from farelake.quality.outliers import clipped_bounds, unusual_fares
 from tests import brute_force
 from tests.comparing import sql_rows, statement
 from tests.records import trip
 
 
-def test_clipped_bounds_equal_exact_clipping(spark, data_dir):
+@pytest.mark.parametrize("query", ["clipped_rule_bounds"])
+def test_clipped_bounds_equal_exact_clipping(result, data_dir):
     groups = brute_force.grouped(sql_rows(statement("tariff_values"), data_dir))
-    result = {row[:2]: row[2:] for row in queries.clipped_rule_bounds(spark, data_dir).collect()}
-    assert result.keys() == groups.keys()
+    bounds = {row[:2]: row[2:] for row in result.rows}
+    assert bounds.keys() == groups.keys()
     for group, values in groups.items():
-        assert result[group] == pytest.approx(brute_force.sigma_clipped(values), rel=1e-12)
+        assert bounds[group] == pytest.approx(brute_force.sigma_clipped(values), rel=1e-12)
 
 
 def test_clipping_at_the_limit_with_equal_values_and_over_many_passes(raw):

@@ -7,7 +7,7 @@ import pytest
 from farelake.catalog import ready_made_queries
 from farelake.datasets import silver_trips
 from farelake.operators import joins
-from tests.comparing import final_plan
+from tests.comparing import Result
 
 QUERIES = ready_made_queries()
 ANALYSES = [
@@ -18,7 +18,7 @@ ANALYSES = [
 
 
 def test_cleaning_is_pushed_to_the_scan_and_needs_no_shuffle(spark, awkward_dir):
-    plan = final_plan(silver_trips(spark, awkward_dir))
+    plan = Result.of(silver_trips(spark, awkward_dir)).plan
     pushed = plan.split("PushedFilters:")[1]
     assert "GreaterThanOrEqual(tpep_pickup_datetime,2024-01-01T00:00)" in pushed
     assert "LessThan(tpep_dropoff_datetime,2025-01-01T00:00)" in pushed
@@ -27,22 +27,21 @@ def test_cleaning_is_pushed_to_the_scan_and_needs_no_shuffle(spark, awkward_dir)
 
 
 def test_chosen_months_prune_folders(spark, awkward_dir):
-    plan = final_plan(QUERIES["scan_partitioned"](spark, awkward_dir))
+    plan = Result.of(QUERIES["scan_partitioned"](spark, awkward_dir)).plan
     assert re.search(r"PartitionFilters: \[pickup_month#\d+ IN \(2024-01,2024-02\)\]", plan)
 
 
 def test_a_report_reads_only_the_columns_it_needs_and_sorts_only_its_top(spark, awkward_dir):
-    plan = final_plan(QUERIES["top_zones"](spark, awkward_dir))
+    plan = Result.of(QUERIES["top_zones"](spark, awkward_dir)).plan
     assert plan.split("ReadSchema: ")[1].count(":") == 7
     assert "TakeOrderedAndProject" in plan
 
 
-@pytest.mark.parametrize("name", ANALYSES)
-def test_columns_are_read_once_and_aggregated_before_any_shuffle(spark, awkward_dir, name):
-    plan = final_plan(QUERIES[name](spark, awkward_dir))
-    assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan)
+@pytest.mark.parametrize("query", ANALYSES)
+def test_columns_are_read_once_and_aggregated_before_any_shuffle(result):
+    assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", result.plan)
 
-    lines = plan.splitlines()
+    lines = result.plan.splitlines()
     scans = [at for at, line in enumerate(lines) if "FileScan" in line and "raw_trips" in line]
     columns = [name for at in scans for name in re.findall(r"(\w+):", lines[at].split("<")[-1])]
     assert len(columns) == len(set(columns))

@@ -13,7 +13,7 @@ from farelake.schema import FARE, MONTH, PASSENGERS
 from farelake.sources import scratch
 from farelake.sources.monthly import MonthlyTable
 from farelake.sources.named import NamedTables, TableUnavailable
-from farelake.sources.store import UnfinishedChange
+from farelake.sources.store import ConcurrentChange, UnfinishedChange
 from tests.comparing import data_files
 from tests.faults import Killed, killed_at_rename, with_dying_tasks
 from tests.records import LEGACY_COLUMNS, trip
@@ -93,6 +93,13 @@ def test_a_failed_write_changes_nothing(table, rows):
     assert (data_files(table.path), (table.root / "_staging").names()) == (before, [])
 
 
+def test_a_change_that_another_has_overtaken_is_given_up(table, rows):
+    with pytest.raises(ConcurrentChange), table.change() as slower:
+        table.stage(slower, rows((JANUARY, 1)), ["2024-01"])
+        table.append(rows((JANUARY, 2)))
+    assert fares(table) == [2]
+
+
 def test_retried_tasks_neither_double_rows_nor_counts(table, rows):
     flaky = with_dying_tasks(rows((JANUARY, 1), (JANUARY, 1), (FEBRUARY, 2)))
     table.append(flaky)
