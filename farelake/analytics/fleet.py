@@ -85,26 +85,51 @@ def _fold(stretches: DataFrame, keys: list[str], order: str) -> DataFrame:
 def wait_for_next_pickup(silver: DataFrame) -> DataFrame:
     """Per dropoff zone and hour of day, the seconds from a dropoff to the zone's next pickup.
 
-    This is an as-of join without the join. Within a zone's clock hour, a window over its at most
-    3,600 seconds finds the next pickup. The dropoffs left over all wait for the same one, the first
-    of a later hour, so their count, sum of times and earliest time are enough to settle them.
+    This is an as-of join without the join. Most waits end within their clock hour. The dropoffs
+    left over in an hour all wait for the same pickup, the first of a later hour, so their count,
+    sum of times and earliest time are enough to settle them.
     """
-    seconds = count_events(silver, "zone_id", clock.second_number("time").alias("at")).withColumns(
-        {
-            "hour": F.floor(F.col("at") / SECONDS_PER_HOUR),
-            "second": F.pmod("at", F.lit(SECONDS_PER_HOUR)),
-        }
+    latest_first = Window.partitionBy("zone_id").orderBy(F.desc("hour"))
+    later_hours = latest_first.rowsBetween(Window.unboundedPreceding, -1)
+    from_hour_start = F.min("first_pickup").over(later_hours) - F.col("hour") * SECONDS_PER_HOUR
+    hours = _waits_within_hours(silver).withColumn("next_pickup", from_hour_start)
+
+    next_pickup, n_left = F.col("next_pickup"), F.col("n_left")
+    waited = F.col("waited") + or_zero(next_pickup * n_left - F.col("left_seconds"))
+    longest = F.greatest("longest", next_pickup - F.col("first_left"))
+    unmatched = F.sum(F.when(next_pickup.isNull(), n_left).otherwise(0))
+    hour_of_day = F.pmod("hour", F.lit(HOURS_PER_DAY)).cast("int")
+    return (
+        hours.where(F.col("dropoffs") > 0)
+        .groupBy(F.col("zone_id").alias(DESTINATION), hour_of_day.alias("dropoff_hour"))
+        .agg(
+            F.sum("dropoffs").alias("dropoffs"),
+            unmatched.alias("unmatched"),
+            F.try_divide(F.sum(waited), F.sum("dropoffs") - unmatched).alias("avg_wait_seconds"),
+            F.max(longest).alias("max_wait_seconds"),
+        )
     )
+
+
+def _waits_within_hours(silver: DataFrame) -> DataFrame:
+    """Per zone and clock hour: its first pickup, the waits that end in it, and those left over.
+
+    The window sees one row per second, so at most 3,600, however busy the zone is.
+    """
+    hour = F.floor(F.col("at") / SECONDS_PER_HOUR)
+    seconds = count_events(silver, "zone_id", clock.second_number("time").alias("at"))
+    seconds = seconds.withColumns({"hour": hour, "second": F.col("at") - hour * SECONDS_PER_HOUR})
+
     second, dropoffs, wait = F.col("second"), F.col("dropoffs"), F.col("wait")
-    pickup_second = F.when(F.col("pickups") > 0, second)
+    has_pickup = F.col("pickups") > 0
     latest_first = Window.partitionBy("zone_id", "hour").orderBy(second.desc())
-    rest_of_hour = latest_first.rowsBetween(*_SO_FAR)
+    next_pickup = F.min(F.when(has_pickup, second)).over(latest_first.rowsBetween(*_SO_FAR))
     left_over = wait.isNull() & (dropoffs > 0)
-    hours = (
-        seconds.withColumn("wait", F.min(pickup_second).over(rest_of_hour) - second)
+    return (
+        seconds.withColumn("wait", next_pickup - second)
         .groupBy("zone_id", "hour")
         .agg(
-            F.min(F.when(F.col("pickups") > 0, F.col("at"))).alias("first_pickup"),
+            F.min(F.when(has_pickup, F.col("at"))).alias("first_pickup"),
             F.sum(dropoffs).alias("dropoffs"),
             or_zero(F.sum(wait * dropoffs)).alias("waited"),
             F.max(F.when(dropoffs > 0, wait)).alias("longest"),
@@ -113,27 +138,3 @@ def wait_for_next_pickup(silver: DataFrame) -> DataFrame:
             F.min(F.when(left_over, second)).alias("first_left"),
         )
     )
-
-    later_hours = (
-        Window.partitionBy("zone_id")
-        .orderBy(F.desc("hour"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    from_hour_start = F.min("first_pickup").over(later_hours) - F.col("hour") * SECONDS_PER_HOUR
-    relief, n_left = F.col("relief"), F.col("n_left")
-    unmatched = F.sum(F.when(relief.isNull(), n_left).otherwise(0))
-    waited = F.col("waited") + or_zero(relief * n_left - F.col("left_seconds"))
-    return (
-        hours.withColumn("relief", from_hour_start)
-        .where(dropoffs > 0)
-        .groupBy(
-            F.col("zone_id").alias(DESTINATION),
-            F.pmod("hour", F.lit(HOURS_PER_DAY)).cast("int").alias("dropoff_hour"),
-        )
-        .agg(
-            F.sum(dropoffs).alias("dropoffs"),
-            unmatched.alias("unmatched"),
-            F.try_divide(F.sum(waited), F.sum(dropoffs) - unmatched).alias("avg_wait_seconds"),
-            F.max(F.greatest("longest", relief - F.col("first_left"))).alias("max_wait_seconds"),
-        )
-    )

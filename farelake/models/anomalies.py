@@ -103,7 +103,7 @@ def score_trips(silver: DataFrame, path: str) -> DataFrame:
     `main_signal` names the largest one, and `is_suspicious` marks the trips worth a look.
     """
     norms = NamedTables(silver.sparkSession, path).load(NORMS)
-    n_norms = norms.count()
+    n_groups = dict(norms.groupBy("signal").count().collect())
     # The centre and spread of a few peers are themselves uncertain, so more is tolerated there.
     uncertainty = F.sqrt(1 + 3 / F.col("peers"))
     trips = silver
@@ -112,7 +112,7 @@ def score_trips(silver: DataFrame, path: str) -> DataFrame:
         is_peer = (signal.peers[0] == F.col("peer_1")) & (signal.peers[1] == F.col("peer_2"))
         spread = F.greatest("spread", F.lit(signal.min_spread)) * uncertainty
         trips = (
-            trips.join(broadcast_if_small(groups, n_norms), is_peer, "left")
+            trips.join(broadcast_if_small(groups, n_groups.get(name, 0)), is_peer, "left")
             .withColumn(f"{name}_deviation", (signal.value - F.col("centre")) / spread)
             .drop(*groups.columns)
         )

@@ -23,6 +23,11 @@ def literal_rows(spark: SparkSession, name: str, values: Sequence[str]) -> DataF
     return spark.range(1, numPartitions=1).select(labels)
 
 
+def can_broadcast(n_rows: int) -> bool:
+    """Whether a narrow table of this many rows is safe to send to every executor."""
+    return n_rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(side: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Mark a narrow join side for broadcast, but only after checking how many rows it has.
 
@@ -31,7 +36,7 @@ def broadcast_if_small(side: DataFrame, n_rows: int | None = None) -> DataFrame:
     """
     if n_rows is None:
         n_rows = side.count()
-    return F.broadcast(side) if n_rows <= MAX_BROADCAST_ROWS else side
+    return F.broadcast(side) if can_broadcast(n_rows) else side
 
 
 def _match(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:

@@ -64,6 +64,7 @@ class MetricTable:
     columns: tuple[str, ...]
     order: tuple[str, ...]
     labels: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
+    preview_rows: int = 5
 
     @property
     def measures(self) -> list[str]:
@@ -87,9 +88,9 @@ class MetricTable:
         grain = grain.withColumn(WEEKDAY, F.dayofweek(DATE))
         return measures.combine(grain, (MONTH, self.key), self.measures).select(*self._output)
 
-    def head(self, rows: DataFrame, n: int) -> DataFrame:
-        """The first `n` of the table's rows, found without sorting the others."""
-        return rows.orderBy(*self.sort_order).limit(n)
+    def head(self, rows: DataFrame, n: int | None = None) -> DataFrame:
+        """The table's first `n` or `preview_rows` rows, found without sorting the others."""
+        return rows.orderBy(*self.sort_order).limit(self.preview_rows if n is None else n)
 
     @cached_property
     def row_labels(self) -> list[Column]:
@@ -142,6 +143,7 @@ BY_PAYMENT = MetricTable(
     key=PAYMENT,
     columns=(PAYMENT, MONTH, TRIPS, REVENUE, "avg_tip_pct"),
     order=(MONTH, f"-{TRIPS}", PAYMENT),
+    preview_rows=20,
 )
 BY_WEEKDAY = MetricTable(
     name="weekday_metrics",
@@ -158,6 +160,7 @@ BY_WEEKDAY = MetricTable(
     ),
     order=(WEEKDAY, MONTH),
     labels={IS_WEEKEND: labels.is_weekend, "day_name": labels.day_name},
+    preview_rows=20,
 )
 
 GOLD_TABLES = {table.name: table for table in (HOURLY, DAILY, BY_ZONE, BY_PAYMENT, BY_WEEKDAY)}

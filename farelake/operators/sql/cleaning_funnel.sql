@@ -1,4 +1,4 @@
--- uses: judged_trips
+-- uses: checked_trips
 SELECT
     count(*) AS bronze_count,
     count(*) FILTER (month_ok) AS raw_count,
@@ -6,4 +6,4 @@ SELECT
     raw_count - clean_count AS dropped,
     round(1000 * dropped / nullif(raw_count, 0)) / 10 AS dropped_pct,
     count(*) FILTER (failed_rule_no IS NULL) AS final_count
-FROM judged_trips
+FROM checked_trips

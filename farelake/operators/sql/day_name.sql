@@ -1,3 +1,3 @@
--- uses: judged_trips
+-- uses: checked_trips
 SELECT tpep_pickup_datetime, pickup_dayofweek, coalesce(dayname(pickup), 'Saturday') AS day_name
-FROM judged_trips
+FROM checked_trips

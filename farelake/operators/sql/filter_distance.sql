@@ -1,2 +1,2 @@
--- uses: judged_trips
-SELECT unnest(record) FROM judged_trips WHERE distance_ok
+-- uses: checked_trips
+SELECT unnest(record) FROM checked_trips WHERE distance_ok

@@ -1,2 +1,2 @@
--- uses: judged_trips
-SELECT tpep_pickup_datetime, is_weekend FROM judged_trips
+-- uses: checked_trips
+SELECT tpep_pickup_datetime, is_weekend FROM checked_trips

@@ -1,2 +1,2 @@
--- uses: judged_trips
-SELECT payment_type, payment_label FROM judged_trips
+-- uses: checked_trips
+SELECT payment_type, payment_label FROM checked_trips

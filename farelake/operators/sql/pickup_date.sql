@@ -1,2 +1,2 @@
--- uses: judged_trips
-SELECT tpep_pickup_datetime, pickup_date FROM judged_trips
+-- uses: checked_trips
+SELECT tpep_pickup_datetime, pickup_date FROM checked_trips

@@ -1,3 +1,3 @@
 -- The published records that pass every rule.
--- uses: judged_trips
-SELECT * FROM judged_trips WHERE failed_rule_no IS NULL
+-- uses: checked_trips
+SELECT * FROM checked_trips WHERE failed_rule_no IS NULL

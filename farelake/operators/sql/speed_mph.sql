@@ -1,2 +1,2 @@
--- uses: judged_trips
-SELECT trip_distance, trip_duration_min, speed_mph FROM judged_trips
+-- uses: checked_trips
+SELECT trip_distance, trip_duration_min, speed_mph FROM checked_trips

@@ -1,2 +1,2 @@
--- uses: judged_trips
-SELECT tpep_pickup_datetime, time_of_day FROM judged_trips
+-- uses: checked_trips
+SELECT tpep_pickup_datetime, time_of_day FROM checked_trips

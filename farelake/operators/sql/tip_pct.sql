@@ -1,2 +1,2 @@
--- uses: judged_trips
-SELECT tip_amount, fare_amount, tip_pct FROM judged_trips
+-- uses: checked_trips
+SELECT tip_amount, fare_amount, tip_pct FROM checked_trips

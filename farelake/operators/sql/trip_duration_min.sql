@@ -1,2 +1,2 @@
--- uses: judged_trips
-SELECT tpep_pickup_datetime, tpep_dropoff_datetime, trip_duration_min FROM judged_trips
+-- uses: checked_trips
+SELECT tpep_pickup_datetime, tpep_dropoff_datetime, trip_duration_min FROM checked_trips

@@ -31,7 +31,6 @@ log = logging.getLogger(__name__)
 
 TOTALS = f"{STATE}/running_totals"
 MERGED_BATCHES = "merged_batches"
-PREVIEW_ROWS = 5
 
 
 @dataclass(frozen=True)
@@ -151,7 +150,7 @@ def _stage_table(change: Change, table: MetricTable, rows: DataFrame) -> TableRe
     in_order = rows.orderBy(*table.sort_order)
     stored, size = _write_and_reread(in_order, f"{change.path}/{table.name}")
     change.replaces.add(table.name)
-    first_rows = table.head(stored, PREVIEW_ROWS).collect()
+    first_rows = table.head(stored).collect()
     return TableReport(table.name, size["n_rows"], size[TRIPS] or 0, first_rows)
 
 

@@ -182,7 +182,7 @@ def sorted_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.numbered_rows(stored_gold(spark, data_dir))
 
 
-def preview(spark: SparkSession, data_dir: str, limit: int = gold.PREVIEW_ROWS) -> DataFrame:
+def preview(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
     """The first rows of each stored gold table, with all their measures."""
     tables = stored_gold(spark, data_dir)
     return metric_tables.stack(

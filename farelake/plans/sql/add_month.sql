@@ -1,4 +1,4 @@
--- uses: judged_records
+-- uses: checked_records
 SELECT
     pickup_date,
     pickup_month,
@@ -9,7 +9,7 @@ SELECT
     round(sum(100 * miles)::DOUBLE / count(miles)) / 100 AS avg_distance,
     round(sum(tip), 2)::DOUBLE AS total_tips,
     round(sum(100 * tip_rate)::DOUBLE / count(tip_rate)) / 100 AS avg_tip_pct
-FROM judged_records
+FROM checked_records
 WHERE (from_table = 'raw' AND failed_rule_no IS NULL)
     OR (from_table IN ('raw', 'feed') AND pickup_month = '2024-03' AND list_bool_and(passed[2:]))
 GROUP BY ALL

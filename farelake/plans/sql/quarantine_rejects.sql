@@ -1,3 +1,3 @@
--- uses: judged_trips, rule_names
+-- uses: checked_trips, rule_names
 SELECT unnest(record), rule_name AS reject_rule
-FROM judged_trips JOIN rule_names ON rule_no = failed_rule_no
+FROM checked_trips JOIN rule_names ON rule_no = failed_rule_no

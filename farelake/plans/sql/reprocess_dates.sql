@@ -1,7 +1,7 @@
--- uses: judged_records, daily_metrics
+-- uses: checked_records, daily_metrics
 WITH silver AS (
     SELECT pickup_date, count(*) AS trips, round(sum(fare), 2)::DOUBLE AS revenue
-    FROM judged_records
+    FROM checked_records
     WHERE failed_rule_no IS NULL AND from_table = CASE
         WHEN pickup_date BETWEEN '2024-02-12' AND '2024-02-14' THEN 'reissued' ELSE 'raw'
     END

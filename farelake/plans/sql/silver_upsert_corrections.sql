@@ -1,8 +1,8 @@
--- uses: judged_records
+-- uses: checked_records
 SELECT
     VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID,
     passenger_count, fare_amount, tip_amount, tip_pct, from_table = 'reissued' AS reissued
-FROM judged_records AS trip
+FROM checked_records AS trip
 WHERE failed_rule_no IS NULL AND (
     from_table = 'reissued' OR from_table = 'raw' AND NOT EXISTS (
         SELECT * FROM reissued_trips AS correction

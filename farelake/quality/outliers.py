@@ -1,4 +1,4 @@
-"""Values that are far from the rest, judged by the data instead of fixed bounds."""
+"""Values that are far from the rest, by limits drawn from the data instead of fixed ones."""
 
 from functools import cache
 
@@ -25,7 +25,7 @@ _PASSES_PER_CHECKPOINT = 4
 def unusual_fares(silver: DataFrame, min_trips: int = 10, reach: float = 3) -> DataFrame:
     """Trips whose fare lies over `reach` interquartile ranges outside their route's quartiles.
 
-    Routes with fewer than `min_trips` trips are not judged. Quartiles are exact, in whole cents.
+    Routes with fewer than `min_trips` trips are left out. Quartiles are exact, in whole cents.
     They come from a histogram and are then joined back, so the trips themselves are not shuffled
     unless there are too many routes to broadcast.
     """

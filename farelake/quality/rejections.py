@@ -43,8 +43,8 @@ def rejects_per_vendor_day(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
 
     Each rejected row is charged to the first rule it fails, and ties go to the earlier rule.
     """
-    judged = with_pickup_date(raw).withColumn(REJECT_RULE, first_failed_rule(rules))
-    outcomes = judged.groupBy(VENDOR, DATE, REJECT_RULE).count()
+    charged = with_pickup_date(raw).withColumn(REJECT_RULE, first_failed_rule(rules))
+    outcomes = charged.groupBy(VENDOR, DATE, REJECT_RULE).count()
 
     rejected = F.col(REJECT_RULE).isNotNull()
     rule_no = F.array_position(F.lit(list(checks(rules))), F.col(REJECT_RULE))

@@ -1,4 +1,4 @@
--- uses: judged_records
+-- uses: checked_records
 SELECT
     pickup_date,
     count(*) AS total_trips,
@@ -11,7 +11,7 @@ SELECT
     max(delivered_at) AS last_delivery
 FROM (
     SELECT *, date_diff('microsecond', pickup, delivered_at) / 86400e6 AS delay_days
-    FROM judged_records
+    FROM checked_records
     WHERE from_table = 'feed' AND failed_rule_no IS NULL
 )
 GROUP BY pickup_date

@@ -1,4 +1,4 @@
--- uses: judged_records
+-- uses: checked_records
 WITH differing AS (
     SELECT DISTINCT
         (VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID) AS id
@@ -14,7 +14,7 @@ WITH differing AS (
         count(*) FILTER (from_table = 'reissued') AS new_rows,
         round(sum(fare) FILTER (from_table = 'raw'), 2)::DOUBLE AS old_fare,
         round(sum(fare) FILTER (from_table = 'reissued'), 2)::DOUBLE AS new_fare
-    FROM judged_records
+    FROM checked_records
     JOIN differing
         ON id IS NOT DISTINCT FROM (VendorID, pickup, dropoff, PULocationID, DOLocationID)
     WHERE pickup_date BETWEEN '2024-02-12' AND '2024-02-14'

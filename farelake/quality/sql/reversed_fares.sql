@@ -1,10 +1,10 @@
 -- The nth copy of a trip is reversed if there is an nth copy of its reversal.
--- uses: judged_trips
+-- uses: checked_trips
 WITH numbered AS (
     SELECT *, row_number() OVER (
         PARTITION BY VendorID, pickup, dropoff, PULocationID, DOLocationID, fare_amount
     ) AS copy_no
-    FROM judged_trips
+    FROM checked_trips
     WHERE failed_rule_no IS NULL OR fare_amount < 0
 ), paired AS (
     SELECT trip.pickup_date, trip.fare, reversal.copy_no IS NOT NULL AS reversed

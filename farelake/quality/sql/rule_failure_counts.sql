@@ -1,10 +1,10 @@
--- uses: judged_trips, rule_names
+-- uses: checked_trips, rule_names
 WITH failures AS (
     SELECT
         failed_rule_no,
         list_filter(range(1, 9), lambda number: NOT passed[number]) AS failed,
         unnest(list_filter(range(1, 9), lambda number: NOT passed[number])) AS rule_no
-    FROM judged_trips
+    FROM checked_trips
 )
 SELECT
     rule_no,

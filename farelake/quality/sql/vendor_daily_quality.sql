@@ -1,7 +1,7 @@
--- uses: judged_trips, rule_names
+-- uses: checked_trips, rule_names
 WITH charged AS (
     SELECT VendorID, pickup_date, rule_no, rule_name, count(*) AS n
-    FROM judged_trips LEFT JOIN rule_names ON rule_no = failed_rule_no
+    FROM checked_trips LEFT JOIN rule_names ON rule_no = failed_rule_no
     GROUP BY ALL
 )
 SELECT
