@@ -1,8 +1,8 @@
 """Build, maintain and query a lake of cab trip records."""
 
-import argparse
 import logging
 import tomllib
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
@@ -19,6 +19,7 @@ from farelake.plans.deliveries import load_deliveries
 from farelake.plans.lake import LAYERS, Lake, run
 from farelake.plans.silver import build_quarantine
 from farelake.reports import dashboard
+from farelake.schema import TRIP_SCHEMA
 from farelake.session import build_session
 from farelake.sources.named import NamedTables
 from farelake.sources.raw import read_trips
@@ -40,12 +41,12 @@ def _rules_file(path: str) -> Rules:
     try:
         return Rules(**tomllib.loads(Path(path).read_text()))
     except (OSError, TypeError, ValueError) as error:
-        raise argparse.ArgumentTypeError(str(error)) from error
+        raise ArgumentTypeError(str(error)) from error
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser() -> ArgumentParser:
     """The commands and their options."""
-    lake, rules, source, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    lake, rules, source, output = (ArgumentParser(add_help=False) for _ in range(4))
     lake.add_argument("--lake", required=True, help="folder that holds the three layers")
     for layer in LAYERS:
         lake.add_argument(f"--{layer}", help=f"where the {layer} layer is, if not in the lake")
@@ -56,10 +57,10 @@ def build_parser() -> argparse.ArgumentParser:
     output.add_argument("--output", help="new folder to write the whole result to, as Parquet")
     output.add_argument("--show", type=int, default=100, help="rows to print otherwise")
 
-    parser = argparse.ArgumentParser(prog="farelake", description=__doc__)
+    parser = ArgumentParser(prog="farelake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def command(name: str, summary: str, *options: argparse.ArgumentParser):
+    def command(name: str, summary: str, *options: ArgumentParser) -> ArgumentParser:
         return commands.add_parser(name, help=summary, description=summary, parents=options)
 
     job = command("run", "build bronze, silver and gold", lake, rules)
@@ -88,6 +89,7 @@ def build_parser() -> argparse.ArgumentParser:
     job = command("stream", "feed a layer from files as they land", lake, rules, source)
     job.add_argument("layer", choices=LAYERS)
     job.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
+    job.add_argument("--schema-of", help="Parquet file to take the schema from, if not the usual")
     job.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
     job = command("check", "account for what the layers hold", lake, output)
@@ -101,13 +103,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _lake(args: argparse.Namespace) -> Lake:
+def _lake(args: Namespace) -> Lake:
     elsewhere = {layer: getattr(args, layer) for layer in LAYERS if getattr(args, layer)}
     return replace(Lake.under(args.lake), **elsewhere)
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    raw, lake = read_landing(spark, args.source), _lake(args)
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    schema = read_trips(spark, args.schema_of).schema if args.schema_of else TRIP_SCHEMA
+    raw, lake = read_landing(spark, args.source, schema), _lake(args)
     settings = {"checkpoint": args.checkpoint, "every": args.every}
     if args.layer == "bronze":
         query = streams.stream_to_bronze(raw, lake.bronze, **settings)
@@ -119,21 +122,21 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
-def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.panel == "all":
         return dashboard.all_panels(gold.load_gold(spark, _lake(args).gold))
     table, compute = dashboard.PANELS[args.panel]
     return compute(NamedTables(spark, _lake(args).gold).load(table.name), args.month)
 
 
-def _emit(result: DataFrame, args: argparse.Namespace) -> None:
+def _emit(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=False)
 
 
-def execute(spark: SparkSession, args: argparse.Namespace) -> None:
+def execute(spark: SparkSession, args: Namespace) -> None:
     """Carry out a parsed command."""
     match args.command:
         case "run":

@@ -35,8 +35,8 @@ def finite(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def to_cents(value: Column) -> Column:
-    """Whole hundredths of `value` as written in decimal, halves away from zero, in a double.
+def round2(value: Column) -> Column:
+    """`round(value, 2)`, with halves away from zero, at a fraction of its cost per row.
 
     Only values close to a tie take the slow way through `round`, which formats them as text.
     """
@@ -44,12 +44,12 @@ def to_cents(value: Column) -> Column:
     nearest = F.rint(scaled)
     clear = (F.abs(scaled - nearest) < 0.5 - _TIE_MARGIN) & (F.abs(scaled) < _PLAIN_LIMIT)
     # Adding zero turns the -0.0 that `rint` gives for small negative values into 0.0.
-    return F.when(clear, nearest + 0.0).otherwise(F.rint(F.round(value, 2) * 100))
+    return F.when(clear, nearest / 100 + 0.0).otherwise(F.round(value, 2))
 
 
-def round2(value: Column) -> Column:
-    """`round(value, 2)` at a fraction of its cost per row."""
-    return to_cents(value) / 100
+def to_cents(value: Column) -> Column:
+    """`value` rounded to whole hundredths and counted in them, as a double."""
+    return F.rint(round2(value) * 100)
 
 
 def rounds_below(value: Column, bound: float) -> Column:

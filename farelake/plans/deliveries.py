@@ -21,19 +21,24 @@ LEDGER = f"{STATE}/deliveries"
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a run appended. `load_run` numbers the runs that found something, starting at 1."""
+    """What a run appended. `load_run` is `None` if it found nothing new."""
 
     load_run: int | None
     deliveries: int
     n_rows: int
 
 
-def load_deliveries(offered: DataFrame, bronze_path: str) -> LoadReport:
+def load_deliveries(
+    offered: DataFrame, bronze_path: str, load_run: int | None = None
+) -> LoadReport:
     """Append the deliveries in `offered` that bronze does not hold yet.
 
     A delivery is all rows with one `delivered_at`. Rows are never compared: a ledger of loaded
     deliveries decides, and it is published in the same change as their rows. An old delivery that
     turns up late is therefore loaded too. `offered` must be read straight from its files.
+
+    The rows are stamped with `load_run`, such as a scheduler's run number. By default it is one
+    more than that of the last run that loaded something.
     """
     spark = offered.sparkSession
     bronze = MonthlyTable(spark, bronze_path)
@@ -59,7 +64,9 @@ def load_deliveries(offered: DataFrame, bronze_path: str) -> LoadReport:
     wanted = broadcast_if_small(new, deliveries)
     rows = with_lineage(offered).join(wanted, DELIVERED_AT, "left_semi")
     with bronze.change() as change:
-        load_run = change.notes[LOAD_RUN] = change.notes.get(LOAD_RUN, 0) + 1
+        if load_run is None:
+            load_run = change.notes.get(LOAD_RUN, 0) + 1
+        change.notes[LOAD_RUN] = load_run
         bronze.stage(change, rows.withColumn(LOAD_RUN, F.lit(load_run)))
         write_parquet(new.withColumn(LOAD_RUN, F.lit(load_run)), f"{change.path}/{LEDGER}")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farelake.operators import cleaning, measures
 from farelake.operators.cleaning import DEFAULT_RULES, Rules
 from farelake.operators.enrichment import with_lineage
+from farelake.schema import MONTH
 from farelake.sources.monthly import MonthlyTable
 from farelake.sources.raw import read_trips
 
@@ -70,6 +71,8 @@ def build_quarantine(
     """
     meter = Observation()
     rejected = with_lineage(cleaning.rejects(read_trips(spark, raw_path), rules))
+    # Rejects are thinly spread over all tasks, so they are gathered into files of a useful size.
+    rejected = rejected.hint("rebalance", MONTH)
     MonthlyTable(spark, quarantine_path).replace(rejected.observe(meter, F.count("*").alias("n")))
     log.info("quarantine: %d rows", meter.get["n"])
     return meter.get["n"]

@@ -9,6 +9,8 @@ SETTINGS = {
     # A task meets only a few pickup months, so it can keep a file open for each of them
     # instead of sorting all its rows by month before it writes.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Sketches are built per date. Up to this many keys a task holds them without sorting its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512",
     # The iterative jobs checkpoint every pass and need only the latest one.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Parquet's standard type for the load time, in place of the deprecated INT96.

@@ -4,7 +4,7 @@ import pytest
 
 from farelake.cli import build_parser, execute, main
 from farelake.sources.monthly import MonthlyTable
-from tests.records import FEED_COLUMNS, trip, write_records
+from tests.records import FEED_COLUMNS, LEGACY_COLUMNS, trip, write_records
 
 
 @pytest.fixture
@@ -56,6 +56,14 @@ def test_single_layers_run_with_their_own_rules_and_locations(spark, call, tmp_p
     assert [path.name for path in (tmp_path / "lake").iterdir()] == ["bronze"]
 
 
+def test_a_stream_can_take_its_schema_from_a_file(spark, call, tmp_path):
+    old = write_records(tmp_path / "old.parquet", [trip(), trip(riders=0.0)], LEGACY_COLUMNS)
+    folders = f"--checkpoint {tmp_path}/checkpoint --lake {tmp_path}/lake"
+    call(f"stream silver --source {old} --schema-of {old} {folders}")
+    for table in ("silver", "quarantine"):
+        assert MonthlyTable(spark, f"{tmp_path}/lake/{table}").read().count() == 1
+
+
 def test_a_query_is_written_whole_and_never_over_existing_files(spark, call, awkward_dir, tmp_path):
     line = f"query rule_failure_counts {awkward_dir} --show 1 --output {tmp_path}/counts"
     call(line)

@@ -29,7 +29,8 @@ def test_round2_equals_sparks_round_on_and_around_ties(spark):
     draw = random.Random(1)
     ties = [(2 * draw.randrange(-(10**size), 10**size) + 1) / 200 for size in range(1, 15)] * 20
     values = ties + [tie * (1 + draw.choice((-1, 1)) * 10 ** -draw.uniform(3, 16)) for tie in ties]
-    values += [n / 1000 for n in range(-3000, 3000)] + [-0.0, -0.001, 1e-300, None, NAN, INF, -INF]
+    values += [n / 1000 for n in range(-3000, 3000)] + [-0.0, -0.001, 1e-300, 1e308]
+    values += [None, NAN, INF, -INF]
     as_text = (rounded.cast("string") for rounded in (round2(F.col("x")), F.round("x", 2)))
     for fast, slow in column_of(spark, values).select(*as_text).collect():
         assert fast == slow

@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -90,6 +91,18 @@ def test_schema_differences_and_lost_values_are_reported(spark, raw_path, lake,
     } <= set(older.differences)
 
 
+@pytest.mark.parametrize("strays", [[trip(None), trip("2009-01-01")], []])
+def test_a_large_load_gathers_each_stray_month_in_one_file(spark, lake, tmp_path, strays):
+    for number in range(4):
+        write_records(tmp_path / "raw" / f"{number}.parquet", [trip()] * 2000 + strays)
+    with patch("farelake.plans.bronze.LARGE_LOAD_BYTES", 1):
+        report = build_bronze(spark, str(tmp_path / "raw"), lake.bronze)
+    bronze = MonthlyTable(spark, lake.bronze)
+    assert report.n_rows == 4 * (2000 + len(strays))
+    assert bronze.read().groupBy(INGESTED_AT).count().first()["count"] == report.n_rows
+    assert [bronze.usage(month).files for month in report.months] == ([1, 4, 1] if strays else [4])
+
+
 def test_gold_tables_are_stored_in_their_order(spark, sample_dir, lake):
     run(spark, Inputs(sample_dir).raw, lake)
     for name, table in GOLD_TABLES.items():

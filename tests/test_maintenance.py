@@ -128,6 +128,12 @@ def test_each_delivery_is_stored_once(spark, lake, raw, fatal_path):
     assert initial_files.items() <= data_files(lake.bronze).items()
 
 
+def test_load_runs_continue_from_a_number_that_was_given(lake, raw):
+    first, second = (raw([trip(delivered=f"2024-02-0{day}")], FEED_COLUMNS) for day in (1, 2))
+    assert load_deliveries(first, lake.bronze, load_run=41).load_run == 41
+    assert load_deliveries(second, lake.bronze).load_run == 42
+
+
 def test_rows_without_a_delivery_time_are_refused(lake, raw):
     with pytest.raises(ValueError, match="delivered_at"):
         load_deliveries(raw([trip()], FEED_COLUMNS), lake.bronze)
