@@ -17,7 +17,7 @@ from farelake.plans.compaction import TARGET_FILE_BYTES, compact
 from farelake.plans.corrections import apply_corrections
 from farelake.plans.deliveries import load_deliveries
 from farelake.plans.lake import LAYERS, Lake, run
-from farelake.plans.silver import build_quarantine
+from farelake.plans.silver import build_quarantine, stored_rules
 from farelake.reports import dashboard
 from farelake.schema import TRIP_SCHEMA
 from farelake.session import build_session
@@ -50,9 +50,7 @@ def build_parser() -> ArgumentParser:
     lake.add_argument("--lake", required=True, help="folder that holds the three layers")
     for layer in LAYERS:
         lake.add_argument(f"--{layer}", help=f"where the {layer} layer is, if not in the lake")
-    rules.add_argument(
-        "--rules", type=_rules_file, default=DEFAULT_RULES, help="TOML file of cleaning bounds"
-    )
+    rules.add_argument("--rules", type=_rules_file, help="TOML file of cleaning bounds")
     source.add_argument("--source", required=True, help="Parquet file or folder of raw trips")
     output.add_argument("--output", help="new folder to write the whole result to, as Parquet")
     output.add_argument("--show", type=int, default=100, help="rows to print otherwise")
@@ -108,6 +106,13 @@ def _lake(args: Namespace) -> Lake:
     return replace(Lake.under(args.lake), **elsewhere)
 
 
+def _rules(spark: SparkSession, args: Namespace) -> Rules:
+    """The rules on the command line, else those of the lake's silver layer, else the defaults."""
+    if args.rules:
+        return args.rules
+    return stored_rules(spark, _lake(args).silver) if "lake" in args else DEFAULT_RULES
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     schema = read_trips(spark, args.schema_of).schema if args.schema_of else TRIP_SCHEMA
     raw, lake = read_landing(spark, args.source, schema), _lake(args)
@@ -138,6 +143,8 @@ def _emit(result: DataFrame, args: Namespace) -> None:
 
 def execute(spark: SparkSession, args: Namespace) -> None:
     """Carry out a parsed command."""
+    if "rules" in args:
+        args.rules = _rules(spark, args)
     match args.command:
         case "run":
             run(spark, args.raw, _lake(args), args.rules, args.only, args.resume)

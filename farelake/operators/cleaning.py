@@ -45,6 +45,8 @@ class Rules:
                 object.__setattr__(self, name, tuple(value))
         if not self.month_periods:
             raise ValueError("at least one month must be accepted")
+        if any(month.first.year not in self.years for month in self.month_periods):
+            raise ValueError(f"the months {self.months} must lie in the years {self.years}")
 
     @property
     def month_periods(self) -> list[Period]:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import month_label, second_number
-from farelake.operators.cleaning import DEFAULT_RULES, Rules, clean, is_valid
+from farelake.operators.cleaning import Rules, clean, is_valid
 from farelake.operators.enrichment import with_lineage
 from farelake.operators.joins import broadcast_if_small, can_broadcast, matching, not_matching
+from farelake.plans.silver import stored_rules
 from farelake.schema import IDENTITY, MONTH, PICKUP
 from farelake.sources.drift import union_conformed
 from farelake.sources.monthly import MonthlyTable, in_months
@@ -30,16 +31,18 @@ class CorrectionReport:
 
 
 def apply_corrections(
-    corrections: DataFrame, silver_path: str, rules: Rules = DEFAULT_RULES
+    corrections: DataFrame, silver_path: str, rules: Rules | None = None
 ) -> CorrectionReport:
     """Replace every silver trip whose identity occurs in `corrections` by its valid corrections.
 
     The identity is the vendor, both times and both zones. A trip corrected into an invalid one
     disappears, and one that was not in silver is inserted. A scan of the identity columns finds
-    the months that change, and only those are rewritten, in a single change.
+    the months that change, and only those are rewritten, in a single change. Unless other `rules`
+    are given, valid means valid by those that silver was built by.
     """
     silver = MonthlyTable(corrections.sparkSession, silver_path)
     silver.recover()
+    rules = rules or stored_rules(silver.spark, silver_path)
     loaded_at = datetime.now(UTC)
 
     offered = (

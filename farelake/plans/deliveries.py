@@ -54,8 +54,8 @@ def load_deliveries(
         F.count(DELIVERED_AT).alias("dated"),
         F.sum("n_rows").alias("n_rows"),
     )
-    deliveries, dated, n_rows = size.values()
-    if dated < deliveries:
+    deliveries = size["deliveries"]
+    if size["dated"] < deliveries:
         raise ValueError(f"some offered rows have no {DELIVERED_AT}, so their delivery is unknown")
     if not deliveries:
         log.info("bronze: no new deliveries")
@@ -70,7 +70,7 @@ def load_deliveries(
         bronze.stage(change, rows.withColumn(LOAD_RUN, F.lit(load_run)))
         write_parquet(new.withColumn(LOAD_RUN, F.lit(load_run)), f"{change.path}/{LEDGER}")
 
-    report = LoadReport(load_run, deliveries, n_rows)
+    report = LoadReport(load_run, deliveries, size["n_rows"])
     log.info("bronze: %s", report)
     return report
 

@@ -1,19 +1,23 @@
-"""Rebuilding parts of the layers. Only the folders of the months concerned are read or replaced."""
+"""Rebuilding parts of the layers. Only the folders of the months concerned are read or replaced.
+
+Unless other `rules` are given, trips are cleaned by those that silver was built by.
+"""
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.functions.clock import on_dates, within
-from farelake.operators.cleaning import DEFAULT_RULES, Rules, clean
+from farelake.operators.cleaning import Rules, clean
 from farelake.operators.enrichment import with_lineage
 from farelake.operators.joins import broadcast_if_small
 from farelake.period import Period, month_of
 from farelake.plans.gold import refresh_months
 from farelake.plans.lake import Lake
+from farelake.plans.silver import RULES, stored_rules
 from farelake.schema import PICKUP, SOURCE_FILE
 from farelake.sources.drift import union_conformed
 from farelake.sources.monthly import MonthlyTable
@@ -23,12 +27,13 @@ log = logging.getLogger(__name__)
 
 
 def rebuild_months(
-    spark: SparkSession, lake: Lake, months: Sequence[str], rules: Rules = DEFAULT_RULES
+    spark: SparkSession, lake: Lake, months: Sequence[str], rules: Rules | None = None
 ) -> None:
     """Rebuild `months` of silver from bronze. One that has no valid trips is cleared.
 
     Gold is not touched; `gold.refresh_months` brings it up to date.
     """
+    rules = rules or stored_rules(spark, lake.silver)
     refused = sorted(set(months) - set(rules.months))
     if refused:
         raise ValueError(f"the rules accept the months {rules.months}, not {refused}")
@@ -38,7 +43,7 @@ def rebuild_months(
 
 
 def replace_dates(
-    reissued: DataFrame, lake: Lake, dates: Sequence[date], rules: Rules = DEFAULT_RULES
+    reissued: DataFrame, lake: Lake, dates: Sequence[date], rules: Rules | None = None
 ) -> None:
     """Replace the trips picked up on `dates` with those in `reissued`, in bronze and silver.
 
@@ -47,6 +52,7 @@ def replace_dates(
     completely or not at all, so a job that stopped is simply run again.
     """
     spark = reissued.sparkSession
+    rules = rules or stored_rules(spark, lake.silver)
     months = sorted({month_of(day) for day in dates})
     chosen = on_dates(PICKUP, dates)
 
@@ -61,7 +67,7 @@ def replace_dates(
 
 
 def extend_by_month(
-    source: DataFrame, lake: Lake, month: str, rules: Rules = DEFAULT_RULES
+    source: DataFrame, lake: Lake, month: str, rules: Rules | None = None
 ) -> None:
     """Add the trips of `source` picked up in `month` to bronze, then the month to silver and gold.
 
@@ -70,6 +76,8 @@ def extend_by_month(
     from its files.
     """
     spark = source.sparkSession
+    rules = rules or stored_rules(spark, lake.silver)
+    rules = replace(rules, months=tuple(sorted({*rules.months, month})))
     arriving = with_lineage(source.where(within(PICKUP, [Period.of_month(month)])))
     files = broadcast_if_small(checkpoint(arriving.select(SOURCE_FILE).distinct()))
 
@@ -78,5 +86,6 @@ def extend_by_month(
     kept = bronze.read([month]).join(files, SOURCE_FILE, "left_anti")
     bronze.replace_months(union_conformed([kept, arriving]), [month])
 
-    rebuild_months(spark, lake, [month], replace(rules, months=(month,)))
+    trips = clean(bronze.read([month]), rules)
+    MonthlyTable(spark, lake.silver).replace_months(trips, [month], {RULES: asdict(rules)})
     refresh_months(spark, lake.silver, lake.gold, [month])

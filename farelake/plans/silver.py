@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import Observation, SparkSession
@@ -17,6 +17,8 @@ from farelake.sources.raw import read_trips
 
 log = logging.getLogger(__name__)
 
+RULES = "rules"
+
 
 @dataclass(frozen=True)
 class SilverReport:
@@ -55,6 +57,7 @@ def build_silver(
     trips = cleaning.clean(bronze.observe(funnel, *cleaning.funnel_counts(rules)), rules)
 
     silver = MonthlyTable(spark, silver_path)
+    notes = {**(notes or {}), RULES: asdict(rules)}
     silver.replace(trips.observe(means, *measures.overall_means()), notes)
 
     report = SilverReport(funnel.get, silver.months(), means.get)
@@ -62,6 +65,13 @@ def build_silver(
     return report
 
 
+def stored_rules(spark: SparkSession, silver_path: str) -> Rules:
+    """The rules that silver was built by, so that later edits can follow the same ones."""
+    silver = MonthlyTable(spark, silver_path)
+    silver.recover()
+    return Rules(**silver.notes().get(RULES, {}))
+
+
 def build_quarantine(
     spark: SparkSession, raw_path: str, quarantine_path: str, rules: Rules = DEFAULT_RULES
 ) -> int:

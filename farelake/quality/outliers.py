@@ -19,6 +19,7 @@ _SLACK = 1e-11
 # Sums of squares of values from this size on may overflow, so they are taken in a larger unit.
 _SQUARABLE, _HUGE_UNIT = 1e140, 1e170
 
+_LEAST_VARIANCE_SHARE = 1e-3
 _PASSES_PER_CHECKPOINT = 4
 
 
@@ -77,8 +78,8 @@ def clipped_bounds(raw: DataFrame, rules: Rules = DEFAULT_RULES, sigmas: float =
         F.max("value").alias("high"),
     )
     limits, n_groups = checkpoint_for_iteration(limits)
-    clipping = True
-    while clipping:
+    unsettled = True
+    while unsettled:
         for _ in range(_PASSES_PER_CHECKPOINT):
             limits = (
                 counted.join(broadcast_if_small(limits, n_groups), "group")
@@ -87,8 +88,8 @@ def clipped_bounds(raw: DataFrame, rules: Rules = DEFAULT_RULES, sigmas: float =
                 .agg(*_summary(sigmas))
                 .withColumns(_next_limits())
             )
-        limits, progress = checkpoint_and_measure(limits, F.bool_or("clips").alias("clips"))
-        clipping = progress["clips"]
+        limits, progress = checkpoint_and_measure(limits, F.bool_or("unsettled").alias("any"))
+        unsettled = progress["any"]
     return limits.select(
         "group.*", "n_values", "n_kept", "min_kept", "max_kept", "mean_kept", "rounds"
     )
@@ -101,12 +102,14 @@ def _summary(sigmas: float) -> tuple[Column, ...]:
     smallest, largest = F.min(value), F.max(value)
 
     def moments(unit: float) -> Column:
-        # Taking them about the lower limit keeps the variance from cancelling out.
         offset = (value - low) / unit
         first, second = (F.sum(x * weight) / F.sum(weight) for x in (offset, offset * offset))
-        deviation = F.sqrt(F.greatest(second - first * first, F.lit(0.0))) * unit
-        mean = F.min(low) + first * unit
-        return F.struct(mean.alias("mean"), (sigmas * deviation + mean * _SLACK).alias("reach"))
+        mean, variance = F.min(low) + first * unit, F.greatest(second - first * first, F.lit(0.0))
+        # A variance taken about a limit far below the values is mostly rounding error. Such a pass
+        # has no reach: it only moves the limit up to the values, for the next one to do better.
+        is_sharp = (F.min(low) == smallest) | (variance > second * _LEAST_VARIANCE_SHARE)
+        reach = F.when(is_sharp, sigmas * F.sqrt(variance) * unit + mean * _SLACK)
+        return F.struct(mean.alias("mean"), reach.alias("reach"))
 
     summary = {
         "n_values": F.max("n_values"),
@@ -121,13 +124,13 @@ def _summary(sigmas: float) -> tuple[Column, ...]:
 
 @cache
 def _next_limits() -> dict[str, Column]:
-    """From a group's summary: its limits for the next pass, and whether they remove anything."""
+    """From a group's summary: its limits for the next pass, and whether it is done."""
     mean, reach = F.col("spread.mean"), F.col("spread.reach")
     clips = (F.col("min_kept") < mean - reach) | (F.col("max_kept") > mean + reach)
     return {
         "low": F.greatest("min_kept", mean - reach),
         "high": F.least("max_kept", mean + reach),
         "mean_kept": mean,
-        "clips": clips,
-        "rounds": F.col("rounds") + clips.cast("int"),
+        "unsettled": F.coalesce(clips, F.lit(True)),
+        "rounds": F.col("rounds") + F.when(clips, 1).otherwise(0),
     }

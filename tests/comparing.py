@@ -35,7 +35,6 @@ class Result:
         return Result([self.dtypes[at] for at in kept], rows, self.plan)
 
 
-@cache
 def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
     # Parquet statistics leave NaN out, so DuckDB must not conclude anything from them.
@@ -54,7 +53,8 @@ def statement(name: str) -> str:
 
 def sql_rows(sql: str, data_dir: str) -> list[tuple]:
     """The result of `sql` on the tables in `data_dir`."""
-    return _database(data_dir).sql(sql).fetchall()
+    with _database(data_dir) as database:
+        return database.sql(sql).fetchall()
 
 
 def _sort_key(row: Sequence[Any]) -> tuple:
@@ -85,10 +85,11 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 
 def assert_matches_sql(result: DataFrame | Result, sql: str, data_dir: str) -> None:
     """`result` has the column names, types and rows that `sql` gives."""
-    expected = _database(data_dir).sql(sql)
-    types = [_SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(result.rows if isinstance(result, Result) else result, expected.fetchall())
+    with _database(data_dir) as database:
+        expected = database.sql(sql)
+        types = [_SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in expected.types]
+        assert result.dtypes == list(zip(expected.columns, types))
+        assert_same_rows(result.rows if isinstance(result, Result) else result, expected.fetchall())
 
 
 def data_files(folder: str | Path) -> dict[str, int]:

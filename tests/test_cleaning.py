@@ -81,8 +81,8 @@ def test_bounds_and_months_are_parameters(raw):
     assert sorted(month for (month,) in kept) == ["2023-12", "2024-03"]
 
 
-@pytest.mark.parametrize("months", [(), ("2024-1",), ("2024-13",), ("../2024-01",)])
-def test_malformed_months_are_refused(months):
+@pytest.mark.parametrize("months", [(), ("2024-1",), ("2024-13",), ("../2024-01",), ("2025-01",)])
+def test_months_that_could_accept_nothing_are_refused(months):
     with pytest.raises(ValueError):
         Rules(months=months)
 

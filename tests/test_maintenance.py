@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from farelake.datasets import silver_trips
 from farelake.operators import joins
+from farelake.operators.cleaning import Rules
 from farelake.operators.enrichment import with_lineage
 from farelake.operators.metric_tables import GOLD_TABLES, stack
 from farelake.plans import audit, compaction, gold, reprocess
 from farelake.plans.corrections import apply_corrections
 from farelake.plans.deliveries import LoadReport, load_deliveries, rows_per_load
 from farelake.plans.lake import Lake, run
+from farelake.plans.silver import build_silver
 from farelake.schema import FARE
 from farelake.sources.monthly import MonthlyTable
 from tests.comparing import assert_same_rows, data_files
@@ -108,6 +110,16 @@ def test_adding_a_month_twice_adds_it_once(spark, lake, raw):
     assert stale_months(spark, lake) == set()
 
 
+def test_edits_follow_the_rules_and_months_that_silver_has(spark, lake, raw):
+    build_silver(spark, lake.bronze, lake.silver, Rules(fare_dollars=(3, 10)))
+    source = raw([trip("2024-03-05", fare=6), trip("2024-03-06", fare=60)])
+    reprocess.extend_by_month(source, lake, "2024-03")
+    reprocess.rebuild_months(spark, lake, ["2024-02", "2024-03"])
+    reprocess.replace_dates(raw([trip("2024-03-01", fare=7)]), lake, [date(2024, 3, 1)])
+    apply_corrections(raw([trip("2024-03-05", fare=8), trip("2024-03-07", fare=80)]), lake.silver)
+    assert fares(spark, lake.silver) == [4, 4, 7, 8]
+
+
 @pytest.mark.parametrize("fatal_path", ["_pending", "_state", "pickup_month=2024-02"])
 def test_each_delivery_is_stored_once(spark, lake, raw, fatal_path):
     initial_files = data_files(lake.bronze)

@@ -25,6 +25,7 @@ def test_clipping_at_the_limit_with_equal_values_and_over_many_passes(raw):
         3: [58.1] * 160 + [58.11] * 10 + [0.01, 1e15],
         4: [3.3],
         5: [7.0, 9.0] * 20 + [1e300],
+        6: [1e9 + 0.25, 1e9 + 0.5, 1e9 + 1] * 20 + [0.01, 1e9 + 4],
         None: [1.0, 1.5] * 20 + [10.0**power for power in range(2, 24, 2)],
     }
     trips = raw(
