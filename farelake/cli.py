@@ -108,9 +108,18 @@ def _lake(args: Namespace) -> Lake:
 
 def _rules(spark: SparkSession, args: Namespace) -> Rules:
     """The rules on the command line, else those of the lake's silver layer, else the defaults."""
-    if args.rules:
-        return args.rules
-    return stored_rules(spark, _lake(args).silver) if "lake" in args else DEFAULT_RULES
+    if args.rules or "lake" not in args:
+        return args.rules or DEFAULT_RULES
+    return stored_rules(spark, _lake(args).silver, as_writer=_writes_silver(args))
+
+
+def _writes_silver(args: Namespace) -> bool:
+    match args.command:
+        case "run":
+            return "silver" in args.only
+        case "stream":
+            return args.layer == "silver"
+    return args.command in ("rebuild-months", "replace-dates", "add-month", "apply-corrections")
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:

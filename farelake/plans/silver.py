@@ -65,10 +65,14 @@ def build_silver(
     return report
 
 
-def stored_rules(spark: SparkSession, silver_path: str) -> Rules:
-    """The rules that silver was built by, so that later edits can follow the same ones."""
+def stored_rules(spark: SparkSession, silver_path: str, as_writer: bool = True) -> Rules:
+    """The rules that silver was built by, so that later jobs can follow the same ones.
+
+    Only a job that is about to write silver may complete an interrupted change to get at them.
+    """
     silver = MonthlyTable(spark, silver_path)
-    silver.recover()
+    if as_writer:
+        silver.recover()
     return Rules(**silver.notes().get(RULES, {}))
 
 

@@ -4,6 +4,8 @@ import pytest
 
 from farelake.cli import build_parser, execute, main
 from farelake.sources.monthly import MonthlyTable
+from farelake.sources.store import UnfinishedChange
+from tests.faults import Killed, killed_publishing
 from tests.records import FEED_COLUMNS, LEGACY_COLUMNS, trip, write_records
 
 
@@ -56,6 +58,16 @@ def test_single_layers_run_with_their_own_rules_and_locations(spark, call, tmp_p
     assert [path.name for path in (tmp_path / "lake").iterdir()] == ["bronze"]
 
 
+def test_only_a_writer_of_silver_completes_its_pending_change(call, tmp_path):
+    raw, lake = write_records(tmp_path / "raw.parquet", [trip()]), f"--lake {tmp_path}/lake"
+    with killed_publishing("silver/pickup_month"), pytest.raises(Killed):
+        call(f"run --raw {raw} {lake}")
+    with pytest.raises(UnfinishedChange):
+        call(f"merge-batch tonight --source {raw} {lake}")
+    call(f"run --only silver --resume {lake}")
+    assert "silver" in call(f"check months {lake}")
+
+
 def test_a_stream_can_take_its_schema_from_a_file(spark, call, tmp_path):
     old = write_records(tmp_path / "old.parquet", [trip(), trip(riders=0.0)], LEGACY_COLUMNS)
     folders = f"--checkpoint {tmp_path}/checkpoint --lake {tmp_path}/lake"
