@@ -60,6 +60,25 @@ def nested(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def to_blobs(offsets: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """Like `nested`, but as raw bytes, which Spark moves without looking at each value."""
+    values = np.ascontiguousarray(values)
+    byte_offsets = pa.array(offsets * values[:1].nbytes, pa.int32())
+    buffers = [None, byte_offsets.buffers()[1], pa.py_buffer(values.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def from_blobs(blobs: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and the values that `to_blobs` was given."""
+    blobs = blobs.cast(pa.large_binary())
+    if isinstance(blobs, pa.ChunkedArray):
+        blobs = blobs.combine_chunks()
+    _, offsets, data = blobs.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[blobs.offset :][: len(blobs) + 1]
+    values = np.frombuffer(data[offsets[0] : offsets[-1]], dtype)
+    return (offsets - offsets[0]) // values.itemsize, values
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, with the SplitMix64 finaliser."""
     mixed = values ^ (values >> 30)

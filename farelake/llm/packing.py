@@ -18,6 +18,7 @@ from __future__ import annotations
 import base64
 import io
 import os
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -45,6 +46,8 @@ SEQUENCE_SCHEMA = (
     "cu_seqlens array<int>, input_ids array<int>, position_ids array<int>"
 )
 _TOKENS_PER_BATCH = 1 << 19
+_PASSAGE_CHARS = 1 << 14
+_LAST_WORD = re.compile(r".+(?= \S)", re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -143,6 +146,21 @@ def _pack(
     }
 
 
+def _passages(text: str) -> Iterator[str]:
+    """The text in parts that the tokenizer can take, cut before a word wherever there is one.
+
+    The split pattern cuts there too, so only a longer run without any word gets other tokens.
+    """
+    start = 0
+    while len(text) - start > _PASSAGE_CHARS:
+        word = _LAST_WORD.match(text, start, start + _PASSAGE_CHARS)
+        end = word.end() if word else start + _PASSAGE_CHARS
+        yield text[start:end]
+        start = end
+    if text:
+        yield text[start:]
+
+
 def _tokenised_shards(
     batches: Batches, encoding: tiktoken.Encoding, shard_tokens: int
 ) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:
@@ -151,9 +169,9 @@ def _tokenised_shards(
     doc_ids, tokens, n_tokens = [], [], 0
     for batch in in_portions(batches):
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            body = encoding.encode_to_numpy(text, disallowed_special=()) if text else end[:0]
+            body = (encoding.encode_to_numpy(part, disallowed_special=()) for part in _passages(text))
             doc_ids.append(doc_id)
-            tokens.append(np.concatenate((body, end), dtype=id_type))
+            tokens.append(np.concatenate((*body, end), dtype=id_type))
             n_tokens += len(tokens[-1])
             if n_tokens >= shard_tokens:
                 yield doc_ids, tokens

@@ -1,13 +1,34 @@
 """Each corpus operator applied, with its production settings, to a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm import decontamination, packing, simhash, warc
+from farelake.llm import (
+    decontamination,
+    grid_join,
+    language_model,
+    mixing,
+    packing,
+    simhash,
+    sparse_suffixes,
+    suffix_trees,
+    toxicity,
+    warc,
+)
+from farelake.llm.repeats import cut_repeats
 from farelake.llm.tables import read_table
 from farelake.sources.scratch import scratch_path
 
 
+def _fold(n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds
+
+
+def _removal_report(docs: DataFrame, repeats: DataFrame) -> DataFrame:
+    cut = cut_repeats(docs, repeats, keep_layout=False)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as training sequences of 2,048 token ids, read back from the written shards."""
     path = scratch_path(spark, "sequences")
@@ -53,3 +74,54 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def suffix_tree_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the words of 35-word windows that occur twice."""
+    docs = read_table(spark, data_dir, "documents")
+    return _removal_report(docs, suffix_trees.find_repeats(docs, min_words=35))
+
+
+def sparse_suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 50 or more words that occur twice."""
+    docs = read_table(spark, data_dir, "documents")
+    return _removal_report(docs, sparse_suffixes.find_repeats(docs, min_words=50))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of a held-out fifth."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(5).eqNullSafe(0)
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def language_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language posteriors, and its rate in a mix that favours small languages."""
+    docs = read_table(spark, data_dir, "documents")
+    mixture = mixing.tempered_mixture(docs, read_table(spark, data_dir, "labels"), "lang")
+    posteriors = F.to_json(F.transform_values("posteriors", lambda _, share: F.round(share, 6)))
+    return mixing.draw_copies(mixture).select(
+        "doc_id", "n_tokens", posteriors.alias("posteriors"), "rate", "n_copies"
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of all but a held-out seventh of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(7).eqNullSafe(2)
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, its group, and whether it leads the group."""
+    groups = grid_join.near_duplicate_groups(read_table(spark, data_dir, "embeddings"))
+    return groups.withColumn("kept", F.equal_null("vec_id", "component_id"))

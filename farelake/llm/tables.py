@@ -54,6 +54,18 @@ def dealt_out(n_groups: int, *columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(n_groups)).cast("int")
 
 
+def uniform(*columns: Column | str) -> Column:
+    """A number in [0, 1) that looks random but depends only on `columns`, so retries agree."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
+
+
+def bounded_sample(rows: DataFrame, size: int, *columns: str) -> DataFrame:
+    """At most `size` rows, chosen by a hash of `columns` whatever the partitioning."""
+    # Thinning first keeps the final selection small, however many partitions there are.
+    likely = rows.where(uniform(*columns) * rows.count() < 2 * size + 100)
+    return likely.orderBy(uniform(*columns)).limit(size)
+
+
 def _write(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     before = spark.conf.get(_FREE_SHUFFLES)
