@@ -31,9 +31,18 @@ from farelake.llm.toxicity_features import (
 _N_FOLDS = 5
 _CALIBRATION_FOLD = 0
 _COUNTS = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(_N_FOLDS)]
+_DIAGONAL_POINTS = 21
 _MAX_TERMS = 100_000
 _MIN_TOXIC_SHARE = 0.6
 _COUNTING_BYTES = 1 << 22
+# Each split sees half of the features, so that no single threshold decides alone.
+_BOOSTING = {
+    "stepSize": 0.4,
+    "featureSubsetStrategy": "0.5",
+    "minInstancesPerNode": 5,
+    "maxBins": 128,
+    "seed": 0,
+}
 
 
 @dataclass(frozen=True)
@@ -112,7 +121,7 @@ def _with_raw_scores(described: DataFrame, trees: GBTClassificationModel) -> Dat
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, n_trees: int = 16, depth: int = 3
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, n_trees: int = 16, depth: int = 2
 ) -> ToxicityModel:
     """Fit on the `docs` of at most `max_examples` rows of `labels` (`doc_id`, `toxic` as 0 or 1).
 
@@ -127,13 +136,14 @@ def train(
             return ToxicityModel(LEXICON_SCHEMA.empty_table())
         *without_fold, lexicon = _learn_lexicons(examples)
         described = keep(_with_features(examples, without_fold))
-        learner = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, maxBins=128, minInstancesPerNode=2, seed=0)
+        learner = GBTClassifier(maxIter=n_trees, maxDepth=depth, **_BOOSTING)
         trees = learner.fit(described.where(for_trees))
         unseen = _with_raw_scores(described.where(~for_trees), trees).select("raw", "label")
-        # The two ends of the scale keep the curve rising even if the fold lacks a class.
-        ends = spark.range(2, numPartitions=1).select(F.col("id").cast("double"), "id")
+        # Points on the diagonal steady the curve where the fold has few examples or none.
+        share = F.col("id") / (_DIAGONAL_POINTS - 1)
+        diagonal = spark.range(_DIAGONAL_POINTS, numPartitions=1).select(share, share)
         calibrator = IsotonicRegression(featuresCol="raw", predictionCol="score")
-        return ToxicityModel(lexicon, trees, calibrator.fit(unseen.union(ends)))
+        return ToxicityModel(lexicon, trees, calibrator.fit(unseen.union(diagonal)))
 
 
 def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -155,7 +155,7 @@ def dense_features(texts: pa.Array, lexicon: pa.Table) -> np.ndarray:
     for name, flags in members.items():
         hits = tokens.where(flags)
         columns[f"{name}_density"] = tokens.per_text(hits) / n_words
-        columns[f"{name}_variety"] = tokens.per_text(tokens.distinct(hits)) / np.sqrt(n_words)
+        columns[f"{name}_variety"] = tokens.per_text(tokens.distinct(hits))
     hits = tokens.where(np.any(list(members.values()), axis=0))
     weights = np.log1p(np.maximum(of_word, of_stem)) ** 2
     columns["evidence_density"] = tokens.per_text(hits, weights) / n_words
