@@ -32,11 +32,6 @@ def first_match(cases: Iterable[tuple[Column, Any]], default: Any = None) -> Col
     return F.lit(default) if chain is None else chain.otherwise(default)
 
 
-def clamp(value: Column, lowest: float, highest: float) -> Column:
-    """`value` limited to a range; null stays null."""
-    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
-
-
 def double_array(values: Iterable) -> Column:
     """A literal array of finite doubles, or of such arrays, built in one call to the JVM."""
 

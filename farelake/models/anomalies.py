@@ -8,7 +8,9 @@ Four signals each compare one quantity with the trips that it should be like:
 - `tip`: the tip rate, among trips paid the same way.
 
 What is ordinary is learned as each peer group's median and spread. Unlike a mean and a standard
-deviation, these are not moved by the faulty records that the scores are meant to find.
+deviation, these are not moved by the faulty records that the scores are meant to find. A trip with
+too few close peers is compared with wider ones: those of its pickup zone or its distance alone,
+and in the end all trips.
 """
 
 from dataclasses import dataclass
@@ -40,7 +42,9 @@ from farelake.sources.named import NamedTables
 NORMS = "norms"
 SUSPICIOUS_SCORE = 5
 
-_GROUP = ["signal", "peer_1", "peer_2"]
+# A wider peer group leaves its last peer columns null.
+_PEERS = ["peer_1", "peer_2"]
+_GROUP = ["signal", *_PEERS]
 
 # Values are logarithms, and are counted in steps of this size, which is 2% of the quantity.
 _STEP = 0.02
@@ -76,12 +80,15 @@ def _signals() -> dict[str, _Signal]:
 
 
 def learn_norms(silver: DataFrame, path: str, min_peers: int = 3) -> None:
-    """Store the median and spread of every peer group with at least `min_peers` trips."""
+    """Store the median and spread of all trips, and of each group of at least `min_peers`."""
     cells = []
     for name, signal in _signals().items():
         cells += [F.lit(name), *signal.peers, F.rint(signal.value / _STEP)]
     steps = silver.select(F.stack(F.lit(len(_signals())), *cells).alias(*_GROUP, "step"))
-    counted = ranks.histogram(steps.dropna(subset="step"), _GROUP, "step")
+    closest = ranks.histogram(steps.dropna(subset="step"), _GROUP, "step")
+    widened = closest.withColumn("depth", F.explode(F.lit(list(range(len(_PEERS) + 1)))))
+    peers = (F.when(F.col("depth") > at, F.col(name)).alias(name) for at, name in enumerate(_PEERS))
+    counted = widened.groupBy("signal", *peers, "step").agg(F.sum(ranks.COUNT).alias(ranks.COUNT))
 
     middle_half = ranks.quantile("step", 75) - ranks.quantile("step", 25)
     norms = (
@@ -93,29 +100,40 @@ def learn_norms(silver: DataFrame, path: str, min_peers: int = 3) -> None:
             (middle_half * _STEP / _NORMAL_IQR).alias("spread"),
         )
     )
-    NamedTables(silver.sparkSession, path).replace(NORMS, norms.where(F.col("peers") >= min_peers))
+    is_usable = (F.col("peers") >= min_peers) | F.isnull(_PEERS[0])
+    NamedTables(silver.sparkSession, path).replace(NORMS, norms.where(is_usable))
 
 
 def score_trips(silver: DataFrame, path: str) -> DataFrame:
     """Every trip with its deviation on each signal, in spreads, and their combined size.
 
-    A deviation is null if the trip has too few peers, and then adds nothing to `anomaly_score`.
+    A deviation is null only for a missing tip, which then adds nothing to `anomaly_score`.
     `main_signal` names the largest one, and `is_suspicious` marks the trips worth a look.
     """
     norms = NamedTables(silver.sparkSession, path).load(NORMS)
     n_groups = dict(norms.groupBy("signal").count().collect())
-    # The centre and spread of a few peers are themselves uncertain, so more is tolerated there.
-    uncertainty = F.sqrt(1 + 3 / F.col("peers"))
-    trips = silver
+    overall = {row.signal: row for row in norms.where(F.isnull(_PEERS[0])).collect()}
+    figures, trips = ["peers", "centre", "spread"], silver
     for name, signal in _signals().items():
-        groups = norms.where(F.col("signal") == name).drop("signal")
-        is_peer = (signal.peers[0] == F.col("peer_1")) & (signal.peers[1] == F.col("peer_2"))
-        spread = F.greatest("spread", F.lit(signal.min_spread)) * uncertainty
-        trips = (
-            trips.join(broadcast_if_small(groups, n_groups.get(name, 0)), is_peer, "left")
-            .withColumn(f"{name}_deviation", (signal.value - F.col("centre")) / spread)
-            .drop(*groups.columns)
+        groups = norms.where(F.col("signal") == name).select(*_PEERS, F.struct(*figures))
+        is_wide = signal.peers[0] == F.col("peer_1")
+        circles = {
+            "close": is_wide & (signal.peers[1] == F.col("peer_2")),
+            "wide": is_wide & F.isnull("peer_2"),
+        }
+        for circle, is_peer in circles.items():
+            lookup = broadcast_if_small(groups.toDF(*_PEERS, circle), n_groups.get(name, 0))
+            trips = trips.join(lookup, is_peer, "left").drop(*_PEERS)
+        peers, centre, spread = (
+            F.coalesce(
+                f"close.{each}", f"wide.{each}", F.lit(getattr(overall.get(name), each, None))
+            )
+            for each in figures
         )
+        # The centre and spread of a few peers are themselves uncertain, so more is tolerated there.
+        tolerance = F.greatest(spread, F.lit(signal.min_spread)) * F.sqrt(1 + 3 / peers)
+        deviation = (signal.value - centre) / tolerance
+        trips = trips.withColumn(f"{name}_deviation", deviation).drop(*circles)
 
     sizes = {name: F.abs(or_zero(f"{name}_deviation")) for name in _signals()}
     score = F.sqrt(sum(size * size for size in sizes.values()))

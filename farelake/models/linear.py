@@ -5,6 +5,7 @@ JSON and applied as a column expression, without building a feature vector for e
 """
 
 import json
+import math
 from dataclasses import dataclass
 from typing import Any
 
@@ -17,23 +18,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import HOURS_PER_DAY
-from farelake.functions.logic import clamp, double_array
-from farelake.schema import DISTANCE, DURATION, FARE, HOUR, IS_WEEKEND
+from farelake.functions.logic import double_array, first_match
+from farelake.schema import HOUR, IS_WEEKEND
 from farelake.sources.location import Location
 from farelake.sources.scratch import checkpoint_and_measure
 from farelake.sources.store import Store
 
 MODEL_FILE = "model.json"
 
-# Quantities enter as logarithms. Beyond these ranges they count as the range's end, so that a few
-# extreme records neither steer the fit nor get absurd predictions.
-_RANGES = {DISTANCE: (0.1, 60), FARE: (1, 300), DURATION: (1, 180)}
-
 # Trips whose logarithms fall in the same steps of this size are trained on as one weighted cell.
-_CELL_WIDTH = 0.3
+_CELL_WIDTH = 0.25
 
-# Vendor and tariff codes run from 1 to this. Any other value, null included, is treated like 1.
-_LAST_CODE = 6
+# Vendor and tariff codes run from 1 to 6, which are the first levels. Two further ones follow.
+_OTHER_CODE, _NO_CODE = 6, 7
 
 # The course of a day is modelled as waves with these numbers of cycles.
 _DAILY_CYCLES = (1, 2, 3)
@@ -69,11 +66,14 @@ def _daily_waves() -> np.ndarray:
 class TripModel:
     """A model on `quantities`, the time of day on weekdays and weekends, and `categories`.
 
-    Each category shifts both the level and the slope of the first quantity, which is how a flat
-    tariff is learned beside the metered one. A `binary` model predicts a probability.
+    Quantities enter as logarithms, over their whole range. The slope of the first may change at
+    each of its `knots`, and carries on beyond the last. Each category shifts both the level and
+    that slope, which is how a flat tariff is learned beside the metered one. A `binary` model
+    predicts a probability.
     """
 
     quantities: tuple[str, ...]
+    knots: tuple[float, ...]
     categories: tuple[str, ...]
     binary: bool = False
 
@@ -112,24 +112,25 @@ class TripModel:
         return trips.withColumns(inputs).withColumn("prediction", prediction).drop(*inputs)
 
     def _logarithms(self) -> dict[str, Column]:
-        return {
-            f"log_{name}": F.log(clamp(F.col(name), *_RANGES[name])) for name in self.quantities
-        }
+        return {f"log_{name}": F.log1p(name) for name in self.quantities}
 
     def _levels(self) -> dict[str, Column]:
         levels = {"time_level": F.col(HOUR) + HOURS_PER_DAY * F.col(IS_WEEKEND).cast("int")}
         for name in self.categories:
-            code = F.when(F.col(name).between(1, _LAST_CODE), F.col(name)).otherwise(1)
-            levels[f"{name}_level"] = code.cast("int") - 1
+            code = F.col(name)
+            cases = (code.isNull(), _NO_CODE), (code.between(1, _OTHER_CODE), code - 1)
+            levels[f"{name}_level"] = first_match(cases, _OTHER_CODE).cast("int")
         return levels
 
     def _terms(self) -> dict[str, _Term]:
         main, one = F.col(f"log_{self.quantities[0]}"), F.lit(1.0)
-        slopes = {name: F.col(f"log_{name}") for name in self.quantities} | {"curve": main * main}
+        slopes = {name: F.col(f"log_{name}") for name in self.quantities}
+        for knot in self.knots:
+            slopes[f"beyond {knot}"] = F.greatest(main - math.log1p(knot), F.lit(0.0))
         terms = {name: _Term(F.lit(0), np.ones((1, 1)), slope) for name, slope in slopes.items()}
         terms["time"] = _Term(F.col("time_level"), _daily_waves(), one)
         for name in self.categories:
-            level, all_but_first = F.col(f"{name}_level"), np.eye(_LAST_CODE)[:, 1:]
+            level, all_but_first = F.col(f"{name}_level"), np.eye(_NO_CODE + 1)[:, 1:]
             terms[name] = _Term(level, all_but_first, one)
             terms[f"{name} slope"] = _Term(level, all_but_first, main)
         return terms

@@ -4,6 +4,7 @@ Trip models learn from the first accepted month and are tried on the second. Mod
 the session's shared working folder, and their quality is logged.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +13,23 @@ from farelake.datasets import silver_trips
 from farelake.models import anomalies, clusters, forecast, tipping
 from farelake.models.quotes import DURATION_QUOTE, FARE_QUOTE, Quote
 from farelake.operators.cleaning import DEFAULT_RULES
-from farelake.operators.series import picked_up_in
 from farelake.period import Period
+from farelake.schema import MONTH
+from farelake.sources.monthly import MonthlyTable
 from farelake.sources.scratch import checkpoint, scratch_path
 
 
-def _train_and_test_trips(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    silver = silver_trips(spark, data_dir)
-    return [picked_up_in(silver, month) for month in DEFAULT_RULES.month_periods]
+def _train_and_test_trips(
+    spark: SparkSession, data_dir: str, columns: Sequence[str]
+) -> list[DataFrame]:
+    """Each month is read twice, so the few columns needed are stored from one scan of the input."""
+    stored = MonthlyTable(spark, scratch_path(spark, "examples"))
+    stored.replace(silver_trips(spark, data_dir).select(*columns, MONTH))
+    return [stored.read([month]) for month in DEFAULT_RULES.months]
 
 
 def _try_quote(spark: SparkSession, data_dir: str, quote: Quote) -> DataFrame:
-    earlier, later = _train_and_test_trips(spark, data_dir)
+    earlier, later = _train_and_test_trips(spark, data_dir, quote.inputs)
     path = scratch_path(spark, "model")
     quote.train(earlier, path)
     quoted = quote.predict(later, path)
@@ -43,7 +49,7 @@ def duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of a high tip, for every card trip of the second month."""
-    earlier, later = _train_and_test_trips(spark, data_dir)
+    earlier, later = _train_and_test_trips(spark, data_dir, tipping.INPUTS)
     path = scratch_path(spark, "model")
     tipping.train(earlier, path)
     scored = tipping.predict(later, path)

@@ -1,22 +1,19 @@
 """Quoting a trip's fare and duration from what is known when it starts."""
 
 import logging
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.exact import to_cents
-from farelake.functions.logic import clamp
 from farelake.models.linear import TripModel
 from farelake.operators import ranks
-from farelake.schema import DISTANCE, DURATION, FARE, PICKUP, ROUTE, TARIFF
+from farelake.schema import DISTANCE, DURATION, FARE, HOUR, IS_WEEKEND, PICKUP, ROUTE, TARIFF
 
 log = logging.getLogger(__name__)
 
-_AT_PICKUP = TripModel(quantities=(DISTANCE,), categories=(TARIFF,))
-_LOG_QUOTE_RANGE = math.log(0.01), math.log(100_000)
+_AT_PICKUP = TripModel(quantities=(DISTANCE,), knots=(1, 3, 8), categories=(TARIFF,))
 
 
 @dataclass(frozen=True)
@@ -38,13 +35,18 @@ class Quote:
     target: str
     output: str
 
+    @property
+    def inputs(self) -> list[str]:
+        """The silver columns that training, predicting and evaluating read."""
+        return [PICKUP, *ROUTE, DISTANCE, TARIFF, HOUR, IS_WEEKEND, self.target]
+
     def train(self, silver: DataFrame, path: str) -> None:
         """Learn from `silver` and store the model at `path`."""
         _AT_PICKUP.train(silver, F.log(self.target), path)
 
     def predict(self, silver: DataFrame, path: str) -> DataFrame:
         """Each trip's pickup, route, distance and actual value, with the stored model's quote."""
-        quote = F.exp(clamp(F.col("prediction"), *_LOG_QUOTE_RANGE)).alias(self.output)
+        quote = F.exp("prediction").alias(self.output)
         return _AT_PICKUP.predict(silver, path).select(PICKUP, *ROUTE, DISTANCE, self.target, quote)
 
     def evaluate(self, quoted: DataFrame, training: DataFrame) -> QuoteErrors:

@@ -14,6 +14,8 @@ from farelake.schema import (
     DISTANCE,
     DURATION,
     FARE,
+    HOUR,
+    IS_WEEKEND,
     PAYMENT,
     PICKUP,
     ROUTE,
@@ -28,7 +30,15 @@ HIGH_TIP_PCT = 20
 PROBABILITY = "high_tip_probability"
 
 # The amount billed includes the tip, so it must never become a feature.
-_MODEL = TripModel(quantities=(FARE, DISTANCE, DURATION), categories=(VENDOR, TARIFF), binary=True)
+_MODEL = TripModel(
+    quantities=(FARE, DISTANCE, DURATION), knots=(10, 30), categories=(VENDOR, TARIFF), binary=True
+)
+
+# The silver columns that training and predicting read.
+INPUTS = (
+    *(PICKUP, *ROUTE, PAYMENT, TIP_PCT, HOUR, IS_WEEKEND),
+    *(*_MODEL.quantities, *_MODEL.categories),
+)
 _RANKING_STEPS = 10_000
 
 

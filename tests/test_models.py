@@ -73,6 +73,22 @@ def test_every_later_trip_gets_a_finite_positive_quote(spark, result, data_dir,
     assert all(0 < row[-1] < 1e6 for row in result.rows)
 
 
+@pytest.mark.parametrize("quote", [FARE_QUOTE, DURATION_QUOTE])
+def test_quotes_rise_over_the_whole_range_of_distances(january, silver, model_path, quote):
+    quote.train(january, model_path)
+    trips = silver(trip(miles=miles, seconds=14_000) for miles in (0.01, 0.09, 30, 60, 120, 190))
+    quotes = [row[-1] for row in quote.predict(trips, model_path).orderBy(DISTANCE).collect()]
+    assert (np.diff(quotes) > 0).all() and quotes[-1] > 1.5 * quotes[3]
+
+
+def test_null_and_unlisted_tariffs_are_quoted_on_their_own(silver, model_path):
+    fares = {1: 10, 99: 40, None: 80}
+    trips = silver([trip(tariff=tariff, fare=fare) for tariff, fare in fares.items()] * 100)
+    FARE_QUOTE.train(trips, model_path)
+    for row in FARE_QUOTE.predict(trips, model_path).collect():
+        assert row.predicted_fare == pytest.approx(row.fare_amount, rel=0.05)
+
+
 def test_quotes_from_one_training_trip_and_from_none(silver, model_path):
     unseen = silver([trip(miles=150, seconds=9000, tariff=None, vendor=None)])
     FARE_QUOTE.train(silver([trip(fare=12)]), model_path)
@@ -189,6 +205,20 @@ def test_every_trip_gets_a_finite_anomaly_score(spark, result, data_dir):
     assert all(0 <= row.anomaly_score < 1e6 for row in result.rows)
 
 
+def test_trips_without_close_peers_are_scored_against_wider_ones(
+    spark, sample_dir, silver, model_path
+):
+    ordinary = silver_trips(spark, sample_dir)
+    anomalies.learn_norms(ordinary, model_path)
+    # Faults made up for the test.
+    odd = [trip(fare=999, miles=0.001, seconds=283 * 60, origin=900), trip(fare=950, tariff=44)]
+    assert all(
+        row.is_suspicious for row in anomalies.score_trips(silver(odd), model_path).collect()
+    )
+    scores = anomalies.score_trips(ordinary, model_path)
+    assert scores.where("detour_deviation + fare_deviation + pace_deviation IS NULL").isEmpty()
+
+
 # Faults made up for the test, each with the signal that should give it away.
 FAULTS = {
     "fare": {FARE: "fare_amount * 4"},
