@@ -35,8 +35,10 @@ def route_metrics(silver: DataFrame) -> DataFrame:
 def borough_flows(silver: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and revenue between boroughs per band of the day. Zones without one are `Unknown`."""
     ends = {"pickup_borough": ORIGIN, "dropoff_borough": DESTINATION}
-    trips = with_boroughs(silver, zones, **ends).fillna(UNKNOWN, list(ends))
-    return measures.summarize(trips, [*ends, TIME_OF_DAY])
+    routes = measures.accumulate(silver, [*ROUTE, TIME_OF_DAY])
+    named = with_boroughs(routes, zones, **ends).fillna(UNKNOWN, list(ends))
+    keys = [*ends, TIME_OF_DAY]
+    return measures.finish(measures.combine(named, keys), keys)
 
 
 def airport_metrics(silver: DataFrame, zones: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 """Service areas: groups of zones that exchange more trips than their size would suggest.
 
 This is the Louvain method with all nodes deciding at once. Nodes move to the neighbouring community
-that raises modularity most. When little more can be gained, each community becomes a node of a
+that raises modularity most. When no move gains anything, each community becomes a node of a
 smaller graph, and the moves start again.
+
+The method can end in a poor local optimum, above all on tiny graphs. So its split is compared with
+that of greedy merging, and the better one is returned.
 """
 
 from dataclasses import dataclass
@@ -12,12 +15,10 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.network.greedy import greedy_communities
 from farelake.operators.joins import broadcast_if_small
 from farelake.schema import DESTINATION, ORIGIN
-from farelake.sources.scratch import checkpoint_and_measure, unsplit_if_small
-
-# Moves on one graph end when all those left could raise modularity by less than this share.
-_SETTLED = 0.005
+from farelake.sources.scratch import checkpoint, checkpoint_and_measure
 
 # Gains below this share of a node's degree are rounding noise.
 _NOISE = 1e-12
@@ -53,7 +54,7 @@ def communities(silver: DataFrame) -> DataFrame:
         F.least(ORIGIN, DESTINATION).alias("low"), F.greatest(ORIGIN, DESTINATION).alias("high")
     ).agg(F.count("*").alias("weight"))
     both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("node", "other")
-    graph = _graph(pairs.select(both_ways, "weight"))
+    graph = zone_graph = _graph(pairs.select(both_ways, "weight"))
     zones = graph.links.groupBy("node").agg(F.max("degree").alias("linked_trips"))
     zones = zones.withColumn("zone_id", F.col("node"))
 
@@ -62,10 +63,25 @@ def communities(silver: DataFrame) -> DataFrame:
         zones = _rename(zones, "node", merged_into)
         graph = _graph(_rename(_rename(graph.links, "node", merged_into), "other", merged_into))
 
-    smallest = F.min("zone_id").over(Window.partitionBy("node"))
+    zones = checkpoint(zones.join(greedy_communities(zone_graph.links), "zone_id"))
+    smallest = F.min("zone_id").over(Window.partitionBy(_better_split(zone_graph, zones)))
     return zones.select("zone_id", "linked_trips", smallest.alias("community_id"))
 
 
+def _better_split(graph: _Graph, zones: DataFrame) -> str:
+    """Which of the zones' two columns of communities, `node` or `greedy`, has more modularity."""
+    splits = zones.unpivot("zone_id", ["node", "greedy"], "split", "community")
+    splits = broadcast_if_small(splits, 2 * graph.n_links)
+    ends = graph.links.join(splits.toDF("node", "split", "own"), "node").join(
+        splits.toDF("other", "split", "far"), ["other", "split"]
+    )
+    share = F.col("weight") / F.lit(graph.total)
+    inside = F.sum(F.when(F.col("own") == F.col("far"), share))
+    terms = ends.groupBy("split", "own").agg((inside - F.sum(share) ** 2).alias("term"))
+    modularity = dict(terms.groupBy("split").sum("term").collect())
+    return max(sorted(modularity), key=modularity.get, default="node")
+
+
 def _graph(links: DataFrame) -> _Graph:
     """Add up parallel `(node, other, weight)` links, and link every node to itself."""
     with_own = F.stack(F.lit(2), "other", "weight", "node", F.lit(0).cast("long"))
@@ -77,7 +93,7 @@ def _graph(links: DataFrame) -> _Graph:
         F.count("*").alias("n_links"),
         F.sum("weight").alias("total"),
     )
-    return _Graph(unsplit_if_small(links, size["n_links"]), **size)
+    return _Graph(links, **size)
 
 
 def _rename(rows: DataFrame, column: str, merged_into: DataFrame) -> DataFrame:
@@ -104,7 +120,7 @@ def _move_nodes(graph: _Graph) -> DataFrame | None:
         trial = _assess(graph, split.nodes.select("node", "degree", community.alias("community")))
         if trial.modularity > split.modularity:
             split = trial
-            if split.possible_gain <= _SETTLED * max(split.modularity, 0):
+            if not split.possible_gain:
                 return split.nodes
         elif one_in > graph.n_links**2:
             # Even the best move alone is lost in the rounding of the sum.
@@ -115,7 +131,7 @@ def _move_nodes(graph: _Graph) -> DataFrame | None:
 
 def _assess(graph: _Graph, nodes: DataFrame) -> _Split:
     """The modularity of `(node, degree, community)`, and the best move for every node."""
-    neighbours = unsplit_if_small(nodes, graph.n_links).select(*_as_neighbour())
+    neighbours = nodes.select(*_as_neighbour())
     assessed, measured = checkpoint_and_measure(
         graph.links.join(broadcast_if_small(neighbours, graph.n_links), "other")
         .groupBy("node", "degree", "community", "volume", "alone")

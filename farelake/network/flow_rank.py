@@ -4,13 +4,12 @@ from functools import cache
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import broadcast_if_small
 from farelake.operators.measures import trip_count
 from farelake.schema import DESTINATION, ORIGIN, ROUTE, TRIPS
-from farelake.sources.scratch import checkpoint_and_measure, checkpoint_for_iteration
+from farelake.sources.scratch import checkpoint, checkpoint_and_measure
 
 # The walk takes this many steps between checkpoints, keeping the change that each one makes.
 _CHANGES = [f"change_{step}" for step in range(6)]
@@ -34,15 +33,8 @@ def flow_rank(silver: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
         raise ValueError("damping must be at least 0 and below 1")
     if tolerance < _FINEST_TOLERANCE:
         raise ValueError(f"doubles cannot confirm a tolerance below {_FINEST_TOLERANCE}")
-    routes, _ = checkpoint_for_iteration(silver.groupBy(*ROUTE).agg(trip_count()))
-    none = F.lit(0).cast("long")
-    ends = F.stack(F.lit(2), ORIGIN, TRIPS, none, DESTINATION, none, TRIPS)
-    zones, n_zones = checkpoint_for_iteration(
-        routes.select(ends.alias("zone_id", "out", "in"))
-        .groupBy("zone_id")
-        .agg(F.sum("out").alias("trips_out"), F.sum("in").alias("trips_in"))
-    )
-    links, _ = checkpoint_for_iteration(_links(routes, zones, damping))
+    links = checkpoint(_links(silver, damping))
+    zones = links.where("own").select("zone_id", "trips_out", "trips_in")
 
     latest = F.col("score") + sum(map(F.col, _CHANGES))
     metrics = [
@@ -53,7 +45,7 @@ def flow_rank(silver: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
     scores = zones.select("zone_id", F.lit(1 / (1 - damping)).alias("score"))
     previous_error, extrapolating = float("inf"), True
     while True:
-        walked, sums = checkpoint_and_measure(_walk(links, scores, n_zones), *metrics)
+        walked, sums = checkpoint_and_measure(_walk(links, scores), *metrics)
         error = 2 * (sums["last_change"] or 0) * damping / (1 - damping)
         if error <= tolerance * (sums["mass"] or 0):
             ranks = walked.select("zone_id", (latest / sums["mass"]).alias("flow_rank"))
@@ -65,23 +57,36 @@ def flow_rank(silver: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
         scores = walked.select("zone_id", score.alias("score"))
 
 
-def _links(routes: DataFrame, zones: DataFrame, damping: float) -> DataFrame:
+def _links(silver: DataFrame, damping: float) -> DataFrame:
     """The chance of each step along a route, plus an `own` link by which a zone keeps its state."""
-    along_routes = routes.join(zones, F.col(ORIGIN) == F.col("zone_id")).select(
-        "zone_id",
-        F.col(DESTINATION).alias("target"),
-        (damping * F.col(TRIPS) / F.col("trips_out")).alias("chance"),
-        F.lit(False).alias("own"),
+    none, yes, no = F.lit(0).cast("long"), F.lit(True), F.lit(False)
+    parts = F.stack(
+        F.lit(3),
+        *(ORIGIN, DESTINATION, no, TRIPS, none),
+        *(ORIGIN, ORIGIN, yes, none, none),
+        *(DESTINATION, DESTINATION, yes, none, TRIPS),
+    )
+    routes = silver.groupBy(*ROUTE).agg(trip_count())
+    return (
+        routes.select(parts.alias("zone_id", "target", "own", "out", "in"))
+        .repartition("zone_id")
+        .groupBy("zone_id", "target", "own")
+        .agg(F.sum("out").alias("out"), F.sum("in").alias("trips_in"))
+        .withColumn("trips_out", F.sum("out").over(Window.partitionBy("zone_id")))
+        .withColumn("chance", damping * F.col("out") / F.greatest("trips_out", F.lit(1)))
     )
-    return along_routes.union(zones.select("zone_id", "zone_id", F.lit(0.0), F.lit(True)))
 
 
-def _walk(links: DataFrame, scores: DataFrame, n_zones: int) -> DataFrame:
-    """Each zone's starting score, and by how much each of the next steps changes it."""
+def _walk(links: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each zone's starting score, and by how much each of the next steps changes it.
+
+    The links are partitioned by zone once for all the steps. A step leaves the state partitioned
+    in the same way, so it costs one shuffle of partial sums and no broadcast.
+    """
     state = scores
     for step in range(len(_CHANGES)):
         state = (
-            links.join(broadcast_if_small(state, n_zones), "zone_id")
+            links.join(state.hint("shuffle_hash"), "zone_id")
             .groupBy(F.col("target").alias("zone_id"))
             .agg(*_state_after(step))
         )

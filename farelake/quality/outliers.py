@@ -13,8 +13,9 @@ from farelake.operators.ranks import COUNT
 from farelake.schema import DISTANCE, FARE, PICKUP, ROUTE, TARIFF
 from farelake.sources.scratch import checkpoint_and_measure, checkpoint_for_iteration
 
-# A value exactly on a clipping limit stays. This relative slack keeps rounding from deciding that.
-_SLACK = 1e-11
+# A value exactly on a clipping limit stays, so limits are widened by their rounding error: two
+# units in the last place of the mean, and what the sums behind the spread may have lost.
+_MEAN_ERROR, _SPREAD_ERROR = 2**-51, 2**-45
 
 # Sums of squares of values from this size on may overflow, so they are taken in a larger unit.
 _SQUARABLE, _HUGE_UNIT = 1e140, 1e170
@@ -108,7 +109,8 @@ def _summary(sigmas: float) -> tuple[Column, ...]:
         # A variance taken about a limit far below the values is mostly rounding error. Such a pass
         # has no reach: it only moves the limit up to the values, for the next one to do better.
         is_sharp = (F.min(low) == smallest) | (variance > second * _LEAST_VARIANCE_SHARE)
-        reach = F.when(is_sharp, sigmas * F.sqrt(variance) * unit + mean * _SLACK)
+        spread = F.sqrt(variance) * unit * (1 + _SPREAD_ERROR)
+        reach = F.when(is_sharp, sigmas * spread + mean * _MEAN_ERROR)
         return F.struct(mean.alias("mean"), reach.alias("reach"))
 
     summary = {

@@ -48,7 +48,9 @@ def modularity_terms(trips):
 
 def greedy_modularity(trips):
     """The modularity reached by always joining the two communities that raise it most."""
-    terms = modularity_terms(trips)
+    # In whole numbers, so that rounding breaks no tie.
+    scale = max(2 * trips.sum(), 1) ** 2
+    terms = np.rint(modularity_terms(trips) * scale)
     while len(terms) > 1:
         gains = np.triu(terms, 1)
         kept, joined = np.unravel_index(gains.argmax(), gains.shape)
@@ -57,7 +59,7 @@ def greedy_modularity(trips):
         terms[kept] += terms[joined]
         terms[:, kept] += terms[:, joined]
         terms = np.delete(np.delete(terms, joined, axis=0), joined, axis=1)
-    return np.trace(terms)
+    return np.trace(terms) / scale
 
 
 def sigma_clipped(values, sigmas=4):

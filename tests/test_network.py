@@ -5,13 +5,15 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from farelake.concurrency import in_parallel
 from farelake.network.communities import communities
 from farelake.network.flow_rank import flow_rank
+from farelake.network.greedy import greedy_communities
 from farelake.network.travel_times import fastest_chains
 from farelake.operators import joins
-from farelake.sources import scratch
 from tests import brute_force
 from tests.comparing import assert_same_rows, sql_rows, statement
 from tests.records import trip
@@ -76,6 +78,37 @@ def test_communities_of_small_graphs(small_graph):
     check_communities(communities(trips).collect(), routes)
 
 
+def random_routes(seed, n_zones):
+    draw = random.Random(seed)
+    pairs = draw.sample(list(combinations(range(n_zones), 2)), 3 * n_zones // 2)
+    return [(*pair, draw.randint(1, 3)) for pair in pairs]
+
+
+def test_communities_keep_their_bound_where_local_moves_get_stuck(spark, silver):
+    traps = [
+        [(1, 2, 1), (1, 3, 2), (1, 5, 1), (3, 4, 1), (3, 5, 2), (4, 5, 1)],
+        [(1, 6, 1), (2, 4, 2), (2, 6, 2), (3, 5, 1), (3, 6, 2), (4, 5, 1), (4, 6, 2)],
+    ]
+
+    def check(routes):
+        trips = silver(trip(origin=a, destination=b) for a, b, n in routes for _ in range(n))
+        check_communities(communities(trips).collect(), routes)
+
+    in_parallel(spark, check, traps + [random_routes(seed, 6) for seed in range(6)])
+
+
+def test_greedy_merging_equals_the_plain_version_on_random_graphs(spark):
+    def check(routes):
+        both_ways = routes + [(b, a, n) for a, b, n in routes]
+        links = spark.createDataFrame(pa.table(list(zip(*both_ways)), ["node", "other", "weight"]))
+        names = np.array([name for _, name in sorted(greedy_communities(links).collect())])
+        _, trips = brute_force.trip_matrix(routes)
+        modularity = brute_force.modularity_terms(trips)[names[:, None] == names].sum()
+        assert modularity == pytest.approx(brute_force.greedy_modularity(trips), abs=1e-12)
+
+    in_parallel(spark, check, [random_routes(seed, 5 + seed) for seed in range(24)])
+
+
 @pytest.mark.parametrize("query", ["zone_travel_times"])
 def test_travel_times_equal_floyd_warshall(result, data_dir):
     legs = sql_rows(statement("typical_legs"), data_dir)
@@ -100,7 +133,6 @@ def test_chains_may_be_long_and_ties_go_to_fewer_legs(spark):
 
 def test_graphs_too_large_to_broadcast_give_the_same_results(spark, silver, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(scratch, "MAX_UNSPLIT_ROWS", 0)
     draw = random.Random(3)
     ends = [(area + draw.randrange(5), area + draw.randrange(6)) for area in (0, 5, 10) * 30]
     routes = [(*route, count) for route, count in Counter(ends).items()]
