@@ -1,8 +1,12 @@
-"""Figures as display text."""
+"""Figures and records as text."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from farelake.schema import quoted
+
 
 def figure_text(cents: Column, places: int, prefix: str = "", suffix: str = "") -> Column:
     """A figure given in hundredths as text such as `$1,234.50`; null stays null.
@@ -12,3 +16,9 @@ def figure_text(cents: Column, places: int, prefix: str = "", suffix: str = "")
     """
     shown = F.rint(cents / 10.0 ** (2 - places)) / 10.0**places
     return F.concat(F.lit(prefix), F.format_number(shown, places), F.lit(suffix))
+
+
+def record_text(columns: Iterable[str]) -> Column:
+    """A row's values as one text to hash. Column order and columns that are null do not show."""
+    values = (F.col(quoted(name)).cast("string").alias(name) for name in sorted(columns))
+    return F.to_json(F.struct(*values), {"ignoreNullFields": "true"})

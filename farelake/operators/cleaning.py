@@ -6,7 +6,7 @@ derive from that one statement, so they cannot disagree.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -48,6 +48,11 @@ class Rules:
         if any(month.first.year not in self.years for month in self.month_periods):
             raise ValueError(f"the months {self.months} must lie in the years {self.years}")
 
+    def accepting(self, month: str) -> Rules:
+        """These rules with a further month, and its year."""
+        years = {*self.years, Period.of_month(month).first.year}
+        return replace(self, months=sorted({*self.months, month}), years=sorted(years))
+
     @property
     def month_periods(self) -> list[Period]:
         """The accepted months as periods."""

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.schema import ZONE_KEY, quoted
@@ -23,11 +23,6 @@ def literal_rows(spark: SparkSession, name: str, values: Sequence[str]) -> DataF
     return spark.range(1, numPartitions=1).select(labels)
 
 
-def can_broadcast(n_rows: int) -> bool:
-    """Whether a narrow table of this many rows is safe to send to every executor."""
-    return n_rows <= MAX_BROADCAST_ROWS
-
-
 def broadcast_if_small(side: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Mark a narrow join side for broadcast, but only after checking how many rows it has.
 
@@ -36,41 +31,31 @@ def broadcast_if_small(side: DataFrame, n_rows: int | None = None) -> DataFrame:
     """
     if n_rows is None:
         n_rows = side.count()
-    return F.broadcast(side) if can_broadcast(n_rows) else side
+    return F.broadcast(side) if n_rows <= MAX_BROADCAST_ROWS else side
 
 
-def _match(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+def _match(
+    rows: DataFrame, others: DataFrame, columns: Sequence[str], only_if: Column | None, how: str
+) -> DataFrame:
     # Structs compare field by field, with null equal to null, NaN to NaN and -0.0 to 0.0.
     key = F.struct(*map(quoted, columns))
-    return rows.join(others.select(key.alias("other_key")), key == F.col("other_key"), how)
+    agrees = key == F.col("other_key")
+    condition = agrees if only_if is None else agrees & only_if
+    return rows.join(others.select(key.alias("other_key")), condition, how)
 
 
-def matching(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The `rows` that agree with one of `others` in all `columns`, nulls included."""
-    return _match(rows, others, columns, "left_semi")
+def matching(
+    rows: DataFrame, others: DataFrame, columns: Sequence[str], only_if: Column | None = None
+) -> DataFrame:
+    """The `rows` that meet `only_if` and equal one of `others` in `columns`, nulls included."""
+    return _match(rows, others, columns, only_if, "left_semi")
 
 
-def not_matching(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
+def not_matching(
+    rows: DataFrame, others: DataFrame, columns: Sequence[str], only_if: Column | None = None
+) -> DataFrame:
     """The `rows` that `matching` leaves out."""
-    return _match(rows, others, columns, "left_anti")
-
-
-def possibly_matching(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """All `matching` rows and some more, found without shuffling `rows`.
-
-    `others` is reduced to a Bloom filter, a table of at most `MAX_BROADCAST_ROWS` 64-bit words, so
-    it can be broadcast whatever their number. With ten million distinct others, about one in
-    fifteen of the remaining rows slips through; with many more, nearly all do.
-    """
-    hashed = F.xxhash64(*map(quoted, columns))
-    word = F.pmod(hashed, F.lit(MAX_BROADCAST_ROWS))
-    one = F.lit(1).cast("long")
-    # A shift uses only the low six bits of its distance, so each of these picks one bit of a word.
-    picks = (F.call_function("shiftleft", one, F.shiftright(hashed, at)) for at in (46, 52, 58))
-    bits = reduce(lambda left, right: left.bitwiseOR(right), picks)
-    words = others.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
-    is_set = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    return _match(rows, others, columns, only_if, "left_anti")
 
 
 def with_boroughs(rows: DataFrame, zones: DataFrame, **zone_columns: str) -> DataFrame:

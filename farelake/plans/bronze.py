@@ -1,32 +1,23 @@
 """The bronze job: raw files, unchanged, with lineage, in one folder per pickup month."""
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.functions.clock import month_label
-from farelake.functions.logic import fails
 from farelake.operators.enrichment import with_lineage
 from farelake.operators.joins import union_all
-from farelake.schema import MONTH, PICKUP
 from farelake.sources import drift
-from farelake.sources.location import Location
-from farelake.sources.monthly import MonthlyTable, in_months
+from farelake.sources.monthly import MonthlyTable
 from farelake.sources.raw import read_trips
 
 log = logging.getLogger(__name__)
 
-# Faulty clocks put a few rows of stray months into every task, and a task writes a file for each
-# month that it meets. From this input size on, so many tiny files cost more than avoiding them.
-LARGE_LOAD_BYTES = 64 * 1024**3
-STRAY_SHARE = 0.001
-
 _ROWS = "rows read"
 
 
@@ -76,9 +67,10 @@ def build_bronze(
 ) -> BronzeReport:
     """Replace the bronze layer with every row at `raw_paths`.
 
-    Each location is read with its own schema, so pass exports that differ as separate paths. The
-    spellings and types of the first one win. All schemas are checked before anything is written.
-    The job is one pass without a shuffle, except that a large load first gathers its stray months.
+    Each location is read with its own schema, so pass exports whose types differ as separate
+    paths. The spellings and types of the first one win. Every file's schema is checked before
+    anything is written. The job is one pass over the raw files at any size, and shuffles only the
+    few rows of stray months.
     """
     paths = [raw_paths] if isinstance(raw_paths, str) else raw_paths
     inputs = {path: read_trips(spark, path) for path in paths}
@@ -91,12 +83,11 @@ def build_bronze(
         conformed = drift.conform(raw.observe(meters[path], *counts), target)
         loads.append(with_lineage(conformed, loaded_at))
 
-    rows = union_all(loads)
-    if sum(Location.of(spark, path).usage().bytes for path in inputs) >= LARGE_LOAD_BYTES:
-        is_main = in_months(_main_months(inputs.values()))
-        rows = rows.where(is_main).union(rows.where(fails(is_main)).hint("rebalance", MONTH))
     bronze = MonthlyTable(spark, bronze_path)
-    bronze.replace(rows, notes)
+    with bronze.change() as change:
+        bronze.stage_whole(change, union_all(loads))
+        bronze.gather_strays(change)
+        change.notes.update(notes or {})
 
     sources = []
     for path, raw in inputs.items():
@@ -106,11 +97,3 @@ def build_bronze(
     report = BronzeReport(sources, bronze.months())
     log.info("%s", report)
     return report
-
-
-def _main_months(inputs: Iterable[DataFrame]) -> list[str | None]:
-    """The months that are not strays, found from the pickup column alone."""
-    months = union_all(raw.select(month_label(PICKUP).alias(MONTH)) for raw in inputs)
-    sizes = dict(months.groupBy(MONTH).count().collect())
-    smallest = STRAY_SHARE * sum(sizes.values())
-    return [month for month, n_rows in sizes.items() if n_rows >= smallest]

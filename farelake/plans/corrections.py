@@ -7,22 +7,22 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.clock import month_label, second_number
+from farelake.functions.clock import month_label
 from farelake.operators.cleaning import Rules, clean, is_valid
 from farelake.operators.enrichment import with_lineage
-from farelake.operators.joins import broadcast_if_small, can_broadcast, matching, not_matching
+from farelake.operators.joins import broadcast_if_small, matching, not_matching
 from farelake.plans.silver import stored_rules
 from farelake.schema import IDENTITY, MONTH, PICKUP
 from farelake.sources.drift import union_conformed
-from farelake.sources.monthly import MonthlyTable, in_months
-from farelake.sources.scratch import checkpoint
+from farelake.sources.monthly import MonthlyTable
+from farelake.sources.partitioned import STORED_FILE
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class CorrectionReport:
-    """The months rewritten and the rows exchanged. Inserted rows carry `loaded_at` as load time."""
+    """The months changed and the rows exchanged. Inserted rows carry `loaded_at` as load time."""
 
     months: list[str]
     removed: int
@@ -37,7 +37,7 @@ def apply_corrections(
 
     The identity is the vendor, both times and both zones. A trip corrected into an invalid one
     disappears, and one that was not in silver is inserted. A scan of the identity columns finds
-    the months that change, and only those are rewritten, in a single change. Unless other `rules`
+    the files that change, and only those are rewritten, in a single change. Unless other `rules`
     are given, valid means valid by those that silver was built by.
     """
     silver = MonthlyTable(corrections.sparkSession, silver_path)
@@ -52,34 +52,19 @@ def apply_corrections(
     )
     inserted = {month[MONTH]: month.n_valid for month in offered if month.n_valid}
     n_offered = sum(month.n_rows for month in offered)
-    stored = silver.read(month[MONTH] for month in offered)
-    superseded, kept = _separate(stored, corrections, n_offered)
-    removed = dict(superseded.groupBy(MONTH).count().collect())
+    identities = broadcast_if_small(corrections.select(*IDENTITY).distinct(), n_offered)
+    stored = silver.read_with_files(month[MONTH] for month in offered)
+    outdated = matching(stored, identities, IDENTITY)
+    superseded = outdated.groupBy(MONTH, STORED_FILE).count().collect()
 
-    months = sorted({*inserted, *removed})
+    months = sorted({*inserted, *(file[MONTH] for file in superseded)})
     if months:
+        files = [file[STORED_FILE] for file in superseded]
+        kept = not_matching(silver.read_files(files), identities, IDENTITY)
         corrected = clean(with_lineage(corrections, loaded_at), rules)
-        silver.replace_months(union_conformed([kept.where(in_months(months)), corrected]), months)
+        silver.replace_files(union_conformed([kept, corrected]), files)
 
-    report = CorrectionReport(months, sum(removed.values()), sum(inserted.values()), loaded_at)
+    removed = sum(file["count"] for file in superseded)
+    report = CorrectionReport(months, removed, sum(inserted.values()), loaded_at)
     log.info("silver: %s", report)
     return report
-
-
-def _separate(
-    stored: DataFrame, corrections: DataFrame, n_corrections: int
-) -> tuple[DataFrame, DataFrame]:
-    """The stored trips whose identity is among the corrections, and all the others.
-
-    Few corrections are broadcast, and no trip is shuffled. Many corrections usually concern a few
-    days, so then only the trips picked up in the same minute as one of them are shuffled.
-    """
-    identities = broadcast_if_small(corrections.select(*IDENTITY).distinct(), n_corrections)
-    if can_broadcast(n_corrections):
-        return matching(stored, identities, IDENTITY), not_matching(stored, identities, IDENTITY)
-
-    minute = F.floor(second_number(PICKUP) / 60)
-    minutes = broadcast_if_small(checkpoint(corrections.select(minute.alias("touched")).distinct()))
-    near = stored.join(minutes, minute == F.col("touched"), "left_semi")
-    far = stored.join(minutes, minute == F.col("touched"), "left_anti")
-    return matching(near, identities, IDENTITY), not_matching(near, identities, IDENTITY).union(far)

@@ -1,22 +1,28 @@
-"""Appending feed deliveries to bronze, each exactly once."""
+"""Appending feed deliveries and reissued records to bronze, each exactly once."""
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.functions.text import record_text
 from farelake.operators.enrichment import with_lineage
 from farelake.operators.joins import broadcast_if_small
-from farelake.schema import DELIVERED_AT, MONTH
+from farelake.schema import DELIVERED_AT, IS_REISSUE, LOAD_RUN, MONTH
+from farelake.sources.location import Location
 from farelake.sources.monthly import MonthlyTable
 from farelake.sources.scratch import checkpoint_and_measure
-from farelake.sources.store import STATE, write_parquet
+from farelake.sources.store import STATE, Change, write_parquet
 
 log = logging.getLogger(__name__)
 
-LOAD_RUN = "load_run"
 LEDGER = f"{STATE}/deliveries"
+REISSUE_LEDGER = f"{STATE}/reissues"
+
+# Names the sequence of load runs, which starts anew when bronze is rebuilt.
+LOAD_SERIES = "load_series"
 
 
 @dataclass(frozen=True)
@@ -37,8 +43,8 @@ def load_deliveries(
     deliveries decides, and it is published in the same change as their rows. An old delivery that
     turns up late is therefore loaded too. `offered` must be read straight from its files.
 
-    The rows are stamped with `load_run`, such as a scheduler's run number. By default it is one
-    more than that of the last run that loaded something.
+    The rows are stamped with `load_run`, such as a scheduler's run number, which must rise. By
+    default it is one more than that of the last run that loaded something.
     """
     spark = offered.sparkSession
     bronze = MonthlyTable(spark, bronze_path)
@@ -64,10 +70,7 @@ def load_deliveries(
     wanted = broadcast_if_small(new, deliveries)
     rows = with_lineage(offered).join(wanted, DELIVERED_AT, "left_semi")
     with bronze.change() as change:
-        if load_run is None:
-            load_run = change.notes.get(LOAD_RUN, 0) + 1
-        change.notes[LOAD_RUN] = load_run
-        bronze.stage(change, rows.withColumn(LOAD_RUN, F.lit(load_run)))
+        load_run = _stage_load(bronze, change, rows, load_run)
         write_parquet(new.withColumn(LOAD_RUN, F.lit(load_run)), f"{change.path}/{LEDGER}")
 
     report = LoadReport(load_run, deliveries, size["n_rows"])
@@ -75,6 +78,40 @@ def load_deliveries(
     return report
 
 
+def load_reissue(reissued: DataFrame, bronze_path: str) -> LoadReport:
+    """Append a set of corrected records, marked `is_reissue`, unless it was loaded before.
+
+    A set is known by its rows, whatever their order and the files that they come in. `reissued`
+    must be read straight from its files.
+    """
+    bronze = MonthlyTable(reissued.sparkSession, bronze_path)
+    bronze.recover()
+    checksum = F.sum(F.xxhash64(record_text(reissued.columns)).cast("decimal(38, 0)"))
+    n_rows, content = reissued.agg(F.count("*"), checksum).first()
+    record = f"{REISSUE_LEDGER}/{n_rows}_{content}"
+    if not n_rows or (bronze.root / record).exists():
+        log.info("bronze: no new reissue")
+        return LoadReport(None, 0, 0)
+    with bronze.change() as change:
+        rows = with_lineage(reissued).withColumn(IS_REISSUE, F.lit(True))
+        load_run = _stage_load(bronze, change, rows, None)
+        (Location.of(bronze.spark, change.path) / record).write_text(str(load_run))
+    return LoadReport(load_run, 0, n_rows)
+
+
+def _stage_load(bronze: MonthlyTable, change: Change, rows: DataFrame, load_run: int | None) -> int:
+    last = change.notes.get(LOAD_RUN, 0)
+    if load_run is None:
+        load_run = last + 1
+    elif load_run <= last:
+        raise ValueError(f"load run {load_run} does not come after run {last}")
+    change.notes[LOAD_RUN] = load_run
+    change.notes.setdefault(LOAD_SERIES, uuid.uuid4().hex)
+    bronze.stage(change, rows.withColumn(LOAD_RUN, F.lit(load_run)))
+    bronze.gather_strays(change)
+    return load_run
+
+
 def rows_per_load(spark: SparkSession, bronze_path: str) -> DataFrame:
     """How many rows each run added to each month of bronze. The initial load is run 0."""
     rows = MonthlyTable(spark, bronze_path).read()

@@ -5,6 +5,7 @@ them. Every job here computes new totals and publishes them together with the fi
 from them, as one change.
 """
 
+import hashlib
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -22,15 +23,20 @@ from farelake.operators.metric_tables import (
     running_totals,
 )
 from farelake.schema import TRIPS
+from farelake.sources.location import Location
 from farelake.sources.monthly import MonthlyTable, in_months
 from farelake.sources.named import NamedTables
-from farelake.sources.scratch import unsplit_if_small
 from farelake.sources.store import STATE, Change, write_parquet
 
 log = logging.getLogger(__name__)
 
 TOTALS = f"{STATE}/running_totals"
-MERGED_BATCHES = "merged_batches"
+
+# Marks the totals of trips that were counted straight into gold, and that silver may not hold.
+_MERGED = "merged"
+
+# Has a small file for each merged batch.
+_BATCHES = "_batches"
 
 
 @dataclass(frozen=True)
@@ -81,7 +87,10 @@ def build_gold(
     This starts afresh, so the record of merged batches is dropped too.
     """
     totals = running_totals(MonthlyTable(spark, silver_path).read())
-    return _publish(NamedTables(spark, gold_path), totals, notes or {})
+    with NamedTables(spark, gold_path).change() as change:
+        change.notes = dict(notes or {})
+        change.replaces.add(_BATCHES)
+        return _stage_layer(change, totals.withColumn(_MERGED, F.lit(False)))
 
 
 def build_table(silver: DataFrame, table: MetricTable, folder: str) -> TableReport:
@@ -93,24 +102,33 @@ def build_table(silver: DataFrame, table: MetricTable, folder: str) -> TableRepo
 
 
 def refresh_months(
-    spark: SparkSession, silver_path: str, gold_path: str, months: Sequence[str]
+    spark: SparkSession,
+    silver_path: str,
+    gold_path: str,
+    months: Sequence[str],
+    drop_merged: bool = False,
+    notes: Mapping[str, Any] | None = None,
 ) -> GoldReport:
-    """Recompute `months` of all five tables from silver, reading no trips of other months."""
+    """Recompute `months` of all five tables from silver, reading no trips of other months.
+
+    Trips that were merged or streamed straight into gold stay counted. Once silver holds them
+    too, `drop_merged` keeps them from counting twice.
+    """
     gold = NamedTables(spark, gold_path)
-    gold.recover()
     fresh = running_totals(MonthlyTable(spark, silver_path).read(months))
-    kept = gold.load(TOTALS).where(~in_months(months))
-    return _publish(gold, kept.unionByName(fresh), gold.notes())
+    with gold.change() as change:
+        change.notes.update(notes or {})
+        kept = gold.load(TOTALS).where(~in_months(months) | F.col(_MERGED) & (not drop_merged))
+        return _stage_layer(change, kept.unionByName(fresh.withColumn(_MERGED, F.lit(False))))
 
 
 def add_trips(
     gold: NamedTables, silver: DataFrame, notes: Mapping[str, Any] | None = None
 ) -> GoldReport:
     """Count further silver trips into all five tables, recording `notes` in the same change."""
-    totals = running_totals(silver)
-    if any(name in GOLD_TABLES for name in gold.root.names()):
-        totals = add_totals(gold.load(TOTALS), totals)
-    return _publish(gold, totals, {**gold.notes(), **(notes or {})})
+    with gold.change() as change:
+        change.notes.update(notes or {})
+        return _stage_layer(change, _totals_with(gold, silver))
 
 
 def merge_batch(
@@ -122,25 +140,33 @@ def merge_batch(
     """
     gold = NamedTables(batch.sparkSession, gold_path)
     gold.recover()
-    merged = gold.notes().get(MERGED_BATCHES, [])
-    if batch_id in merged:
+    record = f"{_BATCHES}/{hashlib.sha256(batch_id.encode()).hexdigest()}"
+    if (gold.root / record).exists():
         log.info("gold: batch %s is already merged", batch_id)
         return False
-    add_trips(gold, clean(batch, rules), {MERGED_BATCHES: [*merged, batch_id]})
+    with gold.change() as change:
+        (Location.of(gold.spark, change.path) / record).write_text(batch_id)
+        _stage_layer(change, _totals_with(gold, clean(batch, rules)))
     return True
 
 
-def _publish(gold: NamedTables, totals: DataFrame, notes: Mapping[str, Any]) -> GoldReport:
-    with gold.change() as change:
-        change.notes = dict(notes)
-        change.replaces.add(STATE)
-        stored, size = _write_and_reread(totals, f"{change.path}/{TOTALS}")
-        stored = unsplit_if_small(stored, size["n_rows"])
-        tables = in_parallel(
-            gold.spark,
-            lambda table: _stage_table(change, table, table.from_totals(stored)),
-            GOLD_TABLES.values(),
-        )
+def _totals_with(gold: NamedTables, silver: DataFrame) -> DataFrame:
+    added = running_totals(silver)
+    if not any(name in GOLD_TABLES for name in gold.root.names()):
+        return added.withColumn(_MERGED, F.lit(True))
+    stored = gold.load(TOTALS)
+    merged = add_totals(stored.where(_MERGED).drop(_MERGED), added)
+    return stored.where(~F.col(_MERGED)).unionByName(merged.withColumn(_MERGED, F.lit(True)))
+
+
+def _stage_layer(change: Change, totals: DataFrame) -> GoldReport:
+    change.replaces.add(STATE)
+    stored, _ = _write_and_reread(totals, f"{change.path}/{TOTALS}")
+    tables = in_parallel(
+        totals.sparkSession,
+        lambda table: _stage_table(change, table, table.from_totals(stored)),
+        GOLD_TABLES.values(),
+    )
     report = GoldReport(tables)
     log.info("%s", report)
     return report

@@ -73,7 +73,8 @@ def run(
 
     A failure ends the run before the later layers start. Every layer records, in the change that
     publishes it, which state of its input it was built from. With `resume`, a layer whose record
-    still holds is left alone; one that is unfinished or out of date is rebuilt.
+    still holds is left alone; one that is unfinished or out of date is rebuilt. Compacting a
+    layer changes no row, so it outdates nothing.
     """
     unknown = set(layers) - set(LAYERS)
     if unknown:
@@ -86,8 +87,8 @@ def run(
     }
     input_states = {
         "bronze": partial(fingerprint, spark, paths),
-        "silver": Store(spark, lake.bronze).version,
-        "gold": Store(spark, lake.silver).version,
+        "silver": Store(spark, lake.bronze).content_version,
+        "gold": Store(spark, lake.silver).content_version,
     }
 
     runs = []

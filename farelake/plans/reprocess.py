@@ -1,14 +1,15 @@
-"""Rebuilding parts of the layers. Only the folders of the months concerned are read or replaced.
+"""Rebuilding parts of the layers. Only the folders of the months concerned are read or changed.
 
 Unless other `rules` are given, trips are cleaned by those that silver was built by.
 """
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, replace
-from datetime import date
+from dataclasses import asdict
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.functions.clock import on_dates, within
 from farelake.operators.cleaning import Rules, clean
@@ -17,14 +18,19 @@ from farelake.operators.joins import broadcast_if_small
 from farelake.period import Period, month_of
 from farelake.plans.gold import refresh_months
 from farelake.plans.lake import Lake
-from farelake.plans.silver import RULES, stored_rules
-from farelake.schema import PICKUP, SOURCE_FILE
-from farelake.sources.drift import union_conformed
+from farelake.plans.silver import RULES, current_records, stored_rules
+from farelake.schema import INGESTED_AT, PICKUP, SOURCE_FILE
+from farelake.sources.drift import conform, union_conformed
 from farelake.sources.monthly import MonthlyTable
-from farelake.sources.scratch import checkpoint
+from farelake.sources.partitioned import rows_per_file
+from farelake.sources.scratch import checkpoint_for_iteration
+from farelake.sources.store import STATE, write_parquet
 
 log = logging.getLogger(__name__)
 
+# Under this folder, a table per added month lists the files that it was loaded from.
+_MONTH_LOADS = f"{STATE}/month_loads"
+
 
 def rebuild_months(
     spark: SparkSession, lake: Lake, months: Sequence[str], rules: Rules | None = None
@@ -37,7 +43,7 @@ def rebuild_months(
     refused = sorted(set(months) - set(rules.months))
     if refused:
         raise ValueError(f"the rules accept the months {rules.months}, not {refused}")
-    trips = clean(MonthlyTable(spark, lake.bronze).read(months), rules)
+    trips = clean(current_records(MonthlyTable(spark, lake.bronze), months), rules)
     MonthlyTable(spark, lake.silver).replace_months(trips, months)
     log.info("silver: rebuilt months %s", list(months))
 
@@ -47,9 +53,9 @@ def replace_dates(
 ) -> None:
     """Replace the trips picked up on `dates` with those in `reissued`, in bronze and silver.
 
-    Reissued rows of other dates are ignored, and a date without any is cleared. The other dates
-    of the same months are carried over as stored. Gold is not touched. Each layer changes
-    completely or not at all, so a job that stopped is simply run again.
+    Reissued rows of other dates are ignored, and a date without any is cleared. Only the files
+    that hold one of the dates are rewritten. Gold is not touched. Each layer changes completely
+    or not at all, so a job that stopped is simply run again.
     """
     spark = reissued.sparkSession
     rules = rules or stored_rules(spark, lake.silver)
@@ -58,34 +64,57 @@ def replace_dates(
 
     def swap_in(table: MonthlyTable, rows: DataFrame) -> None:
         table.recover()
-        table.replace_months(union_conformed([table.read(months).where(~chosen), rows]), months)
+        files = rows_per_file(table.read_with_files(months).where(chosen))
+        table.replace_files(union_conformed([table.read_files(files).where(~chosen), rows]), files)
 
     bronze = MonthlyTable(spark, lake.bronze)
-    swap_in(bronze, with_lineage(reissued.where(chosen)))
-    swap_in(MonthlyTable(spark, lake.silver), clean(bronze.read(months).where(chosen), rules))
+    arriving = with_lineage(reissued.where(chosen), datetime.now(UTC))
+    swap_in(bronze, arriving)
+    swap_in(MonthlyTable(spark, lake.silver), clean(conform(arriving, bronze.schema()), rules))
     log.info("bronze and silver: replaced dates %s", [str(day) for day in dates])
 
 
 def extend_by_month(
-    source: DataFrame, lake: Lake, month: str, rules: Rules | None = None
+    source: DataFrame, lake: Lake, month: str, rules: Rules | None = None, overwrite: bool = False
 ) -> None:
     """Add the trips of `source` picked up in `month` to bronze, then the month to silver and gold.
 
-    Rows that bronze already holds for the month stay, unless they came from the same files as the
-    new ones, which replace them. So a second run doubles nothing. `source` must be read straight
-    from its files.
+    A file is known by its path, size and modification time, and is loaded once. Rows that bronze
+    already holds stay, also those from an earlier file at the same path, unless `overwrite` says
+    that the new file replaces it. `source` must be read straight from its files.
     """
-    spark = source.sparkSession
-    rules = rules or stored_rules(spark, lake.silver)
-    rules = replace(rules, months=tuple(sorted({*rules.months, month})))
-    arriving = with_lineage(source.where(within(PICKUP, [Period.of_month(month)])))
-    files = broadcast_if_small(checkpoint(arriving.select(SOURCE_FILE).distinct()))
-
+    spark, period = source.sparkSession, Period.of_month(month)
+    rules = (rules or stored_rules(spark, lake.silver)).accepting(month)
     bronze = MonthlyTable(spark, lake.bronze)
     bronze.recover()
-    kept = bronze.read([month]).join(files, SOURCE_FILE, "left_anti")
-    bronze.replace_months(union_conformed([kept, arriving]), [month])
 
-    trips = clean(bronze.read([month]), rules)
+    arriving = with_lineage(source.where(within(PICKUP, [period])))
+    files, n_files = checkpoint_for_iteration(_unloaded_files(arriving, bronze, month))
+    if n_files:
+        paths = broadcast_if_small(files.select(SOURCE_FILE), n_files)
+        rows = arriving.join(paths, SOURCE_FILE, "left_semi")
+        if overwrite:
+            kept = bronze.read([month]).join(paths, SOURCE_FILE, "left_anti")
+            rows = union_conformed([kept, rows])
+        with bronze.change() as change:
+            bronze.stage(change, rows, [month] if overwrite else [])
+            write_parquet(files, f"{change.path}/{_MONTH_LOADS}/{month}")
+
+    trips = clean(current_records(bronze, [month]), rules)
     MonthlyTable(spark, lake.silver).replace_months(trips, [month], {RULES: asdict(rules)})
     refresh_months(spark, lake.silver, lake.gold, [month])
+
+
+def _unloaded_files(arriving: DataFrame, bronze: MonthlyTable, month: str) -> DataFrame:
+    """The path, size and time of the files behind `arriving` that are new to bronze's `month`."""
+    modified = F.col("_metadata.file_modification_time").alias("modified")
+    files = arriving.select(SOURCE_FILE, "_metadata.file_size", modified).distinct()
+    loaded = bronze.read([month]).groupBy(SOURCE_FILE).agg(F.max(INGESTED_AT).alias(INGESTED_AT))
+    ledger = bronze.root / _MONTH_LOADS / month
+    if ledger.exists():
+        listed = bronze.spark.read.parquet(str(ledger))
+        files = files.join(listed, files.columns, "left_anti")
+        loaded = loaded.join(listed, SOURCE_FILE, "left_anti")
+    # Other jobs keep no such ledger. A file that one of them loaded is new only if written since.
+    is_new = F.isnull(INGESTED_AT) | (F.col("modified") > F.col(INGESTED_AT))
+    return files.join(loaded, SOURCE_FILE, "left").where(is_new).drop(INGESTED_AT)

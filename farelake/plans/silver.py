@@ -1,18 +1,20 @@
 """The silver job: the valid bronze trips, enriched; and the quarantine of the invalid ones."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators import cleaning, measures
 from farelake.operators.cleaning import DEFAULT_RULES, Rules
 from farelake.operators.enrichment import with_lineage
-from farelake.schema import MONTH
+from farelake.operators.joins import broadcast_if_small, not_matching
+from farelake.schema import IDENTITY, IS_REISSUE, MONTH
 from farelake.sources.monthly import MonthlyTable
+from farelake.sources.partitioned import rows_per_file
 from farelake.sources.raw import read_trips
 
 log = logging.getLogger(__name__)
@@ -40,6 +42,21 @@ class SilverReport:
         )
 
 
+def reissued_identities(bronze: MonthlyTable, months: Sequence[str]) -> DataFrame:
+    """The identities of the trips of `months` that bronze holds a reissue of, ready to join."""
+    files = rows_per_file(bronze.read_with_files(months).where(IS_REISSUE))
+    identities = bronze.read_files(files).where(IS_REISSUE).select(*IDENTITY).distinct()
+    return broadcast_if_small(identities, sum(files.values()))
+
+
+def current_records(bronze: MonthlyTable, months: Sequence[str]) -> DataFrame:
+    """Bronze's rows of `months`, without those that a reissue of the same trip supersedes."""
+    rows = bronze.read(months)
+    if IS_REISSUE not in rows.columns:
+        return rows
+    return not_matching(rows, reissued_identities(bronze, months), IDENTITY, F.isnull(IS_REISSUE))
+
+
 def build_silver(
     spark: SparkSession,
     bronze_path: str,
@@ -53,7 +70,7 @@ def build_silver(
     rows stream to their files, so the job is one pass without a shuffle.
     """
     funnel, means = Observation(), Observation()
-    bronze = MonthlyTable(spark, bronze_path).read(rules.months)
+    bronze = current_records(MonthlyTable(spark, bronze_path), rules.months)
     trips = cleaning.clean(bronze.observe(funnel, *cleaning.funnel_counts(rules)), rules)
 
     silver = MonthlyTable(spark, silver_path)

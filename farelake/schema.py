@@ -1,5 +1,7 @@
 """Column names and types of a trip record, and the check that an input has the ones we need."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     DoubleType,
     LongType,
@@ -27,6 +29,8 @@ DELIVERED_AT = "delivered_at"
 # Columns that the layers add.
 INGESTED_AT = "ingested_at"
 SOURCE_FILE = "source_file"
+LOAD_RUN = "load_run"
+IS_REISSUE = "is_reissue"
 MONTH = "pickup_month"
 DATE = "pickup_date"
 HOUR = "pickup_hour"
@@ -85,9 +89,9 @@ class SchemaError(ValueError):
     """An input lacks columns that a job needs."""
 
 
-def require_trip_columns(schema: StructType, source: str) -> None:
+def require_trip_columns(names: Iterable[str], source: str) -> None:
     """Raise `SchemaError`, naming `source`, unless every required column is there in any case."""
-    present = {name.lower() for name in schema.names}
+    present = {name.lower() for name in names}
     missing = [name for name in REQUIRED_COLUMNS if name.lower() not in present]
     if missing:
         raise SchemaError(f"{source} lacks required trip columns: {', '.join(missing)}")

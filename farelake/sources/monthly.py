@@ -1,119 +1,16 @@
 """Parquet tables with one folder per pickup month, as bronze and silver are stored."""
 
-from __future__ import annotations
+from farelake.schema import MONTH
+from farelake.sources.partitioned import PartitionedTable
 
-from collections.abc import Iterable, Mapping
-from typing import Any
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+class MonthlyTable(PartitionedTable):
+    """A table partitioned by `pickup_month`; the month `None` stands for a missing pickup time."""
 
-from farelake.schema import MONTH, quoted
-from farelake.sources.drift import conform, merge_schemas
-from farelake.sources.location import Usage
-from farelake.sources.store import STATE, Change, Store, UnfinishedChange, write_parquet
+    column = MONTH
+    months = PartitionedTable.partitions
+    replace_months = PartitionedTable.replace_partitions
 
-_FOLDER_PREFIX = f"{MONTH}="
-_NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
-_PLACEHOLDER = "placeholder_files"
 
-
-def month_folder(month: str | None) -> str:
-    """The name of a month's folder. Rows without a pickup time have one of their own."""
-    return _FOLDER_PREFIX + (_NULL_MONTH if month is None else month)
-
-
-def in_months(months: Iterable[str | None]) -> Column:
-    """A condition on the month column that Spark answers by skipping whole folders."""
-    months = list(months)
-    listed = F.col(MONTH).isin([month for month in months if month is not None])
-    return listed | F.col(MONTH).isNull() if None in months else listed
-
-
-class MonthlyTable(Store):
-    """A table partitioned by `pickup_month`. Each write method is one all-or-nothing change.
-
-    Rows are written by the tasks that hold them, without a shuffle: repartitioning by month would
-    leave each month to a single task. The schema is kept in the notes, so reading needs no pass
-    over file footers, and files written before a column was added show it as null.
-    """
-
-    def months(self) -> list[str | None]:
-        """The months that have a folder, in order; `None` stands for a missing pickup time."""
-        values = [name.removeprefix(_FOLDER_PREFIX) for name in self._month_folders()]
-        return [None if value == _NULL_MONTH else value for value in values]
-
-    def usage(self, month: str | None) -> Usage:
-        """The number and size of a month's data files."""
-        return (self.root / month_folder(month)).usage()
-
-    def schema(self) -> StructType | None:
-        """The table's schema, or `None` if nothing was ever written.
-
-        A table that another Spark job wrote has no notes, and is accepted if that job finished.
-        """
-        recorded = self.notes().get("schema")
-        if recorded:
-            return StructType.fromJson(recorded)
-        if not self.months():
-            return None
-        if not (self.root / "_SUCCESS").exists():
-            raise UnfinishedChange(f"the job that wrote {self.path} did not finish; rebuild it")
-        return self.spark.read.parquet(self.path).schema
-
-    def read(self, months: Iterable[str | None] | None = None) -> DataFrame:
-        """The table's rows, or those of `months`, whose folders alone are then scanned."""
-        schema = self.schema()
-        if schema is None:
-            raise FileNotFoundError(f"no table is stored at {self.path}")
-        rows = self.spark.read.schema(schema).parquet(self.path).select(*map(quoted, schema.names))
-        return rows if months is None else rows.where(in_months(months))
-
-    def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Make `rows` the whole table. The old schema, notes and side tables go too."""
-        with self.change() as change:
-            self.stage_whole(change, rows)
-            change.notes.update(notes or {})
-
-    def replace_months(
-        self,
-        rows: DataFrame,
-        months: Iterable[str | None],
-        notes: Mapping[str, Any] | None = None,
-    ) -> None:
-        """Put `rows` in place of `months`. A listed month without new rows ends up empty."""
-        with self.change() as change:
-            change.notes.update(notes or {})
-            self.stage(change, rows, months)
-
-    def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Add `rows` in new files, leaving all existing files as they are."""
-        self.replace_months(rows, [], notes)
-
-    def stage_whole(self, change: Change, rows: DataFrame) -> None:
-        """Write `rows` into an open change that supersedes everything the table holds."""
-        change.replaces.update(self._month_folders(), change.notes.get(_PLACEHOLDER, []), [STATE])
-        change.notes.clear()
-        self._stage_files(change, rows)
-
-    def stage(self, change: Change, rows: DataFrame, replacing: Iterable[str | None] = ()) -> None:
-        """Write `rows` into an open change, converted to the column types already stored."""
-        stored = self.schema()
-        if stored is not None:
-            rows = conform(rows, merge_schemas([stored, rows.schema]))
-        change.replaces.update(map(month_folder, replacing), change.notes.pop(_PLACEHOLDER, []))
-        self._stage_files(change, rows)
-
-    def _stage_files(self, change: Change, rows: DataFrame) -> None:
-        write_parquet(rows, change.path, MONTH)
-        change.notes["schema"] = rows.schema.jsonValue()
-        staged = MonthlyTable(self.spark, change.path)
-        if not staged.months() and change.replaces.issuperset(self._month_folders()):
-            # A partitioned write of no rows leaves no file, and other tools could not read that.
-            write_parquet(rows.limit(0), change.path)
-            names = staged.root.names()
-            change.notes[_PLACEHOLDER] = [name for name in names if name.endswith(".parquet")]
-
-    def _month_folders(self) -> list[str]:
-        return [name for name in self.root.names() if name.startswith(_FOLDER_PREFIX)]
+month_folder = MonthlyTable.folder
+in_months = MonthlyTable.among

@@ -1,5 +1,6 @@
 """A folder of small unpartitioned tables that are looked up by name, as gold is stored."""
 
+import time
 from collections.abc import Iterable
 
 from py4j.protocol import Py4JJavaError
@@ -7,7 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from farelake.concurrency import in_parallel
-from farelake.sources.store import Store, write_parquet
+from farelake.sources.scratch import checkpoint
+from farelake.sources.store import Store, UnfinishedChange, write_parquet
+
+_POLL_SECONDS = 0.2
 
 
 class TableUnavailable(RuntimeError):
@@ -37,3 +41,34 @@ class NamedTables(Store):
         """The tables called `names`, by name."""
         names = list(names)
         return dict(zip(names, in_parallel(self.spark, self.load, names), strict=True))
+
+    def snapshot(self, names: Iterable[str], patience_seconds: float = 120) -> dict[str, DataFrame]:
+        """Copies of the tables as of one version, which stay readable while a writer goes on.
+
+        Waits for a change that is being published, and starts again if one came in between.
+        """
+        names, deadline = list(names), time.monotonic() + patience_seconds
+        while True:
+            if before := self._settled_version():
+                try:
+                    copies = in_parallel(
+                        self.spark, lambda name: checkpoint(self.load(name)), names
+                    )
+                except UnfinishedChange:
+                    continue
+                except (TableUnavailable, PySparkException, Py4JJavaError):
+                    if self._settled_version() == before:
+                        raise
+                else:
+                    if self._settled_version() == before:
+                        return dict(zip(names, copies, strict=True))
+            if time.monotonic() > deadline:
+                raise UnfinishedChange(f"{self.path} did not settle; if its job stopped, rerun it")
+            time.sleep(_POLL_SECONDS)
+
+    def _settled_version(self) -> str | None:
+        """The version, or `None` while a change is being published."""
+        try:
+            return self.version() or "unversioned"
+        except (UnfinishedChange, Py4JJavaError):
+            return None

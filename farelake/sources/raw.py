@@ -2,26 +2,56 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.schema import require_trip_columns
+from farelake.schema import REQUIRED_COLUMNS, require_trip_columns
+from farelake.sources.location import Location
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
-    """All Parquet files at `path` as one table; `SchemaError` if it is not a table of trips."""
-    trips = spark.read.parquet(path)
-    require_trip_columns(trips.schema, path)
+    """All Parquet files at `path` as one table, with every column that any of them has.
+
+    Raises `SchemaError`, naming the file, if one of them is not a table of trips.
+    """
+    trips, location = spark.read.parquet(path, mergeSchema=True), Location.of(spark, path)
+    if location.is_folder() or not location.exists():
+        _require_trips_in_each_file(_listing(spark, [path]))
+    require_trip_columns(trips.columns, path)
     return trips
 
 
+def _listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+
+
+def _require_trips_in_each_file(files: DataFrame) -> None:
+    """Spark reads a column that a file lacks as null, so the executors look at each footer."""
+
+    @F.udf(returnType="array<string>", useArrow=False)
+    def columns_of(uri: str) -> list[str]:
+        file_system, path = FileSystem.from_uri(quote(uri, safe="/:@").replace("s3a:", "s3:", 1))
+        from_folders = [part.split("=")[0] for part in path.split("/") if "=" in part]
+        stored = pq.read_schema(path, filesystem=file_system).names
+        return [name.lower() for name in stored + from_folders]
+
+    required = F.lit([name.lower() for name in REQUIRED_COLUMNS])
+    described = files.select(columns_of.asNondeterministic()("path").alias("columns"), "path")
+    faulty = described.where(F.size(F.array_except(required, "columns")) > 0)
+    if first := faulty.orderBy("path").first():
+        require_trip_columns(*first)
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> int:
     """A number that changes when a file at `paths` is added, removed or rewritten.
 
     Only the listing is used; no file is opened.
     """
-    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    files = _listing(spark, paths)
     return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 

@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Up to this many rows, scheduling a shuffle takes longer than the work that it would spread out.
-MAX_UNSPLIT_ROWS = 100_000
-
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -54,12 +51,7 @@ def checkpoint_and_measure(rows: DataFrame, *metrics: Column) -> tuple[DataFrame
     return checkpoint(rows.observe(meter, *metrics)), meter.get
 
 
-def unsplit_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
-    """A small aggregate as one partition, on which Spark groups and sorts without shuffling."""
-    return rows.coalesce(1) if 0 < n_rows <= MAX_UNSPLIT_ROWS else rows
-
-
 def checkpoint_for_iteration(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint an aggregate that many small passes are going to read, and count its rows."""
+    """Checkpoint rows that many passes are going to read, and count them."""
     kept, size = checkpoint_and_measure(rows, F.count("*").alias("n_rows"))
-    return unsplit_if_small(kept, size["n_rows"]), size["n_rows"]
+    return kept, size["n_rows"]

@@ -19,7 +19,8 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -41,6 +42,9 @@ STATE = "_state"
 
 _MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# A rename mostly waits for the file system. The threads are kept, as each has a JVM connection.
+_RENAMERS = ThreadPoolExecutor(16, "renames")
+
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str, marker: bool = True) -> None:
     """Add `rows` to `path` as Snappy Parquet, with or without Spark's `_SUCCESS` marker."""
@@ -61,13 +65,16 @@ class Change:
     """A change being prepared.
 
     Write new files below `path`, laid out as they should appear in the store. Add the names of
-    the top-level entries they supersede to `replaces`; staged folders that replace nothing are
-    merged into the existing ones. `notes` are published together with the files.
+    the top-level entries they supersede to `replaces`, and the paths of single superseded files
+    to `removes`; staged folders that replace nothing are merged into the existing ones. `notes`
+    are published together with the files. Set `same_rows` if only the layout changes.
     """
 
     path: str
     notes: dict[str, Any]
     replaces: set[str] = field(default_factory=set)
+    removes: set[str] = field(default_factory=set)
+    same_rows: bool = False
 
 
 class Store:
@@ -95,6 +102,10 @@ class Store:
         """The id of the last completed change."""
         return self.notes().get("version")
 
+    def content_version(self) -> str | None:
+        """The id of the last completed change that may have altered rows."""
+        return self.notes().get("content_version")
+
     def recover(self) -> None:
         """Complete a change whose job stopped while publishing. Writers call this first."""
         if (self.root / PENDING).exists():
@@ -113,10 +124,12 @@ class Store:
             yield change
             if self.version() != based_on:
                 raise ConcurrentChange(f"another job changed {self.path} meanwhile; run again")
+            if not change.same_rows:
+                change.notes["content_version"] = change_id
             (staging / NOTES).write_text(json.dumps({**change.notes, "version": change_id}))
             replaces = sorted({*change.replaces, NOTES}.intersection(self.root.names()))
             pending = {"id": change_id, "staged": staging.names(), "replaces": replaces}
-            (staging / PENDING).write_text(json.dumps(pending))
+            (staging / PENDING).write_text(json.dumps({**pending, "removes": [*change.removes]}))
         except BaseException:
             staging.delete()
             raise
@@ -131,21 +144,30 @@ class Store:
         if not staging.exists():
             raise UnfinishedChange(f"a change to {self.path} is pending, but {staging} is gone")
         already_new = set(pending["staged"]) - set(staging.names())
-        for name in self.root.names():
-            if name in pending["replaces"] and name not in already_new:
+
+        def retire(name: str) -> None:
+            if name not in already_new and (self.root / name).exists():
                 (self.root / name).move_to(archive / name)
-        _move_entries(staging, self.root)
+
+        _for_all(retire, pending["replaces"] + pending["removes"])
+        _for_all(lambda move: Location.move_to(*move), list(_merging_moves(staging, self.root)))
         (self.root / PENDING).move_to(archive / "_change.json")
 
 
-def _move_entries(source: Location, target: Location) -> None:
-    """Move the entries of `source` into `target`, merging folders that both have.
+def _for_all(rename: Callable[[Any], None], items: list) -> None:
+    """Carry out independent renames side by side. All have ended when this returns or raises."""
+    for ended in wait([_RENAMERS.submit(rename, item) for item in items]).done:
+        ended.result()
+
+
+def _merging_moves(source: Location, target: Location) -> Iterator[tuple[Location, Location]]:
+    """The renames that bring the entries of `source` into `target`, merging folders both have.
 
     Spark gives every data file a unique name, so a file that both have is only a marker.
     """
-    taken = set(target.names())
     for name in source.names():
-        if name not in taken:
-            (source / name).move_to(target / name)
-        elif (source / name).is_folder():
-            _move_entries(source / name, target / name)
+        entry, place = source / name, target / name
+        if name.endswith(".parquet") or not place.exists():
+            yield entry, place
+        elif entry.is_folder():
+            yield from _merging_moves(entry, place)

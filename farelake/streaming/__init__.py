@@ -2,6 +2,6 @@
 
 Meter clocks are unreliable and deliveries can be weeks late. A watermark would drop such trips, and
 a single record dated years ahead would push out all the others. So these jobs use none. What they
-have to remember is kept in the output table itself, in month folders, and a micro-batch reads and
-rewrites only the months it touches.
+have to remember is kept in the output table itself, in a folder per date, and a micro-batch
+rewrites only the dates it touches.
 """

@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.functions.clock import month_label
 from farelake.operators import measures
 from farelake.operators.cleaning import DEFAULT_RULES, Rules, clean
-from farelake.schema import FARE, MONTH, ORIGIN, PICKUP, REVENUE, TRIPS
-from farelake.sources.monthly import MonthlyTable
+from farelake.schema import FARE, ORIGIN, PICKUP, REVENUE, TRIPS
+from farelake.sources.partitioned import DAY, DailyTable, day_label
 from farelake.sources.scratch import checkpoint_and_measure
 from farelake.streaming.batches import Batch, for_each_batch
 from farelake.streaming.totals import add_to_totals
@@ -23,14 +22,14 @@ _WINDOW_KEY = (ORIGIN, "window_start", "window_end")
 
 
 def sliding_totals(silver: DataFrame) -> DataFrame:
-    """Totals per zone and sliding window, filed under the month in which the window starts.
+    """Totals per zone and sliding window, filed under the date on which the window starts.
 
     Trips are counted once, per step. It is those counts that are copied to overlapping windows.
     """
     steps = measures.accumulate(silver, [ORIGIN, F.window(PICKUP, WINDOW_STEP).start.alias("step")])
     windows = measures.combine(steps, [ORIGIN, F.window("step", WINDOW_LENGTH, WINDOW_STEP)])
     start, end = F.col("window.start"), F.col("window.end")
-    labels = {"window_start": start, "window_end": end, MONTH: month_label(start)}
+    labels = {"window_start": start, "window_end": end, DAY: day_label(start)}
     return windows.withColumns(labels).drop("window")
 
 
@@ -51,7 +50,7 @@ def track_windows(
 
 def read_windows(spark: SparkSession, table_path: str) -> DataFrame:
     """The table that `track_windows` keeps."""
-    return MonthlyTable(spark, table_path).read().select(*_WINDOW_KEY, TRIPS, REVENUE)
+    return DailyTable(spark, table_path).read().select(*_WINDOW_KEY, TRIPS, REVENUE)
 
 
 def _span(first: str, last: str) -> tuple[Column, Column]:
@@ -81,6 +80,26 @@ def join_spells(pieces: DataFrame, max_gap: timedelta = MAX_SPELL_GAP) -> DataFr
     )
 
 
+def _with_reached_days(
+    pieces: DataFrame, table: DailyTable, max_gap: timedelta
+) -> tuple[DataFrame, list[str]]:
+    """The dates that `pieces` can change, and the pieces together with the spells filed there."""
+    pieces, own = checkpoint_and_measure(
+        pieces,
+        F.collect_set(day_label("last_pickup")).alias("days"),
+        F.min(day_label(F.col("first_pickup") - F.lit(max_gap))).alias("earliest"),
+    )
+    reach = pieces.groupBy(F.col(ORIGIN).alias("zone"), F.to_date("last_pickup")).agg(
+        (F.min("first_pickup") - F.lit(max_gap)).alias("since"),
+        (F.max("last_pickup") + F.lit(max_gap)).alias("until"),
+    )
+    overlaps = (F.col("last_pickup") >= F.col("since")) & (F.col("first_pickup") <= F.col("until"))
+    later = table.read(day for day in table.partitions() if own["days"] and day >= own["earliest"])
+    reached = later.join(reach, (F.col(ORIGIN) == F.col("zone")) & overlaps, "left_semi")
+    days = sorted({*own["days"], *reached.agg(F.collect_set(DAY)).first()[0]})
+    return pieces.union(table.read(days).select(*pieces.columns)), days
+
+
 def track_spells(
     raw: DataFrame,
     table_path: str,
@@ -91,29 +110,25 @@ def track_spells(
 ) -> StreamingQuery:
     """Keep a table of each zone's unbroken spells of pickups current.
 
-    A late trip may extend a stored spell or join two of them. Spells are filed under the month of
-    their last pickup, so the months that end well before a batch's earliest trip stay as they are.
+    A late trip may extend a stored spell or join two of them. Spells are filed under the date of
+    their last pickup, and a batch rewrites only its own dates and those of the spells it reaches.
     """
 
     def update(batch: Batch) -> None:
-        table = MonthlyTable(batch.spark, table_path)
+        table = DailyTable(batch.spark, table_path)
         if not batch.is_new_to(table):
             return
-        pieces, months = spell_pieces(batch.rows, max_gap), table.months()
-        if months:
-            earliest = month_label(F.min("first_pickup") - F.lit(max_gap)).alias(MONTH)
-            pieces, reach = checkpoint_and_measure(pieces, earliest)
-            months = [month for month in months if reach[MONTH] and month >= reach[MONTH]]
-            pieces = pieces.union(table.read(months).select(*pieces.columns))
-        spells = join_spells(pieces, max_gap).select(
-            "*", measures.measure(REVENUE), month_label("last_pickup").alias(MONTH)
-        )
-        table.replace_months(spells, months, batch.receipt)
+        pieces, days = spell_pieces(batch.rows, max_gap), []
+        if table.partitions():
+            pieces, days = _with_reached_days(pieces, table, max_gap)
+        spells = join_spells(pieces, max_gap)
+        filed = spells.select("*", measures.measure(REVENUE), day_label("last_pickup"))
+        table.replace_partitions(filed, days, batch.receipt)
 
     return for_each_batch(clean(raw, rules).select(ORIGIN, PICKUP, FARE), update, checkpoint, every)
 
 
 def read_spells(spark: SparkSession, table_path: str) -> DataFrame:
     """The table that `track_spells` keeps."""
-    spells = MonthlyTable(spark, table_path).read()
+    spells = DailyTable(spark, table_path).read()
     return spells.select(ORIGIN, "first_pickup", "last_pickup", TRIPS, REVENUE)

@@ -1,21 +1,21 @@
 """The nightly feed as a stream: dropping resent records, and setting late trips aside."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from farelake.functions.clock import month_label
 from farelake.operators import measures
 from farelake.operators.cleaning import DEFAULT_RULES, Rules, clean
-from farelake.operators.joins import possibly_matching, union_all
 from farelake.operators.measures import or_zero
-from farelake.schema import DATE, DELIVERED_AT, IDENTITY, MONTH, PICKUP, REVENUE, TRIPS, quoted
+from farelake.schema import DATE, DELIVERED_AT, MONTH, PICKUP, REVENUE, TRIPS, quoted
 from farelake.sources.drift import conform
-from farelake.sources.monthly import MonthlyTable, in_months
-from farelake.sources.raw import read_trips
+from farelake.sources.monthly import MonthlyTable
+from farelake.sources.partitioned import DAY, STORED_FILE, DailyTable, day_label
+from farelake.sources.raw import fingerprint, read_trips
+from farelake.sources.scratch import checkpoint_and_measure
 from farelake.streaming.batches import Batch, for_each_batch
 from farelake.streaming.totals import add_to_totals
 
@@ -31,42 +31,64 @@ def pass_new_records(
 ) -> StreamingQuery:
     """Append each record of the feed once, unless the published trips already hold it.
 
-    Records are equal if all columns but `delivered_at` are, and the first delivery is kept. The
-    stored table is the memory of what has passed, so a resend is recognised after any delay.
+    Records are equal if all columns but `delivered_at` are. The stored table is the memory of what
+    has passed, so a resend is recognised after any delay. The earliest delivery is kept even if
+    its file is read later, so neither the order of the files nor the batches matter.
+
+    The published trips are filed by date beside the checkpoint, once and again whenever the job
+    starts and finds them changed. A batch then reads only its own dates of both tables.
     """
+    record, filed_path = feed.drop(DELIVERED_AT).schema, f"{checkpoint}/published"
+    file_by_date(published_path, record, DailyTable(feed.sparkSession, filed_path))
 
     def append(batch: Batch) -> None:
-        table = MonthlyTable(batch.spark, table_path)
-        if batch.is_new_to(table):
-            known = [read_trips(batch.spark, published_path)]
-            if table.months():
-                known.append(table.read())
-            records = unseen_records(batch.rows, known)
-            table.append(records.withColumn(MONTH, month_label(PICKUP)), batch.receipt)
+        table = DailyTable(batch.spark, table_path)
+        if not batch.is_new_to(table):
+            return
+        news = first_deliveries(batch.rows, DailyTable(batch.spark, filed_path), table)
+        news, found = checkpoint_and_measure(news, F.collect_set(STORED_FILE).alias("files"))
+        rows, outdated = news.drop(STORED_FILE), list(found["files"])
+        if outdated:
+            both = rows.unionByName(table.read_files(outdated))
+            same = both.groupBy(*map(quoted, record.names), DAY)
+            rows = same.agg(F.min(DELIVERED_AT).alias(DELIVERED_AT))
+        table.replace_files(rows, outdated, batch.receipt)
 
     return for_each_batch(feed, append, checkpoint, every)
 
 
-def unseen_records(delivered: DataFrame, known: Sequence[DataFrame]) -> DataFrame:
-    """The distinct records of `delivered` that are in none of `known`, with their first delivery.
+def read_records(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table that `pass_new_records` keeps."""
+    return DailyTable(spark, table_path).read().drop(DAY)
+
+
+def file_by_date(trips_path: str, record: StructType, filed: DailyTable) -> None:
+    """Make `filed` hold the trips at `trips_path` in the columns of `record`, if it does not."""
+    source = {"files": fingerprint(filed.spark, [trips_path]), "columns": record.simpleString()}
+    filed.recover()
+    if filed.notes().get("source") != source:
+        trips = conform(read_trips(filed.spark, trips_path), record)
+        filed.replace(trips.select("*", day_label(PICKUP)), {"source": source})
+
+
+def first_deliveries(delivered: DataFrame, published: DailyTable, passed: DailyTable) -> DataFrame:
+    """The distinct unpublished records of `delivered` that have not passed, or only later.
 
-    `known` is far larger than a delivery, so it is narrowed before it is shuffled: to the delivered
-    months if it is stored in month folders, and to the rows whose identity may have been delivered.
-    One aggregation over both sides then compares whole records, however often they are repeated.
+    Each has its earliest delivery and, if a later one has passed, the `stored_file` of that. One
+    aggregation over all sides compares whole records, however often they are repeated.
     """
-    if any(MONTH in rows.columns for rows in known):
-        months = [month for (month,) in delivered.select(month_label(PICKUP)).distinct().collect()]
-        known = [rows.where(in_months(months)) if MONTH in rows.columns else rows for rows in known]
-    record = delivered.drop(DELIVERED_AT).schema
-    earlier = union_all(conform(rows, record) for rows in known).withColumn("known", F.lit(True))
-    return (
-        possibly_matching(earlier, delivered, IDENTITY)
-        .unionByName(delivered, allowMissingColumns=True)
-        .groupBy(*map(quoted, record.names))
-        .agg(F.min(DELIVERED_AT).alias(DELIVERED_AT), F.count("known").alias("times_known"))
-        .where(F.col("times_known") == 0)
-        .drop("times_known")
-    )
+    record = list(map(quoted, delivered.drop(DELIVERED_AT).columns))
+    days = [day for (day,) in delivered.select(day_label(PICKUP)).distinct().collect()]
+    blanks = {"passed_at": F.lit(None), STORED_FILE: F.lit(None).cast("string")}
+    known = published.read(days).withColumn("published", F.lit(True))
+    rows = delivered.withColumns(blanks).unionByName(known, allowMissingColumns=True)
+    if passed.partitions():
+        stored = passed.read_with_files(days).withColumnRenamed(DELIVERED_AT, "passed_at")
+        rows = rows.unionByName(stored, allowMissingColumns=True)
+    facts = (F.min(name).alias(name) for name in (DELIVERED_AT, "published", *blanks))
+    is_first = F.coalesce(F.col(DELIVERED_AT) < F.col("passed_at"), F.isnull(STORED_FILE))
+    firsts = rows.groupBy(*record).agg(*facts).where(F.isnull("published") & is_first)
+    return firsts.select(*record, DELIVERED_AT, day_label(PICKUP), STORED_FILE)
 
 
 def track_lateness(
@@ -88,8 +110,8 @@ def track_lateness(
     def update(batch: Batch) -> None:
         late = MonthlyTable(batch.spark, late_path)
         if batch.is_new_to(late):
-            late.append(batch.rows.where(is_late), batch.receipt)
-        keys = [MONTH, F.to_date(PICKUP).alias(DATE), is_late.alias("is_late")]
+            late.append(batch.rows.where(is_late).hint("rebalance", MONTH), batch.receipt)
+        keys = [day_label(PICKUP), F.to_date(PICKUP).alias(DATE), is_late.alias("is_late")]
         add_to_totals(batch, totals_path, measures.accumulate(batch.rows, keys), [DATE, "is_late"])
 
     return for_each_batch(clean(feed, rules), update, checkpoint, every)
@@ -104,5 +126,5 @@ def read_lateness(spark: SparkSession, totals_path: str) -> DataFrame:
             for figure, source in (("trips", TRIPS), ("revenue", REVENUE))
         ]
 
-    days = MonthlyTable(spark, totals_path).read().groupBy(DATE)
+    days = DailyTable(spark, totals_path).read().groupBy(DATE)
     return days.agg(*side("on_time", ~F.col("is_late")), *side("late", F.col("is_late")))

@@ -11,6 +11,7 @@ from farelake.operators.cleaning import DEFAULT_RULES, Rules, clean, rejects
 from farelake.operators.enrichment import with_lineage
 from farelake.operators.metric_tables import GOLD_INPUT
 from farelake.plans.gold import add_trips
+from farelake.schema import MONTH
 from farelake.sources.monthly import MonthlyTable
 from farelake.sources.named import NamedTables
 from farelake.streaming.batches import Batch, for_each_batch
@@ -26,7 +27,10 @@ def stream_to_bronze(
     def append(batch: Batch) -> None:
         bronze = MonthlyTable(batch.spark, bronze_path)
         if batch.is_new_to(bronze):
-            bronze.append(batch.rows, batch.receipt)
+            with bronze.change() as change:
+                change.notes.update(batch.receipt)
+                bronze.stage(change, batch.rows)
+                bronze.gather_strays(change)
 
     return for_each_batch(with_lineage(raw), append, checkpoint, every)
 
@@ -47,7 +51,8 @@ def stream_to_silver(
     def split(batch: Batch) -> None:
         outputs = {
             silver_path: clean(batch.rows, rules),
-            quarantine_path: rejects(batch.rows, rules),
+            # Rejects are thinly spread over all tasks and months, so they are gathered first.
+            quarantine_path: rejects(batch.rows, rules).hint("rebalance", MONTH),
         }
 
         def append(path: str) -> int:

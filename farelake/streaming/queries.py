@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators.metric_tables import stack
 from farelake.plans.gold import load_gold
-from farelake.schema import FEED_SCHEMA, MONTH
+from farelake.schema import FEED_SCHEMA
 from farelake.sources.monthly import MonthlyTable
 from farelake.sources.raw import Inputs
 from farelake.sources.scratch import scratch_path
@@ -70,7 +70,7 @@ def stream_dedup_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     records, checkpoint = _new_paths(spark, "records", "checkpoint")
     deliveries = _feed_stream(spark, data_dir)
     feed.pass_new_records(deliveries, Inputs(data_dir).raw, records, checkpoint).awaitTermination()
-    return MonthlyTable(spark, records).read().drop(MONTH)
+    return feed.read_records(spark, records)
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

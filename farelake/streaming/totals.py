@@ -6,24 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators import measures
-from farelake.schema import MONTH, REVENUE
-from farelake.sources.monthly import MonthlyTable
+from farelake.schema import REVENUE
+from farelake.sources.partitioned import DAY, DailyTable
 from farelake.sources.scratch import checkpoint_and_measure
 from farelake.streaming.batches import Batch
 
 
 def add_to_totals(batch: Batch, path: str, additions: DataFrame, keys: Sequence[str]) -> None:
-    """Add a batch's totals per month and `keys` to the table at `path`, unless already done.
+    """Add a batch's totals per date and `keys` to the table at `path`, unless already done.
 
     The table holds the rounded revenue for its readers and the exact tally for the next batch.
     """
-    table = MonthlyTable(batch.spark, path)
+    table = DailyTable(batch.spark, path)
     if not batch.is_new_to(table):
         return
-    totals, months = additions, []
-    if table.months():
-        additions, touched = checkpoint_and_measure(additions, F.collect_set(MONTH).alias(MONTH))
-        months = touched[MONTH]
-        stored = table.read(months).select(*additions.columns)
-        totals = measures.combine(stored.union(additions), [MONTH, *keys])
-    table.replace_months(totals.select("*", measures.measure(REVENUE)), months, batch.receipt)
+    totals, days = additions, []
+    if table.partitions():
+        additions, touched = checkpoint_and_measure(additions, F.collect_set(DAY).alias(DAY))
+        days = touched[DAY]
+        stored = table.read(days).select(*additions.columns)
+        totals = measures.combine(stored.union(additions), [DAY, *keys])
+    table.replace_partitions(totals.select("*", measures.measure(REVENUE)), days, batch.receipt)

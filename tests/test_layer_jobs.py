@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from farelake.operators import queries as steps
 from farelake.operators.cleaning import Rules
 from farelake.operators.metric_tables import GOLD_TABLES
 from farelake.plans import audit
@@ -17,10 +18,11 @@ from farelake.plans.gold import build_gold
 from farelake.plans.lake import run
 from farelake.plans.silver import build_quarantine
 from farelake.schema import FARE, INGESTED_AT, SOURCE_FILE, SchemaError
+from farelake.sources import partitioned
 from farelake.sources.monthly import MonthlyTable
 from farelake.sources.raw import Inputs
 from farelake.sources.store import UnfinishedChange
-from tests.comparing import data_files
+from tests.comparing import Result, data_files
 from tests.faults import Killed, killed_publishing
 from tests.records import LEGACY_COLUMNS, NAN, TRIP_COLUMNS, trip, write_records
 
@@ -78,6 +80,34 @@ def test_a_missing_column_stops_the_run_before_anything_is_written(spark, raw_pa
     assert not (tmp_path / "lake").exists()
 
 
+def test_every_file_of_a_folder_gives_its_columns_and_is_checked(spark, lake, tmp_path):
+    folder, with_note = tmp_path / "raw files", TRIP_COLUMNS.append(pa.field("note", pa.string()))
+    write_records(folder / "1.parquet", [trip()])
+    write_records(folder / "2.parquet", [trip(note="new meter")], with_note)
+    build_bronze(spark, str(folder), lake.bronze)
+    bronze = MonthlyTable(spark, lake.bronze).read()
+    assert {row.note for row in bronze.collect()} == {None, "new meter"}
+
+    loaded = data_files(lake.bronze)
+    without_fare = TRIP_COLUMNS.remove(TRIP_COLUMNS.get_field_index(FARE))
+    write_records(folder / "3.parquet", [trip()], without_fare)
+    with pytest.raises(SchemaError, match="3.parquet lacks .* fare_amount"):
+        build_bronze(spark, str(folder), lake.bronze)
+    assert data_files(lake.bronze) == loaded
+
+
+def test_lineage_queries_count_rows_per_file_and_per_load(spark, tmp_path):
+    files = {tmp_path / "raw_trips.parquet" / f"{size}.parquet": size for size in (2, 3)}
+    for file, size in files.items():
+        write_records(file, [trip()] * size)
+    per_file = dict(steps.source_file(spark, str(tmp_path)).collect())
+    assert per_file == {file.as_uri(): size for file, size in files.items()}
+
+    started = datetime.now()
+    ((loaded_at, n_rows),) = steps.ingested_at(spark, str(tmp_path)).collect()
+    assert n_rows == 5 and started <= loaded_at <= datetime.now()
+
+
 def test_schema_differences_and_lost_values_are_reported(spark, raw_path, lake, tmp_path):
     records = [trip(riders=riders) for riders in (2.0, 1.5, NAN, None)]
     legacy = write_records(tmp_path / "legacy.parquet", records, LEGACY_COLUMNS)
@@ -92,11 +122,15 @@ def test_schema_differences_and_lost_values_are_reported(spark, raw_path, lake,
 
 
 @pytest.mark.parametrize("strays", [[trip(None), trip("2009-01-01")], []])
-def test_a_large_load_gathers_each_stray_month_in_one_file(spark, lake, tmp_path, strays):
+def test_a_load_gathers_each_stray_month_in_one_file(spark, lake, tmp_path, strays):
     for number in range(4):
         write_records(tmp_path / "raw" / f"{number}.parquet", [trip()] * 2000 + strays)
-    with patch("farelake.plans.bronze.LARGE_LOAD_BYTES", 1):
+    with patch.object(partitioned, "write_parquet", wraps=partitioned.write_parquet) as write:
         report = build_bronze(spark, str(tmp_path / "raw"), lake.bronze)
+    load, *rewrites = (call.args[0] for call in write.call_args_list)
+    plan = Result.of(load).plan
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+    assert not any("/raw/" in file for rows in rewrites for file in rows.inputFiles())
     bronze = MonthlyTable(spark, lake.bronze)
     assert report.n_rows == 4 * (2000 + len(strays))
     assert bronze.read().groupBy(INGESTED_AT).count().first()["count"] == report.n_rows

@@ -2,6 +2,7 @@
 
 from itertools import count
 from pathlib import Path
+from threading import Timer
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -13,9 +14,9 @@ from farelake.schema import FARE, MONTH, PASSENGERS
 from farelake.sources import scratch
 from farelake.sources.monthly import MonthlyTable
 from farelake.sources.named import NamedTables, TableUnavailable
-from farelake.sources.store import ConcurrentChange, UnfinishedChange
+from farelake.sources.store import ConcurrentChange, UnfinishedChange, write_parquet
 from tests.comparing import data_files
-from tests.faults import Killed, killed_at_rename, with_dying_tasks
+from tests.faults import Killed, killed_at_rename, killed_publishing, with_dying_tasks
 from tests.records import LEGACY_COLUMNS, trip
 
 JANUARY, FEBRUARY, MARCH = "2024-01-10", "2024-02-10", "2024-03-10"
@@ -152,6 +153,37 @@ def test_missing_and_unreadable_tables_are_named(spark, tmp_path):
             NamedTables(spark, str(tmp_path)).load_all([name])
 
 
+def test_a_snapshot_waits_out_a_publish_and_shows_one_version(spark, tmp_path, monkeypatch):
+    store, load, steps = NamedTables(spark, str(tmp_path)), NamedTables.load, []
+
+    def publish(version):
+        with store.change() as change:
+            change.replaces.update("ab")
+            for name in "ab":
+                write_parquet(spark.range(version, version + 1, 1, 1), f"{change.path}/{name}")
+
+    def load_while_a_writer_starts(self, name):
+        rows = load(self, name)
+        if name == "a" and not steps:
+            steps.append(Timer(1, store.recover))
+            with killed_publishing(f"{tmp_path}/b"), pytest.raises(Killed):
+                publish(2)
+            steps[0].start()
+        return rows
+
+    publish(1)
+    monkeypatch.setattr(NamedTables, "load", load_while_a_writer_starts)
+    tables = store.snapshot("ab")
+    publish(3)
+    assert [table.collect() for table in tables.values()] == [[(2,)], [(2,)]]
+    with pytest.raises(TableUnavailable):
+        store.snapshot("c")
+    with killed_publishing(f"{tmp_path}/b"), pytest.raises(Killed):
+        publish(4)
+    with pytest.raises(UnfinishedChange):
+        store.snapshot("ab", patience_seconds=0)
+
+
 def test_working_files_go_to_the_configured_shared_folder(spark):
     assert scratch.scratch_path(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 

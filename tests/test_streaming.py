@@ -8,17 +8,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from farelake.operators import joins
 from farelake.operators.metric_tables import stack
 from farelake.plans.gold import load_gold
 from farelake.schema import FEED_SCHEMA, INGESTED_AT, MONTH, SOURCE_FILE, TRIP_SCHEMA
 from farelake.sources.monthly import MonthlyTable
+from farelake.sources.partitioned import DAY, DailyTable
 from farelake.sources.raw import Inputs
 from farelake.streaming import demand, feed, layers
 from farelake.streaming.batches import read_landing
 from tests.comparing import assert_matches_sql, data_files, sql_rows, statement
 from tests.faults import killed_publishing
-from tests.records import trip, write_records
+from tests.records import FEED_COLUMNS, trip, write_records
 
 LINEAGE = INGESTED_AT, SOURCE_FILE
 
@@ -42,14 +42,14 @@ def replay(spark, awkward_dir, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
 
-    def run(table_name, start_job, last_published="pickup_month"):
+    def run(table_name, start_job, last_published="pickup_month", order=range(4)):
         table = pq.read_table(f"{awkward_dir}/{table_name}.parquet")
         schema = FEED_SCHEMA if table_name == "feed_trips" else TRIP_SCHEMA
         parts = list(pairwise(len(table) * quarter // 4 for quarter in range(5)))
 
         def land(number):
             file = landing / f"{number}.parquet"
-            pq.write_table(table[slice(*parts[number])], file)
+            pq.write_table(table[slice(*parts[order[number]])], file)
             os.utime(file, (1_700_000_000 + number,) * 2)
 
         def drain():
@@ -101,30 +101,80 @@ def test_gold_equals_a_full_rebuild(spark, replay, check, output):
 
 
 def test_windows_count_late_trips(spark, replay, check, output):
-    replay("raw_trips", lambda raw, checkpoint: demand.track_windows(raw, output, checkpoint))
+    replay("raw_trips", lambda raw, checkpoint: demand.track_windows(raw, output, checkpoint), DAY)
     check(demand.read_windows(spark, output), "stream_zone_demand")
 
 
 def test_spells_are_joined_across_batches(spark, replay, check, output):
-    replay("raw_trips", lambda raw, checkpoint: demand.track_spells(raw, output, checkpoint))
+    replay("raw_trips", lambda raw, checkpoint: demand.track_spells(raw, output, checkpoint), DAY)
     check(demand.read_spells(spark, output), "stream_zone_busy_spells")
 
 
-@pytest.mark.parametrize("filter_words", [joins.MAX_BROADCAST_ROWS, 1])
-def test_resends_are_dropped(spark, replay, check, output, awkward_dir, monkeypatch, filter_words):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", filter_words)
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (3, 2, 1, 0), (2, 0, 3, 1)])
+def test_resends_are_dropped_in_any_order(spark, replay, check, output, awkward_dir, order):
     published = Inputs(awkward_dir).raw
     replay(
         "feed_trips",
         lambda rows, checkpoint: feed.pass_new_records(rows, published, output, checkpoint),
+        last_published="_notes",
+        order=order,
     )
-    check(MonthlyTable(spark, output).read().drop(MONTH), "stream_dedup_feed")
+    check(feed.read_records(spark, output), "stream_dedup_feed")
+
+
+def test_an_earlier_delivery_that_is_read_later_takes_over(spark, output, tmp_path):
+    published, landing = write_records(tmp_path / "published.parquet", []), tmp_path / "landing"
+    for name, day, fares in (("a", "02-20", (1, 2)), ("b", "01-11", (1,))):
+        delivery = [trip(fare=fare, delivered=f"2024-{day}") for fare in fares]
+        write_records(landing / f"{name}.parquet", delivery, FEED_COLUMNS)
+        stream = read_landing(spark, str(landing), FEED_SCHEMA)
+        feed.pass_new_records(stream, published, output, f"{tmp_path}/progress").awaitTermination()
+    passed = feed.read_records(spark, output).collect()
+    assert sorted((row.fare_amount, row.delivered_at.day) for row in passed) == [(1, 11), (2, 20)]
+
+
+def test_a_batch_reads_only_its_own_dates_of_the_published_trips(spark, raw, output, tmp_path):
+    trips = write_records(tmp_path / "published.parquet", [trip(f"2024-01-1{d}") for d in range(5)])
+    filed = DailyTable(spark, str(tmp_path / "filed"))
+    feed.file_by_date(trips, TRIP_SCHEMA, filed)
+    batch = raw([trip("2024-01-12", delivered="2024-01-13")], FEED_COLUMNS)
+    news = feed.first_deliveries(batch, filed, DailyTable(spark, output))
+    folders = {file.split("/")[-2] for file in news.inputFiles() if "/filed/" in file}
+    assert folders == {f"{DAY}=2024-01-12"} and news.isEmpty()
+
+
+@pytest.mark.parametrize("track", [demand.track_windows, demand.track_spells])
+def test_a_small_batch_rewrites_only_the_dates_it_reaches(spark, output, tmp_path, track):
+    def arrive(name, *days):
+        write_records(tmp_path / "landing" / name, [trip(f"2024-01-{day} 08:00") for day in days])
+        stream = read_landing(spark, str(tmp_path / "landing"))
+        track(stream, output, str(tmp_path / "checkpoint")).awaitTermination()
+        return set(data_files(output))
+
+    changed = arrive("many.parquet", 10, 11, 12, 13) ^ arrive("two.parquet", 11, 11)
+    assert {file.split("/")[0] for file in changed} == {f"{DAY}=2024-01-11"}
+
+
+def test_many_input_files_leave_one_file_per_stray_or_quarantined_month(
+    spark, output, side_output, tmp_path
+):
+    for number in range(6):
+        records = [trip()] * 400 + [trip("2009-01-01"), trip(None), trip(fare=0)]
+        write_records(tmp_path / "landing" / f"{number}.parquet", records)
+    raw, silver = read_landing(spark, str(tmp_path / "landing")), str(tmp_path / "silver")
+    layers.stream_to_bronze(raw, output, str(tmp_path / "one")).awaitTermination()
+    layers.stream_to_silver(raw, silver, side_output, str(tmp_path / "two")).awaitTermination()
+    bronze, quarantine = MonthlyTable(spark, output), MonthlyTable(spark, side_output)
+    assert [bronze.usage(month).files for month in ("2009-01", None)] == [1, 1]
+    assert [quarantine.usage(month).files for month in quarantine.months()] == [1, 1, 1]
+    assert (bronze.read().count(), quarantine.read().count()) == (6 * 403, 6 * 3)
 
 
 def test_late_trips_are_set_aside(spark, replay, check, output, side_output, awkward_dir):
     replay(
         "feed_trips",
         lambda rows, checkpoint: feed.track_lateness(rows, output, side_output, checkpoint),
+        last_published=DAY,
     )
     check(feed.read_lateness(spark, output), "stream_late_arrivals")
     n_late = sum(day[3] for day in sql_rows(statement("stream_late_arrivals"), awkward_dir))
