@@ -12,15 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.catalog import ready_made_queries
 from farelake.operators.cleaning import DEFAULT_RULES, Rules
-from farelake.plans import audit, gold, reprocess
+from farelake.operators.metric_tables import GOLD_TABLES
+from farelake.plans import audit, gate, gold, reprocess
 from farelake.plans.compaction import TARGET_FILE_BYTES, compact
 from farelake.plans.corrections import apply_corrections
 from farelake.plans.deliveries import load_deliveries
 from farelake.plans.lake import LAYERS, Lake, run
+from farelake.plans.repair import repair_quarantine
 from farelake.plans.silver import build_quarantine, stored_rules
-from farelake.reports import dashboard
+from farelake.plans.star import publish_star
+from farelake.plans.update import update_lake
+from farelake.reports import dashboard, findings
 from farelake.schema import TRIP_SCHEMA
 from farelake.session import build_session
+from farelake.sources.monthly import MonthlyTable
 from farelake.sources.named import NamedTables
 from farelake.sources.raw import read_trips
 from farelake.streaming import layers as streams
@@ -34,7 +39,10 @@ _CHECKS: dict[str, Callable[[SparkSession, Lake], DataFrame]] = {
     "tables": lambda spark, lake: audit.inspect_tables(gold.load_gold(spark, lake.gold)),
     "dates": audit.compare_dates,
     "sync": audit.reconcile,
+    "deliveries": lambda spark, lake: gate.account_for_deliveries(spark, lake.silver),
 }
+_REPORTS = dashboard.PANELS | findings.FROM_GOLD
+_FULL_REPORTS = {"all": dashboard.all_panels, "findings": findings.all_findings}
 
 
 def _rules_file(path: str) -> Rules:
@@ -70,10 +78,17 @@ def build_parser() -> ArgumentParser:
     job.add_argument("months", nargs="+", metavar="YYYY-MM")
     job = command("refresh-gold", "recompute months of gold from silver", lake)
     job.add_argument("months", nargs="+", metavar="YYYY-MM")
+    job.add_argument("--drop-merged", action="store_true", help="silver now has the merged trips")
     job = command("replace-dates", "replace dates of bronze and silver", lake, rules, source)
     job.add_argument("dates", nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD")
     job = command("add-month", "add a month to all three layers", lake, rules, source)
     job.add_argument("month", metavar="YYYY-MM")
+    job.add_argument("--overwrite", action="store_true", help="replace earlier files of that name")
+    job = command("update", "carry new deliveries and reissues through all layers", lake)
+    job.add_argument("--deliveries", help="Parquet file or folder of delivered trips")
+    job.add_argument("--reissued", help="Parquet file or folder of corrected trips")
+    job = command("gate", "publish the sound deliveries to silver", lake, rules, source)
+    job.add_argument("--max-rejected-pct", type=float, default=gate.MAX_REJECTED_PCT)
     command("load-deliveries", "append new feed deliveries to bronze", lake, source)
     command("apply-corrections", "merge corrected records into silver", lake, rules, source)
     job = command("merge-batch", "count a batch of raw trips into gold, once", lake, rules, source)
@@ -83,6 +98,11 @@ def build_parser() -> ArgumentParser:
     job.add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES // _MEGABYTE)
     job = command("quarantine", "store the rows that cleaning drops", rules, source)
     job.add_argument("table", help="location of the quarantine table")
+    job = command("repair", "move quarantined trips with fillable gaps into silver", lake)
+    job.add_argument("table", help="location of the quarantine table")
+    job = command("publish-star", "write silver as a fact table with dimensions", lake)
+    job.add_argument("--zones", required=True, help="Parquet file of the zone lookup")
+    job.add_argument("folder", help="location of the four tables")
 
     job = command("stream", "feed a layer from files as they land", lake, rules, source)
     job.add_argument("layer", choices=LAYERS)
@@ -92,8 +112,8 @@ def build_parser() -> ArgumentParser:
 
     job = command("check", "account for what the layers hold", lake, output)
     job.add_argument("check", choices=_CHECKS)
-    job = command("report", "a dashboard panel, from the stored gold tables", lake, output)
-    job.add_argument("panel", choices=[*dashboard.PANELS, "all"])
+    job = command("report", "a panel or finding, from the stored gold tables", lake, output)
+    job.add_argument("panel", choices=[*_REPORTS, *_FULL_REPORTS])
     job.add_argument("--month", default=dashboard.ALL, help="YYYY-MM or All")
     job = command("query", "a ready-made query on a folder of input tables", output)
     job.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="%(choices)s")
@@ -119,7 +139,9 @@ def _writes_silver(args: Namespace) -> bool:
             return "silver" in args.only
         case "stream":
             return args.layer == "silver"
-    return args.command in ("rebuild-months", "replace-dates", "add-month", "apply-corrections")
+        case "rebuild-months" | "replace-dates" | "add-month" | "apply-corrections" | "gate":
+            return True
+    return False
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -137,10 +159,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.panel == "all":
-        return dashboard.all_panels(gold.load_gold(spark, _lake(args).gold))
-    table, compute = dashboard.PANELS[args.panel]
-    return compute(NamedTables(spark, _lake(args).gold).load(table.name), args.month)
+    """A report on one version of gold, even if a stream is updating it meanwhile."""
+    store = NamedTables(spark, _lake(args).gold)
+    if args.panel in _FULL_REPORTS:
+        return _FULL_REPORTS[args.panel](store.snapshot(GOLD_TABLES))
+    table, compute = _REPORTS[args.panel]
+    return compute(dashboard.select_month(store.snapshot([table.name])[table.name], args.month))
 
 
 def _emit(result: DataFrame, args: Namespace) -> None:
@@ -160,13 +184,22 @@ def execute(spark: SparkSession, args: Namespace) -> None:
         case "rebuild-months":
             reprocess.rebuild_months(spark, _lake(args), args.months, args.rules)
         case "refresh-gold":
-            gold.refresh_months(spark, _lake(args).silver, _lake(args).gold, args.months)
+            lake = _lake(args)
+            gold.refresh_months(spark, lake.silver, lake.gold, args.months, args.drop_merged)
         case "replace-dates":
             reissued = read_trips(spark, args.source)
             reprocess.replace_dates(reissued, _lake(args), args.dates, args.rules)
         case "add-month":
             source = read_trips(spark, args.source)
-            reprocess.extend_by_month(source, _lake(args), args.month, args.rules)
+            reprocess.extend_by_month(source, _lake(args), args.month, args.rules, args.overwrite)
+        case "update":
+            offered = (
+                path and read_trips(spark, path) for path in (args.deliveries, args.reissued)
+            )
+            update_lake(spark, _lake(args), *offered)
+        case "gate":
+            offered = read_trips(spark, args.source)
+            gate.gate_deliveries(offered, _lake(args).silver, args.max_rejected_pct, args.rules)
         case "load-deliveries":
             load_deliveries(read_trips(spark, args.source), _lake(args).bronze)
         case "apply-corrections":
@@ -178,6 +211,11 @@ def execute(spark: SparkSession, args: Namespace) -> None:
             compact(spark, getattr(_lake(args), args.layer), args.target_mb * _MEGABYTE)
         case "quarantine":
             build_quarantine(spark, args.source, args.table, args.rules)
+        case "repair":
+            repair_quarantine(spark, _lake(args).silver, args.table)
+        case "publish-star":
+            silver = MonthlyTable(spark, _lake(args).silver).read()
+            publish_star(silver, spark.read.parquet(args.zones), args.folder)
         case "stream":
             _stream(spark, args)
         case "check":

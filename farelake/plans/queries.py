@@ -16,6 +16,7 @@ from farelake.datasets import (
     raw_trips,
     silver_trips,
     stored_gold,
+    zones,
 )
 from farelake.functions.clock import month_label
 from farelake.operators import metric_tables
@@ -23,20 +24,24 @@ from farelake.operators.cleaning import DEFAULT_RULES, clean
 from farelake.operators.enrichment import with_lineage
 from farelake.operators.metric_tables import MetricTable
 from farelake.period import Period
-from farelake.plans import audit, gold, reprocess
+from farelake.plans import audit, gate, gold, repair, reprocess, star
 from farelake.plans.bronze import build_bronze
 from farelake.plans.corrections import apply_corrections
 from farelake.plans.lake import Lake, run
 from farelake.plans.silver import build_quarantine
 from farelake.schema import (
+    DATE,
     DELIVERED_AT,
+    DISTANCE,
     FARE,
     IDENTITY,
     INGESTED_AT,
     MONTH,
     PASSENGERS,
+    PAYMENT,
     PICKUP,
     SOURCE_FILE,
+    SPEED,
     TIP,
     TIP_PCT,
 )
@@ -140,15 +145,45 @@ def add_month(spark: SparkSession, data_dir: str, month: str = "2024-03") -> Dat
     return NamedTables(spark, lake.gold).load(metric_tables.DAILY.name)
 
 
-def silver_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver trips after the reissued records have been merged in, which are marked."""
+def _stored_silver(spark: SparkSession, data_dir: str) -> MonthlyTable:
     silver = MonthlyTable(spark, scratch_path(spark, "silver"))
     silver.replace(clean(with_lineage(raw_trips(spark, data_dir))))
+    return silver
+
+
+def silver_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver trips after the reissued records have been merged in, which are marked."""
+    silver = _stored_silver(spark, data_dir)
     report = apply_corrections(read_trips(spark, Inputs(data_dir).reissued), silver.path)
     reissued = (F.col(INGESTED_AT) == F.lit(report.loaded_at)).alias("reissued")
     return silver.read().select(*IDENTITY, PASSENGERS, FARE, TIP, TIP_PCT, reissued)
 
 
+def delivery_quality_gate(spark: SparkSession, data_dir: str, month: str = "2024-03") -> DataFrame:
+    """Each delivery's verdict and whereabouts after the feed, which reaches `month`, was gated."""
+    path, feed = scratch_path(spark, "silver"), read_trips(spark, Inputs(data_dir).feed)
+    gate.gate_deliveries(feed, path, rules=DEFAULT_RULES.accepting(month))
+    return gate.account_for_deliveries(spark, path)
+
+
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined trips that entered silver once a passenger count or distance was filled."""
+    silver, quarantine = _stored_silver(spark, data_dir), scratch_path(spark, "quarantine")
+    build_quarantine(spark, Inputs(data_dir).raw, quarantine)
+    repair.repair_quarantine(spark, silver.path, quarantine)
+    shown = *IDENTITY, PASSENGERS, DISTANCE, FARE, SPEED, *repair.FILLED.values()
+    return repair.repaired_trips(spark, silver.path).select(*shown)
+
+
+def trip_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip of the stored star schema, with its id and the names from its dimensions."""
+    path = scratch_path(spark, "star")
+    star.publish_star(_stored_silver(spark, data_dir).read(), zones(spark, data_dir), path)
+    places = (f"{end}_{name}" for end in ("pickup", "dropoff") for name in ("zone", "borough"))
+    shown = "trip_id", *IDENTITY, PAYMENT, FARE, DATE, "day_name", *places, "payment_label"
+    return star.described_trips(spark, path).select(*shown)
+
+
 def _raw_by_month(spark: SparkSession, data_dir: str) -> MonthlyTable:
     table = MonthlyTable(spark, scratch_path(spark, "monthly"))
     table.replace(raw_trips(spark, data_dir).withColumn(MONTH, month_label(PICKUP)))

@@ -29,6 +29,7 @@ from farelake.schema import (
 )
 
 ALL = "All"
+SELECTION = "selection"
 TOP_ZONES = 15
 
 _REVENUES = Tally(REVENUE)
@@ -147,36 +148,42 @@ PANELS = {
 }
 
 
+def under_every_selection(gold: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables with each row twice: under the `selection` of its month, and under `All`."""
+    shown_under = F.explode(F.array(F.lit(ALL), MONTH))
+    return {name: rows.withColumn(SELECTION, shown_under) for name, rows in gold.items()}
+
+
+def long_form(panel: str, rows: DataFrame, label: str, value: str) -> DataFrame:
+    """Two columns of a panel as `(selection, panel, label, value)`."""
+    return rows.select(
+        SELECTION,
+        F.lit(panel).alias("panel"),
+        F.col(label).cast("string").alias("label"),
+        F.col(value).cast("double").alias("value"),
+    )
+
+
 def all_panels(gold: Mapping[str, DataFrame]) -> DataFrame:
     """Every number on the dashboard as `(selection, panel, label, value)`, for every selection."""
-    by = ["selection"]
-    shown_under = F.explode(F.array(F.lit(ALL), MONTH))
-    tables = {name: rows.withColumn("selection", shown_under) for name, rows in gold.items()}
+    by, tables = [SELECTION], under_every_selection(gold)
 
     # The cards for `All` are a global aggregate, so they exist even when gold is empty.
     daily = gold[DAILY.name]
-    cards = kpis(daily.withColumnRenamed(MONTH, "selection"), by=by).unionByName(
-        kpis(daily).withColumn("selection", F.lit(ALL))
+    cards = kpis(daily.withColumnRenamed(MONTH, SELECTION), by=by).unionByName(
+        kpis(daily).withColumn(SELECTION, F.lit(ALL))
     )
 
-    def panel(name: str, rows: DataFrame, label: str, value: str) -> DataFrame:
-        return rows.select(
-            *by,
-            F.lit(name).alias("panel"),
-            F.col(label).cast("string").alias("label"),
-            F.col(value).cast("double").alias("value"),
-        )
-
     hours = hourly_profile(tables[HOURLY.name], by=by)
     weekdays = trips_by_weekday(tables[BY_WEEKDAY.name], by=by)
     payments = revenue_by_payment(tables[BY_PAYMENT.name], by=by)
     return union_all(
         [
-            panel("kpis", cards.unpivot(by, None, "card", "figure"), "card", "figure"),
-            panel("daily_revenue_trend", tables[DAILY.name], DATE, REVENUE),
-            panel("hourly_profile", hours, HOUR, TRIPS),
-            panel("trips_by_weekday", weekdays, "day_name", TRIPS),
-            panel("revenue_by_payment", payments, "payment_label", REVENUE),
-            panel("top_zones", top_zones(tables[BY_ZONE.name], by=by), ORIGIN, REVENUE),
+            long_form("kpis", cards.unpivot(by, None, "card", "figure"), "card", "figure"),
+            long_form("daily_revenue_trend", tables[DAILY.name], DATE, REVENUE),
+            long_form("hourly_profile", hours, HOUR, TRIPS),
+            long_form("trips_by_weekday", weekdays, "day_name", TRIPS),
+            long_form("revenue_by_payment", payments, "payment_label", REVENUE),
+            long_form("top_zones", top_zones(tables[BY_ZONE.name], by=by), ORIGIN, REVENUE),
         ]
     )

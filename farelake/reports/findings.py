@@ -1,12 +1,17 @@
 """Headline findings: how riders pay, how steep the evening peak is, how weekends differ."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions import labels
-from farelake.functions.exact import Tally, percent
+from farelake.functions.exact import Tally, percent, to_cents
 from farelake.operators import measures
-from farelake.schema import DATE, HOUR, IS_WEEKEND, PAYMENT, REVENUE, TRIPS
+from farelake.operators.joins import union_all
+from farelake.operators.metric_tables import BY_PAYMENT, BY_ZONE, DAILY, HOURLY
+from farelake.reports import dashboard
+from farelake.schema import DATE, HOUR, IS_WEEKEND, ORIGIN, PAYMENT, REVENUE, TRIPS
 
 # First and last hour of the evening peak and of the late-night trough.
 PEAK_HOURS = (17, 20)
@@ -24,29 +29,85 @@ def payment_mix(silver: DataFrame) -> DataFrame:
     )
 
 
+def hourly_volume(hourly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Mean monthly trips in each hour of the day."""
+    return dashboard.hourly_profile(hourly, by=by).select(*by, HOUR, TRIPS)
+
+
 def peak_ratio(
     hourly: DataFrame,
     peak: tuple[int, int] = PEAK_HOURS,
     trough: tuple[int, int] = TROUGH_HOURS,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Mean trips in the hourly table's peak rows and trough rows, and the ratio of the two."""
 
     def mean_trips(hours: tuple[int, int]) -> Column:
         return F.avg(F.when(F.col(HOUR).between(*hours), F.col(TRIPS)))
 
-    return hourly.agg(
+    return hourly.groupBy(*by).agg(
         mean_trips(peak).alias("peak_trips"),
         mean_trips(trough).alias("trough_trips"),
         F.try_divide(mean_trips(peak), mean_trips(trough)).alias("peak_ratio"),
     )
 
 
-def weekend_comparison(daily: DataFrame) -> DataFrame:
+def weekend_comparison(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Trips and revenue per trip on weekdays, Saturdays and Sundays, as a ratio of sums."""
     revenues = Tally(REVENUE)
     day_class = F.when(F.col(IS_WEEKEND), labels.day_name(F.dayofweek(DATE))).otherwise("Weekday")
-    totals = daily.groupBy(day_class.alias("day_class")).agg(
+    totals = daily.groupBy(*by, day_class.alias("day_class")).agg(
         F.sum(TRIPS).alias(TRIPS), revenues.of_rows
     )
     per_trip = F.try_divide(revenues.total, TRIPS)
-    return totals.select("day_class", TRIPS, per_trip.alias("revenue_per_trip"))
+    return totals.select(*by, "day_class", TRIPS, per_trip.alias("revenue_per_trip"))
+
+
+def card_share(payment: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The percentages of all trips and of all revenue that were paid by card."""
+
+    def share(amount: Column) -> Column:
+        by_card = F.sum(F.when(F.col(PAYMENT) == labels.CARD, amount).otherwise(0))
+        return F.try_divide(100 * by_card, F.sum(amount))
+
+    revenue = share(to_cents(F.col(REVENUE))).alias("revenue")
+    return payment.groupBy(*by).agg(share(F.col(TRIPS)).alias("trips"), revenue)
+
+
+def top_zone_lead(zone: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The pickup zone with the most revenue, and how many times the runner-up's that is."""
+    best_two = dashboard.top_zones(zone, by=by, limit=2).groupBy(*by)
+    leader = F.min_by(ORIGIN, F.struct(-F.col(REVENUE), ORIGIN)).alias(ORIGIN)
+    lead = F.when(F.count("*") == 2, F.try_divide(F.max(REVENUE), F.min(REVENUE)))
+    return best_two.agg(leader, lead.alias("lead"))
+
+
+# Each finding that needs no trips, with the gold table that it is computed from.
+FROM_GOLD = {
+    "available_months": (DAILY, dashboard.available_months),
+    "hourly_volume": (HOURLY, hourly_volume),
+    "peak_ratio": (HOURLY, peak_ratio),
+    "weekend_comparison": (DAILY, weekend_comparison),
+    "card_share": (BY_PAYMENT, card_share),
+    "top_zone_lead": (BY_ZONE, top_zone_lead),
+}
+
+
+def all_findings(gold: Mapping[str, DataFrame]) -> DataFrame:
+    """Every finding as `(selection, finding, label, value)`, overall and for each month."""
+    by, tables = [dashboard.SELECTION], dashboard.under_every_selection(gold)
+
+    def listed(figures: DataFrame) -> tuple[DataFrame, str, str]:
+        return figures.unpivot(by, None, "name", "figure"), "name", "figure"
+
+    days = weekend_comparison(tables[DAILY.name], by)
+    findings = {
+        "hourly_volume": (hourly_volume(tables[HOURLY.name], by), HOUR, TRIPS),
+        "peak_ratio": listed(peak_ratio(tables[HOURLY.name], by=by)),
+        "day_class_trips": (days, "day_class", TRIPS),
+        "day_class_revenue_per_trip": (days, "day_class", "revenue_per_trip"),
+        "card_share": listed(card_share(tables[BY_PAYMENT.name], by)),
+        "top_zone_lead": (top_zone_lead(tables[BY_ZONE.name], by), ORIGIN, "lead"),
+    }
+    parts = (dashboard.long_form(name, *source) for name, source in findings.items())
+    return union_all(parts).withColumnRenamed("panel", "finding")

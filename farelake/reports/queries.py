@@ -10,7 +10,6 @@ from farelake.datasets import silver_trips, stored_gold
 from farelake.operators.metric_tables import BY_PAYMENT, BY_WEEKDAY, BY_ZONE, DAILY, HOURLY, stack
 from farelake.reports import dashboard, findings
 from farelake.reports.dashboard import ALL
-from farelake.schema import TIME_OF_DAY
 
 
 def available_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +44,7 @@ def hourly_profile(spark: SparkSession, data_dir: str, selection: str = ALL) ->
 
 def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean monthly trips per hour of day, over all months."""
-    return hourly_profile(spark, data_dir).drop(TIME_OF_DAY)
+    return findings.hourly_volume(HOURLY.from_trips(silver_trips(spark, data_dir)))
 
 
 def trips_by_weekday(spark: SparkSession, data_dir: str, selection: str = ALL) -> DataFrame:
@@ -89,3 +88,8 @@ def peak_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekend_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue per trip on weekdays, Saturdays and Sundays."""
     return findings.weekend_comparison(DAILY.from_trips(silver_trips(spark, data_dir)))
+
+
+def findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures behind the key findings, from stored gold, overall and for each month."""
+    return findings.all_findings(stored_gold(spark, data_dir))

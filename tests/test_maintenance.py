@@ -11,11 +11,13 @@ from farelake.operators import joins
 from farelake.operators.cleaning import Rules
 from farelake.operators.enrichment import with_lineage
 from farelake.operators.metric_tables import GOLD_TABLES, stack
-from farelake.plans import audit, compaction, gold, reprocess
+from farelake.plans import audit, compaction, gate, gold, reprocess
 from farelake.plans.corrections import apply_corrections
 from farelake.plans.deliveries import LoadReport, load_deliveries, rows_per_load
 from farelake.plans.lake import Lake, run
-from farelake.plans.silver import build_silver
+from farelake.plans.repair import RepairReport, repair_quarantine
+from farelake.plans.silver import build_quarantine, build_silver
+from farelake.plans.update import UpdateReport, update_lake
 from farelake.schema import FARE
 from farelake.sources.monthly import MonthlyTable
 from tests.comparing import assert_same_rows, data_files
@@ -110,6 +112,102 @@ def test_adding_a_month_twice_adds_it_once(spark, lake, raw):
     assert stale_months(spark, lake) == set()
 
 
+def test_a_new_file_under_an_old_name_adds_to_the_month_unless_it_overwrites(spark, lake, tmp_path):
+    def add(record, **options):
+        source = spark.read.parquet(write_records(tmp_path / "month.parquet", [record]))
+        reprocess.extend_by_month(source, lake, "2025-01", **options)
+        return fares(spark, lake.silver)[5:]
+
+    assert add(trip("2025-01-05", fare=6)) == [6]
+    assert add(trip("2025-01-25", fare=7)) == [6, 7]
+    assert add(trip("2025-01-25", fare=8), overwrite=True) == [8]
+
+
+def test_a_month_from_the_files_that_bronze_was_built_from_is_not_doubled(
+    spark, lake, published_lake
+):
+    published = spark.read.parquet(str(published_lake.parent / "trips.parquet"))
+    reprocess.extend_by_month(published, lake, "2024-03")
+    assert fares(spark, lake.silver) == [1, 2, 3, 4, 4, 5]
+
+
+def test_small_edits_leave_the_other_files_of_their_month_alone(spark, lake, raw):
+    before = [data_files(path).items() for path in (lake.bronze, lake.silver)]
+    for fare in (6, 7):
+        reprocess.replace_dates(raw([trip("2024-02-20", fare=fare)]), lake, [date(2024, 2, 20)])
+    apply_corrections(raw([trip("2024-02-20", fare=8)]), lake.silver)
+    assert fares(spark, lake.silver) == [1, 2, 3, 4, 4, 8]
+    assert before[0] < data_files(lake.bronze).items()
+    assert before[1] < data_files(lake.silver).items()
+
+
+def test_resuming_after_a_compaction_keeps_corrections(spark, tmp_path, raw):
+    for day in (10, 11):
+        write_records(tmp_path / "raw" / f"{day}.parquet", [trip(f"2024-01-{day}", fare=day)])
+    source, lake = str(tmp_path / "raw"), Lake.under(str(tmp_path / "fresh"))
+    run(spark, source, lake, layers=["bronze", "silver"])
+    apply_corrections(raw([trip("2024-01-10", fare=99)]), lake.silver)
+    (january,) = compaction.compact(spark, lake.bronze)
+    assert (january.files_before, january.files_after) == (2, 1)
+    resumed = run(spark, source, lake, layers=["bronze", "silver"], resume=True)
+    assert not any(layer.rebuilt for layer in resumed) and fares(spark, lake.silver) == [11, 99]
+
+
+def test_a_refresh_keeps_merged_trips_until_silver_has_them(spark, lake, raw):
+    batch, january = raw([trip(fare=9)]), ["2024-01"]
+    gold.merge_batch(batch, "night 1", lake.gold)
+    assert gold.refresh_months(spark, lake.silver, lake.gold, january).trips == 6
+    apply_corrections(batch, lake.silver)
+    assert gold.refresh_months(spark, lake.silver, lake.gold, january, drop_merged=True).trips == 6
+    assert not gold.merge_batch(batch, "night 1", lake.gold)
+
+
+def test_updates_survive_deaths_repeats_and_rebuilds(spark, lake, raw):
+    january = files_of(lake.bronze, "2024-01"), files_of(lake.silver, "2024-01")
+    fixes = [trip("2024-02-13", fare=6, vendor=None), trip("2024-02-20", fare=-1)]
+    assert update_lake(spark, lake, reissued=raw(fixes)) == UpdateReport(2, 1, 2)
+
+    late = [trip(f"2024-02-{day}", fare=day, delivered="2024-03-01") for day in (20, 21)]
+    feed = raw(late, FEED_COLUMNS)
+    with killed_publishing("silver/_pending"), pytest.raises(Killed):
+        update_lake(spark, lake, feed)
+    reprocess.rebuild_months(spark, lake, ["2024-02"])
+    with killed_publishing("gold/_pending"), pytest.raises(Killed):
+        update_lake(spark, lake)
+    assert update_lake(spark, lake, feed, raw(fixes[::-1])) == UpdateReport(0, 0, 0)
+    assert fares(spark, lake.silver) == [1, 2, 3, 6, 21] and not stale_months(spark, lake)
+    assert (files_of(lake.bronze, "2024-01"), files_of(lake.silver, "2024-01")) == january
+
+    compaction.compact(spark, lake.bronze)
+    build_silver(spark, lake.bronze, lake.silver)
+    assert fares(spark, lake.silver) == [1, 2, 3, 6, 21]
+
+
+def test_a_gated_delivery_is_published_or_held_whole_and_once(spark, raw, tmp_path):
+    on_the_limit = [trip(fare=fare, delivered="2024-02-01") for fare in (1, 2, 3, 0)]
+    beyond = [trip(fare=fare, delivered="2024-02-02") for fare in (4, 5, 0)]
+    path = str(tmp_path / "gated")
+    with killed_publishing("pickup_month"), pytest.raises(Killed):
+        gate.gate_deliveries(raw(on_the_limit, FEED_COLUMNS), path, 25)
+    both = raw(beyond + on_the_limit, FEED_COLUMNS)
+    assert [gate.gate_deliveries(both, path, 25) for _ in range(2)] == [1, 0]
+    assert fares(spark, path) == [1, 2, 3]
+    assert_same_rows(
+        spark.read.parquet(f"{path}/{gate.WITHHELD}").select(FARE, "reason"),
+        [(0.0, "fare"), (0.0, "fare"), (4.0, "held delivery"), (5.0, "held delivery")],
+    )
+
+
+def test_a_repair_that_dies_between_its_tables_moves_each_row_once(spark, lake, tmp_path):
+    rejects = [trip(fare=6, riders=None), trip(fare=7, miles=0), trip(fare=8, miles=0, origin=9)]
+    quarantine = str(tmp_path / "quarantine")
+    build_quarantine(spark, write_records(tmp_path / "rejects.parquet", rejects), quarantine)
+    with killed_publishing("quarantine/_pending"), pytest.raises(Killed):
+        repair_quarantine(spark, lake.silver, quarantine)
+    assert repair_quarantine(spark, lake.silver, quarantine) == RepairReport(0, 0.0, 1)
+    assert (fares(spark, lake.silver), fares(spark, quarantine)) == ([1, 2, 3, 4, 4, 6, 7], [8])
+
+
 def test_edits_follow_the_rules_and_months_that_silver_has(spark, lake, raw):
     build_silver(spark, lake.bronze, lake.silver, Rules(fare_dollars=(3, 10)))
     source = raw([trip("2024-03-05", fare=6), trip("2024-03-06", fare=60)])
