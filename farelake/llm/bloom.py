@@ -50,7 +50,7 @@ def _entries(keys: np.ndarray, level: int, n_words: np.ndarray | int) -> tuple[n
 
 
 def build_shard(keys: np.ndarray, levels: np.ndarray, bits_per_entry: int) -> np.ndarray:
-    """The words of a filter for these keys, sized by its entries so that its error rate is fixed."""
+    """The words of a filter for these keys, sized by its entries for a fixed error rate."""
     words = np.zeros(int(levels.sum(dtype=np.int64)) * bits_per_entry // 64 + 1, np.uint64)
     for level in range(1, int(levels.max(initial=0)) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]

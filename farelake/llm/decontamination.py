@@ -22,12 +22,14 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farelake.llm.arrays import Batches, in_portions, nested, offsets_of, portions, ranges
 from farelake.llm.tables import KEY, KEY_SCHEMA, dealt_out, keyed_rows, keyed_texts, store
 from farelake.llm.words import ALPHANUMERIC, SPANS_TYPE, Words, as_bytes, window_hashes
 
 _FINDINGS = f"n_words long, n_hit long, spans {SPANS_TYPE}, item_ids array<string>"
+_ITEMS = StructType().add("item_id", "string").add("text", "string")
 _CANDIDATES_AT_ONCE = 1 << 17
 
 
@@ -77,7 +79,9 @@ class _Windows:
             items = words.text_of(starts)
             sizes = lengths[items] - width + 1
             n_shingles = np.where(widths == width, words.counts - width + 1, 0)
-            shingles = np.unique(window_hashes(hashes, width)[ranges(words.bounds[:-1], n_shingles)])
+            shingles = np.unique(
+                window_hashes(hashes, width)[ranges(words.bounds[:-1], n_shingles)]
+            )
             numbers, places = _lookup(pd.Index(shingles), hashes, width), np.arange(sizes.max())
             tokens = numbers.take(starts[:, None] + places, mode="clip")
             tokens[places >= sizes[:, None]] = -1
@@ -95,7 +99,9 @@ class _PrefixIndex:
         tokens = windows.tokens
         self._sizes = (tokens >= 0).sum(axis=1)
         self._required = np.maximum(np.ceil(containment * self._sizes - 1e-9), 1).astype(int)
-        self._by_rarity = np.argsort(np.where(tokens < 0, np.inf, frequencies[tokens]), kind="stable")
+        self._by_rarity = np.argsort(
+            np.where(tokens < 0, np.inf, frequencies[tokens]), kind="stable"
+        )
         self.lengths = self._sizes + windows.width - 1
 
         prefix_sizes = self._sizes - self._required + 1
@@ -122,7 +128,9 @@ class _PrefixIndex:
         start = matches - self._by_rarity[window, rank]
 
         # Length bound: the text must have room for the whole window around the match.
-        fits = (start >= words.bounds[text]) & (start + self.lengths[window] <= words.bounds[text + 1])
+        fits = (start >= words.bounds[text]) & (
+            start + self.lengths[window] <= words.bounds[text + 1]
+        )
         window, rank, start = window[fits], rank[fits], start[fits]
 
         # Positional bound: counted from its rarest shared token, a stretch can share only the
@@ -155,7 +163,9 @@ def _corpus_frequencies(texts: DataFrame, sets: list[_Windows]) -> list[np.ndarr
                 np.add.at(total, found[at[words.text_of(at) == words.text_of(at + width - 1)]], 1)
         for width, total in totals.items():
             seen = np.flatnonzero(total)
-            yield pa.record_batch({"width": np.full_like(seen, width), "token": seen, "n": total[seen]})
+            yield pa.record_batch(
+                {"width": np.full_like(seen, width), "token": seen, "n": total[seen]}
+            )
 
     counts = texts.select("text").mapInArrow(count, "width long, token long, n long")
     summed = counts.groupBy("width", "token").agg(F.sum("n").alias("n")).toArrow()
@@ -177,7 +187,9 @@ def _findings(batch: pa.RecordBatch, indexes: list[_PrefixIndex], ids: pa.Array)
         offsets = index.windows.item_offsets
         for window, start in index.occurrences(words, hashes):
             np.maximum.at(reach, start, start + index.lengths[window])
-            text, window = divmod(np.unique(words.text_of(start) * len(offsets) + window), len(offsets))
+            text, window = divmod(
+                np.unique(words.text_of(start) * len(offsets) + window), len(offsets)
+            )
             sizes = offsets[window + 1] - offsets[window]
             for some in portions(sizes, _CANDIDATES_AT_ONCE):
                 items = index.windows.items[ranges(offsets[window[some]], sizes[some])]
@@ -197,7 +209,9 @@ def _findings(batch: pa.RecordBatch, indexes: list[_PrefixIndex], ids: pa.Array)
     )
 
 
-def _search(texts: DataFrame, searched: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
+def _search(
+    texts: DataFrame, searched: DataFrame, items: pa.Table, matching: Matching
+) -> DataFrame:
     """Look for one slice of the benchmark in `searched`: the `texts` with their findings so far."""
     sets = list(_Windows.of(Words.of(as_bytes(items["text"]), ALPHANUMERIC), matching))
     ranked = list(zip(map(vars, sets), _corpus_frequencies(texts, sets)))
@@ -219,7 +233,7 @@ def _search(texts: DataFrame, searched: DataFrame, items: pa.Table, matching: Ma
 
 def _slices(benchmark: DataFrame, slice_bytes: int) -> Iterator[pa.Table]:
     """The distinct items in tables of at most `slice_bytes` of text, plus their longest item."""
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()
+    items = benchmark.select("item_id", "text").to(_ITEMS).distinct()
     size, n_slices = F.coalesce(F.octet_length("text"), F.lit(0)), 1
     while True:
         number = dealt_out(n_slices, "item_id", "text")
@@ -230,7 +244,9 @@ def _slices(benchmark: DataFrame, slice_bytes: int) -> Iterator[pa.Table]:
         n_slices = math.ceil(n_slices * largest / slice_bytes)
 
 
-def _report(docs: DataFrame, benchmark: DataFrame, matching: Matching, slice_bytes: int) -> DataFrame:
+def _report(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching, slice_bytes: int
+) -> DataFrame:
     texts, report = keyed_texts(docs), None
     nothing = {"spans": F.array().cast(SPANS_TYPE), "item_ids": F.array().cast("array<string>")}
     for items in _slices(benchmark, slice_bytes):
@@ -244,7 +260,10 @@ def _report(docs: DataFrame, benchmark: DataFrame, matching: Matching, slice_byt
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), slice_bytes: int = 1 << 23
+    docs: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    slice_bytes: int = 1 << 23,
 ) -> DataFrame:
     """For each row of `docs`, the words that lie in occurrences of windows of `benchmark` items.
 
@@ -261,7 +280,10 @@ def find_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), slice_bytes: int = 1 << 23
+    docs: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    slice_bytes: int = 1 << 23,
 ) -> DataFrame:
     """The rows of `docs` in which `find_contamination` hits no word."""
     hit = _report(docs, benchmark, matching, slice_bytes).where(F.col("n_hit") > 0)

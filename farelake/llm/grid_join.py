@@ -131,7 +131,9 @@ def close_block_pairs(blocks: DataFrame, n_axes: int, epsilon: float) -> DataFra
     gaps = F.zip_with(above, below, lambda up, down: F.greatest(up, down, F.lit(0.0)))
     is_close = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap) <= epsilon**2
 
-    pairs = blocks.sparkSession.range(1).select(F.col("id").alias("one"), F.col("id").alias("other"))
+    pairs = blocks.sparkSession.range(1).select(
+        F.col("id").alias("one"), F.col("id").alias("other")
+    )
     for width in reversed(widths):
         boxes = blocks.groupBy(F.floor(F.col("block") / width)).agg(low, high)
         for side in ("one", "other"):
@@ -149,7 +151,9 @@ def close_intervals(
 ) -> Iterator[tuple[slice, slice]]:
     """The short intervals within `one` and `other` whose boxes are at most `epsilon` apart."""
     first, second = points[one], points[other]
-    gaps = np.maximum(first.min(axis=0) - second.max(axis=0), second.min(axis=0) - first.max(axis=0))
+    gaps = np.maximum(
+        first.min(axis=0) - second.max(axis=0), second.min(axis=0) - first.max(axis=0)
+    )
     if np.linalg.norm(np.maximum(gaps, 0)) > epsilon:
         return
     if max(len(first), len(second)) <= _LEAF_VECTORS:
@@ -169,7 +173,9 @@ def _epsilon(min_cosine: float) -> float:
 
 def _join_blocks(blocks: pa.Table, axes: np.ndarray, min_cosine: float) -> pa.Table:
     """For one block or two: how many rows each vector links to, and its root among them."""
-    nodes, n_copies, content = (b"".join(blocks[name].to_pylist()) for name in ("node", "n_copies", "vector"))
+    nodes, n_copies, content = (
+        b"".join(blocks[name].to_pylist()) for name in ("node", "n_copies", "vector")
+    )
     nodes, n_copies = np.frombuffer(nodes, np.int64), np.frombuffer(n_copies, np.int64)
     stored = np.frombuffer(content, f"f{len(content) // len(nodes) // len(axes)}")
     vectors, squares = _rescaled(stored.reshape(len(nodes), -1))
@@ -186,7 +192,9 @@ def _join_blocks(blocks: pa.Table, axes: np.ndarray, min_cosine: float) -> pa.Ta
         rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
         near, rows, columns = near[np.ix_(rows, columns)], rows + one.start, columns + other.start
         # Normalising rounds, so the vectors as they came decide.
-        cosines = vectors[rows] @ vectors[columns].T / np.sqrt(np.outer(squares[rows], squares[columns]))
+        cosines = vectors[rows] @ vectors[columns].T / np.sqrt(
+            np.outer(squares[rows], squares[columns])
+        )
         left, right = np.nonzero(near & (cosines >= min_cosine))
         left, right = rows[left], columns[right]
         np.add.at(n_links, left, n_copies[right])
@@ -199,7 +207,9 @@ def _matches(
     vectors: DataFrame, min_cosine: float, n_axes: int, block_size: int, keep: Keep
 ) -> DataFrame:
     axes, epsilon = principal_axes(vectors, n_axes), _epsilon(min_cosine)
-    blocks = grid_blocks(vectors.select("node", "n_copies", "vector"), axes, epsilon, block_size, keep)
+    blocks = grid_blocks(
+        vectors.select("node", "n_copies", "vector"), axes, epsilon, block_size, keep
+    )
     pairs = close_block_pairs(blocks, axes.shape[1], epsilon)
     sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("one", "other"))))
     filled = sides.join(blocks.drop("low", "high"), "block").groupBy("one", "other")
@@ -243,7 +253,9 @@ def near_duplicate_groups(
         degrees = matches.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         n_links = (F.zeroifnull("n_links") + F.col("n_copies") - 1).alias("n_links")
         linked = nodes.join(labels, "node").join(degrees, "node", "left")
-        linked = store(linked.select("vector", n_links, "component_id").where("n_links > 0").coalesce(tasks))
+        linked = store(
+            linked.select("vector", n_links, "component_id").where("n_links > 0").coalesce(tasks)
+        )
     return rows.join(linked, "vector", "left").select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),

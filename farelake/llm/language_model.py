@@ -147,8 +147,10 @@ def _build_shard(batches: Batches, settings: Settings) -> pa.RecordBatch:
     )
 
 
-def train(docs: DataFrame, settings: Settings = Settings(), shard_bytes: int = 1 << 24) -> BloomModel:
-    """Count the n-grams of all `docs` into a filter with a shard per `shard_bytes` of text and order.
+def train(
+    docs: DataFrame, settings: Settings = Settings(), shard_bytes: int = 1 << 24
+) -> BloomModel:
+    """Count all n-grams of `docs` into a filter with `order` shards per `shard_bytes` of text.
 
     A null or empty text is an end mark alone, and repeated rows count each time. An empty table
     gives a model that knows nothing and gives every token the probability 1.
@@ -184,7 +186,8 @@ class _Scorer:
         places, distinct = pd.factorize(keys.ravel())
         typical = bloom.typical_counts(self._settings.base)[probe(distinct)]
         counts = np.where(distinct == 0, 0, typical)[places].reshape(keys.shape)
-        probabilities, prior = (counts[0, 1:] + 1) / self._denominator, self._settings.prior_strength
+        probabilities = (counts[0, 1:] + 1) / self._denominator
+        prior = self._settings.prior_strength
         for (shorter, longer), ngrams in zip(pairwise(counts), keys[1:]):
             context = np.where(ngrams[1:] == 0, 0, shorter[:-1])
             # No n-gram is more frequent than its parts, which cancels many false positives.
@@ -210,7 +213,9 @@ class _Scorer:
         )
 
 
-def _score_by_broadcast(texts: DataFrame, model: BloomModel, scorer: Callable[[], _Scorer]) -> DataFrame:
+def _score_by_broadcast(
+    texts: DataFrame, model: BloomModel, scorer: Callable[[], _Scorer]
+) -> DataFrame:
     sizes = np.ones(model.n_shards, np.int64)
     for shard, n_bytes in model.shards.select("shard", "n_bytes").collect():
         sizes[shard] = n_bytes // 8
@@ -311,7 +316,9 @@ def score(docs: DataFrame, model: BloomModel, max_broadcast_bytes: int = 1 << 27
 
     rare = scores.select("row", F.explode("rare").alias("token"))
     known = rare.join(model.vocabulary().where(~is_frequent), "token").groupBy("row")
-    known = known.agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
+    known = known.agg(
+        F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare")
+    )
     log_counts = F.col("log_counts") + F.zeroifnull("log_rare")
     return scores.join(known, "row", "left").select(
         "doc_id",

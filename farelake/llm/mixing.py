@@ -85,7 +85,9 @@ def train_classifier(
         examples = keep(examples.repartition(spark.sparkContext.defaultParallelism))
         sizes = dict(sorted(examples.groupBy("domain").count().collect()))
         names = [f"weight_{number}" for number in range(len(sizes))]
-        tallies = (F.count_if(F.col("domain") == each).alias(name) for each, name in zip(sizes, names))
+        tallies = (
+            F.count_if(F.col("domain") == each).alias(name) for each, name in zip(sizes, names)
+        )
         words = examples.select("domain", F.explode(_words("text")).alias("word"))
         counts = words.groupBy("word").agg(F.count("*").alias("n"), *tallies)
         counts = keep(counts.orderBy(F.desc("n"), "word").limit(vocabulary_size))
@@ -112,7 +114,9 @@ def predict_memberships(docs: DataFrame, classifier: DomainClassifier) -> Member
         *KEY, "doc_id", F.posexplode_outer(_words("text")).alias("place", "word")
     )
     # The weights have at most `vocabulary_size` rows.
-    weighed = words.join(F.broadcast(classifier.weights.withColumn("known", F.lit(1))), "word", "left")
+    weighed = words.join(
+        F.broadcast(classifier.weights.withColumn("known", F.lit(1))), "word", "left"
+    )
     n_rows = F.count_if(F.zeroifnull("place") == 0)
     damping = n_rows * F.sqrt(F.greatest(F.count("known") / n_rows, F.lit(1)))
     logits = [
@@ -133,11 +137,17 @@ def predict_memberships(docs: DataFrame, classifier: DomainClassifier) -> Member
     return Memberships(documents, dict(zip(classifier.domains, tokens)))
 
 
-def _expected_tokens(documents: DataFrame, n_domains: int, rates: list[Column]) -> list[list[float]]:
+def _expected_tokens(
+    documents: DataFrame, n_domains: int, rates: list[Column]
+) -> list[list[float]]:
     """Each domain's total under each of several candidate `rates`, in one pass."""
-    taken = {f"taken_{at}": rate * F.col("n_rows") * F.col("n_tokens") for at, rate in enumerate(rates)}
+    taken = {
+        f"taken_{at}": rate * F.col("n_rows") * F.col("n_tokens") for at, rate in enumerate(rates)
+    }
     totals = (
-        F.array(*(F.zeroifnull(F.sum(F.col(name) * F.col(f"share_{at}"))) for at in range(n_domains)))
+        F.array(
+            *(F.zeroifnull(F.sum(F.col(name) * F.col(f"share_{at}"))) for at in range(n_domains))
+        )
         for name in taken
     )
     return list(documents.withColumns(taken).agg(*totals).first())
@@ -218,7 +228,7 @@ def tempered_mixture(
 
 
 def draw_copies(mixture: Mixture, seed: int = 0) -> DataFrame:
-    """The mixture's rates with `n_copies`: the rate, rounded up or down so that it is met on average."""
+    """The mixture's rates with `n_copies`: the rate, rounded up or down without bias."""
     return mixture.rates.withColumn("n_copies", F.floor(F.col("rate") + uniform(*KEY, F.lit(seed))))
 
 

@@ -169,7 +169,9 @@ def _tokenised_shards(
     doc_ids, tokens, n_tokens = [], [], 0
     for batch in in_portions(batches):
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            body = (encoding.encode_to_numpy(part, disallowed_special=()) for part in _passages(text))
+            body = (
+                encoding.encode_to_numpy(part, disallowed_special=()) for part in _passages(text)
+            )
             doc_ids.append(doc_id)
             tokens.append(np.concatenate((*body, end), dtype=id_type))
             n_tokens += len(tokens[-1])
@@ -252,7 +254,9 @@ def _read_shard(folder: str, name: str) -> Batches:
             "n_tokens": ends[segments[1:] - 1],
             "doc_ids": nested(segments, pa.array(layout["doc_ids"], mask=~layout["has_doc_id"])),
             "doc_offsets": nested(segments, layout["doc_offsets"]),
-            "cu_seqlens": nested(segments + np.arange(n_rows + 1), np.insert(ends, segments[:-1], 0)),
+            "cu_seqlens": nested(
+                segments + np.arange(n_rows + 1), np.insert(ends, segments[:-1], 0)
+            ),
         }
     )
     step = max(1, _TOKENS_PER_BATCH // length)

@@ -93,7 +93,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(5).eqNullSafe(0)
     model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted
+    )
 
 
 def language_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +124,6 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's links at a cosine of 0.95 or more, its group, and whether it leads the group."""
+    """Each vector's links at a cosine of 0.95 or more, its group, and whether it is kept."""
     groups = grid_join.near_duplicate_groups(read_table(spark, data_dir, "embeddings"))
     return groups.withColumn("kept", F.equal_null("vec_id", "component_id"))

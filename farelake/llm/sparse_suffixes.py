@@ -70,7 +70,11 @@ def _extend_matches(suffixes: pa.Table, min_words: int) -> pa.Table:
         left[matched] = to_left
         right[matched & (right == 0)] = min_words - to_left
     places = suffixes["start"].to_numpy() + lead
-    spans = {**{name: suffixes[name] for name in KEY}, "start": places - left, "end": places + right}
+    spans = {
+        **{name: suffixes[name] for name in KEY},
+        "start": places - left,
+        "end": places + right,
+    }
     return pa.table(spans).filter(right > 0)
 
 

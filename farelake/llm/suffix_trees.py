@@ -98,7 +98,10 @@ def assign_subtrees(suffixes: DataFrame, max_leaves: int, keep: Keep) -> DataFra
             changes = {"depth": F.when(is_crowded, deeper).otherwise(F.col("depth"))}
         else:
             part = F.pmod(F.xxhash64(*KEY, "start"), F.ceil(F.col("count") / max_leaves))
-            changes = {"part": F.coalesce(part, F.lit(0)), "repeated": F.col("repeated") | is_crowded}
+            changes = {
+                "part": F.coalesce(part, F.lit(0)),
+                "repeated": F.col("repeated") | is_crowded,
+            }
         lookup = broadcast_if_small(crowded, n_crowded)
         joined = suffixes.join(lookup, prefix == F.col("crowded"), "left")
         suffixes = joined.withColumns(changes).drop("crowded", "count")
@@ -155,4 +158,6 @@ def find_repeats(docs: DataFrame, min_words: int = 35, group_leaves: int = 300_0
         group = dealt_out(task_count(spark, n_leaves, group_leaves), "prefix", "part")
         subtrees = assign_subtrees(suffixes, max(1, group_leaves // 3), keep)
         groups = subtrees.withColumn("group", group).drop("prefix", "part").groupBy("group")
-        return store(groups.applyInArrow(lambda rows: _maximal_repeats(rows, min_words), SPAN_SCHEMA))
+        return store(
+            groups.applyInArrow(lambda rows: _maximal_repeats(rows, min_words), SPAN_SCHEMA)
+        )

@@ -19,7 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.arrays import Batches, in_portions, nested
-from farelake.llm.tables import KEY, Keep, bounded_sample, dealt_out, keyed_rows, keyed_texts, store, workspace
+from farelake.llm.tables import (
+    KEY,
+    Keep,
+    bounded_sample,
+    dealt_out,
+    keyed_rows,
+    keyed_texts,
+    store,
+    workspace,
+)
 from farelake.llm.toxicity_features import (
     FEATURES,
     LEXICON_SCHEMA,
@@ -110,9 +119,13 @@ def _with_features(texts: DataFrame, lexicons: list[pa.Table]) -> DataFrame:
                 rows = batch.filter(folds == fold)
                 values = dense_features(rows["text"], shared.value[fold])
                 offsets = len(FEATURES) * np.arange(len(rows) + 1)
-                yield rows.drop_columns("text").append_column("values", nested(offsets, values.ravel()))
+                yield rows.drop_columns("text").append_column(
+                    "values", nested(offsets, values.ravel())
+                )
 
-    described = texts.mapInArrow(describe, f"{texts.drop('text').schema.toDDL()}, values array<double>")
+    described = texts.mapInArrow(
+        describe, f"{texts.drop('text').schema.toDDL()}, values array<double>"
+    )
     return described.withColumn("features", array_to_vector("values"))
 
 
@@ -121,7 +134,11 @@ def _with_raw_scores(described: DataFrame, trees: GBTClassificationModel) -> Dat
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, n_trees: int = 16, depth: int = 2
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 20_000,
+    n_trees: int = 16,
+    depth: int = 2,
 ) -> ToxicityModel:
     """Fit on the `docs` of at most `max_examples` rows of `labels` (`doc_id`, `toxic` as 0 or 1).
 

@@ -23,7 +23,17 @@ SECOND_PERSON = """
     you your yours yourself you're du dich dir dein deine euch tu toi vous votre tú usted ustedes
 """.split()
 # Digits and signs that are typed in place of letters.
-LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+LOOKALIKES = {
+    "0": "o",
+    "1": "i",
+    "3": "e",
+    "4": "a",
+    "5": "s",
+    "7": "t",
+    "@": "a",
+    "$": "s",
+    "!": "i",
+}
 
 LEXICONS = ("seed", "likely_word", "sure_word", "likely_stem", "sure_stem")
 FEATURES = (
@@ -90,7 +100,7 @@ class Tokens:
         return cls(len(texts), owners[real], kinds[real], spellings, words, _flags(disguised))
 
     def terms(self) -> Iterator[tuple[str, pa.Array]]:
-        """What a lexicon can list: the words, then their stems, with a mark for the kind of term."""
+        """What a lexicon can list: the words, then their stems, each kind with its own mark."""
         yield "=", self.words
         for length in _STEM_LENGTHS:
             yield str(length), pc.utf8_slice_codeunits(self.words, 0, length)
@@ -110,7 +120,9 @@ class Tokens:
         return tokens[np.unique(self.owners[tokens] << 32 | words, return_index=True)[1]]
 
 
-def count_terms(texts: pa.Array, classes: np.ndarray, n_classes: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+def count_terms(
+    texts: pa.Array, classes: np.ndarray, n_classes: int
+) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """Terms and, in a row for each class, how many distinct words of its texts have each term."""
     tokens = Tokens.of(texts)
     once = tokens.distinct(np.arange(len(tokens.kinds)))
@@ -168,7 +180,9 @@ def dense_features(texts: pa.Array, lexicon: pa.Table) -> np.ndarray:
         together = tokens.owners[nearest] == tokens.owners[hits]
         np.maximum.at(closeness, tokens.owners[hits], together / np.maximum(abs(nearest - hits), 1))
 
-    shouted = pc.and_(pc.ascii_is_upper(tokens.spellings), pc.greater(pc.binary_length(tokens.words), 2))
+    shouted = pc.and_(
+        pc.ascii_is_upper(tokens.spellings), pc.greater(pc.binary_length(tokens.words), 2)
+    )
     columns["shouting_rate"] = tokens.per_text(tokens.where(_flags(shouted))) / n_words
     columns["obfuscation_rate"] = tokens.per_text(tokens.where(tokens.disguised)) / n_words
     rates = _byte_rates(texts, string.ascii_uppercase, string.punctuation, "!?")

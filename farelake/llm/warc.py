@@ -92,7 +92,9 @@ def _revisits(pages: DataFrame, min_bytes: int, keep: Keep) -> DataFrame:
     large = pages.where(F.length("payload") >= min_bytes)
     digests = keep(large.select(*KEY, "page_id", "digest"))
     tasks = task_count(pages.sparkSession, digests.count(), _PAGES_PER_TASK)
-    groups = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
+    groups = digests.groupBy("digest").agg(
+        F.min("page_id").alias("refers_to"), F.count("*").alias("n")
+    )
     # Stored, so that Spark can split the partition of a payload that very many pages share.
     originals = keep(groups.where((F.col("n") > 1) & F.isnotnull("refers_to")).coalesce(tasks))
     later = digests.join(originals, "digest").where(~F.equal_null("page_id", "refers_to"))

@@ -65,7 +65,9 @@ class Words:
         eight_bytes = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
 
         def piece(which: np.ndarray | slice, at: int) -> np.ndarray:
-            return eight_bytes[self.starts[which] + at] & _LOW_BYTES[np.minimum(sizes[which] - at, 8)]
+            return eight_bytes[self.starts[which] + at] & _LOW_BYTES[
+                np.minimum(sizes[which] - at, 8)
+            ]
 
         hashes = mix(chain(sizes.view(np.uint64), piece(slice(None), 0)))
         longer = np.flatnonzero(sizes > 8)
@@ -77,7 +79,7 @@ class Words:
         return hashes
 
     def locate(self, spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and ends of each text's `SPANS_TYPE` (or null) in the numbering of all words."""
+        """The starts and ends of each text's spans, if any, in the numbering of all words."""
         first = np.repeat(self.bounds[:-1], spans.value_lengths().fill_null(0).to_numpy())
         starts, ends = spans.flatten().flatten()
         return first + starts.to_numpy(), first + ends.to_numpy()
