@@ -10,13 +10,14 @@ No link is lost. Equal fingerprints are collapsed first, a crowded bucket is spl
 same principle to the bits that its key leaves free, and tasks emit spanning forests, not pairs.
 """
 
+import json
 from functools import partial
 from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.llm.arrays import Batches, in_portions, portions, ranges, run_offsets
@@ -111,12 +112,17 @@ def _spanning_links(entries: pa.Table, max_distance: int) -> pa.Table:
     return pa.table({"left": prints[linked], "right": prints[roots[linked]]})
 
 
+def _literal(values: list, data_type: str) -> Column:
+    """A list as one constant; `lit` would call the JVM for each of thousands of values."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
 def _into_buckets(entries: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
     """One entry for each layout of the bits that an entry had left `free`; `masks` lists these."""
     layouts = [ring_layouts(mask, max_distance) for mask in masks]
     starts = F.lit([start for start, _ in layouts[0]])
-    finer = F.lit([[free for _, free in each] for each in layouts]).cast("array<array<long>>")
-    of_entry = F.map_from_arrays(F.lit(masks).cast("array<long>"), finer)[F.col("free")]
+    finer = _literal([[free for _, free in each] for each in layouts], "array<array<long>>")
+    of_entry = F.map_from_arrays(_literal(masks, "array<long>"), finer)[F.col("free")]
     split = entries.select("node", "start", F.posexplode(of_entry).alias("layout", "free"))
     # The chain that a pair must pass stays the one around the whole fingerprint.
     start = F.coalesce("start", starts[F.col("layout")])
@@ -125,7 +131,7 @@ def _into_buckets(entries: DataFrame, masks: list[int], max_distance: int) -> Da
 
 
 def hamming_links(prints: DataFrame, max_distance: int, bucket_size: int, keep: Keep) -> DataFrame:
-    """Enough links `left`, `right` to connect all distinct values of `node` that are close."""
+    """Links `left`, `right` with the same components as all close pairs of the values `node`."""
     spark = prints.sparkSession
     pending = prints.select(
         "node", F.lit(None).cast("int").alias("start"), F.lit(_ALL_BITS).cast("long").alias("free")

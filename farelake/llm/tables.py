@@ -1,7 +1,9 @@
 """Working tables in the shared folder, and keys that lead from a result back to its input row."""
 
 import math
+import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -17,6 +19,8 @@ KEY = ["key_id", "key_hash"]
 KEY_SCHEMA = "key_id long, key_hash long"
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_EARLIER_SETTINGS: dict[SparkSession, list[str]] = defaultdict(list)
+_LOCK = threading.Lock()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,16 +70,24 @@ def bounded_sample(rows: DataFrame, size: int, *columns: str) -> DataFrame:
     return likely.orderBy(uniform(*columns)).limit(size)
 
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
-    spark = rows.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLES)
-    # Nothing reads the shuffle files behind a written table again, so they can go right away.
-    spark.conf.set(_FREE_SHUFFLES, "true")
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop a query's shuffle files when it ends. The last thread out undoes that."""
+    with _LOCK:
+        _EARLIER_SETTINGS[spark].append(spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path)
+        yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        with _LOCK:
+            spark.conf.set(_FREE_SHUFFLES, _EARLIER_SETTINGS[spark].pop())
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    # Nothing reads the shuffle files behind a written table again.
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def store(rows: DataFrame) -> DataFrame:
