@@ -131,9 +131,7 @@ def close_block_pairs(blocks: DataFrame, n_axes: int, epsilon: float) -> DataFra
     gaps = F.zip_with(above, below, lambda up, down: F.greatest(up, down, F.lit(0.0)))
     is_close = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap) <= epsilon**2
 
-    pairs = blocks.sparkSession.range(1).select(
-        F.col("id").alias("one"), F.col("id").alias("other")
-    )
+    pairs = blocks.sparkSession.range(1).select("id", "id").toDF("one", "other")
     for width in reversed(widths):
         boxes = blocks.groupBy(F.floor(F.col("block") / width)).agg(low, high)
         for side in ("one", "other"):
@@ -192,9 +190,8 @@ def _join_blocks(blocks: pa.Table, axes: np.ndarray, min_cosine: float) -> pa.Ta
         rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
         near, rows, columns = near[np.ix_(rows, columns)], rows + one.start, columns + other.start
         # Normalising rounds, so the vectors as they came decide.
-        cosines = vectors[rows] @ vectors[columns].T / np.sqrt(
-            np.outer(squares[rows], squares[columns])
-        )
+        norms = np.sqrt(np.outer(squares[rows], squares[columns]))
+        cosines = vectors[rows] @ vectors[columns].T / norms
         left, right = np.nonzero(near & (cosines >= min_cosine))
         left, right = rows[left], columns[right]
         np.add.at(n_links, left, n_copies[right])

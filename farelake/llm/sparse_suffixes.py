@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.arrays import Batches, has_twin, in_portions
+from farelake.llm.arrays import BATCH_BYTES, Batches, has_twin, in_portions, portions
 from farelake.llm.repeats import SPAN_SCHEMA, Minimisers, addresses, with_lone_minimisers
 from farelake.llm.tables import KEY, KEY_SCHEMA, Keep, dealt_out, store, task_count, workspace
 from farelake.llm.words import Words, as_bytes, window_hashes
@@ -28,15 +28,14 @@ def _sampled_suffixes(batches: Batches, min_words: int) -> Batches:
         words = Words.of(as_bytes(batch["text"]))
         shared = Minimisers.of(words, words.hashes(), min_words).shared(words, batch["lone"])
         last = shared.first + shared.n_windows + min_words - 2
-        extents = map(slice, words.starts[shared.first].tolist(), words.ends[last].tolist())
-        yield pa.record_batch(
-            {
-                **addresses(batch, words, shared.first),
-                "gram": shared.grams,
-                "lead": (shared.places - shared.first).astype(np.int32),
-                "context": pa.array([words.data[extent] for extent in extents], pa.binary()),
-            }
-        )
+        begins, ends = words.starts[shared.first], words.ends[last]
+        lead = (shared.places - shared.first).astype(np.int32)
+        columns = {**addresses(batch, words, shared.first), "gram": shared.grams, "lead": lead}
+        # In a periodic text every word is a minimiser, so its contexts far outweigh it.
+        for some in portions(ends - begins, 4 * BATCH_BYTES):
+            extents = map(slice, begins[some].tolist(), ends[some].tolist())
+            contexts = pa.array([words.data[extent] for extent in extents], pa.binary())
+            yield pa.record_batch(columns)[some].append_column("context", contexts)
 
 
 class _SortedSuffixes:
