@@ -75,7 +75,7 @@ class PartitionedTable(Store):
     def read(self, values: Values | None = None) -> DataFrame:
         """The table's rows, or those of some partitions, which alone are then listed and read."""
         if values is None:
-            return self._scan([])
+            return self._scan([""])
         values = list(values)
         present = set(self._folders()).intersection(map(self.folder, values))
         return self._scan(present).where(self.among(values))
@@ -88,7 +88,7 @@ class PartitionedTable(Store):
 
     def read_files(self, files: Collection[str]) -> DataFrame:
         """All rows of some values of `stored_file`."""
-        return self._scan(files).where(F.lit(bool(files)))
+        return self._scan(files)
 
     def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Make `rows` the whole table. The old schema, notes and side tables go too."""
@@ -162,11 +162,11 @@ class PartitionedTable(Store):
             first_draft.delete()
 
     def _scan(self, entries: Collection[str]) -> DataFrame:
-        """The rows of some folders or files, or of the whole table if none is named."""
+        """The rows of some folders or files, which are named from the table's root."""
         schema = self.schema()
         if schema is None:
             raise FileNotFoundError(f"no table is stored at {self.path}")
-        paths = [f"{self.path}/{entry}" for entry in sorted(entries)] or [self.path]
+        paths = [f"{self.path}/{entry}" for entry in sorted(entries)]
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
         return rows.select(*map(quoted, schema.names))
 

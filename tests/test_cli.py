@@ -46,6 +46,27 @@ def test_a_lake_is_built_maintained_and_reported_on(call, tmp_path):
     call(f"stream gold --source {source('live', trip(fare=128))} --checkpoint {tmp_path}/c {lake}")
     assert revenue() == "253"
     assert "top_zones" in call(f"report all {lake}")
+    assert "top_zone_lead" in call(f"report findings {lake}")
+    assert "2024-03" in call(f"report available_months {lake}")
+    assert "Sunday" in call(f"report weekend_comparison --month 2024-03 {lake}")
+    assert "trips" in call(f"report hourly_volume {lake}") + call(f"report peak_ratio {lake}")
+
+
+def test_deliveries_are_gated_repaired_updated_and_published(spark, call, awkward_dir, tmp_path):
+    def source(name, *records):
+        return write_records(tmp_path / f"{name}.parquet", records, FEED_COLUMNS)
+
+    lake = f"--lake {tmp_path}/lake"
+    raw = source("raw", trip(fare=1), trip(fare=2, riders=0, vendor=2))
+    call(f"run --raw {raw} {lake}")
+    call(f"update --reissued {source('fix', trip(fare=4))} {lake}")
+    call(f"quarantine {tmp_path}/rejects --source {raw}")
+    call(f"repair {tmp_path}/rejects {lake}")
+    call(f"gate --source {source('feed', trip(fare=8, delivered='2024-02-01'))} {lake}")
+    assert "published" in call(f"check deliveries {lake}")
+    call(f"publish-star {tmp_path}/star --zones {awkward_dir}/zone_lookup.parquet {lake}")
+    facts = spark.read.parquet(f"{tmp_path}/star/trips").collect()
+    assert sorted(fact.fare_amount for fact in facts) == [2, 4, 8]
 
 
 def test_single_layers_run_with_their_own_rules_and_locations(spark, call, tmp_path):
