@@ -67,6 +67,7 @@ class Mixture:
     """Each distinct document's `posteriors` and `rate`, and the tokens these give each domain."""
 
     rates: DataFrame
+    target_tokens: dict[str, float]
     expected_tokens: dict[str, float]
     n_passes: int
 
@@ -153,15 +154,20 @@ def _expected_tokens(
     return list(documents.withColumns(taken).agg(*totals).first())
 
 
-def tempered_targets(
-    tokens: Mapping[str, float], exponent: float = 0.7, top_rate: float = 0.95
-) -> dict[str, float]:
-    """Targets in proportion to `tokens ** exponent`, which favours small domains.
+def tempered_weights(tokens: Mapping[str, float], exponent: float = 0.7) -> dict[str, float]:
+    """Weights that grow more slowly than the domains' sizes, and so favour the small ones."""
+    return {domain: size**exponent if size else 0.0 for domain, size in tokens.items()}
 
-    They are as large as they can be with no domain taken at more than `top_rate` on average.
-    """
-    scale = top_rate * min((size ** (1 - exponent) for size in tokens.values() if size), default=0)
-    return {domain: scale * size**exponent if size else 0.0 for domain, size in tokens.items()}
+
+def largest_targets(
+    tokens: Mapping[str, float], weights: Mapping[str, float], top_rate: float = 0.95
+) -> dict[str, float]:
+    """The most tokens in proportion to `weights` with no domain taken at over `top_rate`."""
+    wanted = {domain: weight for domain, weight in weights.items() if weight}
+    if absent := [domain for domain in wanted if not tokens.get(domain)]:
+        raise ValueError(f"the corpus has no tokens of {absent}")
+    scale = top_rate * min((tokens[domain] / wanted[domain] for domain in wanted), default=0)
+    return {domain: scale * wanted.get(domain, 0.0) for domain in tokens}
 
 
 def fit_rates(
@@ -209,22 +215,28 @@ def fit_rates(
         shares = F.array(*(f"share_{at}" for at in range(len(sizes)))).cast("array<double>")
         posteriors = F.map_from_arrays(domains, shares).alias("posteriors")
         rates = store(documents.select(*KEY, "doc_id", "n_rows", "n_tokens", posteriors, "rate"))
-    return Mixture(rates, dict(zip(memberships.tokens, totals)), n_passes)
+    by_domain = (dict(zip(memberships.tokens, figures)) for figures in (wanted, totals))
+    return Mixture(rates, *by_domain, n_passes)
 
 
-def tempered_mixture(
-    docs: DataFrame, labels: DataFrame, domain_column: str, max_examples: int = 5_000
+def mix_to_weights(
+    docs: DataFrame,
+    labels: DataFrame,
+    domain_column: str,
+    weights: Mapping[str, float] | None = None,
+    max_examples: int = 5_000,
 ) -> Mixture:
-    """A mixture of `docs` at `tempered_targets` that takes no document twice.
+    """A mixture of `docs` with these domain `weights`, or tempered ones, that repeats no document.
 
     `domain_column` is trusted only for documents that have a row in `labels`. The classifier
     learns from at most `max_examples` of these, and then judges every document by its text.
     """
-    reviewed = bounded_sample(labels.select("doc_id"), max_examples, "doc_id")
-    labelled = docs.join(F.broadcast(reviewed), "doc_id", "left_semi")
+    covered = bounded_sample(labels.select("doc_id"), max_examples, "doc_id")
+    labelled = docs.join(F.broadcast(covered), "doc_id", "left_semi")
     labelled = labelled.select("text", F.col(domain_column).alias("domain"))
     memberships = predict_memberships(docs, train_classifier(labelled, max_examples))
-    return fit_rates(memberships, tempered_targets(memberships.tokens), max_rate=1.0)
+    targets = largest_targets(memberships.tokens, weights or tempered_weights(memberships.tokens))
+    return fit_rates(memberships, targets, max_rate=1.0)
 
 
 def draw_copies(mixture: Mixture, seed: int = 0) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import io
+import logging
 import os
 import re
 from collections.abc import Iterator, Sequence
@@ -36,6 +37,8 @@ from farelake.llm.files import create_file, open_file
 from farelake.llm.tables import keyed_texts
 from farelake.sources.location import Location
 
+log = logging.getLogger(__name__)
+
 # How the public byte-level BPE vocabularies split text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -233,6 +236,7 @@ def write_packed(
 
     texts = keyed_texts(docs).select("doc_id", F.make_valid_utf8("text").alias("text"))
     texts.mapInArrow(pack_partition, MANIFEST_SCHEMA).write.parquet(f"{folder}/manifest")
+    log.info("packed sequences are in %s", folder)
     return read_manifest(spark, folder)
 
 

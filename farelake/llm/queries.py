@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.functions.logic import look_up
 from farelake.llm import (
     decontamination,
     grid_join,
@@ -99,12 +100,27 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language posteriors, and its rate in a mix that favours small languages."""
+    """Each document's language posteriors, and its rate in a mix that favours small languages.
+
+    The last columns name its likeliest language, with that language's target and expected tokens.
+    """
     docs = read_table(spark, data_dir, "documents")
-    mixture = mixing.tempered_mixture(docs, read_table(spark, data_dir, "labels"), "lang")
+    mixture = mixing.mix_to_weights(docs, read_table(spark, data_dir, "labels"), "lang")
+    shares = F.map_values("posteriors")
+    likeliest = F.array_position(shares, F.array_max(shares)).cast("int")
+    domain = F.try_element_at(F.map_keys("posteriors"), likeliest)
     posteriors = F.to_json(F.transform_values("posteriors", lambda _, share: F.round(share, 6)))
-    return mixing.draw_copies(mixture).select(
-        "doc_id", "n_tokens", posteriors.alias("posteriors"), "rate", "n_copies"
+    each_row = F.explode(F.sequence(F.lit(1), "n_rows"))
+    drawn = mixing.draw_copies(mixture).withColumn("row", each_row)
+    return drawn.select(
+        "doc_id",
+        "n_tokens",
+        posteriors.alias("posteriors"),
+        "rate",
+        "n_copies",
+        domain.alias("domain"),
+        look_up(domain, mixture.target_tokens, 0.0).alias("domain_target_tokens"),
+        look_up(domain, mixture.expected_tokens, 0.0).alias("domain_expected_tokens"),
     )
 
 

@@ -13,7 +13,7 @@ from tests.llm.corpus import rows_of
 
 @pytest.mark.parametrize("query", ["language_mixture"])
 def test_expected_tokens_meet_the_tempered_targets(answer, corpus_dir):
-    assert len(answer.rows) == len(set(rows_of(corpus_dir, "documents", "doc_id", "text")))
+    assert len(answer.rows) == len(rows_of(corpus_dir, "documents", "doc_id"))
     assert "Python" not in answer.plan and "Arrow" not in answer.plan
     available, taken = Counter(), Counter()
     for row in answer.rows:
@@ -23,7 +23,24 @@ def test_expected_tokens_meet_the_tempered_targets(answer, corpus_dir):
         for domain, share in posteriors.items():
             available[domain] += share * row.n_tokens
             taken[domain] += share * row.n_tokens * row.rate
-    assert taken == pytest.approx(mixing.tempered_targets(available), rel=0.01)
+    targets = mixing.largest_targets(available, mixing.tempered_weights(available))
+    assert taken == pytest.approx(targets, rel=1e-3)
+    for domain, target, expected in {row[-3:] for row in answer.rows}:
+        assert (target, expected) == pytest.approx((targets[domain], taken[domain]), rel=1e-4)
+
+
+def test_the_scarcest_domain_limits_the_targets():
+    tokens = {"news": 900.0, "code": 100.0, "spam": 50.0, "poetry": 0.0}
+    targets = mixing.largest_targets(tokens, {"news": 3, "code": 1}, top_rate=2)
+    assert targets == {"news": 600, "code": 200, "spam": 0, "poetry": 0}
+    with pytest.raises(ValueError, match="poetry"):
+        mixing.largest_targets(tokens, {"poetry": 1})
+
+
+def test_without_any_domain_every_document_is_taken_once(table):
+    docs = table("documents", [(1, "some words", None), (2, None, None)])
+    mixture = mixing.mix_to_weights(docs, table("labels", [(1, 0)]), "lang")
+    assert sorted(row.doc_id for row in mixing.resample(docs, mixture).collect()) == [1, 2]
 
 
 @pytest.mark.parametrize("query, corpus", [("language_mixture", "sample")])

@@ -2,7 +2,9 @@
 
 import pytest
 
-from tests.comparing import assert_matches_sql, statement
+from farelake.llm.__main__ import main
+from tests.comparing import assert_matches_sql, assert_same_rows, statement
+from tests.llm.corpus import rows_of
 
 
 @pytest.mark.parametrize(
@@ -10,3 +12,9 @@ from tests.comparing import assert_matches_sql, statement
 )
 def test_query_matches_its_statement(query, answer, corpus_dir):
     assert_matches_sql(answer, statement(query), corpus_dir)
+
+
+def test_the_command_line_writes_a_whole_result(spark, corpus_dirs, tmp_path):
+    main(["benchmark_overlap", corpus_dirs["awkward"], str(tmp_path / "overlap")])
+    written = spark.read.parquet(str(tmp_path / "overlap")).select("doc_id")
+    assert_same_rows(written, rows_of(corpus_dirs["awkward"], "documents", "doc_id"))
