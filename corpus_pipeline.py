@@ -30,7 +30,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out the large languages to their target weights, without bringing copies back."""
-    mixture = mixing.tempered_mixture(docs, read_table(spark, sf_dir, "labels"), "lang")
+    mixture = mixing.mix_to_weights(docs, read_table(spark, sf_dir, "labels"), "lang")
     return mixing.resample(docs, mixture)
 
 
@@ -53,6 +53,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all `STAGES` to the `documents` table in the folder `sf_dir`."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *filters, pack = (stage for _, stage in STAGES)
+    for stage in filters:
         docs = store(stage(spark, docs, sf_dir))
-    return docs
+    return pack(spark, docs, sf_dir)
