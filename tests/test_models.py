@@ -211,7 +211,8 @@ def test_trips_without_close_peers_are_scored_against_wider_ones(
     ordinary = silver_trips(spark, sample_dir)
     anomalies.learn_norms(ordinary, model_path)
     # Faults made up for the test.
-    odd = [trip(fare=999, miles=0.001, seconds=283 * 60, origin=900), trip(fare=950, tariff=44)]
+    odd = [trip(fare=999, miles=0.001, seconds=283 * 60, origin=zone) for zone in (132, 900)]
+    odd += [trip(fare=950, tariff=tariff) for tariff in (4, 44)]
     assert all(
         row.is_suspicious for row in anomalies.score_trips(silver(odd), model_path).collect()
     )
