@@ -115,9 +115,8 @@ def predict_memberships(docs: DataFrame, classifier: DomainClassifier) -> Member
         *KEY, "doc_id", F.posexplode_outer(_words("text")).alias("place", "word")
     )
     # The weights have at most `vocabulary_size` rows.
-    weighed = words.join(
-        F.broadcast(classifier.weights.withColumn("known", F.lit(1))), "word", "left"
-    )
+    weights = F.broadcast(classifier.weights.withColumn("known", F.lit(1)))
+    weighed = words.join(weights, "word", "left")
     n_rows = F.count_if(F.zeroifnull("place") == 0)
     damping = n_rows * F.sqrt(F.greatest(F.count("known") / n_rows, F.lit(1)))
     logits = [
@@ -142,21 +141,26 @@ def _expected_tokens(
     documents: DataFrame, n_domains: int, rates: list[Column]
 ) -> list[list[float]]:
     """Each domain's total under each of several candidate `rates`, in one pass."""
-    taken = {
-        f"taken_{at}": rate * F.col("n_rows") * F.col("n_tokens") for at, rate in enumerate(rates)
-    }
-    totals = (
-        F.array(
-            *(F.zeroifnull(F.sum(F.col(name) * F.col(f"share_{at}"))) for at in range(n_domains))
-        )
-        for name in taken
-    )
-    return list(documents.withColumns(taken).agg(*totals).first())
+    names, tokens = [f"taken_{at}" for at in range(len(rates))], F.col("n_rows") * F.col("n_tokens")
+    taken = documents.withColumns({name: rate * tokens for name, rate in zip(names, rates)})
+    shares = [F.col(f"share_{at}") for at in range(n_domains)]
+    sums = ([F.zeroifnull(F.sum(F.col(name) * share)) for share in shares] for name in names)
+    return list(taken.agg(*map(F.array, sums)).first())
 
 
-def tempered_weights(tokens: Mapping[str, float], exponent: float = 0.7) -> dict[str, float]:
-    """Weights that grow more slowly than the domains' sizes, and so favour the small ones."""
-    return {domain: size**exponent if size else 0.0 for domain, size in tokens.items()}
+def tempered_weights(
+    tokens: Mapping[str, float], exponent: float = 0.7, max_boost: float = 2.0
+) -> dict[str, float]:
+    """Weights that grow as `tokens ** exponent`, and so favour the small domains.
+
+    None is favoured more than `max_boost` times over the largest. Otherwise a stray label with a
+    handful of tokens would shrink every other domain to keep in proportion with it.
+    """
+    largest = max(tokens.values(), default=0.0)
+    return {
+        domain: size and size * min((largest / size) ** (1 - exponent), max_boost)
+        for domain, size in tokens.items()
+    }
 
 
 def largest_targets(

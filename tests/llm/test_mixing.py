@@ -37,6 +37,12 @@ def test_the_scarcest_domain_limits_the_targets():
         mixing.largest_targets(tokens, {"poetry": 1})
 
 
+def test_a_stray_domain_does_not_shrink_a_tempered_mixture():
+    tokens = {"news": 1e9, "code": 2e8, "typo": 3.0, "poetry": 0.0}
+    targets = mixing.largest_targets(tokens, mixing.tempered_weights(tokens), top_rate=1)
+    assert targets == pytest.approx({"news": 5e8, "code": 5e8 * 0.2**0.7, "typo": 3, "poetry": 0})
+
+
 def test_without_any_domain_every_document_is_taken_once(table):
     docs = table("documents", [(1, "some words", None), (2, None, None)])
     mixture = mixing.mix_to_weights(docs, table("labels", [(1, 0)]), "lang")
