@@ -28,6 +28,8 @@ from farelake.llm.arrays import Batches, in_portions, nested, offsets_of, portio
 from farelake.llm.tables import KEY, KEY_SCHEMA, dealt_out, keyed_rows, keyed_texts, store
 from farelake.llm.words import ALPHANUMERIC, SPANS_TYPE, Words, as_bytes, window_hashes
 
+SLICE_BYTES = 1 << 22
+
 _FINDINGS = f"n_words long, n_hit long, spans {SPANS_TYPE}, item_ids array<string>"
 _ITEMS = StructType().add("item_id", "string").add("text", "string")
 _CANDIDATES_AT_ONCE = 1 << 17
@@ -63,7 +65,7 @@ class _Windows:
     """
 
     width: int
-    shingles: np.ndarray
+    shingles: pd.Index
     tokens: np.ndarray
     items: np.ndarray
     item_offsets: np.ndarray
@@ -79,10 +81,9 @@ class _Windows:
             items = words.text_of(starts)
             sizes = lengths[items] - width + 1
             n_shingles = np.where(widths == width, words.counts - width + 1, 0)
-            shingles = np.unique(
-                window_hashes(hashes, width)[ranges(words.bounds[:-1], n_shingles)]
-            )
-            numbers, places = _lookup(pd.Index(shingles), hashes, width), np.arange(sizes.max())
+            listed = window_hashes(hashes, width)[ranges(words.bounds[:-1], n_shingles)]
+            shingles = pd.Index(np.unique(listed))
+            numbers, places = _lookup(shingles, hashes, width), np.arange(sizes.max())
             tokens = numbers.take(starts[:, None] + places, mode="clip")
             tokens[places >= sizes[:, None]] = -1
             tokens, window = np.unique(tokens, axis=0, return_inverse=True)
@@ -91,32 +92,46 @@ class _Windows:
             )
 
 
-class _PrefixIndex:
-    """Postings from each shingle to the windows that have it among their rarest tokens."""
+@dataclass(frozen=True)
+class _PrefixIndex(_Windows):
+    """The windows, and for each shingle those that have it among their rarest tokens.
+
+    A window has `sizes` tokens, needs `required` of them, and lists their places `by_rarity`. The
+    `postings` of a shingle delimit its `owners` and its `ranks` in these windows.
+    """
 
-    def __init__(self, windows: _Windows, frequencies: np.ndarray, containment: float) -> None:
-        self.windows, self._keys = windows, pd.Index(windows.shingles)
-        tokens = windows.tokens
-        self._sizes = (tokens >= 0).sum(axis=1)
-        self._required = np.maximum(np.ceil(containment * self._sizes - 1e-9), 1).astype(int)
-        self._by_rarity = np.argsort(
-            np.where(tokens < 0, np.inf, frequencies[tokens]), kind="stable"
-        )
-        self.lengths = self._sizes + windows.width - 1
+    sizes: np.ndarray
+    required: np.ndarray
+    by_rarity: np.ndarray
+    postings: np.ndarray
+    owners: np.ndarray
+    ranks: np.ndarray
 
-        prefix_sizes = self._sizes - self._required + 1
-        owners, ranks = np.nonzero(np.arange(tokens.shape[1]) < prefix_sizes[:, None])
-        prefix = tokens[owners, self._by_rarity[owners, ranks]]
+    @classmethod
+    def over(cls, windows: _Windows, frequencies: np.ndarray, containment: float) -> _PrefixIndex:
+        tokens, places = windows.tokens, np.arange(windows.tokens.shape[1])
+        sizes = (tokens >= 0).sum(axis=1)
+        required = np.maximum(np.ceil(containment * sizes - 1e-9), 1).astype(int)
+        commonness = np.where(tokens < 0, np.inf, frequencies[tokens])
+        by_rarity = np.argsort(commonness, kind="stable").astype(np.min_scalar_type(len(places)))
+
+        owners, ranks = np.nonzero(places <= (sizes - required)[:, None])
+        prefix = tokens[owners, by_rarity[owners, ranks]]
         order = np.argsort(prefix)
-        self._owners, self._ranks = owners[order], ranks[order]
-        self._postings = offsets_of(np.bincount(prefix, minlength=len(windows.shingles)))
+        postings = offsets_of(np.bincount(prefix, minlength=len(windows.shingles)))
+        index = sizes, required, by_rarity, postings, owners[order], ranks[order]
+        return cls(*vars(windows).values(), *index)
+
+    def ends(self, window: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """The word after each of these windows, if it begins at `start`."""
+        return start + self.sizes[window] + self.width - 1
 
     def occurrences(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Portions of (window, word at which it occurs)."""
-        found = _lookup(self._keys, hashes, self.windows.width)
+        found = _lookup(self.shingles, hashes, self.width)
         matches = np.flatnonzero(found >= 0)
-        first = self._postings[found[matches]]
-        n_postings = self._postings[found[matches] + 1] - first
+        first = self.postings[found[matches]]
+        n_postings = self.postings[found[matches] + 1] - first
         for some in portions(n_postings, _CANDIDATES_AT_ONCE):
             postings = ranges(first[some], n_postings[some])
             yield self._verified(words, found, np.repeat(matches[some], n_postings[some]), postings)
@@ -124,26 +139,24 @@ class _PrefixIndex:
     def _verified(
         self, words: Words, found: np.ndarray, matches: np.ndarray, postings: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        window, rank, text = self._owners[postings], self._ranks[postings], words.text_of(matches)
-        start = matches - self._by_rarity[window, rank]
+        window, rank, text = self.owners[postings], self.ranks[postings], words.text_of(matches)
+        start = matches - self.by_rarity[window, rank]
 
         # Length bound: the text must have room for the whole window around the match.
-        fits = (start >= words.bounds[text]) & (
-            start + self.lengths[window] <= words.bounds[text + 1]
-        )
+        fits = (start >= words.bounds[text]) & (self.ends(window, start) <= words.bounds[text + 1])
         window, rank, start = window[fits], rank[fits], start[fits]
 
         # Positional bound: counted from its rarest shared token, a stretch can share only the
         # tokens ranked after that one. If it lacks the very next, the rest must still suffice.
-        after = self._sizes[window] - rank - 1
-        place = self._by_rarity[window, rank + (after > 0)]
-        lacks_next = found[start + place] != self.windows.tokens[window, place]
-        hopeful = 1 + after - lacks_next >= self._required[window]
+        after = self.sizes[window] - rank - 1
+        place = self.by_rarity[window, rank + (after > 0)]
+        lacks_next = found[start + place] != self.tokens[window, place]
+        hopeful = 1 + after - lacks_next >= self.required[window]
         window, start = window[hopeful], start[hopeful]
 
-        wanted = self.windows.tokens[window]
+        wanted = self.tokens[window]
         present = found.take(start[:, None] + np.arange(wanted.shape[1]), mode="clip")
-        contained = ((wanted == present) & (wanted >= 0)).sum(axis=1) >= self._required[window]
+        contained = ((wanted == present) & (wanted >= 0)).sum(axis=1) >= self.required[window]
         return window[contained], start[contained]
 
 
@@ -152,7 +165,7 @@ def _corpus_frequencies(texts: DataFrame, sets: list[_Windows]) -> list[np.ndarr
     shared = texts.sparkSession.sparkContext.broadcast({each.width: each.shingles for each in sets})
 
     def count(batches: Batches) -> Batches:
-        keys = {width: pd.Index(shingles) for width, shingles in shared.value.items()}
+        keys = shared.value
         totals = {width: np.zeros(len(keys[width]), np.int64) for width in keys}
         for batch in in_portions(batches):
             words = Words.of(as_bytes(batch["text"]), ALPHANUMERIC)
@@ -184,15 +197,14 @@ def _findings(batch: pa.RecordBatch, indexes: list[_PrefixIndex], ids: pa.Array)
     np.maximum.at(reach, *words.locate(batch["spans"]))
     pairs = np.empty(0, np.int64)
     for index in indexes:
-        offsets = index.windows.item_offsets
+        offsets = index.item_offsets
         for window, start in index.occurrences(words, hashes):
-            np.maximum.at(reach, start, start + index.lengths[window])
-            text, window = divmod(
-                np.unique(words.text_of(start) * len(offsets) + window), len(offsets)
-            )
+            np.maximum.at(reach, start, index.ends(window, start))
+            once = np.unique(words.text_of(start) * len(offsets) + window)
+            text, window = divmod(once, len(offsets))
             sizes = offsets[window + 1] - offsets[window]
             for some in portions(sizes, _CANDIDATES_AT_ONCE):
-                items = index.windows.items[ranges(offsets[window[some]], sizes[some])]
+                items = index.items[ranges(offsets[window[some]], sizes[some])]
                 pairs = np.union1d(pairs, np.repeat(text[some], sizes[some]) * n_items + items)
     hit = np.flatnonzero(reach)
     spans, n_hit = words.merge_spans(hit, reach[hit])
@@ -214,15 +226,14 @@ def _search(
 ) -> DataFrame:
     """Look for one slice of the benchmark in `searched`: the `texts` with their findings so far."""
     sets = list(_Windows.of(Words.of(as_bytes(items["text"]), ALPHANUMERIC), matching))
-    ranked = list(zip(map(vars, sets), _corpus_frequencies(texts, sets)))
-    shared = texts.sparkSession.sparkContext.broadcast((ranked, items["item_id"].combine_chunks()))
+    built = [
+        vars(_PrefixIndex.over(windows, frequencies, matching.containment))
+        for windows, frequencies in zip(sets, _corpus_frequencies(texts, sets))
+    ]
+    shared = texts.sparkSession.sparkContext.broadcast((built, items["item_id"].combine_chunks()))
 
     def join(batches: Batches) -> Batches:
-        ranked_sets, ids = shared.value
-        indexes = [
-            _PrefixIndex(_Windows(**fields), frequencies, matching.containment)
-            for fields, frequencies in ranked_sets
-        ]
+        indexes, ids = [_PrefixIndex(**fields) for fields in shared.value[0]], shared.value[1]
         return (_findings(batch, indexes, ids) for batch in in_portions(batches))
 
     schema = f"{KEY_SCHEMA}, doc_id long, {_FINDINGS}, earlier_ids array<string>"
@@ -263,7 +274,7 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     matching: Matching = Matching(),
-    slice_bytes: int = 1 << 23,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """For each row of `docs`, the words that lie in occurrences of windows of `benchmark` items.
 
@@ -283,7 +294,7 @@ def drop_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
     matching: Matching = Matching(),
-    slice_bytes: int = 1 << 23,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The rows of `docs` in which `find_contamination` hits no word."""
     hit = _report(docs, benchmark, matching, slice_bytes).where(F.col("n_hit") > 0)
