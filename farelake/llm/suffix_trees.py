@@ -5,10 +5,11 @@ and the subtrees are dealt into groups that fit into memory (Mansour et al., "ER
 An internal node at least `min_words` deep is a repeated window. A leaf below it begins a maximal
 repeat if no sibling follows the same word, and ends one if it hangs on that node itself.
 
-Two things keep the shuffle small without changing the result. Suffixes that provably are unique
-within `min_words` (see `repeats`) are not inserted. And a suffix is spelled only as deep as needed,
-as a `path` of fixed width: a byte for each of its first words, a hash of the whole window for the
-rest of that edge, and a hash of the word after it.
+Three things keep the shuffle small without changing the result. Suffixes that provably are unique
+within `min_words` (see `repeats`) are left out, so the tree's strings are stretches of documents.
+Equal stretches are inserted once, with a mark. And a suffix is spelled only as deep as needed, as a
+`path` of fixed width: a byte for each of its first words, a hash of the whole window for the rest
+of that edge, and a hash of the word after it.
 """
 
 from functools import partial
@@ -29,15 +30,24 @@ from farelake.llm.arrays import (
     ranges,
     to_blobs,
 )
-from farelake.llm.repeats import SPAN_SCHEMA, Minimisers, addresses, with_lone_minimisers
-from farelake.llm.tables import KEY, KEY_SCHEMA, Keep, dealt_out, store, task_count, workspace
+from farelake.llm.repeats import Minimisers, addresses, with_lone_minimisers
+from farelake.llm.tables import (
+    KEY,
+    KEY_SCHEMA,
+    Keep,
+    dealt_out,
+    evenly_grouped,
+    store,
+    task_count,
+    workspace,
+)
 from farelake.llm.words import Words, as_bytes, window_hashes
 from farelake.operators.joins import broadcast_if_small
 
-_HEAD_WORDS = 16
+_HEAD_WORDS = 8
 _WINDOW_DEPTH = _HEAD_WORDS + 8
 _FULL_DEPTH = _WINDOW_DEPTH + 8
-_PREFIX_DEPTHS = (2, 4, 8, _HEAD_WORDS, _WINDOW_DEPTH)
+_PREFIX_DEPTHS = (2, 4, _HEAD_WORDS, _WINDOW_DEPTH)
 _STRETCH_WINDOWS = 4096
 # Stands for the word before or after a stretch, and equals nothing, not even itself.
 _NO_WORD = 0
@@ -72,8 +82,8 @@ def _suffixes(batches: Batches, min_words: int) -> Batches:
         paths.view(np.uint64)[:, -1] = after
         yield pa.record_batch(
             {
-                **{name: batch[name].take(stretch) for name in (*KEY, "repeated")},
-                "start": (batch["start"].to_numpy()[stretch] + steps).astype(np.int32),
+                **{name: batch[name].take(stretch) for name in ("stretch", "repeated")},
+                "offset": steps.astype(np.int32),
                 "before": np.where(steps > 0, hashes[places - 1], _NO_WORD).view(np.int64),
                 "path": to_blobs(np.arange(len(paths) + 1), paths),
             }
@@ -97,7 +107,7 @@ def assign_subtrees(suffixes: DataFrame, max_leaves: int, keep: Keep) -> DataFra
         if deeper:
             changes = {"depth": F.when(is_crowded, deeper).otherwise(F.col("depth"))}
         else:
-            part = F.pmod(F.xxhash64(*KEY, "start"), F.ceil(F.col("count") / max_leaves))
+            part = F.pmod(F.xxhash64("stretch", "offset"), F.ceil(F.col("count") / max_leaves))
             changes = {
                 "part": F.coalesce(part, F.lit(0)),
                 "repeated": F.col("repeated") | is_crowded,
@@ -116,7 +126,7 @@ def _maximal_repeats(group: pa.Table, min_words: int) -> pa.Table:
     """
     leaves = group.combine_chunks().sort_by("path")
     paths = from_blobs(leaves["path"], np.uint8)[1].reshape(-1, _FULL_DEPTH)
-    start, before = leaves["start"].to_numpy(), leaves["before"].to_numpy().view(np.uint64)
+    offset, before = leaves["offset"].to_numpy(), leaves["before"].to_numpy().view(np.uint64)
     differs = paths[1:] != paths[:-1]
     forks = np.pad(np.where(differs.any(axis=1), differs.argmax(axis=1), _FULL_DEPTH), 1)
     parent_depth = np.maximum(forks[:-1], forks[1:])
@@ -125,9 +135,25 @@ def _maximal_repeats(group: pa.Table, min_words: int) -> pa.Table:
     deep_node = np.cumsum(forks[:-1] < _WINDOW_DEPTH, dtype=np.uint64)
     left_maximal = ~has_twin(chain(deep_node, before)) | (before == _NO_WORD)
     right_maximal = (parent_depth < _FULL_DEPTH) | (paths.view(np.uint64)[:, -1] == _NO_WORD)
-    reported = under_deep_node & (left_maximal | right_maximal | (start % min_words == 0))
-    windows = leaves.select([*KEY, "start"]).append_column("end", pa.array(start + min_words))
-    return windows.filter(reported)
+    reported = under_deep_node & (left_maximal | right_maximal | (offset % min_words == 0))
+    return leaves.select(["stretch", "offset"]).filter(reported)
+
+
+def _repeated_windows(
+    stretches: DataFrame, min_words: int, group_leaves: int, keep: Keep
+) -> DataFrame:
+    """Build the tree of all `stretches` group by group, and list `_maximal_repeats` of each."""
+    n_leaves = stretches.agg(F.sum(F.length("hashes") / 8 - min_words + 1)).first()[0] or 0
+    n_groups = task_count(stretches.sparkSession, n_leaves, group_leaves)
+    suffixes = stretches.mapInArrow(
+        partial(_suffixes, min_words=min_words),
+        "stretch long, repeated boolean, offset int, before long, path binary",
+    )
+    subtrees = assign_subtrees(suffixes, max(1, group_leaves // 3), keep)
+    dealt = subtrees.withColumn("group", dealt_out(n_groups, "prefix", "part"))
+    return evenly_grouped(dealt.drop("prefix", "part"), "group", n_groups).applyInArrow(
+        lambda group: _maximal_repeats(group, min_words), "stretch long, offset int"
+    )
 
 
 def find_repeats(docs: DataFrame, min_words: int = 35, group_leaves: int = 300_000) -> DataFrame:
@@ -143,21 +169,16 @@ def find_repeats(docs: DataFrame, min_words: int = 35, group_leaves: int = 300_0
     if min_words < 1:
         raise ValueError("min_words must be positive")
     spark = docs.sparkSession
-    stretches = with_lone_minimisers(docs, min_words).mapInArrow(
+    found = with_lone_minimisers(docs, min_words).mapInArrow(
         partial(_stretches, min_words=min_words), f"{KEY_SCHEMA}, start int, hashes binary"
     )
     with workspace(spark) as keep:
-        # Only rows with the same id and the same text fall together here.
-        once = stretches.groupBy(*stretches.columns).agg((F.count("*") > 1).alias("repeated"))
-        stretches = keep(once)
-        n_leaves = stretches.agg(F.sum(F.length("hashes") / 8 - min_words + 1)).first()[0] or 0
-        suffixes = stretches.mapInArrow(
-            partial(_suffixes, min_words=min_words),
-            f"{KEY_SCHEMA}, repeated boolean, start int, before long, path binary",
-        )
-        group = dealt_out(task_count(spark, n_leaves, group_leaves), "prefix", "part")
-        subtrees = assign_subtrees(suffixes, max(1, group_leaves // 3), keep)
-        groups = subtrees.withColumn("group", group).drop("prefix", "part").groupBy("group")
-        return store(
-            groups.applyInArrow(lambda rows: _maximal_repeats(rows, min_words), SPAN_SCHEMA)
-        )
+        places = keep(found.withColumn("digest", F.unhex(F.sha1("hashes"))))
+        distinct = places.groupBy("digest", "hashes").agg((F.count("*") > 1).alias("repeated"))
+        stretches = keep(distinct.withColumn("stretch", F.monotonically_increasing_id()))
+        windows = _repeated_windows(stretches.drop("digest"), min_words, group_leaves, keep)
+        per_stretch = windows.groupBy("stretch").agg(F.collect_list("offset").alias("offsets"))
+        per_digest = stretches.select("stretch", "digest").join(per_stretch, "stretch")
+        placed = places.join(per_digest, "digest").withColumn("offset", F.explode("offsets"))
+        start = F.col("start") + F.col("offset")
+        return store(placed.select(*KEY, start.alias("start"), (start + min_words).alias("end")))

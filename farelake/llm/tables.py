@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.sources.location import Location
@@ -58,6 +58,13 @@ def dealt_out(n_groups: int, *columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(n_groups)).cast("int")
 
 
+def evenly_grouped(rows: DataFrame, column: str, n_groups: int) -> GroupedData:
+    """`rows` grouped by a number below `n_groups`. Tasks take groups in turn, not by a hash."""
+    tasks = min(n_groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    numbered = rows.withColumn(column, F.col(column).cast("int"))
+    return numbered.repartitionById(tasks, column).groupBy(column)
+
+
 def uniform(*columns: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on `columns`, so retries agree."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)

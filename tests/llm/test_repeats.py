@@ -42,21 +42,11 @@ def test_prefixes_grow_until_every_subtree_is_small(spark):
     scattered = F.unhex(F.sha2(F.col("id").cast("string"), 256))
     shared_head = F.concat(F.lit(b"sixteen"), F.substring(scattered, 1, 25))
     path = F.array(scattered, shared_head, F.lit(bytes(32)))[(F.col("id") % 3).cast("int")]
-    suffixes = spark.range(3_000).withColumns(
-        {
-            "key_id": F.col("id"),
-            "key_hash": F.lit(0),
-            "start": F.lit(0),
-            "repeated": F.lit(False),
-            "path": path,
-        }
-    )
+    leaves = {"stretch": F.col("id"), "offset": F.lit(0), "repeated": F.lit(False), "path": path}
+    suffixes = spark.range(3_000).withColumns(leaves)
     with workspace(spark) as keep:
         subtrees = suffix_trees.assign_subtrees(suffixes, 100, keep)
         sizes = subtrees.groupBy("prefix", "part", "repeated").count().collect()
-    assert {(len(row.prefix), row.repeated) for row in sizes} == {
-        (2, False),
-        (8, False),
-        (24, True),
-    }
+    depths = {(len(row.prefix), row.repeated) for row in sizes}
+    assert depths == {(2, False), (8, False), (16, True)}
     assert sum(row["count"] for row in sizes) == 3_000 and max(row["count"] for row in sizes) < 140
