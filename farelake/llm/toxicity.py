@@ -133,6 +133,19 @@ def _with_raw_scores(described: DataFrame, trees: GBTClassificationModel) -> Dat
     return trees.transform(described).withColumn("raw", vector_to_array("probability")[1])
 
 
+def _calibrate(unseen: DataFrame) -> IsotonicRegressionModel:
+    """The rising curve from the trees' `raw` scores to the share of toxic examples."""
+    spark = unseen.sparkSession
+    # Points on the diagonal steady the curve where there are few examples or none.
+    share = F.col("id") / (_DIAGONAL_POINTS - 1)
+    diagonal = spark.range(_DIAGONAL_POINTS, numPartitions=1).select(share, share)
+    # Most clean texts end in the same leaves, so equal scores are combined before they are sorted.
+    ties = unseen.select("raw", "label").union(diagonal).groupBy("raw")
+    points = ties.agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    calibrator = IsotonicRegression(featuresCol="raw", weightCol="weight", predictionCol="score")
+    return calibrator.fit(points.coalesce(spark.sparkContext.defaultParallelism))
+
+
 def train(
     docs: DataFrame,
     labels: DataFrame,
@@ -155,12 +168,8 @@ def train(
         described = keep(_with_features(examples, without_fold))
         learner = GBTClassifier(maxIter=n_trees, maxDepth=depth, **_BOOSTING)
         trees = learner.fit(described.where(for_trees))
-        unseen = _with_raw_scores(described.where(~for_trees), trees).select("raw", "label")
-        # Points on the diagonal steady the curve where the fold has few examples or none.
-        share = F.col("id") / (_DIAGONAL_POINTS - 1)
-        diagonal = spark.range(_DIAGONAL_POINTS, numPartitions=1).select(share, share)
-        calibrator = IsotonicRegression(featuresCol="raw", predictionCol="score")
-        return ToxicityModel(lexicon, trees, calibrator.fit(unseen.union(diagonal)))
+        unseen = _with_raw_scores(described.where(~for_trees), trees)
+        return ToxicityModel(lexicon, trees, _calibrate(unseen))
 
 
 def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
