@@ -9,13 +9,21 @@ split AS (
     FROM texts
 ),
 sizes AS (SELECT DISTINCT least(len(words), 10) AS size FROM split WHERE is_item AND len(words) > 0),
-windows AS (
-    SELECT number, is_item, id, size, unnest(range(1, len(words) - size + 2)) AS start,
-           unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS content
+placed AS (
+    SELECT number, is_item, id, size, unnest(words) AS word, generate_subscripts(words, 1) AS start
     FROM split JOIN sizes ON NOT is_item OR size = least(len(words), 10)
 ),
+windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS content
+    FROM placed
+    WINDOW ahead AS (
+        PARTITION BY number, size ORDER BY start ROWS BETWEEN CURRENT ROW AND size - 1 FOLLOWING
+    )
+    QUALIFY count(*) OVER ahead = size
+),
 occurrences AS (
-    SELECT doc.number, item.id::VARCHAR AS item_id, unnest(range(doc.start, doc.start + doc.size)) AS place
+    SELECT doc.number, item.id::VARCHAR AS item_id,
+           unnest(range(doc.start, doc.start + doc.size)) AS place
     FROM windows AS doc JOIN windows AS item USING (content)
     WHERE item.is_item AND NOT doc.is_item
 ),

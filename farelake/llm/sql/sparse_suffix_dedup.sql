@@ -1,14 +1,16 @@
 -- uses: document_words
-WITH windows AS (
-    SELECT document, unnest(range(1, len(words) - 50 + 2)) AS start,
-           unnest([array_to_string(words[i:i + 50 - 1], ' ') FOR i IN range(1, len(words) - 50 + 2)]) AS content
+WITH placed AS (
+    SELECT document, unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM document_words
 ),
+windows AS (
+    SELECT document, place AS start, string_agg(word, ' ') OVER ahead AS content
+    FROM placed
+    WINDOW ahead AS (PARTITION BY document ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 50
+),
 repeated AS (SELECT document, start FROM windows QUALIFY count(*) OVER (PARTITION BY content) > 1),
 covered AS (SELECT DISTINCT document, unnest(range(start, start + 50)) AS place FROM repeated),
-placed AS (
-    SELECT document, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM document_words
-),
 kept AS (
     SELECT document, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
     FROM placed ANTI JOIN covered USING (document, place)
