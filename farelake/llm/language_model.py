@@ -35,7 +35,7 @@ from farelake.llm.arrays import (
     run_offsets,
     to_blobs,
 )
-from farelake.llm.tables import Keep, keyed_texts, store, workspace
+from farelake.llm.tables import Keep, evenly_grouped, keyed_texts, store, workspace
 from farelake.llm.words import LOWER_CASE, Words, as_bytes
 
 Probe = Callable[[np.ndarray], np.ndarray]
@@ -164,9 +164,9 @@ def train(
 
     counting = partial(_count_partition, order=settings.order, n_shards=n_shards)
     counts = texts.mapInArrow(counting, "shard long, keys binary, counts binary")
-    shards = counts.groupBy("shard").applyInArrow(
+    shards = evenly_grouped(counts, "shard", n_shards).applyInArrow(
         build,
-        "shard long, words binary, tokens array<long>, counts array<long>, "
+        "shard int, words binary, tokens array<long>, counts array<long>, "
         "n_bytes long, n_tokens long, n_distinct long",
     )
     shards = store(shards)
