@@ -44,7 +44,8 @@ _END = np.uint64(0xE7037ED1A0B428DB)
 # The low bits of an n-gram's key hold its length.
 _LENGTH_BITS = np.uint64(7)
 _KEYS_AT_ONCE = 3_000_000
-_SHARD_REPLICAS = 8
+_SHARD_REPLICAS = 4
+_BUNDLE_BYTES = 1 << 22
 _PARTIAL_SCORES = (
     "doc_id long, n_tokens long, score double, n_known long, log_counts double, rare array<long>"
 )
@@ -232,7 +233,8 @@ def _score_by_broadcast(
 
 
 def _bundle(batches: Batches) -> Batches:
-    for batch in in_portions(batches):
+    """Many documents to a row, so that an n-gram which they share is asked for once."""
+    for batch in in_portions(batches, budget=_BUNDLE_BYTES):
         columns = [nested(np.array([0, len(batch)]), column) for column in batch.columns]
         yield pa.record_batch(columns, batch.column_names)
 
@@ -240,7 +242,7 @@ def _bundle(batches: Batches) -> Batches:
 def _ask(batches: Batches, order: int, n_shards: int) -> Batches:
     for batch in batches:
         for bundle, texts in zip(batch["bundle"], batch["text"]):
-            keys = np.unique(ngram_keys(as_bytes(texts.values), order)[1])
+            keys = np.sort(pd.unique(ngram_keys(as_bytes(texts.values), order)[1].ravel()))
             shards = bloom.shard_of(keys, n_shards)
             cuts = run_offsets(shards)
             columns = shards[cuts[:-1]], pa.repeat(bundle, len(cuts) - 1), to_blobs(cuts, keys)
@@ -256,11 +258,18 @@ def _answer(batches: Batches) -> Batches:
             if shards[begin] != shard:
                 shard = shards[begin]
                 words = np.frombuffer(batch["words"][begin].as_py() or bytes(8), np.uint64)
-            asked = batch[begin:end].select(["bundle", "keys"]).drop_null()
+            asked = batch[begin:end].select(["bundle", "shard", "keys"]).drop_null()
             if len(asked):
                 offsets, keys = from_blobs(asked["keys"], np.uint64)
                 levels = bloom.LogFrequencyFilter(words, np.array([0, len(words)])).levels(keys)
-                yield asked.append_column("levels", to_blobs(offsets, levels))
+                yield asked.drop_columns("keys").append_column("levels", to_blobs(offsets, levels))
+
+
+def _answered(levels: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The levels of a bundle's distinct `keys`. They came back bare, in the order of the keys."""
+    result = np.empty_like(levels)
+    result[np.argsort(keys)] = levels
+    return result
 
 
 def _score_by_shuffle(
@@ -275,17 +284,17 @@ def _score_by_shuffle(
     replica = F.explode(F.lit(list(range(_SHARD_REPLICAS)))).alias("replica")
     met = model.shards.select("shard", "words", replica).unionByName(questions, True)
     met = met.repartition("shard", "replica").sortWithinPartitions("shard", F.isnull("words"))
-    answers = met.mapInArrow(_answer, "bundle long, keys binary, levels binary")
+    answers = met.mapInArrow(_answer, "bundle long, shard long, levels binary")
     gathered = answers.repartition("bundle").groupBy("bundle")
-    gathered = gathered.agg(F.collect_list(F.struct("keys", "levels")).alias("answers"))
+    in_order = F.sort_array(F.collect_list(F.struct("shard", "levels")))["levels"]
+    gathered = gathered.agg(in_order.alias("answers"))
 
     def score_partition(batches: Batches) -> Batches:
         score_batch = scorer()
         for batch in batches:
             for ids, bundled, answered in zip(batch["doc_id"], batch["text"], batch["answers"]):
-                keys, levels = answered.values.flatten()
-                known = pd.Series(from_blobs(levels, np.uint8)[1], from_blobs(keys, np.uint64)[1])
-                yield score_batch(ids.values, bundled.values, known.reindex)
+                probe = partial(_answered, from_blobs(answered.values, np.uint8)[1])
+                yield score_batch(ids.values, bundled.values, probe)
 
     return bundles.join(gathered, "bundle").mapInArrow(score_partition, _PARTIAL_SCORES)
 
