@@ -27,6 +27,7 @@ from farelake.llm.tables import (
     KEY_SCHEMA,
     Keep,
     dealt_out,
+    evenly_grouped,
     keyed_rows,
     keyed_texts,
     store,
@@ -38,7 +39,8 @@ from farelake.operators.joins import broadcast_if_small, union_all
 
 _SEED = 42
 _ALL_BITS = -1
-_ENTRIES_PER_TASK = 500_000
+_PRINTS_PER_TASK = 2_000_000
+_ENTRIES_PER_GROUP = 100_000
 _PAIRS_AT_ONCE = 1 << 19
 
 
@@ -150,9 +152,9 @@ def hamming_links(prints: DataFrame, max_distance: int, bucket_size: int, keep:
         settled.append(entries.join(crowded, "bucket", "left_anti"))
         pending = keep(entries.join(crowded, "bucket", "left_semi").distinct())
         n_pending, masks = pending.agg(F.count("*"), F.collect_set("free")).first()
-    n_groups = task_count(spark, n_entries, _ENTRIES_PER_TASK)
+    n_groups = task_count(spark, n_entries, _ENTRIES_PER_GROUP)
     grouped = union_all(settled).drop("free").withColumn("group", dealt_out(n_groups, "bucket"))
-    return grouped.groupBy("group").applyInArrow(
+    return evenly_grouped(grouped, "group", n_groups).applyInArrow(
         lambda group: _spanning_links(group, max_distance), "left long, right long"
     )
 
@@ -165,7 +167,7 @@ def _grouped(
     hashing = partial(_fingerprint_batches, shingle_words=shingle_words)
     prints = store(keyed_texts(docs).mapInArrow(hashing, f"{KEY_SCHEMA}, doc_id long, node long"))
     with workspace(docs.sparkSession) as keep:
-        tasks = task_count(docs.sparkSession, prints.count(), _ENTRIES_PER_TASK)
+        tasks = task_count(docs.sparkSession, prints.count(), _PRINTS_PER_TASK)
         nodes = keep(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")).coalesce(tasks))
         links = keep(hamming_links(nodes, max_distance, bucket_size, keep))
         labels = store(label_components(nodes, links, keep).drop("first_id").coalesce(tasks))
