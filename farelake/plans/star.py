@@ -65,10 +65,8 @@ def trip_facts(silver: DataFrame) -> DataFrame:
     frequent = records.where(F.col("count") > _COPIES_PER_ROW).withColumn("first", F.explode(later))
     spread = frequent.repartition(silver.sparkSession.sparkContext.defaultParallelism)
     copies = F.sequence("first", F.least("count", F.col("first") + _COPIES_PER_ROW) - 1)
-    trips = records.withColumn("first", F.lit(0)).union(spread).withColumn(
-        "copy", F.explode(copies)
-    )
-    return trips.select(
+    runs = records.withColumn("first", F.lit(0)).union(spread)
+    return runs.withColumn("copy", F.explode(copies)).select(
         F.concat_ws("-", "digest", "copy").alias("trip_id"),
         F.unix_date(F.to_date(PICKUP)).alias("date_key"),
         F.coalesce(F.col(PAYMENT).cast("string"), F.lit(_NO_PAYMENT_CODE)).alias("payment_key"),
