@@ -13,14 +13,14 @@ variance, and next to nothing for vectors that are spread evenly over many dimen
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.arrays import Batches, nested
+from farelake.llm.arrays import Batches, from_blobs, nested, run_offsets
 from farelake.llm.components import label_components, link_up
 from farelake.llm.tables import Keep, store, task_count, workspace
 from farelake.operators.joins import broadcast_if_small, union_all
@@ -30,6 +30,10 @@ _LEAF_VECTORS = 512
 _VECTORS_PER_TASK = 200_000
 # Far more than the rounding error of a squared distance between unit vectors.
 _ROUNDING = 1e-9
+_PIECE_SCHEMA = (
+    "block long, rank long, low array<double>, high array<double>, "
+    "node binary, n_copies binary, vector binary"
+)
 _MATCH_SCHEMA = "node long, root long, n_links long"
 
 
@@ -81,21 +85,30 @@ def _with_cells(batches: Batches, axes: np.ndarray, epsilon: float) -> Batches:
         yield batch.append_column("cell", nested(offsets, cells.ravel()))
 
 
-def _pack_block(rows: pa.Table, axes: np.ndarray) -> pa.Table:
-    rows = rows.sort_by("rank")
-    vectors = _matrix(rows["vector"].combine_chunks())
-    points = _units(vectors) @ axes
-    packed = {name: [rows[name].to_numpy().tobytes()] for name in ("node", "n_copies")}
-    box = {"low": [points.min(axis=0)], "high": [points.max(axis=0)]}
-    return pa.table({"block": rows["block"][:1], **box, **packed, "vector": [vectors.tobytes()]})
+def _pack_pieces(batches: Batches, axes: np.ndarray) -> Batches:
+    for batch in batches:
+        for begin, end in pairwise(run_offsets(batch["block"].to_numpy())):
+            rows = batch[begin:end]
+            vectors = _matrix(rows["vector"])
+            points = _units(vectors) @ axes
+            yield pa.record_batch(
+                {
+                    **{name: rows[name][:1] for name in ("block", "rank")},
+                    "low": [points.min(axis=0)],
+                    "high": [points.max(axis=0)],
+                    **{name: [rows[name].to_numpy().tobytes()] for name in ("node", "n_copies")},
+                    "vector": [vectors.tobytes()],
+                }
+            )
 
 
 def grid_blocks(
     vectors: DataFrame, axes: np.ndarray, epsilon: float, block_size: int, keep: Keep
 ) -> DataFrame:
-    """The vectors in grid order, in numbered blocks with the corners `low` and `high` of their box.
+    """The vectors in grid order, as packed pieces of blocks with the corners `low` and `high`.
 
-    Blocks are cut by rank, so a cell that holds most of the vectors simply fills many of them.
+    Blocks are cut by rank, so a cell that holds most of the vectors simply fills many of them. A
+    block has a piece from each partition that it spans, which saves shuffling the vectors again.
     """
     spark = vectors.sparkSession
     schema = f"{vectors.schema.toDDL()}, cell array<int>"
@@ -109,19 +122,13 @@ def grid_blocks(
     shifts = [{"range": each[0], "shift": start - each[1]} for each, start in zip(ranges, starts)]
     lookup = broadcast_if_small(spark.createDataFrame(pa.Table.from_pylist(shifts)), len(shifts))
     block = F.floor((F.col("rank") + F.col("shift")) / block_size)
-    blocks = ordered.join(lookup, "range").withColumn("block", block).groupBy("block")
-    return keep(
-        blocks.applyInArrow(
-            lambda rows: _pack_block(rows, axes),
-            "block long, low array<double>, high array<double>, "
-            "node binary, n_copies binary, vector binary",
-        )
-    )
+    numbered = ordered.join(lookup, "range").withColumn("block", block)
+    return keep(numbered.mapInArrow(partial(_pack_pieces, axes=axes), _PIECE_SCHEMA))
 
 
 def close_block_pairs(blocks: DataFrame, n_axes: int, epsilon: float) -> DataFrame:
     """The pairs of blocks `one <= other` that are left after skipping distant intervals."""
-    n_blocks, widths = blocks.count(), [1]
+    n_blocks, widths = blocks.agg(F.max("block") + 1).first()[0], [1]
     while widths[-1] * _FAN_OUT < n_blocks:
         widths.append(widths[-1] * _FAN_OUT)
     low = F.array(*(F.min(F.col("low")[axis]) for axis in range(n_axes)))
@@ -169,17 +176,16 @@ def _epsilon(min_cosine: float) -> float:
     return math.sqrt(2 - 2 * min_cosine + _ROUNDING)
 
 
-def _join_blocks(blocks: pa.Table, axes: np.ndarray, min_cosine: float) -> pa.Table:
+def _join_blocks(pieces: pa.Table, axes: np.ndarray, min_cosine: float) -> pa.Table:
     """For one block or two: how many rows each vector links to, and its root among them."""
-    nodes, n_copies, content = (
-        b"".join(blocks[name].to_pylist()) for name in ("node", "n_copies", "vector")
-    )
-    nodes, n_copies = np.frombuffer(nodes, np.int64), np.frombuffer(n_copies, np.int64)
-    stored = np.frombuffer(content, f"f{len(content) // len(nodes) // len(axes)}")
-    vectors, squares = _rescaled(stored.reshape(len(nodes), -1))
+    pieces = pieces.sort_by("rank")
+    offsets, nodes = from_blobs(pieces["node"], np.int64)
+    n_copies = from_blobs(pieces["n_copies"], np.int64)[1]
+    content = from_blobs(pieces["vector"], np.uint8)[1].reshape(len(nodes), -1)
+    vectors, squares = _rescaled(content.view(f"f{content.shape[1] // len(axes)}"))
     units = vectors / np.sqrt(squares)[:, None]
-    first = slice(0, len(blocks["node"][0].as_py()) // 8)
-    second = first if len(blocks) == 1 else slice(first.stop, len(nodes))
+    edges = offsets[run_offsets(pieces["block"].to_numpy())].tolist()
+    first, second = slice(*edges[:2]), slice(*edges[-2:])
 
     roots, n_links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
     points = np.asfortranarray(units @ axes)
@@ -192,11 +198,11 @@ def _join_blocks(blocks: pa.Table, axes: np.ndarray, min_cosine: float) -> pa.Ta
         # Normalising rounds, so the vectors as they came decide.
         norms = np.sqrt(np.outer(squares[rows], squares[columns]))
         cosines = vectors[rows] @ vectors[columns].T / norms
-        left, right = np.nonzero(near & (cosines >= min_cosine))
-        left, right = rows[left], columns[right]
-        np.add.at(n_links, left, n_copies[right])
-        np.add.at(n_links, right, n_copies[left])
-        roots = link_up(roots, left, right)
+        linked = near & (cosines >= min_cosine)
+        n_links[rows] += linked @ n_copies[columns]
+        n_links[columns] += n_copies[rows] @ linked
+        left, right = np.nonzero(linked & (roots[rows, None] != roots[columns]))
+        roots = link_up(roots, rows[left], columns[right])
     return pa.table({"node": nodes, "root": nodes[roots], "n_links": n_links}).filter(n_links > 0)
 
 

@@ -42,7 +42,7 @@ def test_distant_blocks_and_intervals_are_skipped(spark):
     )
     with workspace(spark) as keep:
         blocks = grid_join.grid_blocks(circle, grid_join.principal_axes(circle, 2), 0.05, 50, keep)
-        assert blocks.count() == 40
+        assert blocks.select("block").distinct().count() == 40
         assert 40 < grid_join.close_block_pairs(blocks, 2, 0.05).count() < 160
     line, whole = np.linspace(0, 1, 8_192)[:, None], slice(0, 8_192)
     assert len(list(grid_join.close_intervals(line, whole, whole, 0.01))) == 16 + 15
