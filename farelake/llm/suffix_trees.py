@@ -82,7 +82,7 @@ def _suffixes(batches: Batches, min_words: int) -> Batches:
         paths.view(np.uint64)[:, -1] = after
         yield pa.record_batch(
             {
-                **{name: batch[name].take(stretch) for name in ("stretch", "repeated")},
+                **{name: batch[name].take(stretch) for name in ("stretch", "copied")},
                 "offset": steps.astype(np.int32),
                 "before": np.where(steps > 0, hashes[places - 1], _NO_WORD).view(np.int64),
                 "path": to_blobs(np.arange(len(paths) + 1), paths),
@@ -97,7 +97,8 @@ def assign_subtrees(suffixes: DataFrame, max_leaves: int, keep: Keep) -> DataFra
     internal, so its leaves are marked `repeated` and spread over several values of `part`.
     """
     prefix = F.substring("path", 1, F.col("depth"))
-    suffixes = suffixes.withColumns({"depth": F.lit(_PREFIX_DEPTHS[0]), "part": F.lit(0)})
+    undivided = {"depth": F.lit(_PREFIX_DEPTHS[0]), "part": F.lit(0), "repeated": F.lit(False)}
+    suffixes = suffixes.withColumns(undivided)
     for depth, deeper in zip(_PREFIX_DEPTHS, (*_PREFIX_DEPTHS[1:], None)):
         sizes = suffixes.where(F.col("depth") == depth).groupBy(prefix.alias("crowded")).count()
         crowded = keep(sizes.where(F.col("count") > max_leaves).hint("rebalance"))
@@ -108,10 +109,7 @@ def assign_subtrees(suffixes: DataFrame, max_leaves: int, keep: Keep) -> DataFra
             changes = {"depth": F.when(is_crowded, deeper).otherwise(F.col("depth"))}
         else:
             part = F.pmod(F.xxhash64("stretch", "offset"), F.ceil(F.col("count") / max_leaves))
-            changes = {
-                "part": F.coalesce(part, F.lit(0)),
-                "repeated": F.col("repeated") | is_crowded,
-            }
+            changes = {"part": F.coalesce(part, F.lit(0)), "repeated": is_crowded}
         lookup = broadcast_if_small(crowded, n_crowded)
         joined = suffixes.join(lookup, prefix == F.col("crowded"), "left")
         suffixes = joined.withColumns(changes).drop("crowded", "count")
@@ -131,9 +129,12 @@ def _maximal_repeats(group: pa.Table, min_words: int) -> pa.Table:
     forks = np.pad(np.where(differs.any(axis=1), differs.argmax(axis=1), _FULL_DEPTH), 1)
     parent_depth = np.maximum(forks[:-1], forks[1:])
 
+    # A leaf of a copied stretch stands for several that agree on both sides.
+    copied = leaves["copied"].to_numpy()
+    parent_depth[copied] = _FULL_DEPTH
     under_deep_node = (parent_depth >= _WINDOW_DEPTH) | leaves["repeated"].to_numpy()
     deep_node = np.cumsum(forks[:-1] < _WINDOW_DEPTH, dtype=np.uint64)
-    left_maximal = ~has_twin(chain(deep_node, before)) | (before == _NO_WORD)
+    left_maximal = ~(copied | has_twin(chain(deep_node, before))) | (before == _NO_WORD)
     right_maximal = (parent_depth < _FULL_DEPTH) | (paths.view(np.uint64)[:, -1] == _NO_WORD)
     reported = under_deep_node & (left_maximal | right_maximal | (offset % min_words == 0))
     return leaves.select(["stretch", "offset"]).filter(reported)
@@ -147,7 +148,7 @@ def _repeated_windows(
     n_groups = task_count(stretches.sparkSession, n_leaves, group_leaves)
     suffixes = stretches.mapInArrow(
         partial(_suffixes, min_words=min_words),
-        "stretch long, repeated boolean, offset int, before long, path binary",
+        "stretch long, copied boolean, offset int, before long, path binary",
     )
     subtrees = assign_subtrees(suffixes, max(1, group_leaves // 3), keep)
     dealt = subtrees.withColumn("group", dealt_out(n_groups, "prefix", "part"))
@@ -174,7 +175,7 @@ def find_repeats(docs: DataFrame, min_words: int = 35, group_leaves: int = 300_0
     )
     with workspace(spark) as keep:
         places = keep(found.withColumn("digest", F.unhex(F.sha1("hashes"))))
-        distinct = places.groupBy("digest", "hashes").agg((F.count("*") > 1).alias("repeated"))
+        distinct = places.groupBy("digest", "hashes").agg((F.count("*") > 1).alias("copied"))
         stretches = keep(distinct.withColumn("stretch", F.monotonically_increasing_id()))
         windows = _repeated_windows(stretches.drop("digest"), min_words, group_leaves, keep)
         per_stretch = windows.groupBy("stretch").agg(F.collect_list("offset").alias("offsets"))

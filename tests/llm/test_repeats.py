@@ -38,11 +38,17 @@ def test_spans_are_maximal_and_the_rest_keeps_its_layout(table, search):
     assert (second.spans, second.n_removed, third.spans, third.text) == ([(0, 5)], 5, [], "a b x")
 
 
+def test_copies_are_covered_by_few_windows(table):
+    docs = table("documents", [(at, prose(0, 350)) for at in range(3)])
+    starts = [row.start for row in suffix_trees.find_repeats(docs, 35).collect()]
+    assert sorted(starts) == sorted([*range(0, 350, 35)] * 3)
+
+
 def test_prefixes_grow_until_every_subtree_is_small(spark):
     scattered = F.unhex(F.sha2(F.col("id").cast("string"), 256))
     shared_head = F.concat(F.lit(b"sixteen"), F.substring(scattered, 1, 25))
     path = F.array(scattered, shared_head, F.lit(bytes(32)))[(F.col("id") % 3).cast("int")]
-    leaves = {"stretch": F.col("id"), "offset": F.lit(0), "repeated": F.lit(False), "path": path}
+    leaves = {"stretch": F.col("id"), "offset": F.lit(0), "path": path}
     suffixes = spark.range(3_000).withColumns(leaves)
     with workspace(spark) as keep:
         subtrees = suffix_trees.assign_subtrees(suffixes, 100, keep)
