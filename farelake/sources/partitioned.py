@@ -21,6 +21,9 @@ STORED_FILE = "stored_file"
 # A partition with less than this share of the rows of a write counts as a stray.
 STRAY_SHARE = 0.01
 
+# So few files are not worth merging.
+_FEW_FILES = 3
+
 _NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _PLACEHOLDER = "placeholder_files"
 
@@ -144,7 +147,7 @@ class PartitionedTable(Store):
         for each month that it meets. Only those few rows are read again and shuffled.
         """
         staged = type(self)(self.spark, change.path)
-        scattered = [value for value in staged.partitions() if staged.usage(value).files > 1]
+        scattered = [each for each in staged.partitions() if staged.usage(each).files > _FEW_FILES]
         if not scattered:
             return
         reader = self.spark.read.schema(StructType.fromJson(change.notes["schema"]))
