@@ -3,6 +3,9 @@
 A count is rounded down to a level on a logarithmic scale, and its key is inserted once for each
 level up to that one. Reading probes level after level until one is missing. The error is one-sided:
 a level is never too low, and too high by `k` only with the false-positive rate to the power `k`.
+
+Within its shard a key is known by 32 bits, which halves a probe that has to travel. Among a million
+keys, about one in four thousand shares these with another, and reads the higher level of the two.
 """
 
 from __future__ import annotations
@@ -41,8 +44,13 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return ((keys >> 32) * n_shards >> 32).view(np.int64)
 
 
+def shorten(keys: np.ndarray) -> np.ndarray:
+    """The 32 bits by which a shard knows each key. A short key stays as it is."""
+    return (keys ^ keys >> 32).astype(np.uint32)
+
+
 def _entries(keys: np.ndarray, level: int, n_words: np.ndarray | int) -> tuple[np.ndarray, ...]:
-    hashes = mix(keys + level * 0x9E3779B97F4A7C15 % 2**64)
+    hashes = mix(shorten(keys) + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
     bits = np.zeros_like(hashes)
     for field in _BIT_FIELDS:
         bits |= np.uint64(1) << (hashes >> field & 63)

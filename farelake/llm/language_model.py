@@ -35,7 +35,7 @@ from farelake.llm.arrays import (
     run_offsets,
     to_blobs,
 )
-from farelake.llm.tables import Keep, evenly_grouped, keyed_texts, store, workspace
+from farelake.llm.tables import Keep, dealt_out, evenly_grouped, keyed_texts, store, workspace
 from farelake.llm.words import LOWER_CASE, Words, as_bytes
 
 Probe = Callable[[np.ndarray], np.ndarray]
@@ -44,7 +44,8 @@ _END = np.uint64(0xE7037ED1A0B428DB)
 # The low bits of an n-gram's key hold its length.
 _LENGTH_BITS = np.uint64(7)
 _KEYS_AT_ONCE = 3_000_000
-_SHARD_REPLICAS = 4
+_BUNDLES_PER_REPLICA = 500_000
+_MAX_REPLICAS = 4
 _BUNDLE_BYTES = 1 << 22
 _PARTIAL_SCORES = (
     "doc_id long, n_tokens long, score double, n_known long, log_counts double, rare array<long>"
@@ -233,19 +234,28 @@ def _score_by_broadcast(
 
 
 def _bundle(batches: Batches) -> Batches:
-    """Many documents to a row, so that an n-gram which they share is asked for once."""
+    """Many documents to a compressed row, so that an n-gram which they share is asked for once."""
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
     for batch in in_portions(batches, budget=_BUNDLE_BYTES):
-        columns = [nested(np.array([0, len(batch)]), column) for column in batch.columns]
-        yield pa.record_batch(columns, batch.column_names)
+        content = pa.BufferOutputStream()
+        with pa.ipc.new_stream(content, batch.schema, options=options) as writer:
+            writer.write_batch(batch)
+        yield pa.record_batch({"documents": [content.getvalue().to_pybytes()]})
+
+
+def _unbundled(documents: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(documents.as_buffer()).read_next_batch()
 
 
 def _ask(batches: Batches, order: int, n_shards: int) -> Batches:
     for batch in batches:
-        for bundle, texts in zip(batch["bundle"], batch["text"]):
-            keys = np.sort(pd.unique(ngram_keys(as_bytes(texts.values), order)[1].ravel()))
+        for bundle, documents in zip(batch["bundle"], batch["documents"]):
+            texts = as_bytes(_unbundled(documents)["text"])
+            keys = np.sort(pd.unique(ngram_keys(texts, order)[1].ravel()))
             shards = bloom.shard_of(keys, n_shards)
             cuts = run_offsets(shards)
-            columns = shards[cuts[:-1]], pa.repeat(bundle, len(cuts) - 1), to_blobs(cuts, keys)
+            probes = to_blobs(cuts, bloom.shorten(keys))
+            columns = shards[cuts[:-1]], pa.repeat(bundle, len(cuts) - 1), probes
             yield pa.record_batch(list(columns), ["shard", "bundle", "keys"])
 
 
@@ -260,8 +270,9 @@ def _answer(batches: Batches) -> Batches:
                 words = np.frombuffer(batch["words"][begin].as_py() or bytes(8), np.uint64)
             asked = batch[begin:end].select(["bundle", "shard", "keys"]).drop_null()
             if len(asked):
-                offsets, keys = from_blobs(asked["keys"], np.uint64)
-                levels = bloom.LogFrequencyFilter(words, np.array([0, len(words)])).levels(keys)
+                offsets, keys = from_blobs(asked["keys"], np.uint32)
+                alone = bloom.LogFrequencyFilter(words, np.array([0, len(words)]))
+                levels = alone.levels(keys.astype(np.uint64))
                 yield asked.drop_columns("keys").append_column("levels", to_blobs(offsets, levels))
 
 
@@ -275,13 +286,14 @@ def _answered(levels: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def _score_by_shuffle(
     texts: DataFrame, model: BloomModel, scorer: Callable[[], _Scorer], keep: Keep
 ) -> DataFrame:
-    bundles = texts.mapInArrow(_bundle, "doc_id array<long>, text array<string>")
+    bundles = texts.mapInArrow(_bundle, "documents binary")
     bundles = keep(bundles.withColumn("bundle", F.monotonically_increasing_id()))
     asking = partial(_ask, order=model.settings.order, n_shards=model.n_shards)
     questions = bundles.mapInArrow(asking, "shard long, bundle long, keys binary")
-    # Every bundle asks for the most frequent words, so several tasks serve each shard.
-    questions = questions.withColumn("replica", F.pmod(F.hash("bundle"), F.lit(_SHARD_REPLICAS)))
-    replica = F.explode(F.lit(list(range(_SHARD_REPLICAS)))).alias("replica")
+    # Every bundle asks for the most frequent words, so with many bundles a shard gets more tasks.
+    n_replicas = min(bundles.count() // _BUNDLES_PER_REPLICA + 1, _MAX_REPLICAS)
+    questions = questions.withColumn("replica", dealt_out(n_replicas, "bundle"))
+    replica = F.explode(F.lit(list(range(n_replicas)))).alias("replica")
     met = model.shards.select("shard", "words", replica).unionByName(questions, True)
     met = met.repartition("shard", "replica").sortWithinPartitions("shard", F.isnull("words"))
     answers = met.mapInArrow(_answer, "bundle long, shard long, levels binary")
@@ -292,9 +304,9 @@ def _score_by_shuffle(
     def score_partition(batches: Batches) -> Batches:
         score_batch = scorer()
         for batch in batches:
-            for ids, bundled, answered in zip(batch["doc_id"], batch["text"], batch["answers"]):
+            for documents, answered in zip(batch["documents"], batch["answers"]):
                 probe = partial(_answered, from_blobs(answered.values, np.uint8)[1])
-                yield score_batch(ids.values, bundled.values, probe)
+                yield score_batch(*_unbundled(documents).columns, probe)
 
     return bundles.join(gathered, "bundle").mapInArrow(score_partition, _PARTIAL_SCORES)
 

@@ -48,6 +48,7 @@ def test_filter_never_underestimates_and_rarely_overestimates():
     assert (stored.levels(keys) >= levels).all()
     assert np.mean(stored.levels(keys) > levels) < 0.02
     assert np.mean(stored.levels(absent) > 0) < 0.02
+    assert (stored.levels(bloom.shorten(keys).astype(np.uint64)) == stored.levels(keys)).all()
     assert bloom.quantise(np.array([0, 1, 2, 3, 4, 2**40]), 2.0).tolist() == [0, 1, 2, 2, 3, 41]
 
 
@@ -73,7 +74,11 @@ def test_a_roomy_filter_gives_the_scores_of_exact_quantised_counts(table):
         assert row.score == pytest.approx(sum(math.log10(probability(gram)) for gram in grams))
 
 
-def test_a_filter_too_large_to_broadcast_scores_the_same(spark, corpus_dirs):
+@pytest.mark.parametrize("per_replica", [1, 1_000])
+def test_a_filter_too_large_to_broadcast_scores_the_same(
+    spark, corpus_dirs, monkeypatch, per_replica
+):
+    monkeypatch.setattr(language_model, "_BUNDLES_PER_REPLICA", per_replica)
     docs = read_table(spark, corpus_dirs["awkward"], "documents").repartition(3)
     model = language_model.train(docs.where("doc_id < 30"), shard_bytes=10_000)
     assert model.n_shards > 5
