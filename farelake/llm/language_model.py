@@ -47,6 +47,8 @@ _KEYS_AT_ONCE = 3_000_000
 _BUNDLES_PER_REPLICA = 500_000
 _MAX_REPLICAS = 4
 _BUNDLE_BYTES = 1 << 22
+# Each worker builds a hash table of the frequent tokens, several times as large as they are.
+_MAX_FREQUENT = 1 << 21
 _PARTIAL_SCORES = (
     "doc_id long, n_tokens long, score double, n_known long, log_counts double, rare array<long>"
 )
@@ -311,6 +313,16 @@ def _score_by_shuffle(
     return bundles.join(gathered, "bundle").mapInArrow(score_partition, _PARTIAL_SCORES)
 
 
+def frequent_from(vocabulary: DataFrame, max_tokens: int) -> int:
+    """The lowest power of two that the counts of at most `max_tokens` tokens reach."""
+    n_digits = F.length(F.bin("count"))
+    for digits, n_tokens in sorted(vocabulary.groupBy(n_digits).count().collect(), reverse=True):
+        max_tokens -= n_tokens
+        if max_tokens < 0:
+            return 1 << digits
+    return 1
+
+
 def score(docs: DataFrame, model: BloomModel, max_broadcast_bytes: int = 1 << 27) -> DataFrame:
     """For each row `doc_id`, `n_tokens` and `score`, the model's log10 probability of its text.
 
@@ -323,8 +335,9 @@ def score(docs: DataFrame, model: BloomModel, max_broadcast_bytes: int = 1 << 27
     """
     spark, texts = docs.sparkSession, keyed_texts(docs).select("doc_id", "text")
     denominator = model.n_tokens + model.n_distinct + 1
-    # Fewer than k tokens can each make up more than a k-th of the corpus. One takes 16 bytes.
-    is_frequent = F.col("count") * (max_broadcast_bytes / 16) > model.n_tokens
+    # A token with its count takes 16 bytes.
+    room = min(max_broadcast_bytes // 16, _MAX_FREQUENT)
+    is_frequent = F.col("count") >= frequent_from(model.vocabulary(), room)
     frequent = model.vocabulary().where(is_frequent).toArrow()
     frequent = spark.sparkContext.broadcast([column.to_numpy() for column in frequent.columns])
     scorer = partial(_Scorer, model.settings, denominator, frequent)
