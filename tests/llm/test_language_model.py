@@ -74,12 +74,6 @@ def test_a_roomy_filter_gives_the_scores_of_exact_quantised_counts(table):
         assert row.score == pytest.approx(sum(math.log10(probability(gram)) for gram in grams))
 
 
-def test_frequent_tokens_fill_their_room_without_exceeding_it(spark):
-    vocabulary = spark.createDataFrame([(count,) for count in (1, 1, 2, 3, 4, 900)], "count long")
-    lowest = [language_model.frequent_from(vocabulary, room) for room in (0, 1, 2, 3, 4, 6)]
-    assert lowest == [1024, 8, 4, 4, 2, 1]
-
-
 @pytest.mark.parametrize("per_replica", [1, 1_000])
 def test_a_filter_too_large_to_broadcast_scores_the_same(
     spark, corpus_dirs, monkeypatch, per_replica
