@@ -1,12 +1,14 @@
 """Combining DataFrames."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.schema import ZONE_KEY, quoted
+from farelake.functions.logic import fails
+from farelake.schema import IDENTITY, PICKUP, ZONE_KEY, quoted
 
 # Narrow rows of a few keys each; this many take well under 200 MB as a hash table.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -58,6 +60,41 @@ def not_matching(
     return _match(rows, others, columns, only_if, "left_anti")
 
 
+@dataclass(frozen=True)
+class Identities:
+    """A set of trip identities to look rows up in.
+
+    A small set is broadcast. A large one is shuffled, and with it only the rows `in_reach`: those
+    picked up on one of its dates.
+    """
+
+    keys: DataFrame
+    in_reach: Column | None = None
+
+    @classmethod
+    def of(cls, trips: DataFrame, n_rows: int) -> "Identities":
+        """The identities among `trips`, which has at most `n_rows` rows."""
+        keys = trips.select(*IDENTITY).distinct()
+        if n_rows <= MAX_BROADCAST_ROWS:
+            return cls(F.broadcast(keys))
+        day = F.unix_date(F.to_date(PICKUP))
+        days = trips.agg(F.collect_set(day)).first()[0]
+        # Without the hint, Spark judges by the compressed files and broadcasts millions of rows.
+        return cls(keys.hint("merge"), day.isin(days) | day.isNull())
+
+    def matching(self, rows: DataFrame, only_if: Column | None = None) -> DataFrame:
+        """The `rows` that meet `only_if` and have one of these identities."""
+        near = rows if self.in_reach is None else rows.where(self.in_reach)
+        return matching(near, self.keys, IDENTITY, only_if)
+
+    def not_matching(self, rows: DataFrame, only_if: Column | None = None) -> DataFrame:
+        """The `rows` that `matching` leaves out."""
+        if self.in_reach is None:
+            return not_matching(rows, self.keys, IDENTITY, only_if)
+        near = not_matching(rows.where(self.in_reach), self.keys, IDENTITY, only_if)
+        return rows.where(fails(self.in_reach)).union(near)
+
+
 def with_boroughs(rows: DataFrame, zones: DataFrame, **zone_columns: str) -> DataFrame:
     """Add, under each keyword, the borough of the zone in that column; null for unlisted zones."""
     n_zones = zones.count()

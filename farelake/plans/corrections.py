@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from farelake.functions.clock import month_label
 from farelake.operators.cleaning import Rules, clean, is_valid
 from farelake.operators.enrichment import with_lineage
-from farelake.operators.joins import broadcast_if_small, matching, not_matching
+from farelake.operators.joins import Identities
 from farelake.plans.silver import stored_rules
-from farelake.schema import IDENTITY, MONTH, PICKUP
+from farelake.schema import MONTH, PICKUP
 from farelake.sources.drift import union_conformed
 from farelake.sources.monthly import MonthlyTable
 from farelake.sources.partitioned import STORED_FILE
@@ -52,15 +52,15 @@ def apply_corrections(
     )
     inserted = {month[MONTH]: month.n_valid for month in offered if month.n_valid}
     n_offered = sum(month.n_rows for month in offered)
-    identities = broadcast_if_small(corrections.select(*IDENTITY).distinct(), n_offered)
+    identities = Identities.of(corrections, n_offered)
     stored = silver.read_with_files(month[MONTH] for month in offered)
-    outdated = matching(stored, identities, IDENTITY)
+    outdated = identities.matching(stored)
     superseded = outdated.groupBy(MONTH, STORED_FILE).count().collect()
 
     months = sorted({*inserted, *(file[MONTH] for file in superseded)})
     if months:
         files = [file[STORED_FILE] for file in superseded]
-        kept = not_matching(silver.read_files(files), identities, IDENTITY)
+        kept = identities.not_matching(silver.read_files(files))
         corrected = clean(with_lineage(corrections, loaded_at), rules)
         silver.replace_files(union_conformed([kept, corrected]), files)
 

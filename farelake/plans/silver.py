@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from farelake.operators import cleaning, measures
 from farelake.operators.cleaning import DEFAULT_RULES, Rules
 from farelake.operators.enrichment import with_lineage
-from farelake.operators.joins import broadcast_if_small, not_matching
-from farelake.schema import IDENTITY, IS_REISSUE, MONTH
+from farelake.operators.joins import Identities
+from farelake.schema import IS_REISSUE, MONTH
 from farelake.sources.monthly import MonthlyTable
 from farelake.sources.partitioned import rows_per_file
 from farelake.sources.raw import read_trips
@@ -42,11 +42,10 @@ class SilverReport:
         )
 
 
-def reissued_identities(bronze: MonthlyTable, months: Sequence[str]) -> DataFrame:
+def reissued_identities(bronze: MonthlyTable, months: Sequence[str]) -> Identities:
     """The identities of the trips of `months` that bronze holds a reissue of, ready to join."""
     files = rows_per_file(bronze.read_with_files(months).where(IS_REISSUE))
-    identities = bronze.read_files(files).where(IS_REISSUE).select(*IDENTITY).distinct()
-    return broadcast_if_small(identities, sum(files.values()))
+    return Identities.of(bronze.read_files(files).where(IS_REISSUE), sum(files.values()))
 
 
 def current_records(bronze: MonthlyTable, months: Sequence[str]) -> DataFrame:
@@ -54,7 +53,7 @@ def current_records(bronze: MonthlyTable, months: Sequence[str]) -> DataFrame:
     rows = bronze.read(months)
     if IS_REISSUE not in rows.columns:
         return rows
-    return not_matching(rows, reissued_identities(bronze, months), IDENTITY, F.isnull(IS_REISSUE))
+    return reissued_identities(bronze, months).not_matching(rows, F.isnull(IS_REISSUE))
 
 
 def build_silver(

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators.cleaning import Rules, clean, is_valid
-from farelake.operators.joins import matching, not_matching
+from farelake.operators.joins import Identities
 from farelake.plans.deliveries import LOAD_SERIES, load_deliveries, load_reissue
 from farelake.plans.gold import refresh_months
 from farelake.plans.lake import Lake
 from farelake.plans.silver import reissued_identities, stored_rules
-from farelake.schema import IDENTITY, IS_REISSUE, LOAD_RUN, MONTH
+from farelake.schema import IS_REISSUE, LOAD_RUN, MONTH
 from farelake.sources.drift import conform, merge_schemas, union_conformed
 from farelake.sources.monthly import MonthlyTable
 from farelake.sources.partitioned import STORED_FILE, rows_per_file
@@ -103,16 +103,16 @@ def _update_silver(
     files, n_superseded = set(rows_per_file(stored.where(is_early))), 0
     identities = _reissues_in(bronze, backlog.months)
     if identities is not None:
-        superseded = rows_per_file(matching(stored, identities, IDENTITY, F.isnull(IS_REISSUE)))
-        overtaken = matching(arrived, identities, IDENTITY, F.isnull(IS_REISSUE)).count()
+        superseded = rows_per_file(identities.matching(stored, F.isnull(IS_REISSUE)))
+        overtaken = identities.matching(arrived, F.isnull(IS_REISSUE)).count()
         files, n_superseded = files | superseded.keys(), sum(superseded.values()) + overtaken
 
     rows = union_conformed([widened(silver.read_files(files)).where(~is_early), arrived])
     if identities is not None:
-        rows = not_matching(rows, identities, IDENTITY, F.isnull(IS_REISSUE))
+        rows = identities.not_matching(rows, F.isnull(IS_REISSUE))
     silver.replace_files(rows, files, notes)
     return n_superseded
 
 
-def _reissues_in(bronze: MonthlyTable, months: Sequence[str]) -> DataFrame | None:
+def _reissues_in(bronze: MonthlyTable, months: Sequence[str]) -> Identities | None:
     return reissued_identities(bronze, months) if IS_REISSUE in bronze.schema().names else None
