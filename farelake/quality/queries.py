@@ -6,6 +6,7 @@ from farelake.datasets import REISSUED_PERIOD, raw_trips, silver_trips, zones
 from farelake.operators.cleaning import DEFAULT_RULES, clean
 from farelake.quality import billing, coverage, duplicates, outliers, profile, rejections, shift
 from farelake.sources.raw import Inputs, read_trips
+from farelake.sources.splits import read_in_small_splits
 
 
 def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,9 @@ def vendor_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records without exact repeats."""
-    return duplicates.collapse_repeats(raw_trips(spark, data_dir))
+    # Nearly all records are distinct, so a task holds as many as it reads.
+    records = read_in_small_splits(spark, lambda reader: raw_trips(reader, data_dir))
+    return duplicates.collapse_repeats(records)
 
 
 def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
