@@ -9,6 +9,7 @@ from farelake.functions.clock import month_label
 from farelake.functions.text import record_text
 from farelake.operators.enrichment import silver_columns
 from farelake.operators.joins import broadcast_if_small
+from farelake.operators.sieve import sift_repeats
 from farelake.schema import (
     DATE,
     DESTINATION,
@@ -54,19 +55,24 @@ def trip_facts(silver: DataFrame) -> DataFrame:
 
     The id is a digest of the recorded values and the row's number among its exact repeats, so no
     other trip bears on it. Repeats are counted and then spelled out again, since numbering them in
-    a window would put all repeats of a record into one task.
+    a window would put all repeats of a record into one task. Trips that certainly have no repeat
+    are not shuffled.
     """
     added = {INGESTED_AT, SOURCE_FILE, LOAD_RUN, MONTH, *silver_columns()}
-    digest = F.sha2(record_text(name for name in silver.columns if name not in added), 256)
+    text = record_text(name for name in silver.columns if name not in added)
+    digest = F.substring(F.sha2(text, 256), 1, 32).alias("digest")
     kept = [*IDENTITY, PASSENGERS, *TRIP_MEASURES, TIP, MONTH]
-    records = silver.groupBy(F.substring(digest, 1, 32).alias("digest"), PAYMENT, *kept).count()
+    unique, doubtful = sift_repeats(silver, [PAYMENT, *kept])
+    records = doubtful.groupBy(digest, PAYMENT, *kept).count()
 
     later = F.sequence(F.lit(_COPIES_PER_ROW), F.col("count") - 1, F.lit(_COPIES_PER_ROW))
     frequent = records.where(F.col("count") > _COPIES_PER_ROW).withColumn("first", F.explode(later))
     spread = frequent.repartition(silver.sparkSession.sparkContext.defaultParallelism)
     copies = F.sequence("first", F.least("count", F.col("first") + _COPIES_PER_ROW) - 1)
     runs = records.withColumn("first", F.lit(0)).union(spread)
-    return runs.withColumn("copy", F.explode(copies)).select(
+    repeats = runs.select("digest", PAYMENT, *kept, F.explode(copies).alias("copy"))
+    numbered = unique.select(digest, PAYMENT, *kept, F.lit(0).alias("copy")).union(repeats)
+    return numbered.select(
         F.concat_ws("-", "digest", "copy").alias("trip_id"),
         F.unix_date(F.to_date(PICKUP)).alias("date_key"),
         F.coalesce(F.col(PAYMENT).cast("string"), F.lit(_NO_PAYMENT_CODE)).alias("payment_key"),
@@ -105,7 +111,8 @@ def _dimensions(used: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
 
 
 def _check(facts: DataFrame, used: DataFrame, dimensions: dict[str, DataFrame]) -> None:
-    faults = {"a trip id is not unique": facts.groupBy("trip_id").count().where("count > 1")}
+    _, doubtful = sift_repeats(facts, ["trip_id"])
+    faults = {"a trip id is not unique": doubtful.groupBy("trip_id").count().where("count > 1")}
     for name, key in set(_REFERENCES.values()):
         keys = dimensions[name].select(F.col(key).cast("string").alias("key"))
         wanted = used.where(F.col("dimension") == name)

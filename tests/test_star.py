@@ -3,8 +3,9 @@
 import pytest
 
 from farelake.datasets import zones
+from farelake.operators import sieve
 from farelake.plans import star
-from tests.comparing import assert_matches_sql, data_files, statement
+from tests.comparing import Result, assert_matches_sql, data_files, statement
 from tests.records import trip
 
 
@@ -33,3 +34,27 @@ def test_a_zone_listed_twice_leaves_the_published_tables_in_place(
     with pytest.raises(star.IntegrityError, match="zones has a key twice"):
         star.publish_star(trips, lookup.union(lookup), path)
     assert data_files(path) == before
+
+
+def test_trips_without_a_repeat_become_facts_without_a_shuffle(silver):
+    trips = silver([trip(fare=1), trip(fare=2, payment=None), trip(fare=2, payment=None)])
+    parts = sieve.sift_repeats(trips, ["payment_type", "fare_amount"])
+    assert [[row.fare_amount for row in part.collect()] for part in parts] == [[1], [2, 2]]
+    facts = Result.of(star.trip_facts(trips))
+    assert len(facts.rows) == 3 and "Exchange" not in facts.plan.split("FileScan")[0]
+
+
+def test_a_crowded_sieve_changes_no_fact(silver, monkeypatch):
+    trips = silver(trip(fare=1 + number % 150) for number in range(200))
+    expected = sorted(star.trip_facts(trips).collect())
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", 1)
+    assert sorted(star.trip_facts(trips).collect()) == expected
+    assert len({fact.trip_id for fact in expected}) == 200
+
+
+def test_an_id_given_twice_is_not_published(spark, silver, awkward_dir, tmp_path, monkeypatch):
+    trips = silver([trip(fare=1), trip(fare=2)])
+    facts = star.trip_facts(trips)
+    monkeypatch.setattr(star, "trip_facts", lambda _: facts.union(facts.limit(1)))
+    with pytest.raises(star.IntegrityError, match="a trip id is not unique"):
+        star.publish_star(trips, zones(spark, awkward_dir), str(tmp_path / "star"))
