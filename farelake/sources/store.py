@@ -18,16 +18,19 @@ from __future__ import annotations
 
 import json
 import logging
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor, wait
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.session import SETTINGS
 from farelake.sources.location import Location
 
 log = logging.getLogger(__name__)
@@ -42,6 +45,10 @@ STATE = "_state"
 
 _MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_EARLIER_LIMITS: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_LOCK = threading.Lock()
+
 # A rename mostly waits for the file system. The threads are kept, as each has a JVM connection.
 _RENAMERS = ThreadPoolExecutor(16, "renames")
 
@@ -49,7 +56,26 @@ _RENAMERS = ThreadPoolExecutor(16, "renames")
 def write_parquet(rows: DataFrame, path: str, *partition_by: str, marker: bool = True) -> None:
     """Add `rows` to `path` as Snappy Parquet, with or without Spark's `_SUCCESS` marker."""
     writer = rows.write.mode("append").option(_MARKER_OPTION, marker)
-    writer.parquet(path, partitionBy=list(partition_by), compression="snappy")
+    with _keeping_files_open(rows.sparkSession) if partition_by else nullcontext():
+        writer.parquet(path, partitionBy=list(partition_by), compression="snappy")
+
+
+@contextmanager
+def _keeping_files_open(spark: SparkSession) -> Iterator[None]:
+    """Let tasks stream their rows into a file per partition. The last thread out undoes that.
+
+    By default a task holds and sorts all its rows before it writes one. This way it sorts only what
+    is left once it has reached the limit of open files. A limit that the caller has set is kept.
+    """
+    with _LOCK:
+        earlier = spark.conf.get(_OPEN_FILES)
+        _EARLIER_LIMITS.setdefault(spark, []).append(earlier)
+        spark.conf.set(_OPEN_FILES, earlier if int(earlier) > 0 else SETTINGS[_OPEN_FILES])
+    try:
+        yield
+    finally:
+        with _LOCK:
+            spark.conf.set(_OPEN_FILES, _EARLIER_LIMITS[spark].pop())
 
 
 class UnfinishedChange(RuntimeError):
