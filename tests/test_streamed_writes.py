@@ -5,6 +5,7 @@ import time
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from farelake.catalog import ready_made_queries
 from farelake.sources.store import write_parquet
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -51,3 +52,13 @@ def test_a_failed_write_leaves_the_callers_setting(spark, tmp_path, limit):
     with pytest.raises(Exception, match="absent"):
         write_parquet(session.range(1), str(tmp_path), "absent")
     assert session.conf.get(OPEN_FILES) == limit
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bronze_layer",
+    ],
+)
+def test_a_job_writes_without_sorting_in_any_session(spark, awkward_dir, monkeypatch, name):
+    assert_writes_without_sorting(ready_made_queries()[name], spark, awkward_dir, monkeypatch)
