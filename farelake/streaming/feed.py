@@ -16,6 +16,7 @@ from farelake.sources.monthly import MonthlyTable
 from farelake.sources.partitioned import DAY, STORED_FILE, DailyTable, day_label
 from farelake.sources.raw import fingerprint, read_trips
 from farelake.sources.scratch import checkpoint_and_measure
+from farelake.sources.splits import with_small_splits
 from farelake.streaming.batches import Batch, for_each_batch
 from farelake.streaming.totals import add_to_totals
 
@@ -45,7 +46,10 @@ def pass_new_records(
         table = DailyTable(batch.spark, table_path)
         if not batch.is_new_to(table):
             return
-        news = first_deliveries(batch.rows, DailyTable(batch.spark, filed_path), table)
+        # The comparison sorts all records that a task reads.
+        reader = with_small_splits(batch.spark)
+        published, passed = DailyTable(reader, filed_path), DailyTable(reader, table_path)
+        news = first_deliveries(batch.rows, published, passed)
         news, found = checkpoint_and_measure(news, F.collect_set(STORED_FILE).alias("files"))
         rows, outdated = news.drop(STORED_FILE), list(found["files"])
         if outdated:

@@ -19,6 +19,7 @@ from farelake.streaming.batches import read_landing
 from tests.comparing import assert_matches_sql, data_files, sql_rows, statement
 from tests.faults import killed_publishing
 from tests.records import FEED_COLUMNS, trip, write_records
+from tests.tasks import one_task_session, tasks_of
 
 LINEAGE = INGESTED_AT, SOURCE_FILE
 
@@ -143,6 +144,23 @@ def test_a_batch_reads_only_its_own_dates_of_the_published_trips(spark, raw, out
     assert folders == {f"{DAY}=2024-01-12"} and news.isEmpty()
 
 
+def test_a_batch_reads_the_published_trips_in_small_splits(spark, output, tmp_path, monkeypatch):
+    session, compare, tasks = one_task_session(spark, monkeypatch), feed.first_deliveries, []
+    delivery = [trip(f"2024-01-1{day}", fare=day, delivered="2024-01-20") for day in range(4)]
+    published = write_records(tmp_path / "published.parquet", delivery[:3])
+    landing = write_records(tmp_path / "landing.parquet", delivery, FEED_COLUMNS)
+
+    def counting(delivered, filed, passed):
+        tasks.append(tasks_of(filed.read()))
+        return compare(delivered, filed, passed)
+
+    monkeypatch.setattr(feed, "first_deliveries", counting)
+    stream = read_landing(session, landing, FEED_SCHEMA)
+    feed.pass_new_records(stream, published, output, f"{tmp_path}/progress").awaitTermination()
+    assert [row.fare_amount for row in feed.read_records(spark, output).collect()] == [3]
+    assert tasks == [3]
+
+
 @pytest.mark.parametrize("track", [demand.track_windows, demand.track_spells])
 def test_a_small_batch_rewrites_only_the_dates_it_reaches(spark, output, tmp_path, track):
     def arrive(name, *days):
