@@ -60,6 +60,7 @@ def test_a_failed_write_leaves_the_callers_setting(spark, tmp_path, limit):
         "bronze_layer",
         "bronze_schema_drift",
         "stream_bronze_ingest",
+        "quarantine_repair",
     ],
 )
 def test_a_job_writes_without_sorting_in_any_session(spark, awkward_dir, monkeypatch, name):
