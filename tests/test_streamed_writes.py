@@ -63,6 +63,7 @@ def test_a_failed_write_leaves_the_callers_setting(spark, tmp_path, limit):
         "quarantine_repair",
         "stream_silver_clean",
         "scan_partitioned",
+        "sink_partitioned",
     ],
 )
 def test_a_job_writes_without_sorting_in_any_session(spark, awkward_dir, monkeypatch, name):
