@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 # Trips take ten to twenty times their Parquet size in a hash table or a sort.
 SMALL_SPLIT_BYTES = 32 * 1024 * 1024
 
-_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
+
+def small_split_bytes(spark: SparkSession) -> int:
+    """`SMALL_SPLIT_BYTES`, or the session's own split size if that is smaller."""
+    return min(_bytes(spark.conf.get(SPLIT_SETTING)), SMALL_SPLIT_BYTES)
 
 
 def with_small_splits(spark: SparkSession) -> SparkSession:
@@ -22,7 +27,7 @@ def with_small_splits(spark: SparkSession) -> SparkSession:
         # Keys outside Spark's own are options of the file system.
         if spark.conf.isModifiable(key) or not key.startswith("spark."):
             reader.conf.set(key, value)
-    reader.conf.set(_SPLIT_SETTING, min(_bytes(spark.conf.get(_SPLIT_SETTING)), SMALL_SPLIT_BYTES))
+    reader.conf.set(SPLIT_SETTING, small_split_bytes(spark))
     return reader
 
 

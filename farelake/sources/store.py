@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.session import SETTINGS
 from farelake.sources.location import Location
+from farelake.sources.splits import SPLIT_SETTING, small_split_bytes
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +47,7 @@ STATE = "_state"
 _MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
-_EARLIER_LIMITS: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_EARLIER_LIMITS: WeakKeyDictionary[SparkSession, list[dict[str, str]]] = WeakKeyDictionary()
 _LOCK = threading.Lock()
 
 # A rename mostly waits for the file system. The threads are kept, as each has a JVM connection.
@@ -56,26 +57,30 @@ _RENAMERS = ThreadPoolExecutor(16, "renames")
 def write_parquet(rows: DataFrame, path: str, *partition_by: str, marker: bool = True) -> None:
     """Add `rows` to `path` as Snappy Parquet, with or without Spark's `_SUCCESS` marker."""
     writer = rows.write.mode("append").option(_MARKER_OPTION, marker)
-    with _keeping_files_open(rows.sparkSession) if partition_by else nullcontext():
+    with _holding_few_rows(rows.sparkSession) if partition_by else nullcontext():
         writer.parquet(path, partitionBy=list(partition_by), compression="snappy")
 
 
 @contextmanager
-def _keeping_files_open(spark: SparkSession) -> Iterator[None]:
-    """Let tasks stream their rows into a file per partition. The last thread out undoes that.
+def _holding_few_rows(spark: SparkSession) -> Iterator[None]:
+    """Let tasks stream a small split into a file per partition. The last thread out undoes that.
 
     By default a task holds and sorts all its rows before it writes one. This way it sorts only what
     is left once it has reached the limit of open files. A limit that the caller has set is kept.
+    A handful of rows with stray dates can use up any such limit, so the split bounds what is left.
     """
     with _LOCK:
-        earlier = spark.conf.get(_OPEN_FILES)
+        earlier = {key: spark.conf.get(key) for key in (_OPEN_FILES, SPLIT_SETTING)}
         _EARLIER_LIMITS.setdefault(spark, []).append(earlier)
-        spark.conf.set(_OPEN_FILES, earlier if int(earlier) > 0 else SETTINGS[_OPEN_FILES])
+        spark.conf.set(SPLIT_SETTING, small_split_bytes(spark))
+        if int(earlier[_OPEN_FILES]) <= 0:
+            spark.conf.set(_OPEN_FILES, SETTINGS[_OPEN_FILES])
     try:
         yield
     finally:
         with _LOCK:
-            spark.conf.set(_OPEN_FILES, _EARLIER_LIMITS[spark].pop())
+            for key, value in _EARLIER_LIMITS[spark].pop().items():
+                spark.conf.set(key, value)
 
 
 class UnfinishedChange(RuntimeError):

@@ -6,9 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from farelake.catalog import ready_made_queries
+from farelake.sources.monthly import MonthlyTable
 from farelake.sources.store import write_parquet
+from tests.records import trip, write_records
+from tests.tasks import one_task_session
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+SPLIT = "spark.sql.files.maxPartitionBytes"
 
 
 def default_session(spark):
@@ -68,3 +72,37 @@ def test_a_failed_write_leaves_the_callers_setting(spark, tmp_path, limit):
 )
 def test_a_job_writes_without_sorting_in_any_session(spark, awkward_dir, monkeypatch, name):
     assert_writes_without_sorting(ready_made_queries()[name], spark, awkward_dir, monkeypatch)
+
+
+@pytest.mark.parametrize("size", ["1g", "99"])
+def test_a_failed_write_leaves_the_callers_split_size(spark, tmp_path, size):
+    session = spark.newSession()
+    session.conf.set(SPLIT, size)
+    with pytest.raises(Exception, match="absent"):
+        write_parquet(session.range(1), str(tmp_path), "absent")
+    assert session.conf.get(SPLIT) == size
+
+
+@pytest.mark.parametrize(
+    "name, n_rows",
+    [
+        ("bronze_layer", 66),
+    ],
+)
+def test_a_task_that_meets_many_months_has_only_a_small_split(
+    spark, tmp_path, monkeypatch, name, n_rows
+):
+    # Made-up clock faults, in more months than a task may keep files open for.
+    records = [*(trip(f"{year}-06-01") for year in range(2000, 2020)), trip(), trip(riders=None)]
+    for number in range(3):
+        write_records(tmp_path / "raw_trips.parquet" / f"{number}.parquet", records)
+    write_records(tmp_path / "legacy_trips.parquet", [trip("2024-02-10")])
+    session, write, tasks = one_task_session(spark, monkeypatch), DataFrameWriter.parquet, []
+
+    def counting(writer, path, **options):
+        write(writer, path, **options)
+        tasks.append(MonthlyTable(spark, path).usage("2024-01").files)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    assert ready_made_queries()[name](session, str(tmp_path)).count() == n_rows
+    assert max(tasks) == 3 and session.conf.get(SPLIT) == spark.conf.get(SPLIT)
