@@ -87,6 +87,7 @@ def test_a_failed_write_leaves_the_callers_split_size(spark, tmp_path, size):
     "name, n_rows",
     [
         ("bronze_layer", 66),
+        ("bronze_schema_drift", 67),
     ],
 )
 def test_a_task_that_meets_many_months_has_only_a_small_split(
