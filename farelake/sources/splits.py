@@ -1,6 +1,7 @@
 """Scanning files in small pieces, for steps that hold all rows of a task in memory."""
 
 import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,12 +35,24 @@ def with_small_splits(spark: SparkSession) -> SparkSession:
 def read_in_small_splits(
     spark: SparkSession, read: Callable[[SparkSession], DataFrame]
 ) -> DataFrame:
-    """What `read` opens `with_small_splits`, as a DataFrame of `spark`."""
+    """The table or stream that `read` opens `with_small_splits`, as a DataFrame of `spark`."""
     rows = read(with_small_splits(spark))
+    if rows.isStreaming:
+        return _hand_over(rows, spark)
     # A union belongs to the session of its first part.
     return spark.read.schema(rows.schema).parquet().limit(0).union(rows)
 
 
+def _hand_over(stream: DataFrame, spark: SparkSession) -> DataFrame:
+    """`stream` as one that starts among `spark.streams`, by way of a view all sessions see."""
+    name = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def _bytes(size: str) -> int:
     number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
     return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from farelake.schema import TRIP_SCHEMA
 from farelake.sources.location import Location
+from farelake.sources.splits import read_in_small_splits
 from farelake.sources.store import Store
 
 # A backlog is worked off in micro-batches of about this size, so a failure repeats little work.
@@ -44,16 +45,23 @@ class Batch:
 def read_landing(
     spark: SparkSession, path: str, schema: StructType = TRIP_SCHEMA, max_files: int | None = None
 ) -> DataFrame:
-    """The Parquet files that are or will be at `path`, oldest first, as a stream."""
+    """The Parquet files that are or will be at `path`, oldest first, as a stream.
+
+    A batch is dealt out to tasks before its writer sees it, so the splits are kept small here.
+    The stream has no `_metadata` column; `input_file_name` tells a row's file.
+    """
     landing = Location.of(spark, path)
     if landing.exists() and not landing.is_folder():
         # The file source takes folders and patterns, so a single file is named by a pattern.
         folder, name = str(landing).rsplit("/", 1)
         path = f"{folder}/{{{name}}}"
-    reader = spark.readStream.schema(schema)
     if max_files:
-        return reader.option("maxFilesPerTrigger", max_files).parquet(path)
-    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path)
+        limit = {"maxFilesPerTrigger": max_files}
+    else:
+        limit = {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    return read_in_small_splits(
+        spark, lambda reader: reader.readStream.schema(schema).options(**limit).parquet(path)
+    )
 
 
 def for_each_batch(

@@ -5,6 +5,7 @@ import pytest
 from farelake.quality import duplicates
 from farelake.quality.queries import dedup_trips
 from farelake.sources import splits
+from farelake.streaming.batches import for_each_batch, read_landing
 from tests.records import trip, write_records
 from tests.tasks import one_task_session, tasks_of
 
@@ -36,3 +37,18 @@ def test_the_reader_keeps_the_callers_settings_and_any_smaller_split(spark, own,
     reader = splits.with_small_splits(session)
     assert {key: reader.conf.get(key) for key in settings} == settings
     assert (reader.conf.get(split), session.conf.get(split)) == (str(used), own)
+
+
+def test_a_stream_has_small_splits_and_runs_in_the_callers_session(spark, tmp_path, monkeypatch):
+    session, seen = one_task_session(spark, monkeypatch), []
+    for number in range(3):
+        write_records(tmp_path / "landing" / f"{number}.parquet", [trip()])
+
+    def look(batch):
+        seen.append((tasks_of(batch.rows), [query.id for query in session.streams.active]))
+
+    stream = read_landing(session, str(tmp_path / "landing"))
+    query = for_each_batch(stream, look, str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert seen == [(3, [query.id])]
+    assert not session.catalog.listTables("global_temp")
