@@ -90,6 +90,7 @@ def test_a_failed_write_leaves_the_callers_split_size(spark, tmp_path, size):
         ("bronze_schema_drift", 67),
         ("stream_bronze_ingest", 66),
         ("quarantine_repair", 3),
+        ("stream_silver_clean", 3),
     ],
 )
 def test_a_task_that_meets_many_months_has_only_a_small_split(
