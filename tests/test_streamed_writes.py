@@ -92,6 +92,7 @@ def test_a_failed_write_leaves_the_callers_split_size(spark, tmp_path, size):
         ("quarantine_repair", 3),
         ("stream_silver_clean", 3),
         ("scan_partitioned", 6),
+        ("sink_partitioned", 66),
     ],
 )
 def test_a_task_that_meets_many_months_has_only_a_small_split(
