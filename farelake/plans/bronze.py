@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from farelake.operators.enrichment import with_lineage
 from farelake.operators.joins import union_all
 from farelake.sources import drift
-from farelake.sources.monthly import MonthlyTable
+from farelake.sources.monthly import MonthlyTable, set_strays_aside
 from farelake.sources.raw import read_trips
 
 log = logging.getLogger(__name__)
@@ -70,7 +70,7 @@ def build_bronze(
     Each location is read with its own schema, so pass exports whose types differ as separate
     paths. The spellings and types of the first one win. Every file's schema is checked before
     anything is written. The job is one pass over the raw files at any size, and shuffles only the
-    few rows of stray months.
+    few rows of stray months. To find those in large files, it first reads their pickup times.
     """
     paths = [raw_paths] if isinstance(raw_paths, str) else raw_paths
     inputs = {path: read_trips(spark, path) for path in paths}
@@ -81,7 +81,9 @@ def build_bronze(
     for path, raw in inputs.items():
         counts = F.count("*").alias(_ROWS), *drift.conversion_losses(raw.schema, target)
         conformed = drift.conform(raw.observe(meters[path], *counts), target)
-        loads.append(with_lineage(conformed, loaded_at))
+        rows = with_lineage(conformed, loaded_at)
+        # A meter keeps the counts of its first scan, so the months are counted without it.
+        loads.append(set_strays_aside(rows, drift.conform(raw, target)))
 
     bronze = MonthlyTable(spark, bronze_path)
     with bronze.change() as change:

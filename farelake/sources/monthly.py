@@ -1,7 +1,21 @@
 """Parquet tables with one folder per pickup month, as bronze and silver are stored."""
 
-from farelake.schema import MONTH
-from farelake.sources.partitioned import PartitionedTable
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farelake.functions.clock import month_label
+from farelake.operators.joins import broadcast_if_small
+from farelake.schema import MONTH, PICKUP, quoted
+from farelake.sources.partitioned import STRAY_SHARE, PartitionedTable
+from farelake.sources.splits import small_split_bytes
+from farelake.sources.store import Change, open_file_limit
+
+# Stands in for the month of stray rows while a change is staged. It is never published.
+_ASIDE = "aside"
+
+_FILE = "_crowded_file"
+_MAIN_MONTHS = "_main_months"
 
 
 class MonthlyTable(PartitionedTable):
@@ -11,6 +25,58 @@ class MonthlyTable(PartitionedTable):
     months = PartitionedTable.partitions
     replace_months = PartitionedTable.replace_partitions
 
+    def gather_strays(self, change: Change) -> None:
+        """Give the rows of `set_strays_aside` their months back, then merge tiny files."""
+        if _ASIDE in MonthlyTable(self.spark, change.path).months():
+            self._refile(change, [_ASIDE], month_label(PICKUP))
+        super().gather_strays(change)
+
 
 month_folder = MonthlyTable.folder
 in_months = MonthlyTable.among
+
+
+def set_strays_aside(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """`rows`, with one stand-in for the rare months of each large file that has too many months.
+
+    A task that runs out of open files sorts the rest of its rows, and no split is smaller than a
+    row group. With its strays in one folder, it streams a row group of any size. Stage the result
+    and call `MonthlyTable.gather_strays` in the same change.
+
+    `rows` come from `source` without a join or shuffle. The months are counted on `source`, which
+    costs a scan of the pickup times in its large files.
+    """
+    spark, main_months = rows.sparkSession, _main_months_of_crowded_files(source)
+    crowded = main_months.collect()
+    if not crowded:
+        return rows
+    files = broadcast_if_small(spark.createDataFrame(crowded, main_months.schema), len(crowded))
+    is_stray = ~F.exists(_MAIN_MONTHS, lambda month: month.eqNullSafe(F.col(MONTH)))
+    return (
+        rows.withColumn(_FILE, F.input_file_name())
+        .join(files, _FILE, "left")
+        .withColumn(MONTH, F.when(is_stray, _ASIDE).otherwise(F.col(MONTH)))
+        .select(*map(quoted, rows.columns))
+    )
+
+
+def _main_months_of_crowded_files(trips: DataFrame) -> DataFrame:
+    """One row per large file that would use up the open files, with the months that keep one."""
+    limit = open_file_limit(trips.sparkSession)
+    keys = F.input_file_name().alias(_FILE), F.trunc(F.to_date(PICKUP), "month").alias(MONTH)
+    sizes = _of_large_files(trips).select(*keys).groupBy(_FILE, MONTH).count()
+    months = F.collect_list(F.struct("count", month_label(MONTH).alias(MONTH)))
+    files = sizes.groupBy(_FILE).agg(months.alias("months"), F.sum("count").alias("n_rows"))
+    # The strays take one more file, and a task sorts as soon as it reaches the limit.
+    largest = F.slice(F.sort_array("months", asc=False), 1, max(limit - 2, 0))
+    main = F.filter(largest, lambda month: month["count"] >= STRAY_SHARE * F.col("n_rows"))
+    return files.where(F.size("months") >= limit).select(_FILE, main[MONTH].alias(_MAIN_MONTHS))
+
+
+def _of_large_files(trips: DataFrame) -> DataFrame:
+    """`trips` without opening files that fit into a small split, as far as their size is known."""
+    try:
+        size = trips.metadataColumn("_metadata")["file_size"]
+    except AnalysisException:
+        return trips
+    return trips.where(size > small_split_bytes(trips.sparkSession))

@@ -153,14 +153,19 @@ class PartitionedTable(Store):
         reader = self.spark.read.schema(StructType.fromJson(change.notes["schema"]))
         sizes = dict(reader.parquet(staged.path).groupBy(self.column).count().collect())
         strays = [value for value in scattered if sizes[value] < STRAY_SHARE * sum(sizes.values())]
-        if not strays:
-            return
+        if strays:
+            self._refile(change, strays, F.col(self.column))
+
+    def _refile(self, change: Change, values: Values, partition: Column) -> None:
+        """Shuffle the rows of some staged folders into the folders that `partition` names."""
+        staged = type(self)(self.spark, change.path)
+        reader = self.spark.read.schema(StructType.fromJson(change.notes["schema"]))
         first_draft = (self.root / STAGING).new_folder(uuid.uuid4().hex)
         try:
-            for folder in map(self.folder, strays):
+            for folder in map(self.folder, values):
                 (staged.root / folder).move_to(first_draft / folder)
-            gathered = reader.parquet(str(first_draft)).hint("rebalance", self.column)
-            write_parquet(gathered, change.path, self.column)
+            rows = reader.parquet(str(first_draft)).withColumn(self.column, partition)
+            write_parquet(rows.hint("rebalance", self.column), change.path, self.column)
         finally:
             first_draft.delete()
 

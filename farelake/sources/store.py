@@ -61,6 +61,12 @@ def write_parquet(rows: DataFrame, path: str, *partition_by: str, marker: bool =
         writer.parquet(path, partitionBy=list(partition_by), compression="snappy")
 
 
+def open_file_limit(spark: SparkSession) -> int:
+    """The number of folders at which a task of `write_parquet` starts to sort its rows."""
+    own = int(spark.conf.get(_OPEN_FILES))
+    return own if own > 0 else int(SETTINGS[_OPEN_FILES])
+
+
 @contextmanager
 def _holding_few_rows(spark: SparkSession) -> Iterator[None]:
     """Let tasks stream a small split into a file per partition. The last thread out undoes that.
@@ -73,8 +79,7 @@ def _holding_few_rows(spark: SparkSession) -> Iterator[None]:
         earlier = {key: spark.conf.get(key) for key in (_OPEN_FILES, SPLIT_SETTING)}
         _EARLIER_LIMITS.setdefault(spark, []).append(earlier)
         spark.conf.set(SPLIT_SETTING, small_split_bytes(spark))
-        if int(earlier[_OPEN_FILES]) <= 0:
-            spark.conf.set(_OPEN_FILES, SETTINGS[_OPEN_FILES])
+        spark.conf.set(_OPEN_FILES, open_file_limit(spark))
     try:
         yield
     finally:
