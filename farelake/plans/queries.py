@@ -18,7 +18,6 @@ from farelake.datasets import (
     stored_gold,
     zones,
 )
-from farelake.functions.clock import month_label
 from farelake.operators import metric_tables
 from farelake.operators.cleaning import DEFAULT_RULES, clean
 from farelake.operators.enrichment import with_lineage
@@ -39,7 +38,6 @@ from farelake.schema import (
     MONTH,
     PASSENGERS,
     PAYMENT,
-    PICKUP,
     SOURCE_FILE,
     SPEED,
     TIP,
@@ -186,7 +184,7 @@ def trip_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _raw_by_month(spark: SparkSession, data_dir: str) -> MonthlyTable:
     table = MonthlyTable(spark, scratch_path(spark, "monthly"))
-    table.replace(raw_trips(spark, data_dir).withColumn(MONTH, month_label(PICKUP)))
+    table.replace_with_trips(raw_trips(spark, data_dir))
     return table
 
 

@@ -25,11 +25,21 @@ class MonthlyTable(PartitionedTable):
     months = PartitionedTable.partitions
     replace_months = PartitionedTable.replace_partitions
 
+    def replace_with_trips(self, trips: DataFrame) -> None:
+        """Make `trips`, read straight from their files, the whole table, each under its month."""
+        rows = set_strays_aside(trips.withColumn(MONTH, month_label(PICKUP)), trips)
+        with self.change() as change:
+            self.stage_whole(change, rows)
+            self._restore_months(change)
+
     def gather_strays(self, change: Change) -> None:
         """Give the rows of `set_strays_aside` their months back, then merge tiny files."""
+        self._restore_months(change)
+        super().gather_strays(change)
+
+    def _restore_months(self, change: Change) -> None:
         if _ASIDE in MonthlyTable(self.spark, change.path).months():
             self._refile(change, [_ASIDE], month_label(PICKUP))
-        super().gather_strays(change)
 
 
 month_folder = MonthlyTable.folder

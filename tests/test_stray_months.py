@@ -92,3 +92,11 @@ def test_months_of_equal_size_stay_below_the_callers_limit(spark, inputs, writes
     build_bronze(session, write_records(tmp_path / "even.parquet", records), lake.bronze)
     assert len(writes[0]) == 4
     assert_filed_by_month(MonthlyTable(spark, lake.bronze).read(), records)
+
+
+def test_chosen_months_are_read_from_a_table_stored_without_a_sort(spark, inputs, writes):
+    rows = queries.scan_partitioned(spark, inputs.folder, ["2003-06", "2024-01"])
+    assert_only_strays_were_held_back(writes)
+    assert_filed_by_month(rows, [trip("2003-06-01"), *[trip()] * 150])
+    folders = {file.split("/")[-2] for file in rows.inputFiles()}
+    assert folders == {"pickup_month=2003-06", "pickup_month=2024-01"}
