@@ -12,7 +12,7 @@ from farelake.operators.enrichment import with_lineage
 from farelake.operators.joins import broadcast_if_small
 from farelake.schema import DELIVERED_AT, IS_REISSUE, LOAD_RUN, MONTH
 from farelake.sources.location import Location
-from farelake.sources.monthly import MonthlyTable
+from farelake.sources.monthly import MonthlyTable, set_strays_aside
 from farelake.sources.scratch import checkpoint_and_measure
 from farelake.sources.store import STATE, Change, write_parquet
 
@@ -68,7 +68,7 @@ def load_deliveries(
         return LoadReport(None, 0, 0)
 
     wanted = broadcast_if_small(new, deliveries)
-    rows = with_lineage(offered).join(wanted, DELIVERED_AT, "left_semi")
+    rows = set_strays_aside(with_lineage(offered), offered).join(wanted, DELIVERED_AT, "left_semi")
     with bronze.change() as change:
         load_run = _stage_load(bronze, change, rows, load_run)
         write_parquet(new.withColumn(LOAD_RUN, F.lit(load_run)), f"{change.path}/{LEDGER}")
@@ -94,7 +94,7 @@ def load_reissue(reissued: DataFrame, bronze_path: str) -> LoadReport:
         return LoadReport(None, 0, 0)
     with bronze.change() as change:
         rows = with_lineage(reissued).withColumn(IS_REISSUE, F.lit(True))
-        load_run = _stage_load(bronze, change, rows, None)
+        load_run = _stage_load(bronze, change, set_strays_aside(rows, reissued), None)
         (Location.of(bronze.spark, change.path) / record).write_text(str(load_run))
     return LoadReport(load_run, 0, n_rows)
 

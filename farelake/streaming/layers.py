@@ -12,7 +12,7 @@ from farelake.operators.enrichment import with_lineage
 from farelake.operators.metric_tables import GOLD_INPUT
 from farelake.plans.gold import add_trips
 from farelake.schema import MONTH
-from farelake.sources.monthly import MonthlyTable
+from farelake.sources.monthly import MonthlyTable, set_strays_aside
 from farelake.sources.named import NamedTables
 from farelake.streaming.batches import Batch, for_each_batch
 
@@ -29,7 +29,7 @@ def stream_to_bronze(
         if batch.is_new_to(bronze):
             with bronze.change() as change:
                 change.notes.update(batch.receipt)
-                bronze.stage(change, batch.rows)
+                bronze.stage(change, set_strays_aside(batch.rows, batch.rows))
                 bronze.gather_strays(change)
 
     return for_each_batch(with_lineage(raw), append, checkpoint, every)

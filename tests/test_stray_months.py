@@ -7,14 +7,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.plans import queries
+from farelake.plans import deliveries, queries
 from farelake.plans.bronze import build_bronze
 from farelake.schema import INGESTED_AT, MONTH, PICKUP, SOURCE_FILE
 from farelake.session import SETTINGS
 from farelake.sources import partitioned, splits
 from farelake.sources.monthly import MonthlyTable
 from farelake.sources.raw import Inputs
-from tests.records import LEGACY_COLUMNS, TRIP_COLUMNS, trip, write_records
+from farelake.streaming.queries import stream_bronze_ingest
+from tests.records import FEED_COLUMNS, LEGACY_COLUMNS, TRIP_COLUMNS, trip, write_records
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 LIMIT = int(SETTINGS[OPEN_FILES])
@@ -100,3 +101,22 @@ def test_chosen_months_are_read_from_a_table_stored_without_a_sort(spark, inputs
     assert_filed_by_month(rows, [trip("2003-06-01"), *[trip()] * 150])
     folders = {file.split("/")[-2] for file in rows.inputFiles()}
     assert folders == {"pickup_month=2003-06", "pickup_month=2024-01"}
+
+
+@pytest.mark.parametrize("store", [queries.sink_partitioned, stream_bronze_ingest])
+def test_a_round_trip_keeps_every_row_without_a_sort(spark, inputs, writes, store):
+    rows, raw = store(spark, inputs.folder), spark.read.parquet(inputs.raw)
+    assert_only_strays_were_held_back(writes)
+    assert_filed_by_month(rows, RECORDS)
+    assert Counter(rows.select(raw.columns).collect()) == Counter(raw.collect())
+
+
+@pytest.mark.parametrize("load", [deliveries.load_deliveries, deliveries.load_reissue])
+def test_rows_are_appended_without_a_sort(spark, inputs, writes, lake, tmp_path, load):
+    build_bronze(spark, write_records(tmp_path / "first.parquet", STRAYS[:2]), lake.bronze)
+    writes.clear()
+    records = [{**record, "delivered_at": datetime(2024, 3, 1)} for record in RECORDS]
+    feed = write_records(tmp_path / "feed.parquet", records, FEED_COLUMNS)
+    assert load(spark.read.parquet(feed), lake.bronze).n_rows == len(RECORDS)
+    assert_only_strays_were_held_back(writes)
+    assert_filed_by_month(MonthlyTable(spark, lake.bronze).read(), STRAYS[:2] + RECORDS)
